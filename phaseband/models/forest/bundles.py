@@ -1,0 +1,82 @@
+"""Bundles of trees, the unit in which Spark distributes a forest, and their bootstrap samples.
+
+A bootstrap sample is never drawn as a table. A row's count in it is a Poisson variable with mean 1
+(Oza and Russell, 2001), computed from the row's key and the tree's number, by one formula in Spark
+SQL and in NumPy.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from phaseband.functions.draws import random_bits
+from phaseband.functions.literals import constant_array
+
+NO_FOLD = -1
+
+# Draws are residues modulo this prime. Each limit that a draw reaches counts the row once more.
+_PRIME = 2**31 - 1
+_POISSON_LIMITS = [
+    int(_PRIME * share) for share in accumulate(1 / (math.e * math.factorial(k)) for k in range(10))
+]
+
+
+@dataclass(frozen=True)
+class Bundle:
+    """Trees with the same settings that are grown together, from one copy of their rows.
+
+    ``multipliers`` has one number for each tree, which fixes its sample. Trees that need a trunk
+    share no rows, so each is a bundle of its own. ``n_tried`` of the ``n_inputs`` are tried at each
+    split, and the rows of the fold ``held_out`` are not trained on.
+    """
+
+    multipliers: tuple[int, ...]
+    max_depth: int
+    min_split: int
+    min_leaf: int
+    n_inputs: int
+    n_tried: int
+    held_out: int = NO_FOLD
+
+
+def tree_multipliers(n_trees: int, seed: int) -> tuple[int, ...]:
+    """The multipliers of a forest. A smaller forest gets the first ones of a larger."""
+    return tuple(np.random.default_rng(seed).integers(1, _PRIME, n_trees).tolist())
+
+
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add the ``draw`` from which a row's count in every sample follows."""
+    draw = f"1 + pmod({random_bits('key', seed, 'bootstrap')}, {_PRIME - 1})"
+    return rows.selectExpr("*", f"{draw} AS draw")
+
+
+def for_each_bundle(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """Repeat the rows for each ``bundle``, with its settings and its first tree's ``multiplier``."""
+    settings = [
+        {
+            "bundle": number,
+            "multiplier": bundle.multipliers[0],
+            "max_depth": bundle.max_depth,
+            "min_split": bundle.min_split,
+            "min_leaf": bundle.min_leaf,
+            "n_tried": bundle.n_tried,
+            "held_out": bundle.held_out,
+        }
+        for number, bundle in enumerate(bundles)
+    ]
+    layout = f"struct<{', '.join(f'{name}: int' for name in settings[0])}>"
+    return rows.selectExpr("*", f"inline({constant_array(settings, layout)})")
+
+
+def sample_count() -> str:
+    """An expression for how often the row with this ``draw`` is in the sample of ``multiplier``."""
+    return " + ".join(f"int(draw * multiplier % {_PRIME} >= {limit})" for limit in _POISSON_LIMITS)
+
+
+def sample_counts(draws: np.ndarray, multipliers: Sequence[int]) -> np.ndarray:
+    """``sample_count`` for each tree and row."""
+    return np.searchsorted(_POISSON_LIMITS, np.outer(multipliers, draws) % _PRIME, side="right")

@@ -1,0 +1,102 @@
+"""Several forests laid out over a cluster at once: their bundles, their trunk and the shuffles."""
+
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from phaseband.models.fitted import TrainingSet
+from phaseband.models.forest.bundles import Bundle, for_each_bundle, sample_count
+from phaseband.models.forest.crowns import CROWNS, VOTES, Limit, grow_crowns, vote
+from phaseband.models.forest.trunk import TrunkLevel, grow_trunk, through_trunk
+from phaseband.operators.sizing import across_cores, cores, probe_groups
+
+# A node with more rows than this is split by Spark before any task holds it.
+TASK_ROWS = 250_000
+
+# The work of one task, in rows times trees.
+ROW_TREES_PER_TASK = 2_000_000
+TASKS_PER_CORE = 4
+MAX_TASKS = 100_000
+
+_GROUP = ["bundle", "node"]
+
+
+@dataclass(frozen=True)
+class Grove:
+    """The bundles into which forests were cut, the forest that ``owns`` each, and their trunk."""
+
+    bundles: list[Bundle]
+    owners: list[int]
+    trunk: list[TrunkLevel]
+    n_tasks: int
+
+    @classmethod
+    def plant(cls, training: TrainingSet, forests: Sequence[Bundle], task_rows: int) -> Self:
+        """Cut the forests into bundles of a task's size and, if the rows need one, grow the trunk."""
+        n_trees, n_cores = sum(len(forest.multipliers) for forest in forests), cores(training.rows)
+        needs_trunk = training.n_rows > task_rows
+        fitting = min(ROW_TREES_PER_TASK // training.n_rows, math.ceil(n_trees / (2 * n_cores)))
+        size = 1 if needs_trunk else max(fitting, 1)
+        bundles, owners = [], []
+        for number, forest in enumerate(forests):
+            for first in range(0, len(forest.multipliers), size):
+                bundles.append(replace(forest, multipliers=forest.multipliers[first : first + size]))
+                owners.append(number)
+        trunk = grow_trunk(training, bundles, task_rows) if needs_trunk else []
+        by_work = min(2 * n_trees * training.n_rows // ROW_TREES_PER_TASK, MAX_TASKS)
+        return cls(bundles, owners, trunk, max(TASKS_PER_CORE * n_cores, by_work))
+
+    def crowns(self, training_rows: DataFrame) -> DataFrame:
+        """Grow everything below the trunk."""
+        bundles = self.bundles
+
+        def grow(rows: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(grow_crowns(bundles, rows), CROWNS)
+
+        grouped = self._samples(training_rows).repartition(self.n_tasks, *_GROUP).groupBy(*_GROUP)
+        return grouped.applyInArrow(grow, from_arrow_schema(CROWNS))
+
+    def votes(self, rows: DataFrame, n_rows: int, crowns: DataFrame) -> DataFrame:
+        """What each bundle predicts for encoded rows, given the table of its crowns."""
+        probes = for_each_bundle(rows.selectExpr("*", "double(NULL) AS label"), self.bundles)
+        limits = [Limit(self.bundles[0].max_depth, self.bundles[0].min_split)]
+        return self._vote(probes, n_rows, crowns.drop("gains"), pa.Table.to_batches, limits)
+
+    def held_out_votes(self, training: TrainingSet, limits: Sequence[Limit]) -> DataFrame:
+        """What each bundle predicts for the fold it holds out. Its crowns never leave their task."""
+        bundles, rows = self.bundles, training.rows
+        probes = for_each_bundle(across_cores(rows), bundles).where("fold = held_out")
+        return self._vote(
+            probes, training.n_rows, self._samples(rows), lambda held: grow_crowns(bundles, held), limits
+        )
+
+    def _samples(self, training_rows: DataFrame) -> DataFrame:
+        """The training rows of each bundle, at the nodes where crowns begin."""
+        samples = for_each_bundle(across_cores(training_rows), self.bundles).where("fold != held_out")
+        if self.trunk:
+            samples = samples.where(f"{sample_count()} > 0")
+        routed = through_trunk(samples, self.trunk, [max(bundle.max_depth for bundle in self.bundles)])
+        unsettled = routed.where("settled[0] IS NULL")
+        return unsettled.select(*_GROUP, "key", "measures", "category", "label", "draw")
+
+    def _vote(
+        self,
+        probes: DataFrame,
+        n_rows: int,
+        members: DataFrame,
+        crowns_of: Callable[[pa.Table], Iterable[pa.RecordBatch]],
+        limits: Sequence[Limit],
+    ) -> DataFrame:
+        n_inputs = self.bundles[0].n_inputs
+
+        def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+            return vote(crowns_of(held), asked, limits, n_inputs)
+
+        routed = through_trunk(probes, self.trunk, [limit.max_depth for limit in limits])
+        asking = routed.select(*_GROUP, "key", "measures", "category", "label", "settled")
+        return probe_groups(asking, members, _GROUP, answer, VOTES, n_rows, self.n_tasks)

@@ -1,0 +1,190 @@
+"""Exact regression trees on the rows of one node, inside a task.
+
+All nodes of one depth, across several trees, are split together. A *sample* is a row in one tree's
+bootstrap sample. For each axis (every measure, and the category) the samples are kept grouped by
+node and sorted within it, so a cumulative sum yields the gain of every possible split.
+"""
+
+import math
+from typing import NamedTuple
+
+import numpy as np
+
+from phaseband.models.forest.bundles import Bundle
+
+
+class Nodes(NamedTuple):
+    """Trees in breadth-first order: the roots come first, and a leaf has a negative input."""
+
+    input_nos: np.ndarray
+    thresholds: np.ndarray
+    left_nos: np.ndarray
+    right_nos: np.ndarray
+    values: np.ndarray
+    sizes: np.ndarray
+    tree_nos: np.ndarray
+    gains: np.ndarray
+
+
+def grow_trees(
+    axes: np.ndarray,
+    labels: np.ndarray,
+    counts: np.ndarray,
+    bundle: Bundle,
+    depth: int,
+    random: np.random.Generator,
+) -> Nodes:
+    """Grow a tree from ``depth`` down for each row of ``counts``, none of which may be all zero.
+
+    ``axes`` has the values of each measure and, last, the categories.
+    """
+    tree, row = np.nonzero(counts)
+    weights, values = counts[tree, row], axes[:, row]
+    # A complex number carries weight and weighted label through each gather and sum together.
+    loads = weights + 1j * weights * _summable(labels, weights.sum())[row]
+    numbers = np.cumsum(counts > 0).reshape(counts.shape) - 1
+    orders = [numbers[:, rows][counts[:, rows] > 0] for rows in np.argsort(axes, kind="stable")]
+    sizes, tree_nos = np.bincount(tree), np.arange(len(counts))
+    levels, n_nodes = [], 0
+    while len(sizes):
+        level = _Level(sizes, loads, orders[0], bundle, may_split=depth < bundle.max_depth)
+        offers = [level.best_cut(axis, values[axis], orders[axis]) for axis in range(len(axes) - 1)]
+        offers.append(level.category_cuts(len(axes) - 1, values[-1], orders[-1]))
+        split = _choose(_Cuts(*map(np.concatenate, zip(*offers, strict=True))), bundle, random)
+
+        n_nodes += len(sizes)
+        grown = level.as_nodes(split, n_nodes, tree_nos)
+        sides = level.sides(grown, values)
+        orders = [_regroup(order, sides) for order in orders]
+        levels.append(grown)
+        sizes = np.concatenate([split.n_left, sizes[split.node] - split.n_left])
+        tree_nos, depth = np.tile(tree_nos[split.node], 2), depth + 1
+    return Nodes(*map(np.concatenate, zip(*levels, strict=True)))
+
+
+class _Cuts(NamedTuple):
+    node: np.ndarray
+    input_no: np.ndarray
+    threshold: np.ndarray
+    n_left: np.ndarray
+    gain: np.ndarray
+
+
+class _Level:
+    """The nodes of one depth, as consecutive runs of ``sizes`` samples."""
+
+    def __init__(
+        self, sizes: np.ndarray, loads: np.ndarray, order: np.ndarray, bundle: Bundle, may_split: bool
+    ):
+        self._sizes, self._loads, self._order, self._min_leaf = sizes, loads, order, bundle.min_leaf
+        self._starts = np.cumsum(sizes) - sizes
+        self._node = np.repeat(np.arange(len(sizes)), sizes)
+        self._totals = np.add.reduceat(loads.take(order), self._starts)
+        self._is_open = may_split & (sizes >= bundle.min_split)
+        self._earlier = (np.cumsum(self._totals) - self._totals).take(self._node)
+        self._whole = self._totals.take(self._node)
+        n_left = np.arange(1, len(order) + 1) - self._starts.take(self._node)
+        n_right = np.where(self._is_open, sizes, 0).take(self._node) - n_left
+        self._may_cut_after = np.minimum(n_left, n_right) >= bundle.min_leaf
+
+    def best_cut(self, axis: int, values: np.ndarray, order: np.ndarray) -> _Cuts:
+        """Each node's best threshold on one measure, halfway between two of its values."""
+        values = values.take(order)
+        allowed = self._may_cut_after.copy()
+        allowed[:-1] &= values[1:] > values[:-1]
+        gains = _gain(np.cumsum(self._loads.take(order)) - self._earlier, self._whole) * allowed
+        best = np.maximum.reduceat(gains, self._starts)
+        at = np.flatnonzero(gains == np.where(best > 0, best, -1).take(self._node))
+        at = at[np.diff(self._node.take(at), prepend=-1) > 0]
+        node, below, above = self._node.take(at), values.take(at), values.take(at + 1)
+        halfway = (below + above) / 2
+        threshold = np.where(halfway < above, halfway, below)
+        n_left = at + 1 - self._starts.take(node)
+        return _Cuts(node, np.full(len(at), axis), threshold, n_left, gains.take(at))
+
+    def category_cuts(self, first_input: int, values: np.ndarray, order: np.ndarray) -> _Cuts:
+        """Every split of a node into one category, on the right, and the rest."""
+        values = values.take(order)
+        begins = np.diff(values, prepend=np.nan) != 0
+        begins[self._starts] = True
+        at = np.flatnonzero(begins)
+        node, category = self._node.take(at), values.take(at).astype(np.intp)
+        n_right = np.diff(at, append=len(order))
+        n_left = self._sizes.take(node) - n_right
+        gains = _gain(np.add.reduceat(self._loads.take(order), at), self._totals.take(node))
+        allowed = self._is_open.take(node) & (np.minimum(n_left, n_right) >= self._min_leaf)
+        cuts = _Cuts(node, first_input + category, np.full(len(at), 0.5), n_left, gains)
+        return _subset(cuts, np.flatnonzero(allowed & (category >= 0) & (gains > 0)))
+
+    def as_nodes(self, split: _Cuts, first_child: int, tree_nos: np.ndarray) -> Nodes:
+        """The level with the chosen splits. All left children come before all right ones."""
+
+        def spread(chosen: np.ndarray, default: float) -> np.ndarray:
+            column = np.full(len(self._sizes), default, chosen.dtype)
+            column[split.node] = chosen
+            return column
+
+        lefts = first_child + np.arange(len(split.node))
+        return Nodes(
+            spread(split.input_no, -1),
+            spread(split.threshold, 0),
+            spread(lefts, -1),
+            spread(lefts + len(lefts), -1),
+            self._totals.imag / self._totals.real,
+            self._sizes,
+            tree_nos,
+            spread(split.gain, 0),
+        )
+
+    def sides(self, nodes: Nodes, values: np.ndarray) -> np.ndarray:
+        """For each sample, 1 if it goes left, 2 if it goes right and 0 if it is in a leaf."""
+        n_measures = len(values) - 1
+        category = nodes.input_nos - n_measures
+        above = np.where(category >= 0, category - 0.5, nodes.thresholds).take(self._node)
+        below = np.where(category >= 0, category + 0.5, np.inf).take(self._node)
+        offsets = np.clip(nodes.input_nos, 0, n_measures) * values.shape[1]
+        tested = values.take(offsets.take(self._node) + self._order)
+        sides = np.zeros(values.shape[1], np.int8)
+        goes_right = ((tested > above) & (tested < below)).view(np.int8)
+        sides[self._order] = (1 + goes_right) * (nodes.input_nos >= 0).take(self._node)
+        return sides
+
+
+def _summable(labels: np.ndarray, total_weight: int) -> np.ndarray:
+    """The labels on the finest binary grid on which all their sums are exact.
+
+    Equal labels then give a gain of exactly 0, and equally good splits tie exactly.
+    """
+    step = 2.0 ** (math.frexp(np.abs(labels).max() * total_weight)[1] - 52)
+    return np.rint(labels / step) * step
+
+
+def _gain(side: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """The decrease in weighted squared error from separating ``side`` from the rest of ``whole``."""
+    contrast = side.imag * whole.real - whole.imag * side.real
+    return contrast * contrast / np.maximum(side.real * (whole.real - side.real) * whole.real, 1)
+
+
+def _subset(cuts: _Cuts, places: np.ndarray) -> _Cuts:
+    return _Cuts(*(column.take(places) for column in cuts))
+
+
+def _choose(offers: _Cuts, bundle: Bundle, random: np.random.Generator) -> _Cuts:
+    """Each node's best offer among ``n_tried`` random inputs, or a random one if they make none."""
+    if not len(offers.node):
+        return offers
+    order = np.argsort(2 * offers.node + random.random(len(offers.node)))
+    starts = np.flatnonzero(np.diff(offers.node.take(order), prepend=-1))
+    n_offers = np.diff(starts, append=len(order))
+    group = np.repeat(np.arange(len(starts)), n_offers)
+    gains = offers.gain.take(order)
+    if bundle.n_tried < bundle.n_inputs:
+        n_drawn = random.hypergeometric(n_offers, bundle.n_inputs - n_offers, bundle.n_tried)
+        gains *= np.arange(len(order)) < (starts + np.maximum(n_drawn, 1)).take(group)
+    best = np.flatnonzero(gains == np.maximum.reduceat(gains, starts).take(group))
+    return _subset(offers, order.take(best[np.diff(group.take(best), prepend=-1) > 0]))
+
+
+def _regroup(order: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    side = sides.take(order)
+    return np.concatenate([order.compress(side == 1), order.compress(side == 2)])

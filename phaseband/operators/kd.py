@@ -1,0 +1,143 @@
+"""The geometry of the neighbour join: k-d splits and the boxes around their cells.
+
+The same two structures cut space into cells for Spark's shuffle, and a cell into leaves inside its
+task. Both are complete binary trees in arrays: the root is 1 and node i has children 2i and 2i + 1.
+"""
+
+import math
+from dataclasses import dataclass
+from typing import Self
+
+import numpy as np
+
+LEAF_ROWS = 32
+PROBES_AT_ONCE = 512
+PAIRS_AT_ONCE = 16_384
+
+
+@dataclass(frozen=True)
+class Splits:
+    """Median splits that assign every point of space to one cell."""
+
+    axes: np.ndarray
+    cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, points: np.ndarray, cell_points: int) -> tuple[Self, np.ndarray]:
+        """Halve the points until at most ``cell_points`` are left in each cell.
+
+        Also returns the row numbers in each cell. Numbers past the last point are padding.
+        """
+        depth = (math.ceil(len(points) / cell_points) - 1).bit_length()
+        slots = np.arange(math.ceil(len(points) / 2**depth) << depth)[None]
+        axes, cuts = np.zeros(2**depth, np.intp), np.zeros(2**depth)
+        for _ in range(depth):
+            n_nodes, half = len(slots), slots.shape[1] // 2
+            members = points[slots % len(points)]
+            # Mean absolute deviation, because a few spikes should not decide the axis.
+            axis = np.abs(members - members.mean(1, keepdims=True)).sum(1).argmax(1)
+            along = members[np.arange(n_nodes), :, axis]
+            order = np.argpartition(along, half, axis=1)
+            axes[n_nodes : 2 * n_nodes] = axis
+            cuts[n_nodes : 2 * n_nodes] = along[np.arange(n_nodes), order[:, half]]
+            slots = np.take_along_axis(slots, order, axis=1).reshape(2 * n_nodes, half)
+        return cls(axes, cuts), slots
+
+    def cell_of(self, points: np.ndarray) -> np.ndarray:
+        """The cell, from 0, in which each point lies."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
+        for _ in range(len(self.axes).bit_length() - 1):
+            nodes = 2 * nodes + (points[rows, self.axes[nodes]] >= self.cuts[nodes])
+        return nodes - len(self.axes)
+
+
+@dataclass(frozen=True)
+class Boxes:
+    """The bounding box of each cell's points, and of each union of cells up to the root."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def around(cls, cells: np.ndarray, cell_lows: np.ndarray, cell_highs: np.ndarray) -> Self:
+        """Build the tree from the boxes of the cells that have points."""
+        n_cells = 1 << int(cells.max()).bit_length()
+        lows = np.full((2 * n_cells, cell_lows.shape[1]), np.inf)
+        highs = -lows
+        lows[n_cells + cells], highs[n_cells + cells] = cell_lows, cell_highs
+        for level in reversed(range(n_cells.bit_length() - 1)):
+            nodes = np.arange(2**level, 2 ** (level + 1))
+            lows[nodes] = np.minimum(lows[2 * nodes], lows[2 * nodes + 1])
+            highs[nodes] = np.maximum(highs[2 * nodes], highs[2 * nodes + 1])
+        return cls(lows, highs)
+
+    @property
+    def n_cells(self) -> int:
+        """The number of cells, empty ones included."""
+        return len(self.lows) // 2
+
+    def closest(self, points: np.ndarray) -> np.ndarray:
+        """A good cell to search first for each point, found by always taking the nearer box."""
+        nodes = np.ones(len(points), np.intp)
+        for _ in range(self.n_cells.bit_length() - 1):
+            nodes = 2 * nodes + (self._gaps(points, 2 * nodes + 1) < self._gaps(points, 2 * nodes))
+        return nodes - self.n_cells
+
+    def within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's row number paired with every cell whose box is within its radius."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
+        for _ in range(self.n_cells.bit_length() - 1):
+            rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + (0, 1)).ravel()
+            near = self._gaps(points[rows], nodes) <= squared_radii[rows]
+            rows, nodes = rows[near], nodes[near]
+        return rows, nodes - self.n_cells
+
+    def _gaps(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        outside = np.maximum(np.maximum(self.lows[nodes] - points, points - self.highs[nodes]), 0)
+        return np.einsum("ij,ij->i", outside, outside)
+
+
+def reach(distances: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """The squared radius that holds every point whose distance may round to the same or less."""
+    return (distances * (1 + 1e-12) + 2e-9) ** 2 - penalties
+
+
+def nearest_in_cell(
+    points: np.ndarray, keys: np.ndarray, probes: np.ndarray, penalties: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``k`` nearest points of each probe, as probe numbers, point numbers and distances.
+
+    A probe's penalty is added to its squared distances. The result is ordered by probe, then by
+    distance to nine decimals, then by key.
+    """
+    _, leaves = Splits.fit(points, max(LEAF_ROWS, 4 * k))
+    padded = points[leaves % len(points)]
+    boxes = Boxes.around(np.arange(len(leaves)), padded.min(1), padded.max(1))
+    padded[leaves >= len(points)] = np.nan
+
+    def squares(probe: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+        offsets = padded[leaf] - probes[probe, None]
+        return np.einsum("ijk,ijk->ij", offsets, offsets)
+
+    def first_k(probe: np.ndarray, point: np.ndarray, distance: np.ndarray):
+        order = np.lexsort((keys[point], np.rint(distance * 1e9), probe))
+        ranks = np.arange(len(order)) - np.searchsorted(probe[order], probe[order])
+        return probe[order[ranks < k]], point[order[ranks < k]], distance[order[ranks < k]]
+
+    found = []
+    for asked in _slices(len(probes), PROBES_AT_ONCE):
+        nearby = np.sort(squares(asked, boxes.closest(probes[asked])), axis=1)[:, :k]
+        farthest = np.sqrt(np.nan_to_num(nearby[:, -1], nan=np.inf) + penalties[asked])
+        radii = reach(farthest, penalties[asked])
+        rows, near_leaves = boxes.within(probes[asked], radii)
+        for pairs in _slices(len(rows), PAIRS_AT_ONCE):
+            probe, leaf = asked[rows[pairs]], near_leaves[pairs]
+            squared = squares(probe, leaf)
+            pair, slot = np.nonzero(squared <= radii[rows[pairs], None])
+            distance = np.sqrt(squared[pair, slot] + penalties[probe[pair]])
+            found.append(first_k(probe[pair], leaves[leaf[pair], slot], distance))
+    return first_k(*map(np.concatenate, zip(*found, strict=True)))
+
+
+def _slices(length: int, size: int) -> list[np.ndarray]:
+    return [np.arange(start, min(start + size, length)) for start in range(0, length, size)]

@@ -1,0 +1,234 @@
+"""The k-nearest-neighbour join over scaled measures and category indicators.
+
+Indicators add a constant penalty to the squared distance: 0 within a category, 2 between two, and 1
+for a query whose category was never seen. A query's neighbours are therefore among the nearest rows
+of its own category and the nearest rows of all, by the measures alone. Each of these *spaces* is cut
+into cells of about equal size, and the join takes two passes:
+
+1. A query probes its closest cell. The k-th distance found there bounds the search.
+2. It probes only those other cells whose bounding box lies within that distance. Most need none.
+
+Nothing is compared pairwise and neither table is broadcast. Tasks receive only the cell
+boundaries, whose number is bounded.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from phaseband.functions.arrays import array_of
+from phaseband.functions.draws import DEFAULT_SEED
+from phaseband.functions.numbers import nine_decimals
+from phaseband.operators.aggregates import summarize, top_rows
+from phaseband.operators.arrow import in_slices, matrix, vector
+from phaseband.operators.encoding import MAX_CATEGORIES
+from phaseband.operators.kd import PROBES_AT_ONCE, Boxes, Splits, nearest_in_cell, reach
+from phaseband.operators.sizing import collect_bounded, cores, probe_groups, shuffle_width
+from phaseband.session import concurrently
+from phaseband.workspace import checkpointed
+
+ALL_CATEGORIES = -1
+
+# Cells are as large as keeps all cores busy, within these sizes. A single pass needs larger ones,
+# so that few neighbours lie across a boundary.
+MIN_CELL_ROWS = 1_024
+MIN_SINGLE_PASS_CELL_ROWS = 8_192
+MAX_CELL_ROWS = 250_000
+MAX_CELLS = 1 << 16
+SAMPLES_PER_CELL = 32
+
+_FOUND = pa.struct({"neighbour": pa.int64(), "label": pa.float64(), "distance": pa.float64()})
+_ANSWER = pa.schema(
+    {
+        "key": pa.int64(),
+        "measures": pa.list_(pa.float64()),
+        "category": pa.int32(),
+        "space": pa.int32(),
+        "penalty": pa.float64(),
+        "cell": pa.int32(),
+        "bound": pa.float64(),
+        "found": pa.list_(_FOUND),
+    }
+)
+
+
+def nearest_neighbours(
+    queries: DataFrame, history: DataFrame, k: int = 5, exact: bool = True
+) -> DataFrame:
+    """Each query's ``k`` nearest rows of the history, or all of them if there are fewer.
+
+    Both sides are encoded rows with a unique ``key``, and the history also has a ``label``. The
+    result has ``key``, ``neighbour``, ``label``, ``distance`` and ``neighbour_rank``, which goes by
+    distance to nine decimals and then by the neighbour's key. Unless ``exact``, only queries that
+    are still short of neighbours look beyond their closest cell.
+    """
+    # Of rows with equal inputs only the k lowest keys can ever be chosen, whatever the query.
+    contenders = top_rows(history, ["measures", "category"], "key", k, "copy_no").drop("copy_no")
+    cells, (queries, n_queries) = concurrently(
+        history.sparkSession, lambda: _Cells.over(contenders, exact), lambda: _counted(queries)
+    )
+    if not cells.boxes:
+        found = queries.limit(0).selectExpr("key", "key AS neighbour", "0D AS label", "0D AS distance")
+    else:
+        first = checkpointed(cells.search(cells.closest(_probes(queries)), k, n_queries))
+        further, n_further = _counted(cells.others_in_reach(first.drop("found"), exact))
+        answers = first.unionByName(cells.search(further, k, n_further)) if n_further else first
+        found = answers.selectExpr("key", "inline(found)")
+    return top_rows(found, ["key"], f"{nine_decimals('distance')}, neighbour", k, "neighbour_rank")
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    kept = checkpointed(rows)
+    return kept, kept.count()
+
+
+def _probes(queries: DataFrame) -> DataFrame:
+    """A probe of the query's own category, if it has one, and a probe of all categories."""
+    spaces = f"explode(array_distinct(array(category, {ALL_CATEGORIES}))) AS space"
+    penalty = f"CASE WHEN space != {ALL_CATEGORIES} THEN 0D WHEN category < 0 THEN 1D ELSE 2D END"
+    return queries.selectExpr("key", "measures", "category", spaces).selectExpr(
+        "*", f"{penalty} AS penalty"
+    )
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The history laid out in cells. A cell that outgrows a task is cut into random shards."""
+
+    members: DataFrame
+    boxes: dict[int, Boxes]
+    shards: dict[int, np.ndarray]
+
+    @classmethod
+    def over(cls, history: DataFrame, exact: bool) -> Self:
+        """Cut each space by a sample of the history, then measure the cells on all of it."""
+        history, n_rows = _counted(history)
+        if not n_rows:
+            return cls(history, {}, {})
+        least = MIN_CELL_ROWS if exact else MIN_SINGLE_PASS_CELL_ROWS
+        cell_rows = min(max(n_rows // cores(history), least), MAX_CELL_ROWS)
+        cell_rows = max(cell_rows, 4 * n_rows // MAX_CELLS)
+        members = history.selectExpr("*", f"explode(array(category, {ALL_CATEGORIES})) AS space")
+        sample = members.select("space", "measures").sample(
+            min(1.0, SAMPLES_PER_CELL / min(cell_rows, n_rows)), seed=DEFAULT_SEED
+        )
+        drawn = collect_bounded(sample, MAX_CELLS * SAMPLES_PER_CELL, "sampled points")
+        points = matrix(drawn["measures"])
+        per_cell = math.ceil(SAMPLES_PER_CELL * max(1, cell_rows / n_rows))
+        placers = {
+            space: Splits.fit(points[rows], per_cell)[0].cell_of
+            for space, rows in _by_space(drawn["space"])
+        }
+        return cls._measured(_with_cell(members, placers), points.shape[1])
+
+    @classmethod
+    def _measured(cls, members: DataFrame, n_measures: int) -> Self:
+        sizes = summarize(
+            members,
+            by=["space", "cell"],
+            n_shards=f"int(ceil(count(*) / {2 * MAX_CELL_ROWS}))",
+            lows=array_of(f"min(measures[{axis}])" for axis in range(n_measures)),
+            highs=array_of(f"max(measures[{axis}])" for axis in range(n_measures)),
+        )
+        table = collect_bounded(sizes, 2 * MAX_CELLS + MAX_CATEGORIES, "cells")
+        cells, n_shards = vector(table["cell"]), vector(table["n_shards"])
+        lows, highs = matrix(table["lows"]), matrix(table["highs"])
+        boxes, shards = {}, {}
+        for space, rows in _by_space(table["space"]):
+            boxes[space] = Boxes.around(cells[rows], lows[rows], highs[rows])
+            shards[space] = np.zeros(boxes[space].n_cells, np.int32)
+            shards[space][cells[rows]] = n_shards[rows]
+        if n_shards.max() == 1:
+            return cls(members.selectExpr("*", "0 AS shard"), boxes, shards)
+        directory = members.sparkSession.createDataFrame(table.drop_columns(["lows", "highs"]))
+        sized = members.join(F.broadcast(directory), ["space", "cell"])
+        return cls(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), boxes, shards)
+
+    def closest(self, probes: DataFrame) -> DataFrame:
+        """Address each probe to the first shard of its closest cell."""
+        placers = {space: boxes.closest for space, boxes in self.boxes.items()}
+        return _with_cell(probes, placers).selectExpr("*", "0 AS shard")
+
+    def others_in_reach(self, answered: DataFrame, exact: bool) -> DataFrame:
+        """Address each answered probe to every other shard that could improve its answer."""
+        addressed = answered.selectExpr("*", "0 AS shard").drop("bound").schema
+        return answered.mapInArrow(partial(_readdress, self.boxes, self.shards, exact), addressed)
+
+    def search(self, probes: DataFrame, k: int, most_probes: int) -> DataFrame:
+        """Answer each probe with the neighbours ``found`` in its shard and the ``bound`` they set."""
+        n_groups = sum(int(counts.sum()) for counts in self.shards.values())
+        n_tasks = max(shuffle_width(probes), n_groups // 8)
+        keys = ["space", "cell", "shard"]
+        answer = partial(_answer, k)
+        return probe_groups(probes, self.members, keys, answer, _ANSWER, most_probes, n_tasks)
+
+
+def _by_space(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each space in the column with the numbers of its rows."""
+    order = np.argsort(vector(column), kind="stable")
+    spaces, starts = np.unique(vector(column)[order], return_index=True)
+    return zip(spaces.tolist(), np.split(order, starts)[1:], strict=True)
+
+
+def _with_cell(rows: DataFrame, placers: dict[int, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    @F.arrow_udf(IntegerType())
+    def place(space: pa.Array, measures: pa.Array) -> pa.Array:
+        points, cells = matrix(measures), np.zeros(len(space), np.int32)
+        for number, members in _by_space(space):
+            if number in placers:
+                cells[members] = placers[number](points[members])
+        return pa.array(cells)
+
+    return rows.withColumn("cell", place("space", "measures"))
+
+
+def _readdress(
+    boxes: dict[int, Boxes],
+    shards: dict[int, np.ndarray],
+    exact: bool,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    for probes in in_slices(batches, PROBES_AT_ONCE):
+        points, bounds = matrix(probes["measures"]), vector(probes["bound"])
+        radii = np.where(exact | np.isinf(bounds), reach(bounds, vector(probes["penalty"])), 0)
+        addresses = [np.empty((3, 0), np.int32)]
+        for space, rows in _by_space(probes["space"]):
+            if space in boxes:
+                near, cells = boxes[space].within(points[rows], radii[rows])
+                pair, shard = np.nonzero(np.arange(shards[space].max()) < shards[space][cells, None])
+                addresses.append(np.array([rows[near[pair]], cells[pair], shard], np.int32))
+        row, cell, shard = np.hstack(addresses)
+        is_new = (cell != vector(probes["cell"])[row]) | (shard > 0)
+        moved = probes.drop_columns(["cell", "bound"]).take(row[is_new])
+        yield moved.append_column("cell", pa.array(cell[is_new])).append_column(
+            "shard", pa.array(shard[is_new])
+        )
+
+
+def _answer(k: int, probes: pa.Table, members: pa.Table) -> pa.Table:
+    if not members.num_rows:
+        return _ANSWER.empty_table()
+    keys, penalties = vector(members["key"]), vector(probes["penalty"])
+    probe, member, distance = nearest_in_cell(
+        matrix(members["measures"]), keys, matrix(probes["measures"]), penalties, k
+    )
+    counts = np.bincount(probe, minlength=len(probes))
+    bounds = np.where(counts == k, distance[np.cumsum(counts) - 1], np.inf)
+    # A row of the query's own category is left to the probe of that category, which has no penalty.
+    is_foreign = vector(members["category"])[member] != vector(probes["category"])[probe]
+    kept = is_foreign | (penalties[probe] == 0)
+    found = pa.ListArray.from_arrays(
+        np.searchsorted(probe[kept], np.arange(len(probes) + 1)).astype(np.int32),
+        pa.StructArray.from_arrays(
+            [keys[member[kept]], vector(members["label"])[member[kept]], distance[kept]], type=_FOUND
+        ),
+    )
+    return pa.table([*(probes[name] for name in _ANSWER.names[:-2]), bounds, found], schema=_ANSWER)
