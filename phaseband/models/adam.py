@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 
-from phaseband.models.predictors import ACTIVATIONS, Network, normal_cdf_pdf
+from phaseband.models.predictors import ACTIVATIONS, Network, normal_cdf, normal_pdf
 from phaseband.operators.metrics import PROBABILITY_MARGIN
 
 # The decay of the two moment estimates, and the guard against division by zero (Kingma and Ba, 2015).
@@ -91,6 +91,6 @@ def _activate(activation: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if activation == "relu":
         return np.maximum(z, 0), z > 0
     if activation == "gelu":
-        cdf, pdf = normal_cdf_pdf(z)
-        return z * cdf, cdf + z * pdf
+        cdf = normal_cdf(z)
+        return z * cdf, cdf + z * normal_pdf(z)
     raise ValueError(f"Hidden layers must be relu or gelu: {activation!r}")

@@ -39,7 +39,7 @@ def grow_trees(
     ``axes`` has the values of each measure and, last, the categories.
     """
     tree, row = np.nonzero(counts)
-    weights, values = counts[tree, row], axes[:, row]
+    weights, values = counts[tree, row], axes.take(row, axis=1)
     # A complex number carries weight and weighted label through each gather and sum together.
     loads = weights + 1j * weights * _summable(labels, weights.sum())[row]
     numbers = np.cumsum(counts > 0).reshape(counts.shape) - 1
@@ -78,41 +78,45 @@ class _Level:
     ):
         self._sizes, self._loads, self._order, self._min_leaf = sizes, loads, order, bundle.min_leaf
         self._starts = np.cumsum(sizes) - sizes
-        self._node = np.repeat(np.arange(len(sizes)), sizes)
-        self._totals = np.add.reduceat(loads.take(order), self._starts)
+        self._node = np.arange(len(sizes)).repeat(sizes)
+        self._totals = np.add.reduceat(loads[order], self._starts)
         self._is_open = may_split & (sizes >= bundle.min_split)
-        self._earlier = (np.cumsum(self._totals) - self._totals).take(self._node)
-        self._whole = self._totals.take(self._node)
-        n_left = np.arange(1, len(order) + 1) - self._starts.take(self._node)
-        n_right = np.where(self._is_open, sizes, 0).take(self._node) - n_left
+        self._earlier = (np.cumsum(self._totals) - self._totals).repeat(sizes)
+        self._whole = self._totals.real.repeat(sizes), self._totals.imag.repeat(sizes)
+        n_left = np.arange(1, len(order) + 1) - self._starts.repeat(sizes)
+        n_right = np.where(self._is_open, sizes, 0).repeat(sizes) - n_left
         self._may_cut_after = np.minimum(n_left, n_right) >= bundle.min_leaf
 
     def best_cut(self, axis: int, values: np.ndarray, order: np.ndarray) -> _Cuts:
         """Each node's best threshold on one measure, halfway between two of its values."""
-        values = values.take(order)
+        values = values[order]
         allowed = self._may_cut_after.copy()
         allowed[:-1] &= values[1:] > values[:-1]
-        gains = _gain(np.cumsum(self._loads.take(order)) - self._earlier, self._whole) * allowed
+        left = self._loads[order].cumsum()
+        left -= self._earlier
+        gains = _gain(left, *self._whole)
+        gains *= allowed
         best = np.maximum.reduceat(gains, self._starts)
-        at = np.flatnonzero(gains == np.where(best > 0, best, -1).take(self._node))
-        at = at[np.diff(self._node.take(at), prepend=-1) > 0]
-        node, below, above = self._node.take(at), values.take(at), values.take(at + 1)
+        at = np.flatnonzero(gains == np.where(best > 0, best, -1).repeat(self._sizes))
+        at = at[_run_starts(self._node[at])]
+        node, below, above = self._node[at], values[at], values[at + 1]
         halfway = (below + above) / 2
         threshold = np.where(halfway < above, halfway, below)
-        n_left = at + 1 - self._starts.take(node)
-        return _Cuts(node, np.full(len(at), axis), threshold, n_left, gains.take(at))
+        n_left = at + 1 - self._starts[node]
+        return _Cuts(node, np.full(len(at), axis), threshold, n_left, gains[at])
 
     def category_cuts(self, first_input: int, values: np.ndarray, order: np.ndarray) -> _Cuts:
         """Every split of a node into one category, on the right, and the rest."""
-        values = values.take(order)
-        begins = np.diff(values, prepend=np.nan) != 0
+        values = values[order]
+        begins = _run_starts(values)
         begins[self._starts] = True
         at = np.flatnonzero(begins)
-        node, category = self._node.take(at), values.take(at).astype(np.intp)
+        node, category = self._node[at], values[at].astype(np.intp)
         n_right = np.diff(at, append=len(order))
-        n_left = self._sizes.take(node) - n_right
-        gains = _gain(np.add.reduceat(self._loads.take(order), at), self._totals.take(node))
-        allowed = self._is_open.take(node) & (np.minimum(n_left, n_right) >= self._min_leaf)
+        n_left = self._sizes[node] - n_right
+        whole = self._totals[node]
+        gains = _gain(np.add.reduceat(self._loads[order], at), whole.real, whole.imag)
+        allowed = self._is_open[node] & (np.minimum(n_left, n_right) >= self._min_leaf)
         cuts = _Cuts(node, first_input + category, np.full(len(at), 0.5), n_left, gains)
         return _subset(cuts, np.flatnonzero(allowed & (category >= 0) & (gains > 0)))
 
@@ -140,13 +144,13 @@ class _Level:
         """For each sample, 1 if it goes left, 2 if it goes right and 0 if it is in a leaf."""
         n_measures = len(values) - 1
         category = nodes.input_nos - n_measures
-        above = np.where(category >= 0, category - 0.5, nodes.thresholds).take(self._node)
-        below = np.where(category >= 0, category + 0.5, np.inf).take(self._node)
+        above = np.where(category >= 0, category - 0.5, nodes.thresholds).repeat(self._sizes)
+        below = np.where(category >= 0, category + 0.5, np.inf).repeat(self._sizes)
         offsets = np.clip(nodes.input_nos, 0, n_measures) * values.shape[1]
-        tested = values.take(offsets.take(self._node) + self._order)
+        tested = values.ravel()[offsets.repeat(self._sizes) + self._order]
         sides = np.zeros(values.shape[1], np.int8)
         goes_right = ((tested > above) & (tested < below)).view(np.int8)
-        sides[self._order] = (1 + goes_right) * (nodes.input_nos >= 0).take(self._node)
+        sides[self._order] = (1 + goes_right) * (nodes.input_nos >= 0).repeat(self._sizes)
         return sides
 
 
@@ -159,14 +163,27 @@ def _summable(labels: np.ndarray, total_weight: int) -> np.ndarray:
     return np.rint(labels / step) * step
 
 
-def _gain(side: np.ndarray, whole: np.ndarray) -> np.ndarray:
-    """The decrease in weighted squared error from separating ``side`` from the rest of ``whole``."""
-    contrast = side.imag * whole.real - whole.imag * side.real
-    return contrast * contrast / np.maximum(side.real * (whole.real - side.real) * whole.real, 1)
+def _gain(side: np.ndarray, weight: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """The decrease in squared error from splitting a load off a node with this weight and total."""
+    gain = side.imag * weight
+    gain -= side.real * total
+    gain *= gain
+    scale = weight - side.real
+    scale *= side.real
+    scale *= weight
+    gain /= np.maximum(scale, 1, out=scale)
+    return gain
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before."""
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
 
 
 def _subset(cuts: _Cuts, places: np.ndarray) -> _Cuts:
-    return _Cuts(*(column.take(places) for column in cuts))
+    return _Cuts(*(column[places] for column in cuts))
 
 
 def _choose(offers: _Cuts, bundle: Bundle, random: np.random.Generator) -> _Cuts:
@@ -174,17 +191,17 @@ def _choose(offers: _Cuts, bundle: Bundle, random: np.random.Generator) -> _Cuts
     if not len(offers.node):
         return offers
     order = np.argsort(2 * offers.node + random.random(len(offers.node)))
-    starts = np.flatnonzero(np.diff(offers.node.take(order), prepend=-1))
+    nodes = offers.node[order]
+    starts = np.flatnonzero(_run_starts(nodes))
     n_offers = np.diff(starts, append=len(order))
-    group = np.repeat(np.arange(len(starts)), n_offers)
-    gains = offers.gain.take(order)
+    gains = offers.gain[order]
     if bundle.n_tried < bundle.n_inputs:
         n_drawn = random.hypergeometric(n_offers, bundle.n_inputs - n_offers, bundle.n_tried)
-        gains *= np.arange(len(order)) < (starts + np.maximum(n_drawn, 1)).take(group)
-    best = np.flatnonzero(gains == np.maximum.reduceat(gains, starts).take(group))
-    return _subset(offers, order.take(best[np.diff(group.take(best), prepend=-1) > 0]))
+        gains *= np.arange(len(order)) < (starts + np.maximum(n_drawn, 1)).repeat(n_offers)
+    best = np.flatnonzero(gains == np.maximum.reduceat(gains, starts).repeat(n_offers))
+    return _subset(offers, order[best[_run_starts(nodes[best])]])
 
 
 def _regroup(order: np.ndarray, sides: np.ndarray) -> np.ndarray:
-    side = sides.take(order)
+    side = sides[order]
     return np.concatenate([order.compress(side == 1), order.compress(side == 2)])

@@ -7,27 +7,44 @@ from functools import cached_property
 
 import numpy as np
 
-# The standard normal distribution and density on a grid. NumPy has no error function, and beyond
-# the grid's ends the distribution is 0 or 1 to double precision.
+# NumPy has no error function, so the normal distribution is a Taylor series around the nearest point
+# of a grid. Beyond the grid's ends it is 0 or 1 to double precision.
 _GRID_STEPS = 256
 _GRID_END = 9
-_GRID = np.arange(-_GRID_END * _GRID_STEPS, _GRID_END * _GRID_STEPS + 1) / _GRID_STEPS
-_GRID_CDF = np.array([math.erfc(-point / math.sqrt(2)) / 2 for point in _GRID])
-_GRID_PDF = np.exp(-(_GRID**2) / 2) / math.sqrt(2 * math.pi)
 
 
-def normal_cdf_pdf(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The standard normal distribution at ``z``, and the density at the nearest grid point.
+def _taylor_coefficients() -> np.ndarray:
+    """For each power of the offset in grid steps, from 3 down to 0, its factor at each point."""
+    grid = np.arange(-_GRID_END * _GRID_STEPS, _GRID_END * _GRID_STEPS + 1) / _GRID_STEPS
+    cdf = [math.erfc(-point / math.sqrt(2)) / 2 for point in grid]
+    pdf = normal_pdf(grid)
+    factors = np.array([pdf * (grid**2 - 1) / 6, -pdf * grid / 2, pdf, cdf])
+    return factors / _GRID_STEPS ** np.arange(3, -1, -1)[:, None]
 
-    The distribution is a Taylor series around that point, good to about twelve digits.
-    """
-    steps = np.clip(z, -_GRID_END, _GRID_END) * _GRID_STEPS
-    nearest = np.rint(steps)
-    index = nearest.astype(np.intp) + _GRID_END * _GRID_STEPS
-    at, offset = nearest / _GRID_STEPS, (steps - nearest) / _GRID_STEPS
-    pdf = _GRID_PDF.astype(z.dtype).take(index, mode="clip")
-    rise = offset * (1 + offset * (offset * (at * at - 1) / 6 - at / 2))
-    return _GRID_CDF.astype(z.dtype).take(index, mode="clip") + pdf * rise, pdf
+
+def normal_pdf(z: np.ndarray) -> np.ndarray:
+    """The standard normal density, kept out of the slow range of denormal numbers."""
+    return np.exp(-0.5 * np.minimum(z * z, _GRID_END**2)) / math.sqrt(2 * math.pi)
+
+
+_TAYLOR_DOUBLE = _taylor_coefficients()
+_TAYLOR_SINGLE = _TAYLOR_DOUBLE[2:].astype(np.float32)
+
+
+def normal_cdf(z: np.ndarray) -> np.ndarray:
+    """The standard normal distribution, to twelve digits in double precision and six in single."""
+    highest, *lower = _TAYLOR_SINGLE if z.dtype == np.float32 else _TAYLOR_DOUBLE
+    offset = np.clip(z, -_GRID_END, _GRID_END)
+    offset *= _GRID_STEPS
+    work = np.rint(offset)
+    offset -= work
+    work += _GRID_END * _GRID_STEPS
+    point = work.astype(np.intp)
+    total = highest.take(point, mode="clip")
+    for factors in lower:
+        total *= offset
+        total += factors.take(point, mode="clip", out=work)
+    return total
 
 
 def softmax(z: np.ndarray) -> np.ndarray:
@@ -39,7 +56,7 @@ def softmax(z: np.ndarray) -> np.ndarray:
 ACTIVATIONS: dict[str, Callable[[np.ndarray], np.ndarray]] = {
     "linear": lambda z: z,
     "relu": lambda z: np.maximum(z, 0),
-    "gelu": lambda z: z * normal_cdf_pdf(z)[0],
+    "gelu": lambda z: z * normal_cdf(z),
     "softmax": softmax,
 }
 
@@ -130,8 +147,8 @@ class TreeEnsemble:
         row_starts = np.arange(len(inputs))[:, None] * inputs.shape[1]
         nodes = np.tile(self.roots.astype(np.intp), (len(inputs), 1))
         for _ in self.levels:
-            goes_right = inputs.take(row_starts + tested.take(nodes)) > self.thresholds.take(nodes)
-            nodes = moves.take(2 * nodes + goes_right)
+            goes_right = inputs.ravel()[row_starts + tested[nodes]] > self.thresholds[nodes]
+            nodes = moves[2 * nodes + goes_right]
         return nodes
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
@@ -146,7 +163,7 @@ class TreeEnsemble:
 def squared_distances(inputs: np.ndarray, points: np.ndarray) -> np.ndarray:
     """From each row to each point, by one matrix product."""
     squares = inputs @ (-2 * points.T)
-    squares += np.square(inputs).sum(axis=1)[:, None]
+    squares += np.square(inputs).sum(axis=-1, keepdims=True)
     squares += np.square(points).sum(axis=1)
     return squares
 
@@ -167,7 +184,10 @@ class KernelMachine:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The value of the sum at each row."""
-        return self.intercept + gaussian_kernel(inputs, self.points, self.gamma) @ self.coefficients
+        # One product for each row. Large coefficients would magnify the rounding differences between
+        # the rows of a single product, and equal inputs must get equal predictions.
+        kernels = gaussian_kernel(inputs[:, None], self.points, self.gamma)
+        return self.intercept + (kernels @ self.coefficients)[:, 0]
 
 
 @dataclass(frozen=True)

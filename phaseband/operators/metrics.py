@@ -38,7 +38,7 @@ def rank_models(scored: DataFrame, names: Sequence[str], by: Sequence[str] = ())
 
     The model that comes first in ``names`` wins a tie.
     """
-    order = f"mse, array_position({constant_array(names, 'string')}, model_name)"
+    order = f"mse NULLS LAST, array_position({constant_array(names, 'string')}, model_name)"
     return mark_best(regression_metrics(scored, [*by, "model_name"]), order, by)
 
 

@@ -1,7 +1,7 @@
 """The k-nearest-neighbour join over scaled measures and category indicators.
 
 Indicators add a constant penalty to the squared distance: 0 within a category, 2 between two, and 1
-for a query whose category was never seen. A query's neighbours are therefore among the nearest rows
+between a category and none. A query's neighbours are therefore among the nearest rows
 of its own category and the nearest rows of all, by the measures alone. Each of these *spaces* is cut
 into cells of about equal size, and the join takes two passes:
 
@@ -35,7 +35,9 @@ from phaseband.operators.sizing import collect_bounded, cores, probe_groups, shu
 from phaseband.session import concurrently
 from phaseband.workspace import checkpointed
 
-ALL_CATEGORIES = -1
+# The spaces besides those of single categories: rows without an indicator, and all rows with one.
+NO_CATEGORY = -1
+ANY_CATEGORY = -2
 
 # Cells are as large as keeps all cores busy, within these sizes. A single pass needs larger ones,
 # so that few neighbours lie across a boundary.
@@ -78,7 +80,7 @@ def nearest_neighbours(
     if not cells.boxes:
         found = queries.limit(0).selectExpr("key", "key AS neighbour", "0D AS label", "0D AS distance")
     else:
-        first = checkpointed(cells.search(cells.closest(_probes(queries)), k, n_queries))
+        first = checkpointed(cells.search(cells.closest(queries), k, n_queries))
         further, n_further = _counted(cells.others_in_reach(first.drop("found"), exact))
         answers = first.unionByName(cells.search(further, k, n_further)) if n_further else first
         found = answers.selectExpr("key", "inline(found)")
@@ -90,15 +92,6 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return kept, kept.count()
 
 
-def _probes(queries: DataFrame) -> DataFrame:
-    """A probe of the query's own category, if it has one, and a probe of all categories."""
-    spaces = f"explode(array_distinct(array(category, {ALL_CATEGORIES}))) AS space"
-    penalty = f"CASE WHEN space != {ALL_CATEGORIES} THEN 0D WHEN category < 0 THEN 1D ELSE 2D END"
-    return queries.selectExpr("key", "measures", "category", spaces).selectExpr(
-        "*", f"{penalty} AS penalty"
-    )
-
-
 @dataclass(frozen=True)
 class _Cells:
     """The history laid out in cells. A cell that outgrows a task is cut into random shards."""
@@ -116,7 +109,8 @@ class _Cells:
         least = MIN_CELL_ROWS if exact else MIN_SINGLE_PASS_CELL_ROWS
         cell_rows = min(max(n_rows // cores(history), least), MAX_CELL_ROWS)
         cell_rows = max(cell_rows, 4 * n_rows // MAX_CELLS)
-        members = history.selectExpr("*", f"explode(array(category, {ALL_CATEGORIES})) AS space")
+        spaces = f"array_distinct(array(category, if(category < 0, category, {ANY_CATEGORY})))"
+        members = history.selectExpr("*", f"explode({spaces}) AS space")
         sample = members.select("space", "measures").sample(
             min(1.0, SAMPLES_PER_CELL / min(cell_rows, n_rows)), seed=DEFAULT_SEED
         )
@@ -152,10 +146,14 @@ class _Cells:
         sized = members.join(F.broadcast(directory), ["space", "cell"])
         return cls(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), boxes, shards)
 
-    def closest(self, probes: DataFrame) -> DataFrame:
-        """Address each probe to the first shard of its closest cell."""
+    def closest(self, queries: DataFrame) -> DataFrame:
+        """A probe for each query and space that it needs, addressed to the closest cell there."""
+        shared = [str(space) for space in (NO_CATEGORY, ANY_CATEGORY) if space in self.boxes]
+        spaces = f"explode(array_distinct({array_of(['category', *shared])})) AS space"
+        penalty = f"if(space = category, 0D, int(category >= 0) + int(space = {ANY_CATEGORY}))"
+        probes = queries.selectExpr("key", "measures", "category", spaces)
         placers = {space: boxes.closest for space, boxes in self.boxes.items()}
-        return _with_cell(probes, placers).selectExpr("*", "0 AS shard")
+        return _with_cell(probes, placers).selectExpr("*", f"{penalty} AS penalty", "0 AS shard")
 
     def others_in_reach(self, answered: DataFrame, exact: bool) -> DataFrame:
         """Address each answered probe to every other shard that could improve its answer."""

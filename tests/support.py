@@ -1,12 +1,18 @@
 """Building small tables, and comparing results with expected rows."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from phaseband.sources.schemas import SCHEMAS
@@ -53,6 +59,20 @@ def deliver(folder: Path, rows, schema: str) -> str:
     return str(folder)
 
 
+@contextmanager
+def stop_at_call(owner: type, method: str, number: int) -> Iterator[None]:
+    """Make a method fail from its ``number``-th call on, and expect that to end the block."""
+    original, calls = getattr(owner, method), count(1)
+
+    def failing(*arguments):
+        if next(calls) >= number:
+            raise RuntimeError("staged stop")
+        return original(*arguments)
+
+    with mock.patch.object(owner, method, failing), pytest.raises(Exception, match="staged stop"):
+        yield
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
@@ -79,6 +99,13 @@ def assert_rows(found: DataFrame | pa.Table, expected) -> None:
     assert not differing, f"{len(differing)} rows differ, first (found, expected): {differing[0]}"
 
 
+def assert_quantiles(values, estimates: dict[float, float]) -> None:
+    """Each estimate is one of the values, and its rank is off by at most half a percent."""
+    for level, estimate in estimates.items():
+        below, up_to = np.mean(values < estimate - 1e-9), np.mean(values <= estimate + 1e-9)
+        assert below < up_to and below <= level + 0.005 and up_to >= level - 0.005
+
+
 def _in_utc(value):
     if not isinstance(value, datetime):
         return value
