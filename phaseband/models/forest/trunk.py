@@ -79,8 +79,8 @@ def through_trunk(rows: DataFrame, trunk: Sequence[TrunkLevel], depths: Sequence
 def _descend(rows: DataFrame, level: TrunkLevel) -> DataFrame:
     """Move the rows at this level's nodes to a child, which holds ``n_arrived`` training rows.
 
-    The levels near the root, where keys are hot, are small and broadcast. A level too large for
-    that has so many nodes that its join spreads evenly.
+    The levels near the root, where every key is hot, are small and broadcast. A level too large for
+    that is joined by a shuffle over its million or more nodes.
     """
     splits = level.nodes.selectExpr(*_NODE, "struct(input_no, threshold, n_left, n_right, value) AS at")
     goes_right = """CASE WHEN at.input_no >= size(measures) THEN category = at.input_no - size(measures)

@@ -73,9 +73,11 @@ def nearest_neighbours(
     are still short of neighbours look beyond their closest cell.
     """
     # Of rows with equal inputs only the k lowest keys can ever be chosen, whatever the query.
-    contenders = top_rows(history, ["measures", "category"], "key", k, "copy_no").drop("copy_no")
+    # The hash comes first because Spark sorts numbers much faster than arrays.
+    same_inputs = ["xxhash64(measures)", "measures", "category"]
+    contenders = top_rows(history, same_inputs, "key", k, "copy_no").drop("copy_no")
     cells, (queries, n_queries) = concurrently(
-        history.sparkSession, lambda: _Cells.over(contenders, exact), lambda: _counted(queries)
+        history.sparkSession, lambda: _Cells.over(contenders, k, exact), lambda: _counted(queries)
     )
     if not cells.boxes:
         found = queries.limit(0).selectExpr("key", "key AS neighbour", "0D AS label", "0D AS distance")
@@ -94,20 +96,24 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 @dataclass(frozen=True)
 class _Cells:
-    """The history laid out in cells. A cell that outgrows a task is cut into random shards."""
+    """The history laid out in cells. A cell that outgrows a task is cut into random shards.
+
+    For each space, ``boxes`` covers all cells and ``homes`` those with enough rows to bound a search.
+    """
 
     members: DataFrame
+    homes: dict[int, Boxes]
     boxes: dict[int, Boxes]
     shards: dict[int, np.ndarray]
 
     @classmethod
-    def over(cls, history: DataFrame, exact: bool) -> Self:
+    def over(cls, history: DataFrame, k: int, exact: bool) -> Self:
         """Cut each space by a sample of the history, then measure the cells on all of it."""
         history, n_rows = _counted(history)
         if not n_rows:
-            return cls(history, {}, {})
+            return cls(history, {}, {}, {})
         least = MIN_CELL_ROWS if exact else MIN_SINGLE_PASS_CELL_ROWS
-        cell_rows = min(max(n_rows // cores(history), least), MAX_CELL_ROWS)
+        cell_rows = min(max(n_rows // (2 * cores(history)), least), MAX_CELL_ROWS)
         cell_rows = max(cell_rows, 4 * n_rows // MAX_CELLS)
         spaces = f"array_distinct(array(category, if(category < 0, category, {ANY_CATEGORY})))"
         members = history.selectExpr("*", f"explode({spaces}) AS space")
@@ -121,13 +127,14 @@ class _Cells:
             space: Splits.fit(points[rows], per_cell)[0].cell_of
             for space, rows in _by_space(drawn["space"])
         }
-        return cls._measured(_with_cell(members, placers), points.shape[1])
+        return cls._measured(_with_cell(members, placers), points.shape[1], k)
 
     @classmethod
-    def _measured(cls, members: DataFrame, n_measures: int) -> Self:
+    def _measured(cls, members: DataFrame, n_measures: int, k: int) -> Self:
         sizes = summarize(
             members,
             by=["space", "cell"],
+            is_full=f"count(*) >= {k}",
             n_shards=f"int(ceil(count(*) / {2 * MAX_CELL_ROWS}))",
             lows=array_of(f"min(measures[{axis}])" for axis in range(n_measures)),
             highs=array_of(f"max(measures[{axis}])" for axis in range(n_measures)),
@@ -135,16 +142,19 @@ class _Cells:
         table = collect_bounded(sizes, 2 * MAX_CELLS + MAX_CATEGORIES, "cells")
         cells, n_shards = vector(table["cell"]), vector(table["n_shards"])
         lows, highs = matrix(table["lows"]), matrix(table["highs"])
-        boxes, shards = {}, {}
+        is_full = vector(table["is_full"])
+        homes, boxes, shards = {}, {}, {}
         for space, rows in _by_space(table["space"]):
+            full = rows[is_full[rows]] if is_full[rows].any() else rows
+            homes[space] = Boxes.around(cells[full], lows[full], highs[full])
             boxes[space] = Boxes.around(cells[rows], lows[rows], highs[rows])
             shards[space] = np.zeros(boxes[space].n_cells, np.int32)
             shards[space][cells[rows]] = n_shards[rows]
         if n_shards.max() == 1:
-            return cls(members.selectExpr("*", "0 AS shard"), boxes, shards)
-        directory = members.sparkSession.createDataFrame(table.drop_columns(["lows", "highs"]))
+            return cls(members.selectExpr("*", "0 AS shard"), homes, boxes, shards)
+        directory = members.sparkSession.createDataFrame(table.select(["space", "cell", "n_shards"]))
         sized = members.join(F.broadcast(directory), ["space", "cell"])
-        return cls(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), boxes, shards)
+        return cls(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), homes, boxes, shards)
 
     def closest(self, queries: DataFrame) -> DataFrame:
         """A probe for each query and space that it needs, addressed to the closest cell there."""
@@ -152,7 +162,7 @@ class _Cells:
         spaces = f"explode(array_distinct({array_of(['category', *shared])})) AS space"
         penalty = f"if(space = category, 0D, int(category >= 0) + int(space = {ANY_CATEGORY}))"
         probes = queries.selectExpr("key", "measures", "category", spaces)
-        placers = {space: boxes.closest for space, boxes in self.boxes.items()}
+        placers = {space: homes.closest for space, homes in self.homes.items()}
         return _with_cell(probes, placers).selectExpr("*", f"{penalty} AS penalty", "0 AS shard")
 
     def others_in_reach(self, answered: DataFrame, exact: bool) -> DataFrame:

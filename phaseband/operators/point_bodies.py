@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from phaseband.functions.grid import FEATURES, is_class_tag, is_complete
 from phaseband.functions.literals import text
 from phaseband.functions.numbers import finite, is_finite
+from phaseband.operators.sizing import across_cores
 
 MEASUREMENT = "grid_data"
 
@@ -37,7 +38,7 @@ def encode_bodies(points: DataFrame) -> DataFrame:
 
 
 def decode_writes(writes: DataFrame) -> DataFrame:
-    """Decode write requests, of a table or a stream, into ``fault_type`` and the features.
+    """Decode write requests into ``fault_type`` and the features.
 
     ``reason`` says why the store cannot take a write and is null for a valid one. Only invalid
     writes keep their ``body``. Values are judged by their JSON text, because Spark's typed
@@ -45,7 +46,7 @@ def decode_writes(writes: DataFrame) -> DataFrame:
     """
     # The parser stops after the first value. An end mark behind the body exposes trailing text.
     end_mark = "string(xxhash64(body))"
-    parsed = writes.selectExpr(
+    parsed = across_cores(writes).selectExpr(
         *_WRITE, "body", f"try_parse_json(concat('[', body, ',', {end_mark}, ']')) AS wrapped"
     )
 

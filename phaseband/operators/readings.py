@@ -16,6 +16,7 @@ from phaseband.functions.grid import (
     neutral_current,
 )
 from phaseband.functions.literals import number
+from phaseband.operators.copies import without_copies
 
 # The range of a healthy phase (the upper end excluded), and the range of any sound measurement.
 HEALTHY_VOLTS = (220, 250)
@@ -35,12 +36,8 @@ def with_neutral_current(feed: DataFrame) -> DataFrame:
 
 
 def once_each(feed: DataFrame) -> DataFrame:
-    """One row for each ``reading_id``.
-
-    Redeliveries are exact copies, so filter first where possible. Copies are merged on the map
-    side, and only the columns that are used later are shuffled.
-    """
-    return feed.dropDuplicates(["reading_id"])
+    """One row for each ``reading_id``. Copies are exact, so filters and projections can go first."""
+    return without_copies(feed, "reading_id")
 
 
 def distinct_readings(feed: DataFrame) -> DataFrame:

@@ -10,16 +10,11 @@ from phaseband.functions.literals import number, quoted
 from phaseband.functions.numbers import finite
 
 
-def statistics_of(value: str) -> dict[str, str]:
-    """The aggregates behind both scalings, for a value that is null where missing."""
-    return {
-        "n_values": f"count({value})",
-        "n_missing": f"count(*) - count({value})",
-        "mean_value": f"avg({value})",
-        "deviation": f"stddev_pop({value})",
-        "min_value": f"min({value})",
-        "max_value": f"max({value})",
-    }
+def statistics_of(value: str) -> str:
+    """The aggregates behind both scalings, for a value that is null where it is missing."""
+    return f"""count({value}) AS n_values, count(*) - count({value}) AS n_missing,
+               avg({value}) AS mean_value, stddev_pop({value}) AS deviation,
+               min({value}) AS min_value, max({value}) AS max_value"""
 
 
 @dataclass(frozen=True)
@@ -39,9 +34,7 @@ def column_statistics(rows: DataFrame, columns: Sequence[str]) -> dict[str, Colu
     present = rows.selectExpr(
         *(f"{finite(f'double({quoted(name)})')} AS {quoted(name)}" for name in columns)
     )
-    found = present.selectExpr(
-        *(f"struct({', '.join(statistics_of(quoted(name)).values())})" for name in columns)
-    ).first()
+    found = present.selectExpr(*(f"struct({statistics_of(quoted(name))})" for name in columns)).first()
     return {name: ColumnStatistics(*values) for name, values in zip(columns, found, strict=True)}
 
 

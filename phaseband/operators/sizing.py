@@ -85,8 +85,11 @@ def split_hot_groups(
         joined = side.join(hot, list(keys), "left")
         return joined.selectExpr("*", f"{salt} AS salt").drop("n_slices")
 
+    # A null key has no partners, so such rows can go anywhere.
+    lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
+    scattered = f"hash({spread_by})"
     return (
-        salted(rows, f"pmod(hash({spread_by}), coalesce(n_slices, 1))"),
+        salted(rows, f"if({lacks_key}, {scattered}, pmod({scattered}, coalesce(n_slices, 1)))"),
         salted(partners, "explode(sequence(0, coalesce(n_slices, 1) - 1))"),
     )
 

@@ -1,7 +1,6 @@
 """Applying the deployed fault classifier, and checking it against labels and the voltage rule."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phaseband.functions.arrays import argmax
 from phaseband.functions.grid import (
@@ -69,7 +68,9 @@ def prediction_reward(spark: SparkSession, folder: str) -> DataFrame:
 def reward_latest_point(spark: SparkSession, store: str, models: str) -> DataFrame:
     """Classify the newest point of a store, or of a plain table of points, and reward the model."""
     points = read_table(spark, store, SCHEMAS["grid_points"], last_part_only=True)
-    newest = points.orderBy(F.desc("point_time"), F.desc("point_id")).limit(1)
+    # An aggregate, because a limit ahead of the classifier would make Spark sort the whole table.
+    found = points.selectExpr("max_by(struct(*), struct(point_time, point_id, sensor_id)) AS point")
+    newest = found.where("point IS NOT NULL").select("point.*")
     return with_reward(newest, deployed_classifier(spark, models)).selectExpr(
         "point_id",
         "sensor_id",

@@ -16,7 +16,7 @@ from phaseband.operators.point_bodies import (
     invalid_writes,
     valid_writes,
 )
-from phaseband.operators.readings import POINT_TIME, distinct_readings
+from phaseband.operators.readings import POINT_TIME, with_neutral_current
 from phaseband.operators.sizing import across_cores
 from phaseband.session import concurrently
 from phaseband.sources.merges import append_new
@@ -60,7 +60,7 @@ def append_backlog(spark: SparkSession, feed: str, store: str) -> DataFrame:
 
     Returns the number of points and their time span for each day and tag of the store.
     """
-    readings = distinct_readings(read_table(spark, feed, SCHEMAS["grid_readings"]))
+    readings = with_neutral_current(read_table(spark, feed, SCHEMAS["grid_readings"]))
     points = readings.selectExpr("*", f"{POINT_TIME} AS point_time", f"string({rule_class()}) AS fault_type")
     target = PointStore(spark, store)
     target.append_new(points, origin="reading_id")
@@ -80,7 +80,7 @@ def point_store_append(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_writes(spark: SparkSession, writes: str, output: str) -> DataFrame:
     """Publish valid write requests as typed ``points`` and the others as ``quarantine``."""
-    decoded = decoded_once(read_table(spark, writes, SCHEMAS["point_writes"]))
+    decoded = checkpointed(_decoded(spark, writes).distinct())
     points, refused = publish_all(
         spark, output, points=valid_writes(decoded), quarantine=invalid_writes(decoded)
     )
@@ -94,15 +94,11 @@ def point_write_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validate_writes(spark, table_in(folder, "point_writes"), scratch_folder(spark, "writes"))
 
 
-def decoded_once(writes: DataFrame) -> DataFrame:
-    """Parse each body once and merge retries. Valid bodies are dropped before the shuffle."""
-    return checkpointed(decode_writes(across_cores(writes)).distinct())
-
-
 def apply_writes(decoded: DataFrame, store: str, quarantine: str) -> None:
     """Merge the valid writes into the store and add new invalid ones to the quarantine table.
 
-    Both steps leave their table as it is when they are given the same writes again.
+    Both steps leave their table as it is when they are given the same writes again. ``decoded`` is
+    read several times, so it should be checkpointed or cached.
     """
     spark = decoded.sparkSession
     refused = invalid_writes(decoded).selectExpr("*", f"{utc_day('point_time')} AS point_day")
@@ -118,7 +114,7 @@ def merge_writes(spark: SparkSession, writes: str, store: str, quarantine: str)
 
     Returns the store, with each point marked as ``kept``, ``updated`` or ``inserted`` by a write.
     """
-    apply_writes(decoded_once(read_table(spark, writes, SCHEMAS["point_writes"])), store, quarantine)
+    apply_writes(checkpointed(_decoded(spark, writes)), store, quarantine)
     outcome = """CASE WHEN write_id IS NULL THEN 'kept'
                       WHEN coalesce(point_id, reading_id) IS NULL THEN 'inserted'
                       ELSE 'updated' END AS outcome"""
@@ -136,16 +132,19 @@ def rescore_store(
 ) -> DataFrame:
     """Tag every stored point anew with the deployed classifier; an incomplete one keeps its tag.
 
-    Days are replaced a few at a time, each step atomically. Returns each point's two tags.
+    Days are replaced a few at a time, each step atomically. Returns each point with the tag it was
+    written with and the one it has now.
     """
     predicted = deployed_classifier(spark, models).likeliest_class()
     new_tag = F.coalesce(predicted.cast("string"), "fault_type")
     target = PointStore(spark, store)
-    before = target.read()
     for days in batched(target.days(), days_per_step):
         target.retag(new_tag, days)
-    return before.withColumn("new_tag", new_tag).selectExpr(
-        "point_id", "fault_type AS old_tag", "new_tag", "NOT fault_type <=> new_tag AS changed"
+    return target.read().selectExpr(
+        "point_id",
+        "written_tag AS old_tag",
+        "fault_type AS new_tag",
+        "NOT written_tag <=> fault_type AS changed",
     )
 
 
@@ -154,14 +153,6 @@ def point_store_rescore(spark: SparkSession, folder: str) -> DataFrame:
     return rescore_store(spark, _store_of(spark, folder), folder)
 
 
-def compact_store(spark: SparkSession, store: str, days_per_step: int = DAYS_PER_STEP) -> DataFrame:
-    """Merge the small files of days that many appends have written, and count each day's points."""
-    target = PointStore(spark, store)
-    for days in batched(target.fragmented_days(), days_per_step):
-        target.compact(days)
-    return summarize(target.read(), by=["point_day"], n_points="count(*)")
-
-
 def export_bodies(spark: SparkSession, points: str, output: str) -> DataFrame:
     """Write each point's JSON body, with its sensor and time, as JSON lines into a new folder."""
     encoded = encode_bodies(across_cores(read_table(spark, points, SCHEMAS["grid_points"])))
@@ -175,6 +166,10 @@ def point_encode(spark: SparkSession, folder: str) -> DataFrame:
     return export_bodies(spark, table_in(folder, "grid_points"), scratch_folder(spark, "bodies"))
 
 
+def _decoded(spark: SparkSession, writes: str) -> DataFrame:
+    return decode_writes(read_table(spark, writes, SCHEMAS["point_writes"]))
+
+
 def _store_of(spark: SparkSession, folder: str) -> str:
     """A new store that holds the folder's ``grid_points``."""
     store = scratch_folder(spark, "store")

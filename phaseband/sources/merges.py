@@ -27,11 +27,12 @@ def by_folder(table: SnapshotTable, rows: DataFrame) -> DataFrame:
 
 
 def append_new(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Append those rows whose keys the table does not hold yet."""
+    """Append one row for each key that the table does not hold yet."""
+    new = rows.dropDuplicates(list(keys))
     if table.exists():
         stored = table.read(touched_parts(table, rows), rows.schema)
-        rows = rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
-    table.append(by_folder(table, rows))
+        new = new.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    table.append(by_folder(table, new))
 
 
 def upsert(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:

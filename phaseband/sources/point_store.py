@@ -4,7 +4,6 @@ from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phaseband.functions.grid import FEATURES, is_class_tag
 from phaseband.functions.literals import text
@@ -19,9 +18,10 @@ ORIGINS = ("point_id", "reading_id", "write_id")
 ADDRESS = ("sensor_id", "point_time")
 CONTENT = ("fault_type", *FEATURES)
 
+# ``fault_type`` is the current tag, and ``written_tag`` the one from before any backfill.
 STORE_SCHEMA = (
     f"{typed(ORIGINS, 'bigint')}, sensor_id bigint, point_time timestamp, fault_type string, "
-    f"{typed(FEATURES, 'double')}, point_day date, tag string"
+    f"{typed(FEATURES, 'double')}, written_tag string, point_day date, tag string"
 )
 
 
@@ -35,10 +35,6 @@ class PointStore:
         """The days that have points, as ISO dates."""
         return self._table.parts()
 
-    def fragmented_days(self) -> list[str]:
-        """The days that ``compact`` would improve."""
-        return self._table.fragmented_parts()
-
     def read(
         self, start: datetime | None = None, end: datetime | None = None, tag: str | None = None
     ) -> DataFrame:
@@ -46,50 +42,45 @@ class PointStore:
 
         Each limit is optional and prunes folders. Times without a zone are taken as UTC.
         """
-        points = self._table.read(schema=STORE_SCHEMA)
+        days, conditions = self.days(), ["true"]
         if start is not None:
-            first = _timestamp(start)
-            points = points.where(f"point_day >= {utc_day(first)} AND point_time >= {first}")
+            days = [day for day in days if day >= str(_in_utc(start).date())]
+            conditions.append(f"point_time >= timestamp'{_in_utc(start)}'")
         if end is not None:
-            last = _timestamp(end)
-            points = points.where(f"point_day <= {utc_day(last)} AND point_time < {last}")
+            days = [day for day in days if day <= str(_in_utc(end).date())]
+            conditions.append(f"point_time < timestamp'{_in_utc(end)}'")
         if tag is not None:
-            points = points.where(f"tag = {_tag_folder(text(tag))} AND fault_type = {text(tag)}")
-        return points
+            conditions.append(f"tag = {_tag_folder(text(tag))} AND fault_type = {text(tag)}")
+        return self._table.read(days, STORE_SCHEMA).where(" AND ".join(conditions))
 
     def append(self, points: DataFrame, batch: BatchId | None = None) -> None:
         """Add points that are known to be new."""
-        self._table.append(by_folder(self._table, _as_stored(points)), batch)
+        self._table.append(by_folder(self._table, _as_written(points)), batch)
 
     def append_new(self, points: DataFrame, origin: str) -> None:
-        """Add the points whose id in the column ``origin`` is not stored yet."""
-        append_new(self._table, _as_stored(points), [origin])
+        """Add one point for each id in the column ``origin`` that is not stored yet."""
+        append_new(self._table, _as_written(points), [origin])
 
     def upsert(self, writes: DataFrame) -> None:
         """Give each sensor and time the content of its highest ``write_id``, stored or new.
 
         A replaced point keeps its ``point_id`` or ``reading_id``, which tells it from an insert.
         """
-        contenders, days = _as_stored(writes), []
-        if not self.days():
-            merged = _last_writes(contenders)
-        else:
-            days = touched_parts(self._table, contenders)
-            stored = self._table.read(days, STORE_SCHEMA)
-            addresses = contenders.select(*ADDRESS).distinct()
-            addressed = stored.join(addresses, list(ADDRESS), "left_semi")
-            untouched = stored.join(addresses, list(ADDRESS), "left_anti")
-            merged = _last_writes(contenders.unionByName(addressed)).unionByName(untouched)
-        self._table.replace(by_folder(self._table, merged), days)
+        arrived = _as_written(writes)
+        days = touched_parts(self._table, arrived) if self.days() else []
+        stored = self._table.read(days, STORE_SCHEMA)
+        addresses = arrived.select(*ADDRESS).distinct()
+        addressed = stored.join(addresses, list(ADDRESS), "left_semi")
+        untouched = stored.join(addresses, list(ADDRESS), "left_anti")
+        self._replace(_last_writes(addressed, arrived).unionByName(untouched), days)
 
     def retag(self, new_tag: Column, days: Collection[str]) -> None:
         """Replace the tags of the given days, moving points to the folders of their new tags."""
         points = self._table.read(days, STORE_SCHEMA).withColumn("fault_type", new_tag)
-        self._table.replace(by_folder(self._table, _as_stored(points)), days)
+        self._replace(_in_folders(points), days)
 
-    def compact(self, days: Collection[str]) -> None:
-        """Rewrite the given days, merging the small files that many appends leave."""
-        self.retag(F.col("fault_type"), days)
+    def _replace(self, points: DataFrame, days: Collection[str]) -> None:
+        self._table.replace(by_folder(self._table, points), days)
 
 
 def _tag_folder(tag: str) -> str:
@@ -97,28 +88,40 @@ def _tag_folder(tag: str) -> str:
     return f"if({is_class_tag(tag)}, {tag}, 'other')"
 
 
-def _timestamp(moment: datetime) -> str:
-    return f"timestamp'{moment.replace(tzinfo=moment.tzinfo or UTC).isoformat()}'"
+def _in_utc(moment: datetime) -> datetime:
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _as_written(points: DataFrame) -> DataFrame:
+    unused = (f"bigint(NULL) AS {name}" for name in ORIGINS if name not in points.columns)
+    return _in_folders(points.selectExpr("*", *unused, "fault_type AS written_tag"))
 
 
-def _as_stored(points: DataFrame) -> DataFrame:
-    origins = (name if name in points.columns else f"bigint(NULL) AS {name}" for name in ORIGINS)
+def _in_folders(points: DataFrame) -> DataFrame:
     return points.selectExpr(
-        *origins,
+        *ORIGINS,
         *ADDRESS,
         *CONTENT,
+        "written_tag",
         f"{utc_day('point_time')} AS point_day",
         f"{_tag_folder('fault_type')} AS tag",
     )
 
 
-def _last_writes(points: DataFrame) -> DataFrame:
-    """One point for each address. A point that no write has set loses to any write."""
+def _last_writes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """One point for each address.
+
+    A point that no write has set loses to any write. A stored write beats its own retry, which
+    would undo a backfill.
+    """
+    contenders = stored.selectExpr("*", "true AS is_stored").unionByName(
+        arrived.selectExpr("*", "false AS is_stored")
+    )
     winners = summarize(
-        points,
+        contenders,
         by=ADDRESS,
         point_id="max(point_id)",
         reading_id="max(reading_id)",
-        last=f"max(struct(write_id, {', '.join(CONTENT)}))",
+        last=f"max(struct(write_id, is_stored, written_tag, {', '.join(CONTENT)}))",
     )
-    return _as_stored(winners.selectExpr("*", "last.*"))
+    return _in_folders(winners.selectExpr("*", "last.*"))

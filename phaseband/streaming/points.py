@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phaseband.plans.grid.store import apply_writes, decoded_once
+from phaseband.operators.point_bodies import decode_writes
+from phaseband.plans.grid.store import apply_writes
 from phaseband.sources.point_store import ADDRESS, CONTENT, PointStore
 from phaseband.sources.schemas import SCHEMAS
 from phaseband.sources.snapshots import BatchId
@@ -20,10 +21,11 @@ def ingest_writes(
     replayed write changes nothing. Returns the store's points.
     """
 
-    def apply(batch: DataFrame, _: BatchId) -> None:
-        apply_writes(decoded_once(batch), store, f"{output}/quarantine")
+    def apply(decoded: DataFrame, _: BatchId) -> None:
+        apply_writes(decoded, store, f"{output}/quarantine")
 
-    for_each_batch(read_stream(spark, writes, SCHEMAS["point_writes"]), apply, output, follow)
+    arriving = read_stream(spark, writes, SCHEMAS["point_writes"])
+    for_each_batch(arriving, apply, output, follow, prepare=decode_writes)
     return PointStore(spark, store).read().select(*ADDRESS, "write_id", *CONTENT)
 
 

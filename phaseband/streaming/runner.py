@@ -53,15 +53,20 @@ def for_each_batch(
     output: str,
     follow: bool,
     mode: str = "append",
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    """Call ``handle`` with each micro-batch that has rows.
+    """Call ``handle`` with each micro-batch that has rows, after ``prepare``, and cached.
 
     After a restart it may get its last batch again, so it must write by key or by batch id.
     """
+    spark = stream.sparkSession
 
     def handle_once_computed(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        rows.persist()
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stateful query's own session has no adaptive execution, and so cannot split hot folders
+        # or join keys. A union with an empty table brings the batch into the caller's session.
+        adopted = spark.read.schema(rows.schema).parquet().unionByName(rows)
+        rows = prepare(adopted).persist()
         try:
             # Counting also commits the state of every partition, whatever the handler then reads.
             if rows.count():
@@ -70,7 +75,7 @@ def for_each_batch(
             rows.unpersist()
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle_once_computed)
-    _run(stream.sparkSession, writer, output, follow)
+    _run(spark, writer, output, follow)
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str, follow: bool) -> None:

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phaseband.functions.arrays import array_of
+from phaseband.functions.literals import text
 from phaseband.functions.numbers import finite
 from phaseband.models.deployed import deployed_regressor
-from phaseband.operators.aggregates import stacked, summarize
+from phaseband.operators.aggregates import summarize
 from phaseband.operators.cleaning import clean_traffic
+from phaseband.operators.copies import without_copies
 from phaseband.operators.scaling import statistics_of
 from phaseband.sources.schemas import MEASURES, SCHEMAS
 from phaseband.sources.snapshots import SnapshotTable
@@ -34,7 +37,8 @@ def answer_requests(
     follow: bool = False,
 ) -> DataFrame:
     """Append a deployed model's answer to each request, once, to the table ``predictions``."""
-    first_tries = read_stream(spark, requests, SCHEMAS["traffic_requests"]).dropDuplicates(["request_id"])
+    arriving = read_stream(spark, requests, SCHEMAS["traffic_requests"])
+    first_tries = without_copies(arriving.drop("time_of_day"), "request_id")
     answers = deployed_regressor(spark, models, model).predict(first_tries).selectExpr(
         "request_id", f"{finite('required_bandwidth')} AS required_bandwidth", "predicted"
     )
@@ -50,8 +54,9 @@ def stream_bandwidth_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def track_statistics(spark: SparkSession, traffic: str, output: str, follow: bool = False) -> DataFrame:
     """Keep the table ``statistics``: what z-score and min-max scaling would be fitted on by now."""
     rows = read_stream(spark, traffic, SCHEMAS["traffic"])
-    values = stacked(rows, [], {name: finite(name) for name in MEASURES}, "feature", "value")
-    statistics = summarize(values, by=["feature"], **statistics_of("value"))
+    present = rows.selectExpr(*(f"{finite(name)} AS {name}" for name in MEASURES))
+    each = array_of(f"struct({text(name)} AS feature, {statistics_of(name)})" for name in MEASURES)
+    statistics = summarize(present, features=each).selectExpr("inline(features)")
     table = SnapshotTable(spark, f"{output}/statistics")
     for_each_batch(
         statistics, lambda batch, _: table.replace(batch.coalesce(1)), output, follow, mode="complete"

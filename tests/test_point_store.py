@@ -8,6 +8,7 @@ import pytest
 
 from phaseband.functions.grid import FEATURES
 from phaseband.operators.point_bodies import FIELD_NAMES
+from phaseband.plans import upkeep
 from phaseband.plans.grid import scoring, store, store_sql
 from phaseband.sources.files import Document
 from phaseband.sources.point_store import PointStore
@@ -79,7 +80,7 @@ def test_appending_a_backlog_again_adds_nothing_and_rewrites_nothing(spark, awkw
     before = PointStore(spark, filled).read()
     assert old_files < set(before.inputFiles())
 
-    store.compact_store(spark, filled)
+    upkeep.compact_table(spark, filled)
     after = PointStore(spark, filled).read()
     assert_rows(after, before)
     assert len(after.inputFiles()) < len(before.inputFiles())
@@ -112,6 +113,15 @@ def test_a_stopped_backfill_ends_in_the_same_store(spark, awkward_folder, filled
     assert stored.where("tag != fault_type AND fault_type IN ('0', '1', '2', '3')").isEmpty()
 
 
+def test_retried_writes_do_not_undo_a_backfill(spark, awkward_folder, filled, tmp_path):
+    writes = table_in(awkward_folder, "point_writes")
+    store.merge_writes(spark, writes, filled, f"{tmp_path}/refused")
+    assert not store.rescore_store(spark, filled, awkward_folder).where("changed").isEmpty()
+    backfilled = PointStore(spark, filled).read()
+    store.merge_writes(spark, writes, filled, f"{tmp_path}/refused")
+    assert_rows(PointStore(spark, filled).read(), backfilled)
+
+
 def test_the_newest_point_is_found_in_a_store_and_an_empty_store_has_none(spark, awkward_folder, filled, tmp_path):
     found = scoring.reward_latest_point(spark, filled, awkward_folder)
     assert_rows(found, scoring.latest_point_reward(spark, awkward_folder))
