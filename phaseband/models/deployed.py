@@ -37,13 +37,7 @@ def deployed_regressors(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
 ) -> dict[str, CompactRegressor]:
     """The named bandwidth models, or all of them in the order of their registration."""
-    return {
-        entry["model_name"]: CompactRegressor(
-            InputEncoder(_scaler(entry, MEASURES), Categories(APPLICATION, entry["categories"])),
-            predictor,
-        )
-        for entry, predictor in _load_models(spark, folder, "bandwidth", names)
-    }
+    return deployed_models(spark, folder, ["bandwidth"], names)
 
 
 def deployed_regressor(spark: SparkSession, folder: str, name: str) -> CompactRegressor:
@@ -53,28 +47,25 @@ def deployed_regressor(spark: SparkSession, folder: str, name: str) -> CompactRe
 
 def deployed_classifier(spark: SparkSession, folder: str, name: str = FAULT_MODEL) -> FaultClassifier:
     """The fault classifier."""
-    [(entry, network)] = _load_models(spark, folder, "fault", [name])
-    return FaultClassifier(_scaler(entry, FEATURES), network)
+    return deployed_models(spark, folder, ["fault"], [name])[name]
 
 
-def _load_models(
-    spark: SparkSession, folder: str, task: str, names: Sequence[str] | None
-) -> list[tuple[dict, Predictor]]:
+def deployed_models(
+    spark: SparkSession,
+    folder: str,
+    tasks: Sequence[str] = ("bandwidth", "fault"),
+    names: Sequence[str] | None = None,
+) -> dict[str, CompactRegressor | FaultClassifier]:
+    """The named models of the given tasks, or all of them in the order of their registration."""
     registry = _fetch(spark, folder, "saved_models").sort_by("model_order").to_pylist()
-    known = {entry["model_name"]: entry for entry in registry if entry["task"] == task}
+    known = {entry["model_name"]: entry for entry in registry if entry["task"] in tasks}
     wanted = list(known if names is None else names)
     if not wanted or not known.keys() >= set(wanted):
-        raise LookupError(f"Wanted {task} models {wanted}, but {folder} has {list(known)}.")
-    entries = [known[name] for name in wanted]
-    needed = sorted({_KINDS[entry["kind"]][0] for entry in entries})
+        raise LookupError(f"Wanted {wanted or 'a model'}, but for {tasks} {folder} has {list(known)}.")
+    needed = sorted({_KINDS[known[name]["kind"]][0] for name in wanted})
     fetched = concurrently(spark, *(partial(_fetch, spark, folder, table) for table in needed))
     tables = dict(zip(needed, fetched, strict=True))
-
-    def built(entry: dict) -> Predictor:
-        table, build = _KINDS[entry["kind"]]
-        return build(entry, tables[table].filter(pc.field("model_name") == entry["model_name"]))
-
-    return [(entry, built(entry)) for entry in entries]
+    return {name: _model(known[name], tables) for name in wanted}
 
 
 def _fetch(spark: SparkSession, folder: str, table: str) -> pa.Table:
@@ -83,8 +74,13 @@ def _fetch(spark: SparkSession, folder: str, table: str) -> pa.Table:
     return collect_bounded(load(spark, folder, table), MAX_TABLE_ROWS, f"rows in {table}")
 
 
-def _scaler(entry: dict, columns: Sequence[str]) -> Scaler:
-    return Scaler(list(columns), entry["centers"], entry["spreads"])
+def _model(entry: dict, tables: dict[str, pa.Table]) -> CompactRegressor | FaultClassifier:
+    table, build = _KINDS[entry["kind"]]
+    predictor = build(entry, tables[table].filter(pc.field("model_name") == entry["model_name"]))
+    if entry["task"] == "fault":
+        return FaultClassifier(Scaler(list(FEATURES), entry["centers"], entry["spreads"]), predictor)
+    scaler = Scaler(list(MEASURES), entry["centers"], entry["spreads"])
+    return CompactRegressor(InputEncoder(scaler, Categories(APPLICATION, entry["categories"])), predictor)
 
 
 def _network(entry: dict, units: pa.Table) -> Network:

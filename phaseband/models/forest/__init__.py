@@ -4,9 +4,9 @@ A deep forest grows with its training data. MLlib keeps all of it in one process
 minimum split size. Here a tree has two parts:
 
 * The *trunk* is the nodes that hold more rows than one task should. Spark splits them level by
-  level from aggregated histograms (``trunk``).
+  level from aggregated histograms (``histograms``, ``trunk``).
 * Below that, Spark shuffles each node's rows to a task, which grows the *crown* to full depth with
-  exact splits (``crowns``).
+  exact splits (``crowns``, ``growth``).
 
 Both parts are tables. Predicting joins rows through the trunk and brings them to their crowns.
 """

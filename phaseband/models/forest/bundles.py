@@ -42,6 +42,11 @@ class Bundle:
     n_tried: int
     held_out: int = NO_FOLD
 
+    @property
+    def first_multiplier(self) -> int:
+        """The multiplier of the first tree, which is the only one wherever there is a trunk."""
+        return self.multipliers[0]
+
 
 def tree_multipliers(n_trees: int, seed: int) -> tuple[int, ...]:
     """The multipliers of a forest. A smaller forest gets the first ones of a larger."""
@@ -54,27 +59,21 @@ def with_draws(rows: DataFrame, seed: int) -> DataFrame:
     return rows.selectExpr("*", f"{draw} AS draw")
 
 
-def for_each_bundle(rows: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
-    """Repeat the rows for each ``bundle``, with its settings and its first tree's ``multiplier``."""
-    settings = [
-        {
-            "bundle": number,
-            "multiplier": bundle.multipliers[0],
-            "max_depth": bundle.max_depth,
-            "min_split": bundle.min_split,
-            "min_leaf": bundle.min_leaf,
-            "n_tried": bundle.n_tried,
-            "held_out": bundle.held_out,
-        }
-        for number, bundle in enumerate(bundles)
-    ]
-    layout = f"struct<{', '.join(f'{name}: int' for name in settings[0])}>"
-    return rows.selectExpr("*", f"inline({constant_array(settings, layout)})")
-
-
-def sample_count() -> str:
-    """An expression for how often the row with this ``draw`` is in the sample of ``multiplier``."""
-    return " + ".join(f"int(draw * multiplier % {_PRIME} >= {limit})" for limit in _POISSON_LIMITS)
+def setting(bundles: Sequence[Bundle], name: str) -> str:
+    """An expression for an attribute of the row's ``bundle``."""
+    return f"{constant_array([getattr(bundle, name) for bundle in bundles], 'int')}[bundle]"
+
+
+def sample_count(bundles: Sequence[Bundle]) -> str:
+    """An expression for how often the row is in the sample of the first tree of its ``bundle``."""
+    residue = f"draw * {setting(bundles, 'first_multiplier')} % {_PRIME}"
+    cases = (f"WHEN {residue} < {limit} THEN {count}" for count, limit in enumerate(_POISSON_LIMITS))
+    return f"CASE {' '.join(cases)} ELSE {len(_POISSON_LIMITS)} END"
+
+
+def is_in_sample(bundles: Sequence[Bundle]) -> str:
+    """An expression for whether ``sample_count`` is positive."""
+    return f"draw * {setting(bundles, 'first_multiplier')} % {_PRIME} >= {_POISSON_LIMITS[0]}"
 
 
 def sample_counts(draws: np.ndarray, multipliers: Sequence[int]) -> np.ndarray:

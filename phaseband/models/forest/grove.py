@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from phaseband.models.fitted import TrainingSet
-from phaseband.models.forest.bundles import Bundle, for_each_bundle, sample_count
+from phaseband.models.forest.bundles import Bundle, is_in_sample, setting
 from phaseband.models.forest.crowns import CROWNS, VOTES, Limit, grow_crowns, vote
-from phaseband.models.forest.trunk import TrunkLevel, grow_trunk, through_trunk
+from phaseband.models.forest.histograms import grow_trunk
+from phaseband.models.forest.trunk import NODE, Trunk
 from phaseband.operators.sizing import across_cores, cores, probe_groups
 
 # A node with more rows than this is split by Spark before any task holds it.
@@ -23,8 +24,6 @@ ROW_TREES_PER_TASK = 2_000_000
 TASKS_PER_CORE = 4
 MAX_TASKS = 100_000
 
-_GROUP = ["bundle", "node"]
-
 
 @dataclass(frozen=True)
 class Grove:
@@ -32,7 +31,7 @@ class Grove:
 
     bundles: list[Bundle]
     owners: list[int]
-    trunk: list[TrunkLevel]
+    trunk: Trunk
     n_tasks: int
 
     @classmethod
@@ -47,7 +46,7 @@ class Grove:
             for first in range(0, len(forest.multipliers), size):
                 bundles.append(replace(forest, multipliers=forest.multipliers[first : first + size]))
                 owners.append(number)
-        trunk = grow_trunk(training, bundles, task_rows) if needs_trunk else []
+        trunk = grow_trunk(training, bundles, task_rows) if needs_trunk else Trunk(training.encoder.n_inputs)
         by_work = min(2 * n_trees * training.n_rows // ROW_TREES_PER_TASK, MAX_TASKS)
         return cls(bundles, owners, trunk, max(TASKS_PER_CORE * n_cores, by_work))
 
@@ -58,31 +57,34 @@ class Grove:
         def grow(rows: pa.Table) -> pa.Table:
             return pa.Table.from_batches(grow_crowns(bundles, rows), CROWNS)
 
-        grouped = self._samples(training_rows).repartition(self.n_tasks, *_GROUP).groupBy(*_GROUP)
+        grouped = self._samples(training_rows).repartition(self.n_tasks, *NODE).groupBy(*NODE)
         return grouped.applyInArrow(grow, from_arrow_schema(CROWNS))
 
     def votes(self, rows: DataFrame, n_rows: int, crowns: DataFrame) -> DataFrame:
         """What each bundle predicts for encoded rows, given the table of its crowns."""
-        probes = for_each_bundle(rows.selectExpr("*", "double(NULL) AS label"), self.bundles)
+        probes = self._located(rows.selectExpr("*", "double(NULL) AS label"))
         limits = [Limit(self.bundles[0].max_depth, self.bundles[0].min_split)]
         return self._vote(probes, n_rows, crowns.drop("gains"), pa.Table.to_batches, limits)
 
     def held_out_votes(self, training: TrainingSet, limits: Sequence[Limit]) -> DataFrame:
         """What each bundle predicts for the fold it holds out. Its crowns never leave their task."""
         bundles, rows = self.bundles, training.rows
-        probes = for_each_bundle(across_cores(rows), bundles).where("fold = held_out")
+        probes = self._located(rows).where(f"fold = {setting(bundles, 'held_out')}")
         return self._vote(
             probes, training.n_rows, self._samples(rows), lambda held: grow_crowns(bundles, held), limits
         )
 
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return self.trunk.locate(across_cores(rows), range(len(self.bundles)))
+
     def _samples(self, training_rows: DataFrame) -> DataFrame:
         """The training rows of each bundle, at the nodes where crowns begin."""
-        samples = for_each_bundle(across_cores(training_rows), self.bundles).where("fold != held_out")
-        if self.trunk:
-            samples = samples.where(f"{sample_count()} > 0")
-        routed = through_trunk(samples, self.trunk, [max(bundle.max_depth for bundle in self.bundles)])
+        samples = self._located(training_rows).where(f"fold != {setting(self.bundles, 'held_out')}")
+        if self.trunk.levels:
+            samples = samples.where(is_in_sample(self.bundles))
+        routed = self.trunk.settle(samples, [max(bundle.max_depth for bundle in self.bundles)])
         unsettled = routed.where("settled[0] IS NULL")
-        return unsettled.select(*_GROUP, "key", "measures", "category", "label", "draw")
+        return unsettled.select(*NODE, "key", "measures", "category", "label", "draw")
 
     def _vote(
         self,
@@ -97,6 +99,6 @@ class Grove:
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             return vote(crowns_of(held), asked, limits, n_inputs)
 
-        routed = through_trunk(probes, self.trunk, [limit.max_depth for limit in limits])
-        asking = routed.select(*_GROUP, "key", "measures", "category", "label", "settled")
-        return probe_groups(asking, members, _GROUP, answer, VOTES, n_rows, self.n_tasks)
+        routed = self.trunk.settle(probes, [limit.max_depth for limit in limits])
+        asking = routed.select(*NODE, "key", "measures", "category", "label", "settled")
+        return probe_groups(asking, members, NODE, answer, VOTES, n_rows, self.n_tasks)

@@ -1,0 +1,101 @@
+"""Growing the trunk: large nodes are split, level by level, from aggregated histograms."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from phaseband.functions.arrays import array_of
+from phaseband.functions.literals import constant_array
+from phaseband.models.bins import Bins
+from phaseband.models.fitted import TrainingSet
+from phaseband.models.forest.bundles import Bundle, is_in_sample, sample_count, setting
+from phaseband.models.forest.trunk import NODE, Trunk
+from phaseband.operators.aggregates import summarize
+from phaseband.operators.sizing import across_cores
+from phaseband.workspace import checkpointed
+
+N_BINS = 256
+
+
+def grow_trunk(training: TrainingSet, bundles: Sequence[Bundle], task_rows: int) -> Trunk:
+    """Split nodes until none holds more than ``task_rows`` rows, which have a ``draw`` and a ``fold``.
+
+    Each level is one scan of the training rows for all unfinished trees at once, and what it
+    shuffles is histograms.
+    """
+    bins = Bins.fit(training, N_BINS)
+    coded = checkpointed(across_cores(training.rows).selectExpr("*", f"{array_of(bins.codes())} AS codes"))
+    is_sample = f"fold != {setting(bundles, 'held_out')} AND {is_in_sample(bundles)}"
+    trunk, unfinished = Trunk(training.encoder.n_inputs), range(len(bundles))
+    while unfinished:
+        samples = trunk.in_large_children(trunk.locate(coded, unfinished).where(is_sample), task_rows)
+        candidates = _candidate_splits(samples, bundles, bins, depth=len(trunk.levels))
+        nodes = checkpointed(_chosen_splits(candidates, bundles))
+        trunk.add(nodes)
+        growing = nodes.where(f"greatest(n_left, n_right) > {task_rows}")
+        (unfinished,) = growing.selectExpr("sort_array(collect_set(bundle))").first()
+    return trunk
+
+
+def _candidate_splits(samples: DataFrame, bundles: Sequence[Bundle], bins: Bins, depth: int) -> DataFrame:
+    """The decrease in squared error of every split of every node; 0 where it is not allowed."""
+    n_measures = len(bins.edges)
+    weighted = samples.selectExpr(*NODE, "codes", "label", f"{sample_count(bundles)} AS weight")
+    histograms = summarize(
+        weighted.selectExpr("*", "posexplode(codes) AS (axis, code)"),
+        by=[*NODE, "axis", "code"],
+        n="count(*)",
+        weight="double(sum(weight))",
+        total="sum(weight * label)",
+    )
+    # A window holds the bins of one input of one node.
+    along = "PARTITION BY bundle, node, axis"
+    sides = histograms.repartition(*NODE).selectExpr(
+        "*",
+        *(f"sum({name}) OVER ({along}) AS all_{name}" for name in ("n", "weight", "total")),
+        *(
+            f"""if(axis < {n_measures}, sum({name}) OVER ({along} ORDER BY code),
+                   sum({name}) OVER ({along}) - {name}) AS left_{name}"""
+            for name in ("n", "weight", "total")
+        ),
+    )
+    is_allowed = f"""code >= 0 AND {depth} < {setting(bundles, "max_depth")}
+                     AND all_n >= {setting(bundles, "min_split")}
+                     AND least(left_n, all_n - left_n) >= {setting(bundles, "min_leaf")}"""
+    gain = """pow(left_total - all_total * left_weight / all_weight, 2)
+              * all_weight / (left_weight * (all_weight - left_weight))"""
+    edge = f"get(get({constant_array(bins.edges, 'array<double>')}, axis), code)"
+    return sides.selectExpr(
+        *NODE,
+        "all_total / all_weight AS value",
+        f"if(axis < {n_measures}, axis, axis + code) AS input_no",
+        f"if(axis < {n_measures}, {edge}, 0.5D) AS threshold",
+        "left_n AS n_left",
+        "all_n - left_n AS n_right",
+        f"if({is_allowed}, {gain}, 0D) AS gain",
+    )
+
+
+def _chosen_splits(candidates: DataFrame, bundles: Sequence[Bundle]) -> DataFrame:
+    """Each node's best split among the first ``n_tried`` inputs of its own random order.
+
+    If none of those can split the node, the next input that can is taken.
+    """
+    split = "struct(gain, threshold, n_left, n_right, input_no, value)"
+    by_input = summarize(candidates, by=[*NODE, "input_no"], split=f"max({split})").selectExpr(
+        "*",
+        f"{setting(bundles, 'first_multiplier')} AS multiplier",
+        f"{setting(bundles, 'n_tried')} AS n_tried",
+    )
+    turn = f"""size(filter(sequence(0, {bundles[0].n_inputs - 1}),
+        other -> xxhash64(multiplier, node, other) < xxhash64(multiplier, node, input_no)))"""
+    preference = f"struct(split.gain = 0, greatest({turn}, n_tried - 1), -split.gain, {turn})"
+    chosen = summarize(by_input, by=NODE, split=f"min_by(split, {preference})")
+    return chosen.selectExpr(
+        *NODE,
+        "split.value",
+        "split.gain",
+        "split.threshold",
+        "if(split.gain > 0, split.input_no, -1) AS input_no",
+        *(f"if(split.gain > 0, split.{side}, NULL) AS {side}" for side in ("n_left", "n_right")),
+    )

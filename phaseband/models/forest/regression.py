@@ -13,7 +13,7 @@ from phaseband.functions.literals import constant_array, number
 from phaseband.models.fitted import TrainingSet
 from phaseband.models.forest.bundles import Bundle, tree_multipliers, with_draws
 from phaseband.models.forest.grove import TASK_ROWS, Grove
-from phaseband.models.forest.trunk import TrunkLevel
+from phaseband.models.forest.trunk import Trunk
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.encoding import InputEncoder
 from phaseband.operators.scaling import ColumnStatistics, column_statistics
@@ -47,8 +47,8 @@ class ForestRegressor:
     def importances(self) -> DataFrame:
         """Each input's share of a tree's decrease in squared error, averaged over the trees."""
         trunk_gains = (
-            level.nodes.where("input_no >= 0").selectExpr("bundle", "0 AS tree_no", "input_no", "gain")
-            for level in self.grove.trunk
+            level.where("input_no >= 0").selectExpr("bundle", "0 AS tree_no", "input_no", "gain")
+            for level in self.grove.trunk.levels
         )
         gains = reduce(DataFrame.unionByName, trunk_gains, self.crowns.selectExpr("bundle", "inline(gains)"))
         shares = summarize(gains, by=["bundle", "tree_no", "input_no"], gain="sum(gain)").selectExpr(
@@ -72,14 +72,14 @@ class ForestRegressor:
         self.crowns.write.option("parquet.page.size.row.check.min", 1).parquet(
             f"{location}/{folder}/crowns"
         )
-        for depth, level in enumerate(self.grove.trunk):
-            level.nodes.write.parquet(f"{location}/{folder}/trunk-{depth}")
+        for depth, level in enumerate(self.grove.trunk.levels):
+            level.write.parquet(f"{location}/{folder}/trunk-{depth}")
         return {
             "encoder": self.encoder.to_json(),
             "labels": asdict(self.labels),
             "tables": folder,
             "bundles": [asdict(bundle) for bundle in self.grove.bundles],
-            "trunk_sizes": [level.n_nodes for level in self.grove.trunk],
+            "trunk_depth": len(self.grove.trunk.levels),
             "n_tasks": self.grove.n_tasks,
         }
 
@@ -88,10 +88,8 @@ class ForestRegressor:
         """The model that ``export`` described."""
         folder = f"{location}/{data['tables']}"
         bundles = [Bundle(**bundle) for bundle in data["bundles"]]
-        trunk = [
-            TrunkLevel(spark.read.parquet(f"{folder}/trunk-{depth}"), n_nodes)
-            for depth, n_nodes in enumerate(data["trunk_sizes"])
-        ]
+        levels = (spark.read.parquet(f"{folder}/trunk-{depth}") for depth in range(data["trunk_depth"]))
+        trunk = Trunk(bundles[0].n_inputs, levels)
         return cls(
             InputEncoder.from_json(data["encoder"]),
             ColumnStatistics(**data["labels"]),

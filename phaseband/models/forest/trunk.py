@@ -1,158 +1,114 @@
-"""The upper levels of the trees, grown with aggregations and joins.
+"""The upper levels of the trees as tables, and the way of a row through them.
 
 Nodes are numbered from 1 at the root; node i has the children 2i and 2i + 1.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from phaseband.functions.arrays import array_of
 from phaseband.functions.literals import constant_array
-from phaseband.models.bins import Bins
-from phaseband.models.fitted import TrainingSet
-from phaseband.models.forest.bundles import Bundle, for_each_bundle, sample_count
-from phaseband.operators.aggregates import summarize
-from phaseband.operators.sizing import across_cores, broadcast_if_small
-from phaseband.workspace import checkpointed
+from phaseband.models.predictors import TreeEnsemble, dense_inputs, in_blocks
+from phaseband.operators.arrow import array_column, matrix, vector
+from phaseband.operators.sizing import broadcast_if_small
 
-N_BINS = 256
+# Tasks carry the levels nearest the root, up to this many nodes. Deeper levels are joined.
+MAX_CARRIED_NODES = 500_000
 
-_NODE = ["bundle", "node"]
+NODE = ["bundle", "node"]
 
 
-@dataclass(frozen=True)
-class TrunkLevel:
-    """One row for each large node at one depth, with its mean label ``value`` and its split.
+class Trunk:
+    """One table for each depth, with a row for each large node: its mean ``value`` and its split.
 
     A node that cannot be split, such as a huge group of equal rows, has a negative ``input_no``.
     """
 
-    nodes: DataFrame
-    n_nodes: int
-
-
-def grow_trunk(training: TrainingSet, bundles: Sequence[Bundle], task_rows: int) -> list[TrunkLevel]:
-    """Split nodes until none holds more than ``task_rows`` rows. The rows have a ``draw`` and ``fold``.
-
-    Each level is one scan of the training rows for all trees at once. Only histograms are shuffled.
-    """
-    bins = Bins.fit(training, N_BINS)
-    coded = across_cores(training.rows).selectExpr("*", f"{array_of(bins.codes())} AS codes")
-    samples = (
-        for_each_bundle(checkpointed(coded), bundles)
-        .where("fold != held_out")
-        .selectExpr("*", "1 AS node", f"{sample_count()} AS weight")
-        .where("weight > 0")
-    )
-    levels: list[TrunkLevel] = []
-    while True:
-        candidates = _candidate_splits(samples, bins, depth=len(levels))
-        nodes = checkpointed(_chosen_splits(candidates, training.encoder.n_inputs))
-        n_nodes, largest = nodes.selectExpr("count(*)", "max(greatest(n_left, n_right))").first()
-        levels.append(TrunkLevel(nodes, n_nodes))
-        if (largest or 0) <= task_rows:
-            return levels
-        samples = _descend(samples, levels[-1]).where(f"n_arrived > {task_rows}")
-        samples = samples.drop("n_arrived", "passed_value")
-
-
-def through_trunk(rows: DataFrame, trunk: Sequence[TrunkLevel], depths: Sequence[int]) -> DataFrame:
-    """Add the ``node`` at which each row leaves the trunk of its ``bundle``.
-
-    ``settled`` has the row's prediction under each depth limit, if its way ends in the trunk.
-    """
-    names = {depth: f"settled_{depth}" for depth in depths}
-    rows = rows.selectExpr("*", "1 AS node", *(f"double(NULL) AS {name}" for name in names.values()))
-    for depth, level in enumerate(trunk):
-        settled = (
-            f"coalesce({name}, if({depth == limit} OR n_arrived IS NULL, passed_value, NULL)) AS {name}"
-            for limit, name in names.items()
+    def __init__(self, n_inputs: int, levels: Iterable[DataFrame] = ()):
+        self.levels: list[DataFrame] = []
+        self._n_inputs = n_inputs
+        self._sizes: list[int] = []
+        self._carried: list[pa.Table] = []
+        for nodes in levels:
+            self.add(nodes)
+
+    def add(self, nodes: DataFrame) -> None:
+        """Add the next level."""
+        self.levels.append(nodes)
+        self._sizes.append(nodes.count())
+        if sum(self._sizes) <= MAX_CARRIED_NODES:
+            self._carried.append(_splits(nodes).toArrow())
+
+    def locate(self, rows: DataFrame, bundles: Sequence[int]) -> DataFrame:
+        """Repeat encoded rows for each ``bundle``, with the ``node`` at which they leave the trunk."""
+        numbers = constant_array(bundles, "int")
+        ends = self._walk(bundles) if self._carried else F.expr(f"array_repeat(1, {len(bundles)})")
+        located = rows.select("*", F.posexplode(ends).alias("place", "node")).selectExpr(
+            "* EXCEPT (place)", f"{numbers}[place] AS bundle"
         )
-        others = f"* EXCEPT (n_arrived, passed_value, {', '.join(names.values())})"
-        rows = _descend(rows, level).selectExpr(others, *settled)
-    in_order = array_of(names[depth] for depth in depths)
-    return rows.selectExpr("*", f"{in_order} AS settled").drop(*names.values())
-
-
-def _descend(rows: DataFrame, level: TrunkLevel) -> DataFrame:
-    """Move the rows at this level's nodes to a child, which holds ``n_arrived`` training rows.
-
-    The levels near the root, where every key is hot, are small and broadcast. A level too large for
-    that is joined by a shuffle over its million or more nodes.
-    """
-    splits = level.nodes.selectExpr(*_NODE, "struct(input_no, threshold, n_left, n_right, value) AS at")
-    goes_right = """CASE WHEN at.input_no >= size(measures) THEN category = at.input_no - size(measures)
-                         WHEN at.input_no >= 0 THEN measures[at.input_no] > at.threshold END"""
-    joined = rows.join(broadcast_if_small(splits, level.n_nodes), _NODE, "left")
-    return joined.selectExpr("*", f"{goes_right} AS goes_right").selectExpr(
-        "* EXCEPT (node, at, goes_right)",
-        "if(goes_right IS NULL, node, 2 * node + int(goes_right)) AS node",
-        "if(goes_right, at.n_right, at.n_left) AS n_arrived",
-        "at.value AS passed_value",
-    )
-
-
-def _candidate_splits(samples: DataFrame, bins: Bins, depth: int) -> DataFrame:
-    """The decrease in squared error of every split of every node; 0 where it is not allowed."""
-    n_measures = len(bins.edges)
-    settings = ["multiplier", "max_depth", "min_split", "min_leaf", "n_tried"]
-    histograms = summarize(
-        samples.selectExpr("*", "posexplode(codes) AS (axis, code)"),
-        by=[*_NODE, "axis", "code"],
-        n="count(*)",
-        weight="double(sum(weight))",
-        total="sum(weight * label)",
-        **{name: f"first({name})" for name in settings},
-    )
-    # A window holds the bins of one input of one node.
-    along = "PARTITION BY bundle, node, axis"
-    sides = histograms.repartition(*_NODE).selectExpr(
-        "*",
-        *(f"sum({name}) OVER ({along}) AS all_{name}" for name in ("n", "weight", "total")),
-        *(
-            f"""if(axis < {n_measures}, sum({name}) OVER ({along} ORDER BY code),
-                   sum({name}) OVER ({along}) - {name}) AS left_{name}"""
-            for name in ("n", "weight", "total")
-        ),
-    )
-    is_allowed = f"""code >= 0 AND {depth} < max_depth AND all_n >= min_split
-                     AND least(left_n, all_n - left_n) >= min_leaf"""
-    gain = """pow(left_total - all_total * left_weight / all_weight, 2)
-              * all_weight / (left_weight * (all_weight - left_weight))"""
-    edge = f"get(get({constant_array(bins.edges, 'array<double>')}, axis), code)"
-    return sides.selectExpr(
-        *_NODE,
-        "multiplier",
-        "n_tried",
-        "all_total / all_weight AS value",
-        f"if(axis < {n_measures}, axis, axis + code) AS input_no",
-        f"if(axis < {n_measures}, {edge}, 0.5D) AS threshold",
-        "left_n AS n_left",
-        "all_n - left_n AS n_right",
-        f"if({is_allowed}, {gain}, 0D) AS gain",
-    )
-
-
-def _chosen_splits(candidates: DataFrame, n_inputs: int) -> DataFrame:
-    """Each node's best split among the first ``n_tried`` inputs of its own random order.
-
-    If none of those can split the node, the next input that can is taken.
-    """
-    split = "struct(gain, threshold, n_left, n_right, input_no, value)"
-    by_input = summarize(
-        candidates, by=[*_NODE, "multiplier", "n_tried", "input_no"], split=f"max({split})"
-    )
-    turn = f"""size(filter(sequence(0, {n_inputs - 1}),
-        other -> xxhash64(multiplier, node, other) < xxhash64(multiplier, node, input_no)))"""
-    preference = f"struct(split.gain = 0, greatest({turn}, n_tried - 1), -split.gain, {turn})"
-    chosen = summarize(by_input, by=_NODE, split=f"min_by(split, {preference})")
-    return chosen.selectExpr(
-        *_NODE,
-        "split.value",
-        "split.gain",
-        "split.threshold",
-        "if(split.gain > 0, split.input_no, -1) AS input_no",
-        *(f"if(split.gain > 0, split.{side}, NULL) AS {side}" for side in ("n_left", "n_right")),
-    )
+        goes_right = """if(input_no < size(measures), measures[input_no] > threshold,
+                           category = input_no - size(measures))"""
+        for depth in range(len(self._carried), len(self.levels)):
+            splits = broadcast_if_small(_splits(self.levels[depth]), self._sizes[depth])
+            located = located.join(splits, NODE, "left").selectExpr(
+                "* EXCEPT (node, input_no, threshold)",
+                f"coalesce(2 * bigint(node) + int({goes_right}), node)::int AS node",
+            )
+        return located
+
+    def in_large_children(self, located: DataFrame, task_rows: int) -> DataFrame:
+        """The located rows whose node, below the last level, holds over ``task_rows`` samples."""
+        if not self.levels:
+            return located
+        children = self.levels[-1].where("input_no >= 0").selectExpr(
+            "bundle", "stack(2, 2 * node, n_left, 2 * node + 1, n_right) AS (node, n_rows)"
+        )
+        large = children.where(f"n_rows > {task_rows}")
+        return located.join(broadcast_if_small(large, 2 * self._sizes[-1]), NODE, "left_semi")
+
+    def settle(self, located: DataFrame, depths: Sequence[int]) -> DataFrame:
+        """Add ``settled``: for each depth limit, the row's prediction if it ends in the trunk."""
+        if not self.levels:
+            return located.selectExpr("*", f"array_repeat(double(NULL), {len(depths)}) AS settled")
+        nodes = reduce(DataFrame.unionByName, self.levels).select(*NODE, "value")
+        columns = located.columns
+        for depth in set(depths):
+            ancestor = f"shiftright(node, greatest(int(log2(node + 0.5D)) - {depth}, 0)) AS stop"
+            values = broadcast_if_small(nodes.toDF("bundle", "stop", f"at_{depth}"), sum(self._sizes))
+            located = located.selectExpr("*", ancestor).join(values, ["bundle", "stop"], "left").drop("stop")
+        return located.selectExpr(*columns, f"{array_of(f'at_{depth}' for depth in depths)} AS settled")
+
+    def _walk(self, bundles: Sequence[int]) -> Column:
+        """An array of the node that a row reaches through the carried levels of each bundle."""
+        splits = pa.concat_tables(self._carried, promote_options="default")
+        n_inputs = self._n_inputs
+        # An id holds the bundle in its upper half and the node in its lower half.
+        owners, parents = (vector(splits[name]).astype(np.int64) for name in NODE)
+        roots = np.array(bundles) << 32 | 1
+        below = (owners << 32 | 2 * parents)[:, None] + (0, 1)
+        ids = np.union1d(roots, below)
+        input_nos, thresholds = np.full(len(ids), -1), np.zeros(len(ids))
+        children = np.zeros((len(ids), 2), np.intp)
+        at = np.searchsorted(ids, owners << 32 | parents)
+        input_nos[at], thresholds[at] = vector(splits["input_no"]), vector(splits["threshold"])
+        children[at] = np.searchsorted(ids, below)
+        trees = TreeEnsemble(np.searchsorted(ids, roots), input_nos, thresholds, children, ids.astype(np.int32))
+
+        def walk_block(measures: np.ndarray, categories: np.ndarray) -> np.ndarray:
+            return trees.values[trees.leaves(dense_inputs(measures, categories, n_inputs))]
+
+        @F.arrow_udf(ArrayType(IntegerType()))
+        def trunk_nodes(measures: pa.Array, categories: pa.Array) -> pa.Array:
+            return array_column(in_blocks(walk_block, matrix(measures), vector(categories)))
+
+        return trunk_nodes("measures", "category")
+
+
+def _splits(nodes: DataFrame) -> DataFrame:
+    return nodes.where("input_no >= 0").select(*NODE, "input_no", "threshold")

@@ -75,13 +75,13 @@ def column_types(lines: DataFrame) -> DataFrame:
                  ELSE 'decimal' END AS kind""",
     )
     counts = summarize(
-        kinds.groupBy("file_id", "column_no", "name", "kind").count(),
+        kinds,
         by=["file_id", "column_no"],
         column_name="max(name)",
-        **{
-            f"n_{kind}": f"sum(if(kind = '{kind}', count, 0))"
-            for kind in ("missing", "integer", "decimal", "text")
-        },
+        n_missing="count_if(kind = 'missing')",
+        n_integer="count_if(kind = 'integer')",
+        n_decimal="count_if(kind = 'decimal')",
+        n_text="count_if(kind = 'text')",
     )
     return counts.selectExpr(
         "file_id",
@@ -102,15 +102,14 @@ def optional_cells(lines: DataFrame) -> DataFrame:
     Each is null throughout a file that lacks its column.
     """
     fitted = _with_cells(lines.where(IS_RECORD), headers(lines))
-    return fitted.where("cells IS NOT NULL").selectExpr(
+    named = fitted.where("cells IS NOT NULL").selectExpr(
         "file_id",
         "line_no",
         "cells",
         f"{_cell_of('application_type')} AS application_type",
-        f"{_cell_of('required_bandwidth')} AS required_bandwidth",
-    ).selectExpr(
-        "* EXCEPT (required_bandwidth)", f"{parse_bandwidth('required_bandwidth')} AS required_mbps"
+        f"{_cell_of('required_bandwidth')} AS cell",
     )
+    return named.selectExpr("* EXCEPT (cell)", f"{parse_bandwidth('cell')} AS required_mbps")
 
 
 def encode_by_file(records: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from phaseband.operators.aggregates import summarize, top_rows
 from phaseband.operators.arrow import in_slices, matrix, vector
 from phaseband.operators.encoding import MAX_CATEGORIES
 from phaseband.operators.kd import PROBES_AT_ONCE, Boxes, Splits, nearest_in_cell, reach
-from phaseband.operators.sizing import collect_bounded, cores, probe_groups, shuffle_width
+from phaseband.operators.sizing import MAX_PROBES_PER_TASK, collect_bounded, cores, probe_groups
 from phaseband.session import concurrently
 from phaseband.workspace import checkpointed
 
@@ -46,6 +46,7 @@ MIN_SINGLE_PASS_CELL_ROWS = 8_192
 MAX_CELL_ROWS = 250_000
 MAX_CELLS = 1 << 16
 SAMPLES_PER_CELL = 32
+SHARDS_PER_TASK = 4
 
 _FOUND = pa.struct({"neighbour": pa.int64(), "label": pa.float64(), "distance": pa.float64()})
 _ANSWER = pa.schema(
@@ -172,8 +173,8 @@ class _Cells:
 
     def search(self, probes: DataFrame, k: int, most_probes: int) -> DataFrame:
         """Answer each probe with the neighbours ``found`` in its shard and the ``bound`` they set."""
-        n_groups = sum(int(counts.sum()) for counts in self.shards.values())
-        n_tasks = max(shuffle_width(probes), n_groups // 8)
+        n_shards = sum(int(counts.sum()) for counts in self.shards.values())
+        n_tasks = max(cores(probes), n_shards // SHARDS_PER_TASK, most_probes // MAX_PROBES_PER_TASK)
         keys = ["space", "cell", "shard"]
         answer = partial(_answer, k)
         return probe_groups(probes, self.members, keys, answer, _ANSWER, most_probes, n_tasks)

@@ -34,14 +34,18 @@ def shuffle_width(rows: DataFrame) -> int:
     return max(cores(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether, by Spark's estimate, the rows are too few bytes to be split over all cores."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate < cores(rows) * SMALL_INPUT_BYTES_PER_CORE
+
+
 def across_cores(rows: DataFrame) -> DataFrame:
     """Spread a small input over all cores ahead of costly row-level work.
 
     A large input has enough splits already and is returned as it is, without a shuffle.
     """
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    n_cores = cores(rows)
-    return rows.repartition(n_cores) if estimate < n_cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores(rows)) if is_small(rows) else rows
 
 
 def broadcast_if_small(narrow_rows: DataFrame, n_rows: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that fill, correct, read and export the time-series store. All are safe to stop and rerun."""
+"""Jobs that read and export the time-series store, and jobs that change it safely under reruns."""
 
 from datetime import datetime
 from itertools import batched

@@ -26,9 +26,14 @@ ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 STAGED_BLOCK_ROWS = 128
 
 
+def measure_models(traffic: DataFrame, models: Mapping[str, CompactRegressor]) -> DataFrame:
+    """Each model's errors on labelled traffic, in one pass, with the best marked."""
+    return rank_models(predictions_by_model(traffic, models, [f"{ACTUAL} AS actual"]), list(models))
+
+
 def compare_models(spark: SparkSession, traffic: str, models: str, output: str) -> DataFrame:
     """Publish the errors of all deployed bandwidth models on one table, with the best marked."""
-    ranked = _ranked(read_table(spark, traffic, SCHEMAS["traffic"]), deployed_regressors(spark, models))
+    ranked = measure_models(read_table(spark, traffic, SCHEMAS["traffic"]), deployed_regressors(spark, models))
     return publish(ranked.selectExpr("*", f"{metrics_report()} AS report"), output)
 
 
@@ -45,7 +50,7 @@ def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def best_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Each request scored by the deployed model with the lowest squared error on past traffic."""
     models = deployed_regressors(spark, folder)
-    best = _ranked(load(spark, folder, "traffic"), models).where("is_best").first()
+    best = measure_models(load(spark, folder, "traffic"), models).where("is_best").first()
     if best is None:
         raise ValueError("There is no labelled traffic to choose a model by.")
     requests = across_cores(distinct_requests(load(spark, folder, "traffic_requests")))
@@ -117,7 +122,3 @@ def boosting_stage_errors(spark: SparkSession, folder: str, model: str = "gbt")
         sums, by=["n_trees"], mse="sum(squared) / sum(n_rows)", mae="sum(absolute) / sum(n_rows)"
     )
     return mark_best(means, "mse, n_trees")
-
-
-def _ranked(traffic: DataFrame, models: Mapping[str, CompactRegressor]) -> DataFrame:
-    return rank_models(predictions_by_model(traffic, models, [f"{ACTUAL} AS actual"]), list(models))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from phaseband.operators.sizing import collect_bounded
+from phaseband.operators.sizing import collect_bounded, cores, is_small
 from phaseband.sources.snapshots import SnapshotTable
 
 MAX_TOUCHED_PARTS = 100_000
@@ -23,6 +23,8 @@ def touched_parts(table: SnapshotTable, rows: DataFrame) -> list[str]:
 
 def by_folder(table: SnapshotTable, rows: DataFrame) -> DataFrame:
     """Arrange rows so that a small folder gets one file and a large one many writing tasks."""
+    if is_small(rows):
+        return rows.repartition(cores(rows) if table.partition_by else 1, *table.partition_by)
     return rows.hint("rebalance", *table.partition_by)
 
 

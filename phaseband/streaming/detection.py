@@ -28,7 +28,8 @@ def classify_feed(
 ) -> None:
     """Append each complete reading to the store, tagged with its class.
 
-    Its status goes to the table ``messages``, and incomplete readings go to ``quarantine``.
+    Its status goes to the table ``messages``, and the log counts the statuses of each batch.
+    Incomplete readings go to ``quarantine``.
     """
     readings = distinct_readings(read_stream(spark, feed, SCHEMAS["grid_readings"]))
     classified = readings.withColumn("predicted", classifier.likeliest_class())
@@ -50,6 +51,9 @@ def classify_feed(
             lambda: SnapshotTable(spark, f"{output}/messages").append(messages, batch_id),
             lambda: SnapshotTable(spark, f"{output}/quarantine").append(incomplete, batch_id),
         )
+        if log.isEnabledFor(logging.INFO):
+            for message, n_readings in sorted(messages.groupBy("message").count().collect()):
+                log.info("Batch %d: %d x %s", batch_id.number, n_readings, message)
 
     for_each_batch(classified, deliver, output, follow)
 

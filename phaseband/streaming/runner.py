@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from phaseband.session import is_single_machine
 from phaseband.sources.files import Location
 from phaseband.sources.snapshots import BatchId
 
@@ -80,8 +81,12 @@ def for_each_batch(
 
 def _run(spark: SparkSession, writer: DataStreamWriter, output: str, follow: bool) -> None:
     trigger = {"processingTime": LIVE_TRIGGER} if follow else {"availableNow": True}
-    with _defaults(spark, STATE_SETTINGS):
-        query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
+    settings = dict(STATE_SETTINGS)
+    if is_single_machine(spark):
+        # Each partition commits its own state store, so more of them than cores only cost time.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{output}/checkpoint")
     with _interruption() as interrupted:
         try:
             while not (query.awaitTermination(POLL_SECONDS) or interrupted.is_set()):

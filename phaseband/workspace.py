@@ -10,6 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phaseband.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _checkpoint_lock = threading.Lock()
@@ -20,11 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     return _temporary_folder()
 

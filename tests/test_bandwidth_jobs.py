@@ -14,7 +14,7 @@ from phaseband.plans.traffic.scoring import predict_with_saved_model
 from phaseband.plans.traffic.scoring_sql import ALL_MODELS, scored_traffic
 from phaseband.sources.schemas import LABEL, MEASURES
 from phaseband.sources.tables import read_table, table_in
-from tests.support import assert_quantiles, assert_rows, frame, run_sql, tuples
+from tests.support import assert_quantiles, assert_rows, deliver, frame, run_sql, tuples
 
 
 def with_traffic(result, folder):
@@ -86,6 +86,15 @@ def test_required_bandwidth_is_the_most_important_input(spark, medium_folder):
     assert table.feature[table.importance.idxmax()] == "required_bandwidth"
 
 
+def test_every_column_of_a_raw_table_can_turn_out_to_matter(spark, tmp_path):
+    rows = [(n, str(n % 7), "n/a", f" {n % 11}", f"{n % 11 * 500} Kbps") for n in range(300)]
+    schema = "row_id bigint, latency string, remark string, cell.load string, allocated_bandwidth string"
+    deliver(tmp_path / "traffic_text.parquet", rows, schema)
+    found = dict(tuples(selection.raw_column_importance(spark, str(tmp_path)).drop("feature_no")))
+    assert found == pytest.approx({"latency": 0, "remark": 0, "cell.load": 1}, abs=0.1)
+    assert found["remark"] == 0
+
+
 def test_the_full_grid_is_searched(spark, medium_folder):
     table = selection.bandwidth_forest_tuning(spark, medium_folder).toPandas()
     labels = pd.read_parquet(table_in(medium_folder, "traffic"))[LABEL].fillna(0)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from phaseband.models.fitted import TrainingSet
+from phaseband.models.forest import trunk
 from phaseband.models.forest.bundles import sample_count, sample_counts, tree_multipliers, with_draws
 from phaseband.models.forest.growth import grow_trees
 from phaseband.models.forest.regression import RandomForest
@@ -25,8 +26,9 @@ def test_bootstrap_counts_are_independent_poisson_and_the_same_in_sql(spark):
     counts = bootstrap_counts(spark, RandomForest(n_trees=20), 20_000)
     assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx((1, 1, 1 / np.e), abs=0.01)
     assert np.abs(np.corrcoef(counts) - np.eye(20)).max() < 0.04
-    rows = with_draws(spark.range(20_000).toDF("key"), 42).selectExpr("*", f"{tree_multipliers(1, 42)[0]} AS multiplier")
-    assert [count for _, count in tuples(rows.selectExpr("key", sample_count()))] == counts[0].tolist()
+    rows = with_draws(spark.range(20_000).toDF("key"), 42).selectExpr("*", "0 AS bundle")
+    in_sql = sample_count([RandomForest().as_bundle(3)])
+    assert [count for _, count in tuples(rows.selectExpr("key", in_sql))] == counts[0].tolist()
 
 
 @pytest.mark.parametrize(
@@ -49,6 +51,14 @@ def test_a_tree_fits_its_sample_like_the_recursive_one(spark, forest):
     assert found[weights > 0] == pytest.approx(expected[weights > 0], abs=1e-8)
 
 
+def test_levels_too_large_to_carry_or_broadcast_are_joined_with_the_same_result(spark, monkeypatch):
+    sample, forest = Sample(600), RandomForest(n_trees=2, max_depth=3, task_rows=60)
+    carried = sample.predicted_by(spark, forest.fit(sample.training_set(spark)))
+    monkeypatch.setattr(trunk, "MAX_CARRIED_NODES", 2)
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
+    assert sample.predicted_by(spark, forest.fit(sample.training_set(spark))) == pytest.approx(carried)
+
+
 @pytest.mark.parametrize("task_rows", [300, 5_000], ids=["with trunk", "crowns only"])
 def test_importances_average_the_shares_of_the_trees(spark, task_rows):
     sample, forest = Sample(900), RandomForest(n_trees=20, max_depth=3, task_rows=task_rows)
