@@ -26,7 +26,7 @@ _OPTION_TYPES = {
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that take a session and return a table."""
+    """The functions of ``plans`` and ``streaming`` that take a session and return a table."""
     modules = (
         import_module(found.name)
         for package in (plans, streaming)
@@ -47,7 +47,9 @@ def build_parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, function in commands().items():
         description = inspect.getdoc(function).replace("``", "")
-        command = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
+        command = subparsers.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(function=function)
         for parameter in inspect.signature(function).parameters.values():
             if parameter.annotation in _OPTION_TYPES:
@@ -57,7 +59,9 @@ def build_parser() -> argparse.ArgumentParser:
                     default=argparse.SUPPRESS,
                     **_OPTION_TYPES[parameter.annotation],
                 )
-        command.add_argument("--result", help="publish the whole result here instead of showing its start")
+        command.add_argument(
+            "--result", help="publish the whole result here instead of showing its start"
+        )
     return parser
 
 

@@ -7,7 +7,8 @@ import numpy as np
 from phaseband.models.predictors import ACTIVATIONS, Network, normal_cdf, normal_pdf
 from phaseband.operators.metrics import PROBABILITY_MARGIN
 
-# The decay of the two moment estimates, and the guard against division by zero (Kingma and Ba, 2015).
+# The decay of the two moment estimates, and the guard against division by zero (Kingma and Ba,
+# 2015).
 FIRST_DECAY = 0.9
 SECOND_DECAY = 0.999
 EPSILON = 1e-7
@@ -60,7 +61,9 @@ def backpropagate(
     The loss is cross-entropy after a softmax, where targets are classes, and else squared error.
     """
     signals, slopes = [inputs], []
-    for (weights, biases), activation in zip(network.layers[:-1], network.activations, strict=False):
+    for (weights, biases), activation in zip(
+        network.layers[:-1], network.activations, strict=False
+    ):
         signal, slope = _activate(activation, signals[-1] @ weights + biases)
         if not slopes:
             signal, slope = signal * kept, slope * kept

@@ -18,7 +18,7 @@ class Bins:
 
     @classmethod
     def fit(cls, training: TrainingSet, n_bins: int) -> Self:
-        """Place most edges at quantiles and the rest evenly, so that thin tails are resolved too."""
+        """Place most edges at quantiles and the rest evenly, to resolve thin tails too."""
         n_even = n_bins // 4
         levels = constant_array(np.linspace(0, 1, n_bins - n_even).tolist(), "double")
         sketches = (
@@ -35,6 +35,7 @@ class Bins:
     def codes(self) -> list[str]:
         """Expressions for the code of each measure of an encoded row, and then for its category."""
         measures = (
-            count_below(edges, "double", f"measures[{axis}]") for axis, edges in enumerate(self.edges)
+            count_below(edges, "double", f"measures[{axis}]")
+            for axis, edges in enumerate(self.edges)
         )
         return [*measures, "category"]

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from phaseband.functions.grid import FEATURES
 from phaseband.models.fitted import CompactRegressor, FaultClassifier
-from phaseband.models.predictors import Examples, KernelMachine, Network, Predictor, TreeEnsemble
+from phaseband.models.predictors import Examples, KernelMachine, Network, TreeEnsemble
 from phaseband.operators.arrow import matrix, vector
 from phaseband.operators.encoding import Categories, InputEncoder
 from phaseband.operators.scaling import Scaler
@@ -45,7 +45,9 @@ def deployed_regressor(spark: SparkSession, folder: str, name: str) -> CompactRe
     return deployed_regressors(spark, folder, [name])[name]
 
 
-def deployed_classifier(spark: SparkSession, folder: str, name: str = FAULT_MODEL) -> FaultClassifier:
+def deployed_classifier(
+    spark: SparkSession, folder: str, name: str = FAULT_MODEL
+) -> FaultClassifier:
     """The fault classifier."""
     return deployed_models(spark, folder, ["fault"], [name])[name]
 
@@ -61,7 +63,9 @@ def deployed_models(
     known = {entry["model_name"]: entry for entry in registry if entry["task"] in tasks}
     wanted = list(known if names is None else names)
     if not wanted or not known.keys() >= set(wanted):
-        raise LookupError(f"Wanted {wanted or 'a model'}, but for {tasks} {folder} has {list(known)}.")
+        raise LookupError(
+            f"Wanted {wanted or 'a model'}, but for {tasks} {folder} has {list(known)}."
+        )
     needed = sorted({_KINDS[known[name]["kind"]][0] for name in wanted})
     fetched = concurrently(spark, *(partial(_fetch, spark, folder, table) for table in needed))
     tables = dict(zip(needed, fetched, strict=True))
@@ -78,9 +82,13 @@ def _model(entry: dict, tables: dict[str, pa.Table]) -> CompactRegressor | Fault
     table, build = _KINDS[entry["kind"]]
     predictor = build(entry, tables[table].filter(pc.field("model_name") == entry["model_name"]))
     if entry["task"] == "fault":
-        return FaultClassifier(Scaler(list(FEATURES), entry["centers"], entry["spreads"]), predictor)
+        return FaultClassifier(
+            Scaler(list(FEATURES), entry["centers"], entry["spreads"]), predictor
+        )
     scaler = Scaler(list(MEASURES), entry["centers"], entry["spreads"])
-    return CompactRegressor(InputEncoder(scaler, Categories(APPLICATION, entry["categories"])), predictor)
+    return CompactRegressor(
+        InputEncoder(scaler, Categories(APPLICATION, entry["categories"])), predictor
+    )
 
 
 def _network(entry: dict, units: pa.Table) -> Network:

@@ -67,7 +67,9 @@ def setting(bundles: Sequence[Bundle], name: str) -> str:
 def sample_count(bundles: Sequence[Bundle]) -> str:
     """An expression for how often the row is in the sample of the first tree of its ``bundle``."""
     residue = f"draw * {setting(bundles, 'first_multiplier')} % {_PRIME}"
-    cases = (f"WHEN {residue} < {limit} THEN {count}" for count, limit in enumerate(_POISSON_LIMITS))
+    cases = (
+        f"WHEN {residue} < {limit} THEN {count}" for count, limit in enumerate(_POISSON_LIMITS)
+    )
     return f"CASE {' '.join(cases)} ELSE {len(_POISSON_LIMITS)} END"
 
 

@@ -36,7 +36,7 @@ class Grove:
 
     @classmethod
     def plant(cls, training: TrainingSet, forests: Sequence[Bundle], task_rows: int) -> Self:
-        """Cut the forests into bundles of a task's size and, if the rows need one, grow the trunk."""
+        """Cut the forests into bundles of a task's size, and grow a trunk if they need one."""
         n_trees, n_cores = sum(len(forest.multipliers) for forest in forests), cores(training.rows)
         needs_trunk = training.n_rows > task_rows
         fitting = min(ROW_TREES_PER_TASK // training.n_rows, math.ceil(n_trees / (2 * n_cores)))
@@ -44,9 +44,15 @@ class Grove:
         bundles, owners = [], []
         for number, forest in enumerate(forests):
             for first in range(0, len(forest.multipliers), size):
-                bundles.append(replace(forest, multipliers=forest.multipliers[first : first + size]))
+                bundles.append(
+                    replace(forest, multipliers=forest.multipliers[first : first + size])
+                )
                 owners.append(number)
-        trunk = grow_trunk(training, bundles, task_rows) if needs_trunk else Trunk(training.encoder.n_inputs)
+        trunk = (
+            grow_trunk(training, bundles, task_rows)
+            if needs_trunk
+            else Trunk(training.encoder.n_inputs)
+        )
         by_work = min(2 * n_trees * training.n_rows // ROW_TREES_PER_TASK, MAX_TASKS)
         return cls(bundles, owners, trunk, max(TASKS_PER_CORE * n_cores, by_work))
 
@@ -67,11 +73,15 @@ class Grove:
         return self._vote(probes, n_rows, crowns.drop("gains"), pa.Table.to_batches, limits)
 
     def held_out_votes(self, training: TrainingSet, limits: Sequence[Limit]) -> DataFrame:
-        """What each bundle predicts for the fold it holds out. Its crowns never leave their task."""
+        """What each bundle predicts for its held-out fold. The crowns never leave their task."""
         bundles, rows = self.bundles, training.rows
         probes = self._located(rows).where(f"fold = {setting(bundles, 'held_out')}")
         return self._vote(
-            probes, training.n_rows, self._samples(rows), lambda held: grow_crowns(bundles, held), limits
+            probes,
+            training.n_rows,
+            self._samples(rows),
+            lambda held: grow_crowns(bundles, held),
+            limits,
         )
 
     def _located(self, rows: DataFrame) -> DataFrame:

@@ -74,7 +74,12 @@ class _Level:
     """The nodes of one depth, as consecutive runs of ``sizes`` samples."""
 
     def __init__(
-        self, sizes: np.ndarray, loads: np.ndarray, order: np.ndarray, bundle: Bundle, may_split: bool
+        self,
+        sizes: np.ndarray,
+        loads: np.ndarray,
+        order: np.ndarray,
+        bundle: Bundle,
+        may_split: bool,
     ):
         self._sizes, self._loads, self._order, self._min_leaf = sizes, loads, order, bundle.min_leaf
         self._starts = np.cumsum(sizes) - sizes

@@ -18,17 +18,21 @@ N_BINS = 256
 
 
 def grow_trunk(training: TrainingSet, bundles: Sequence[Bundle], task_rows: int) -> Trunk:
-    """Split nodes until none holds more than ``task_rows`` rows, which have a ``draw`` and a ``fold``.
+    """Split nodes until none holds more than ``task_rows`` samples.
 
-    Each level is one scan of the training rows for all unfinished trees at once, and what it
-    shuffles is histograms.
+    The rows need a ``draw`` and a ``fold``. Each level is one scan of the training rows for all
+    unfinished trees at once, and what it shuffles is histograms.
     """
     bins = Bins.fit(training, N_BINS)
-    coded = checkpointed(across_cores(training.rows).selectExpr("*", f"{array_of(bins.codes())} AS codes"))
+    coded = checkpointed(
+        across_cores(training.rows).selectExpr("*", f"{array_of(bins.codes())} AS codes")
+    )
     is_sample = f"fold != {setting(bundles, 'held_out')} AND {is_in_sample(bundles)}"
     trunk, unfinished = Trunk(training.encoder.n_inputs), range(len(bundles))
     while unfinished:
-        samples = trunk.in_large_children(trunk.locate(coded, unfinished).where(is_sample), task_rows)
+        samples = trunk.in_large_children(
+            trunk.locate(coded, unfinished).where(is_sample), task_rows
+        )
         candidates = _candidate_splits(samples, bundles, bins, depth=len(trunk.levels))
         nodes = checkpointed(_chosen_splits(candidates, bundles))
         trunk.add(nodes)
@@ -37,7 +41,9 @@ def grow_trunk(training: TrainingSet, bundles: Sequence[Bundle], task_rows: int)
     return trunk
 
 
-def _candidate_splits(samples: DataFrame, bundles: Sequence[Bundle], bins: Bins, depth: int) -> DataFrame:
+def _candidate_splits(
+    samples: DataFrame, bundles: Sequence[Bundle], bins: Bins, depth: int
+) -> DataFrame:
     """The decrease in squared error of every split of every node; 0 where it is not allowed."""
     n_measures = len(bins.edges)
     weighted = samples.selectExpr(*NODE, "codes", "label", f"{sample_count(bundles)} AS weight")

@@ -39,9 +39,13 @@ class ForestRegressor:
     def predict(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows, which have a unique bigint ``key``, with a column ``predicted``."""
         votes = self.grove.votes(self.encoder.encode(rows, key), rows.count(), self.crowns)
-        mean = f"coalesce(try_divide(sum(totals[0]), sum(n_trees)), {number(self.labels.mean_value)})"
+        mean = (
+            f"coalesce(try_divide(sum(totals[0]), sum(n_trees)), {number(self.labels.mean_value)})"
+        )
         low, high = number(self.labels.min_value), number(self.labels.max_value)
-        means = summarize(votes, by=[f"key AS {key}"], predicted=f"greatest(least({mean}, {high}), {low})")
+        means = summarize(
+            votes, by=[f"key AS {key}"], predicted=f"greatest(least({mean}, {high}), {low})"
+        )
         return rows.join(means, key, "left")
 
     def importances(self) -> DataFrame:
@@ -50,9 +54,13 @@ class ForestRegressor:
             level.where("input_no >= 0").selectExpr("bundle", "0 AS tree_no", "input_no", "gain")
             for level in self.grove.trunk.levels
         )
-        gains = reduce(DataFrame.unionByName, trunk_gains, self.crowns.selectExpr("bundle", "inline(gains)"))
-        shares = summarize(gains, by=["bundle", "tree_no", "input_no"], gain="sum(gain)").selectExpr(
-            "input_no AS feature_no", "gain / sum(gain) OVER (PARTITION BY bundle, tree_no) AS share"
+        gains = reduce(
+            DataFrame.unionByName, trunk_gains, self.crowns.selectExpr("bundle", "inline(gains)")
+        )
+        by_tree = summarize(gains, by=["bundle", "tree_no", "input_no"], gain="sum(gain)")
+        shares = by_tree.selectExpr(
+            "input_no AS feature_no",
+            "gain / sum(gain) OVER (PARTITION BY bundle, tree_no) AS share",
         )
         names = self.encoder.names()
         every_input = self.crowns.sparkSession.range(0, len(names), 1, 1).selectExpr(
@@ -88,7 +96,9 @@ class ForestRegressor:
         """The model that ``export`` described."""
         folder = f"{location}/{data['tables']}"
         bundles = [Bundle(**bundle) for bundle in data["bundles"]]
-        levels = (spark.read.parquet(f"{folder}/trunk-{depth}") for depth in range(data["trunk_depth"]))
+        levels = (
+            spark.read.parquet(f"{folder}/trunk-{depth}") for depth in range(data["trunk_depth"])
+        )
         trunk = Trunk(bundles[0].n_inputs, levels)
         return cls(
             InputEncoder.from_json(data["encoder"]),

@@ -46,7 +46,7 @@ class Trunk:
             self._carried.append(_splits(nodes).toArrow())
 
     def locate(self, rows: DataFrame, bundles: Sequence[int]) -> DataFrame:
-        """Repeat encoded rows for each ``bundle``, with the ``node`` at which they leave the trunk."""
+        """Repeat encoded rows for each ``bundle``, with the ``node`` where they leave its trunk."""
         numbers = constant_array(bundles, "int")
         ends = self._walk(bundles) if self._carried else F.expr(f"array_repeat(1, {len(bundles)})")
         located = rows.select("*", F.posexplode(ends).alias("place", "node")).selectExpr(
@@ -80,9 +80,15 @@ class Trunk:
         columns = located.columns
         for depth in set(depths):
             ancestor = f"shiftright(node, greatest(int(log2(node + 0.5D)) - {depth}, 0)) AS stop"
-            values = broadcast_if_small(nodes.toDF("bundle", "stop", f"at_{depth}"), sum(self._sizes))
-            located = located.selectExpr("*", ancestor).join(values, ["bundle", "stop"], "left").drop("stop")
-        return located.selectExpr(*columns, f"{array_of(f'at_{depth}' for depth in depths)} AS settled")
+            values = broadcast_if_small(
+                nodes.toDF("bundle", "stop", f"at_{depth}"), sum(self._sizes)
+            )
+            located = located.selectExpr("*", ancestor).join(
+                values, ["bundle", "stop"], "left"
+            ).drop("stop")
+        return located.selectExpr(
+            *columns, f"{array_of(f'at_{depth}' for depth in depths)} AS settled"
+        )
 
     def _walk(self, bundles: Sequence[int]) -> Column:
         """An array of the node that a row reaches through the carried levels of each bundle."""
@@ -98,7 +104,9 @@ class Trunk:
         at = np.searchsorted(ids, owners << 32 | parents)
         input_nos[at], thresholds[at] = vector(splits["input_no"]), vector(splits["threshold"])
         children[at] = np.searchsorted(ids, below)
-        trees = TreeEnsemble(np.searchsorted(ids, roots), input_nos, thresholds, children, ids.astype(np.int32))
+        trees = TreeEnsemble(
+            np.searchsorted(ids, roots), input_nos, thresholds, children, ids.astype(np.int32)
+        )
 
         def walk_block(measures: np.ndarray, categories: np.ndarray) -> np.ndarray:
             return trees.values[trees.leaves(dense_inputs(measures, categories, n_inputs))]

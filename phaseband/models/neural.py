@@ -79,8 +79,10 @@ class NeuralRegression:
     def fit(
         self, training: TrainingSet, validation: TrainingSet
     ) -> tuple[CompactRegressor, list[RegressorEpoch]]:
-        """The network of the first epoch with the lowest validation loss, and every epoch's errors."""
-        trainer = _Trainer(self.settings, training.encoder.n_inputs, 1, training.rows, training.n_rows)
+        """The first network with the lowest validation loss, and every epoch's errors."""
+        trainer = _Trainer(
+            self.settings, training.encoder.n_inputs, 1, training.rows, training.n_rows
+        )
         held_out = _sharded(validation.rows, validation.n_rows, self.settings.seed)
         history: list[RegressorEpoch] = []
         best, best_epoch, best_loss = None, 0, math.inf
@@ -147,7 +149,7 @@ class _Trainer:
         self._state = np.stack([parameters, 0 * parameters, 0 * parameters])
 
     def advance(self, most_epochs: int) -> tuple[list[Network], list[float]]:
-        """Run one pass. Returns the averaged network and the training loss of each of its epochs."""
+        """Run one pass. Returns each of its epochs' averaged network and training loss."""
         n_epochs = min(most_epochs, max(1, STEPS_BETWEEN_AVERAGES // self._epoch_steps))
         settings, shape, state = self._settings, self._shape, self._state.astype(np.float32)
         steps_done = self._epochs_done * self._epoch_steps

@@ -7,8 +7,8 @@ from functools import cached_property
 
 import numpy as np
 
-# NumPy has no error function, so the normal distribution is a Taylor series around the nearest point
-# of a grid. Beyond the grid's ends it is 0 or 1 to double precision.
+# NumPy has no error function, so the normal distribution is a Taylor series around the nearest
+# point of a grid. Beyond the grid's ends it is 0 or 1 to double precision.
 _GRID_STEPS = 256
 _GRID_END = 9
 
@@ -70,7 +70,9 @@ def dense_inputs(measures: np.ndarray, categories: np.ndarray, n_inputs: int) ->
     return inputs
 
 
-def in_blocks(function: Callable[..., np.ndarray], *arrays: np.ndarray, size: int = 96) -> np.ndarray:
+def in_blocks(
+    function: Callable[..., np.ndarray], *arrays: np.ndarray, size: int = 96
+) -> np.ndarray:
     """Apply a row-wise function to blocks of one size, repeating rows to fill the last.
 
     Small blocks stay in the processor's cache. Equal ones take the same path through BLAS, so a
@@ -78,12 +80,14 @@ def in_blocks(function: Callable[..., np.ndarray], *arrays: np.ndarray, size: in
     """
     n_rows = len(arrays[0])
     blocks = np.minimum(np.arange(math.ceil(n_rows / size) * size), n_rows - 1).reshape(-1, size)
-    return np.concatenate([function(*(array[rows] for array in arrays)) for rows in blocks])[:n_rows]
+    return np.concatenate(
+        [function(*(array[rows] for array in arrays)) for rows in blocks]
+    )[:n_rows]
 
 
 @dataclass(frozen=True)
 class Network:
-    """Dense layers. ``parameters`` holds each layer's weights, by input and unit, then its biases."""
+    """Dense layers. ``parameters`` has each layer's weights, input by input, then its biases."""
 
     widths: list[int]
     activations: list[str]
@@ -184,8 +188,8 @@ class KernelMachine:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The value of the sum at each row."""
-        # One product for each row. Large coefficients would magnify the rounding differences between
-        # the rows of a single product, and equal inputs must get equal predictions.
+        # One product for each row. Large coefficients would magnify the rounding differences
+        # between the rows of a single product, and equal inputs must get equal predictions.
         kernels = gaussian_kernel(inputs[:, None], self.points, self.gamma)
         return self.intercept + (kernels @ self.coefficients)[:, 0]
 

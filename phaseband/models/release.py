@@ -42,15 +42,21 @@ def write_release(
                 kind, table, rows = "neighbours", "model_points", _points(points, values)
         tables[table] += [(name, *row) for row in rows]
         inputs = (scaler.centers, scaler.spreads, categories)
-        tables["saved_models"].append((name, order, task, kind, *inputs, intercept, tree_weight, gamma))
+        tables["saved_models"].append(
+            (name, order, task, kind, *inputs, intercept, tree_weight, gamma)
+        )
     for table, rows in tables.items():
-        summary_table(spark, rows, SCHEMAS[table]).coalesce(1).write.parquet(table_in(folder, table))
+        summary_table(spark, rows, SCHEMAS[table]).coalesce(1).write.parquet(
+            table_in(folder, table)
+        )
 
 
 def _units(network: Network) -> Iterator[tuple]:
     for layer_no, (weights, biases) in enumerate(network.layers):
         for unit_no, bias in enumerate(biases):
-            yield layer_no, unit_no, network.activations[layer_no], bias, weights[:, unit_no].tolist()
+            yield (
+                layer_no, unit_no, network.activations[layer_no], bias, weights[:, unit_no].tolist()
+            )
 
 
 def _trees(trees: TreeEnsemble) -> Iterator[tuple]:

@@ -50,7 +50,9 @@ class SupportVectorRegression:
         """Iterate until the objective falls by less than the share ``tolerance``."""
         rows = checkpointed(across_cores(training.rows))
         landmarks = self._landmarks(rows, training)
-        eigenvalues, eigenvectors = np.linalg.eigh(gaussian_kernel(landmarks, landmarks, self.gamma))
+        eigenvalues, eigenvectors = np.linalg.eigh(
+            gaussian_kernel(landmarks, landmarks, self.gamma)
+        )
         usable = eigenvalues > EIGENVALUE_CUTOFF * eigenvalues[-1]
         whitening = eigenvectors[:, usable] / np.sqrt(eigenvalues[usable])
         surrogate = _Surrogate(landmarks, whitening, self.cost, self.gamma, self.epsilon)
@@ -113,4 +115,6 @@ class _Surrogate:
                 targets = labels - self.epsilon * (above - below) / (above + below)
                 loss = self.cost * np.maximum(np.abs(residuals) - self.epsilon, 0).sum()
             scaled = features * np.sqrt(weights)[:, None]
-            yield np.concatenate([(scaled.T @ scaled).ravel(), (weights * targets) @ features, [loss]])
+            yield np.concatenate(
+                [(scaled.T @ scaled).ravel(), (weights * targets) @ features, [loss]]
+            )

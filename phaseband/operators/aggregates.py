@@ -43,6 +43,6 @@ def summary_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
 
 
 def mark_best(summary: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``is_best`` for the first row of each group of a summary with a row for each candidate."""
+    """Add ``is_best``, true for the first of each group's few candidates."""
     groups = f"PARTITION BY {', '.join(by)}" if by else ""
     return summary.selectExpr("*", f"row_number() OVER ({groups} ORDER BY {order}) = 1 AS is_best")

@@ -10,7 +10,7 @@ from phaseband.functions.arrays import array_of
 from phaseband.functions.literals import quoted, text
 from phaseband.functions.numbers import finite, parse_bandwidth, parse_number, parse_rate
 from phaseband.functions.times import parse_time_of_day
-from phaseband.operators.aggregates import stacked, summarize
+from phaseband.operators.aggregates import summarize
 from phaseband.sources.schemas import APPLICATION, BANDWIDTHS, LABEL, MEASURES
 
 log = logging.getLogger(__name__)
@@ -86,23 +86,25 @@ def clean_traffic(raw: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def cell_quality(raw: DataFrame, key: str) -> DataFrame:
     """For each text column, how many cells are blank, numbers, rates with a unit, or other."""
-    columns = {name: quoted(name) for name in raw.columns if name != key}
-    kinds = stacked(raw, [], columns, "column_name", "cell").selectExpr(
-        "column_name",
-        f"""CASE WHEN coalesce(trim(cell), '') = '' THEN 'blank'
-                 WHEN {parse_number("cell")} IS NOT NULL THEN 'number'
-                 WHEN {parse_rate("cell")} IS NOT NULL THEN 'rate'
-                 ELSE 'other' END AS kind""",
-    )
-    return summarize(
-        kinds,
-        by=["column_name"],
-        n_blank="count_if(kind = 'blank')",
-        n_numbers="count_if(kind = 'number')",
-        n_rates="count_if(kind = 'rate')",
-        n_other="count_if(kind = 'other')",
-        zero_filled_share="count_if(kind != 'number') / count(*)",
+    cells = {name: quoted(name) for name in raw.columns if name != key}
+    kinds = raw.selectExpr(*(f"{_kind_of(cell)} AS {cell}" for cell in cells.values()))
+    counts = array_of(
+        f"""struct({text(name)} AS column_name,
+                   count_if({kind} = 'blank') AS n_blank,
+                   count_if({kind} = 'number') AS n_numbers,
+                   count_if({kind} = 'rate') AS n_rates,
+                   count_if({kind} = 'other') AS n_other,
+                   try_divide(count_if({kind} != 'number'), count(*)) AS zero_filled_share)"""
+        for name, kind in cells.items()
     )
+    return summarize(kinds, counts=counts).selectExpr("inline(counts)")
+
+
+def _kind_of(cell: str) -> str:
+    return f"""CASE WHEN coalesce(trim({cell}), '') = '' THEN 'blank'
+                    WHEN {parse_number(cell)} IS NOT NULL THEN 'number'
+                    WHEN {parse_rate(cell)} IS NOT NULL THEN 'rate'
+                    ELSE 'other' END"""
 
 
 def _is_numeric(rows: DataFrame, column: str) -> bool:
@@ -112,7 +114,9 @@ def _is_numeric(rows: DataFrame, column: str) -> bool:
 def _parse_with_status(
     rows: DataFrame, key: str, column: str, parse: Callable[[str], str], name: str, strict: bool
 ) -> DataFrame:
-    parsed = rows.selectExpr(key, f"{quoted(column)} AS _cell", f"{parse(quoted(column))} AS _value")
+    parsed = rows.selectExpr(
+        key, f"{quoted(column)} AS _cell", f"{parse(quoted(column))} AS _value"
+    )
     refusal = f"raise_error(concat({text(f'Invalid value in {column}: ')}, '\"', _cell, '\"'))"
 
     def by_outcome(ok: str, missing: str, invalid: str) -> str:

@@ -83,7 +83,9 @@ class Boxes:
             nodes = 2 * nodes + (self._gaps(points, 2 * nodes + 1) < self._gaps(points, 2 * nodes))
         return nodes - self.n_cells
 
-    def within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def within(
+        self, points: np.ndarray, squared_radii: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each point's row number paired with every cell whose box is within its radius."""
         rows, nodes = np.arange(len(points)), np.ones(len(points), np.intp)
         for _ in range(self.n_cells.bit_length() - 1):

@@ -54,12 +54,13 @@ def classifier_metrics(scored: DataFrame) -> DataFrame:
     Rows without probabilities, or with a label that is no class, count as skipped.
     """
     low, high = number(PROBABILITY_MARGIN), number(1 - PROBABILITY_MARGIN)
+    clipped = f"CASE WHEN p < {low} THEN {low} WHEN p > {high} THEN {high} ELSE p END"
     return summarize(
         scored.selectExpr("label = predicted AS is_right", "get(probabilities, label) AS p"),
         n_samples="count(p)",
         n_skipped="count(*) - count(p)",
         accuracy="avg(if(p IS NULL, NULL, double(is_right)))",
-        cross_entropy=f"avg(-ln(CASE WHEN p < {low} THEN {low} WHEN p > {high} THEN {high} ELSE p END))",
+        cross_entropy=f"avg(-ln({clipped}))",
     )
 
 

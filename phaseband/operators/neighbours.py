@@ -1,9 +1,9 @@
 """The k-nearest-neighbour join over scaled measures and category indicators.
 
 Indicators add a constant penalty to the squared distance: 0 within a category, 2 between two, and 1
-between a category and none. A query's neighbours are therefore among the nearest rows
-of its own category and the nearest rows of all, by the measures alone. Each of these *spaces* is cut
-into cells of about equal size, and the join takes two passes:
+between a category and none. A query's neighbours are therefore among the nearest rows of its own
+category and the nearest rows of all, by the measures alone. Each of these *spaces* is cut into
+cells of about equal size, and the join takes two passes:
 
 1. A query probes its closest cell. The k-th distance found there bounds the search.
 2. It probes only those other cells whose bounding box lies within that distance. Most need none.
@@ -81,7 +81,9 @@ def nearest_neighbours(
         history.sparkSession, lambda: _Cells.over(contenders, k, exact), lambda: _counted(queries)
     )
     if not cells.boxes:
-        found = queries.limit(0).selectExpr("key", "key AS neighbour", "0D AS label", "0D AS distance")
+        found = queries.limit(0).selectExpr(
+            "key", "key AS neighbour", "0D AS label", "0D AS distance"
+        )
     else:
         first = checkpointed(cells.search(cells.closest(queries), k, n_queries))
         further, n_further = _counted(cells.others_in_reach(first.drop("found"), exact))
@@ -99,7 +101,8 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
 class _Cells:
     """The history laid out in cells. A cell that outgrows a task is cut into random shards.
 
-    For each space, ``boxes`` covers all cells and ``homes`` those with enough rows to bound a search.
+    For each space, ``boxes`` covers all cells and ``homes`` those with enough rows to bound a
+    search.
     """
 
     members: DataFrame
@@ -153,9 +156,13 @@ class _Cells:
             shards[space][cells[rows]] = n_shards[rows]
         if n_shards.max() == 1:
             return cls(members.selectExpr("*", "0 AS shard"), homes, boxes, shards)
-        directory = members.sparkSession.createDataFrame(table.select(["space", "cell", "n_shards"]))
+        directory = members.sparkSession.createDataFrame(
+            table.select(["space", "cell", "n_shards"])
+        )
         sized = members.join(F.broadcast(directory), ["space", "cell"])
-        return cls(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), homes, boxes, shards)
+        return cls(
+            sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), homes, boxes, shards
+        )
 
     def closest(self, queries: DataFrame) -> DataFrame:
         """A probe for each query and space that it needs, addressed to the closest cell there."""
@@ -172,9 +179,11 @@ class _Cells:
         return answered.mapInArrow(partial(_readdress, self.boxes, self.shards, exact), addressed)
 
     def search(self, probes: DataFrame, k: int, most_probes: int) -> DataFrame:
-        """Answer each probe with the neighbours ``found`` in its shard and the ``bound`` they set."""
+        """Answer each probe with the neighbours ``found`` in its shard and their ``bound``."""
         n_shards = sum(int(counts.sum()) for counts in self.shards.values())
-        n_tasks = max(cores(probes), n_shards // SHARDS_PER_TASK, most_probes // MAX_PROBES_PER_TASK)
+        n_tasks = max(
+            cores(probes), n_shards // SHARDS_PER_TASK, most_probes // MAX_PROBES_PER_TASK
+        )
         keys = ["space", "cell", "shard"]
         answer = partial(_answer, k)
         return probe_groups(probes, self.members, keys, answer, _ANSWER, most_probes, n_tasks)
@@ -187,7 +196,9 @@ def _by_space(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndar
     return zip(spaces.tolist(), np.split(order, starts)[1:], strict=True)
 
 
-def _with_cell(rows: DataFrame, placers: dict[int, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+def _with_cell(
+    rows: DataFrame, placers: dict[int, Callable[[np.ndarray], np.ndarray]]
+) -> DataFrame:
     @F.arrow_udf(IntegerType())
     def place(space: pa.Array, measures: pa.Array) -> pa.Array:
         points, cells = matrix(measures), np.zeros(len(space), np.int32)
@@ -212,7 +223,9 @@ def _readdress(
         for space, rows in _by_space(probes["space"]):
             if space in boxes:
                 near, cells = boxes[space].within(points[rows], radii[rows])
-                pair, shard = np.nonzero(np.arange(shards[space].max()) < shards[space][cells, None])
+                pair, shard = np.nonzero(
+                    np.arange(shards[space].max()) < shards[space][cells, None]
+                )
                 addresses.append(np.array([rows[near[pair]], cells[pair], shard], np.int32))
         row, cell, shard = np.hstack(addresses)
         is_new = (cell != vector(probes["cell"])[row]) | (shard > 0)
@@ -237,7 +250,8 @@ def _answer(k: int, probes: pa.Table, members: pa.Table) -> pa.Table:
     found = pa.ListArray.from_arrays(
         np.searchsorted(probe[kept], np.arange(len(probes) + 1)).astype(np.int32),
         pa.StructArray.from_arrays(
-            [keys[member[kept]], vector(members["label"])[member[kept]], distance[kept]], type=_FOUND
+            [keys[member[kept]], vector(members["label"])[member[kept]], distance[kept]],
+            type=_FOUND,
         ),
     )
     return pa.table([*(probes[name] for name in _ANSWER.names[:-2]), bounds, found], schema=_ANSWER)

@@ -110,7 +110,9 @@ def running_totals(
     range_sums = summarize(
         ranged, by=[group, "_range"], **{name: f"sum({term})" for name, term in totals.items()}
     )
-    earlier = f"PARTITION BY {group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = (
+        f"PARTITION BY {group} ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    )
     # Only a range's first group can have begun earlier, so at most MAX_RANGES rows are broadcast.
     carried = range_sums.selectExpr(
         group,

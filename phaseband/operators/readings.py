@@ -36,7 +36,7 @@ def with_neutral_current(feed: DataFrame) -> DataFrame:
 
 
 def once_each(feed: DataFrame) -> DataFrame:
-    """One row for each ``reading_id``. Copies are exact, so filters and projections can go first."""
+    """One row for each ``reading_id``. Copies are exact, so filters may come first."""
     return without_copies(feed, "reading_id")
 
 

@@ -34,7 +34,9 @@ def column_statistics(rows: DataFrame, columns: Sequence[str]) -> dict[str, Colu
     present = rows.selectExpr(
         *(f"{finite(f'double({quoted(name)})')} AS {quoted(name)}" for name in columns)
     )
-    found = present.selectExpr(*(f"struct({statistics_of(quoted(name))})" for name in columns)).first()
+    found = present.selectExpr(
+        *(f"struct({statistics_of(quoted(name))})" for name in columns)
+    ).first()
     return {name: ColumnStatistics(*values) for name, values in zip(columns, found, strict=True)}
 
 

@@ -34,7 +34,9 @@ def shuffle_split(
     """Add a random ``shuffle_index``, and a ``split`` that is ``test`` for the lowest indexes."""
     order = RowOrder.shuffled(rows, key, seed)
     is_test = f"shuffle_index < {held_out_size(order.n_rows, test_share)}"
-    return order.indexed("shuffle_index").selectExpr("*", f"if({is_test}, 'test', 'train') AS split")
+    return order.indexed("shuffle_index").selectExpr(
+        "*", f"if({is_test}, 'test', 'train') AS split"
+    )
 
 
 def hold_out(
@@ -61,7 +63,7 @@ def hold_out(
 def stable_split(
     rows: DataFrame, key: str, test_share: float = HELD_OUT_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add a ``split`` drawn from each row's own key: sizes are approximate, but no row ever moves."""
+    """Add a ``split`` drawn from each row's own key: sizes vary, but no row ever moves."""
     is_test = f"{uniform(key, seed, 'stable split')} < {test_share}"
     return rows.selectExpr("*", f"if({is_test}, 'test', 'train') AS split")
 
@@ -87,7 +89,7 @@ def training_folds(
     test_share: float = HELD_OUT_SHARE,
     seed: int = DEFAULT_SEED,
 ) -> tuple[DataFrame, int]:
-    """The training rows of ``hold_out`` with a ``fold`` along the shuffled order, and their count."""
+    """The training rows of ``hold_out``, with a ``fold`` along its shuffle, and their count."""
     order = RowOrder.shuffled(rows, key, seed)
     n_test = held_out_size(order.n_rows, test_share)
     n_train = order.n_rows - n_test

@@ -1,6 +1,6 @@
 """Batch jobs and reports.
 
-A *job* takes the locations of its inputs and outputs. A *query* takes ``(spark, folder)``, reads the
-standard tables of that data folder and returns a DataFrame; if it runs a job, the job's output goes
-to a new folder in the session's shared checkpoint folder.
+A *job* takes the locations of its inputs and outputs. A *query* takes ``(spark, folder)``, reads
+the standard tables of that data folder and returns a DataFrame; if it runs a job, the job's output
+goes to a new folder in the session's shared checkpoint folder.
 """

@@ -42,7 +42,9 @@ def as_number(cell: str) -> str:
 
 def as_rate(cell: str) -> str:
     """The Mbps of a number with a unit."""
-    mbps, kbps = (as_number(f"regexp_extract({cell}, '^(.*) {unit} *$', 1)") for unit in ("Mbps", "Kbps"))
+    mbps, kbps = (
+        as_number(f"regexp_extract({cell}, '^(.*) {unit} *$', 1)") for unit in ("Mbps", "Kbps")
+    )
     return f"coalesce({mbps}, {kbps} / 1000)"
 
 
@@ -53,7 +55,9 @@ def as_bandwidth(cell: str) -> str:
 
 def as_time(cell: str) -> str:
     """A valid H:M:S, zero-padded."""
-    hour, minute, second = (f"try_cast(split_part({cell}, ':', {place}) AS INT)" for place in (1, 2, 3))
+    hour, minute, second = (
+        f"try_cast(split_part({cell}, ':', {place}) AS INT)" for place in (1, 2, 3)
+    )
     return f"""(CASE WHEN regexp_full_match({cell}, '[0-9][0-9]?:[0-9][0-9]?:[0-9][0-9]?')
                       AND {hour} < 24 AND {minute} < 60 AND {second} < 60
                      THEN printf('%02d:%02d:%02d', {hour}, {minute}, {second}) END)"""
@@ -65,13 +69,16 @@ def utc(time: str) -> str:
 
 
 def network_outputs(model: str, n_layers: int, inputs: str) -> str:
-    """A statement that passes the vectors ``x`` of the table ``inputs`` through a deployed network."""
+    """The outputs of a deployed network for the vectors ``x`` of the table ``inputs``."""
 
     def polynomial(coefficients: tuple[float, ...]) -> str:
-        terms = (f"{factor}e0 * abs(z) ** {power}" for power, factor in enumerate(coefficients[::-1]))
+        terms = (
+            f"{factor}e0 * abs(z) ** {power}" for power, factor in enumerate(coefficients[::-1])
+        )
         return f"({' + '.join(terms)})"
 
-    tail = f"exp(-z * z / 2) * {polynomial(NORMAL_TAIL_NUMERATOR)} / {polynomial(NORMAL_TAIL_DENOMINATOR)}"
+    ratio = f"{polynomial(NORMAL_TAIL_NUMERATOR)} / {polynomial(NORMAL_TAIL_DENOMINATOR)}"
+    tail = f"exp(-z * z / 2) * {ratio}"
     statement = f"SELECT id, x FROM {inputs}"
     for layer in range(n_layers):
         statement = f"""
@@ -79,9 +86,12 @@ def network_outputs(model: str, n_layers: int, inputs: str) -> str:
                 WHEN 'linear' THEN zs
                 WHEN 'relu' THEN [greatest(z, 0) FOR z IN zs]
                 WHEN 'gelu' THEN [greatest(z, 0) - abs(z) * {tail} FOR z IN zs]
-                WHEN 'softmax' THEN [1 / list_sum([exp(least(other - z, 700)) FOR other IN zs]) FOR z IN zs]
+                WHEN 'softmax'
+                    THEN [1 / list_sum([exp(least(other - z, 700)) FOR other IN zs]) FOR z IN zs]
                 END AS x
-            FROM (SELECT id, activation, list(bias + list_dot_product(weights, x) ORDER BY unit_no) AS zs
-                  FROM ({statement}) JOIN model_units ON model_name = '{model}' AND layer_no = {layer}
+            FROM (SELECT id, activation,
+                         list(bias + list_dot_product(weights, x) ORDER BY unit_no) AS zs
+                  FROM ({statement})
+                  JOIN model_units ON model_name = '{model}' AND layer_no = {layer}
                   GROUP BY id, activation)"""
     return statement

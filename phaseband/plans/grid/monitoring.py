@@ -29,7 +29,9 @@ FEATURE_QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 def fault_rule_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Each reading's class under the voltage rule, with its status message."""
-    classes = load(spark, folder, "grid_readings").selectExpr("reading_id", f"{rule_class()} AS fault_type")
+    classes = load(spark, folder, "grid_readings").selectExpr(
+        "reading_id", f"{rule_class()} AS fault_type"
+    )
     return once_each(classes).selectExpr("*", f"{status_message('fault_type')} AS message")
 
 
@@ -87,14 +89,18 @@ def validate_feed(spark: SparkSession, feed: str, output: str) -> DataFrame:
 
 def reading_validation(spark: SparkSession, folder: str) -> DataFrame:
     """For each sensor, how many readings are sound, incomplete, out of range, untimed or copies."""
-    return validate_feed(spark, table_in(folder, "grid_readings"), scratch_folder(spark, "validation"))
+    return validate_feed(
+        spark, table_in(folder, "grid_readings"), scratch_folder(spark, "validation")
+    )
 
 
 def feed_range_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, how many feed values lie outside the ranges that the scaling was fitted on."""
     fitted = column_statistics(load(spark, folder, "grid_labelled"), MEASURED)
     readings = once_each(load(spark, folder, "grid_readings")).selectExpr(
-        f"{utc_day('received_at')} AS received_day", *(f"{finite(name)} AS {name}" for name in MEASURED)
+        f"{utc_day('received_at')} AS received_day", *(
+            f"{finite(name)} AS {name}" for name in MEASURED
+        )
     )
     counts = (
         f"""struct({text(name)} AS feature,
@@ -112,7 +118,9 @@ def feed_range_drift(spark: SparkSession, folder: str) -> DataFrame:
 def reading_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of each feature within each labelled class, to check the rule's limits by."""
     samples = load(spark, folder, "grid_labelled").where(is_class("fault_type"))
-    values = stacked(samples, ["fault_type"], {name: finite(name) for name in FEATURES}, "feature", "value")
+    values = stacked(
+        samples, ["fault_type"], {name: finite(name) for name in FEATURES}, "feature", "value"
+    )
     return quantiles(values, ["fault_type", "feature"], "value", FEATURE_QUANTILES, "n_values")
 
 

@@ -1,4 +1,4 @@
-"""What the queries of ``scoring`` return, in DuckDB SQL that evaluates the model tables directly."""
+"""What the queries of ``scoring`` return, in DuckDB SQL that evaluates the model tables."""
 
 from phaseband.plans.common_sql import network_outputs, utc
 from phaseband.plans.grid.features_sql import (

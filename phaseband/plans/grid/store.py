@@ -61,7 +61,9 @@ def append_backlog(spark: SparkSession, feed: str, store: str) -> DataFrame:
     Returns the number of points and their time span for each day and tag of the store.
     """
     readings = with_neutral_current(read_table(spark, feed, SCHEMAS["grid_readings"]))
-    points = readings.selectExpr("*", f"{POINT_TIME} AS point_time", f"string({rule_class()}) AS fault_type")
+    points = readings.selectExpr(
+        "*", f"{POINT_TIME} AS point_time", f"string({rule_class()}) AS fault_type"
+    )
     target = PointStore(spark, store)
     target.append_new(points, origin="reading_id")
     return summarize(
@@ -173,5 +175,7 @@ def _decoded(spark: SparkSession, writes: str) -> DataFrame:
 def _store_of(spark: SparkSession, folder: str) -> str:
     """A new store that holds the folder's ``grid_points``."""
     store = scratch_folder(spark, "store")
-    PointStore(spark, store).append(read_table(spark, table_in(folder, "grid_points"), SCHEMAS["grid_points"]))
+    PointStore(spark, store).append(
+        read_table(spark, table_in(folder, "grid_points"), SCHEMAS["grid_points"])
+    )
     return store

@@ -40,9 +40,14 @@ def train_classifier(spark: SparkSession, labelled: str, output: str) -> DataFra
     samples = read_table(spark, labelled, SCHEMAS["grid_labelled"])
     classifier = fit_classifier(samples).classifier
     save_model(spark, classifier, f"{output}/model")
-    scored = samples.where(is_usable_sample()).withColumn("probabilities", classifier.probabilities())
+    scored = samples.where(is_usable_sample()).withColumn(
+        "probabilities", classifier.probabilities()
+    )
     return scored.selectExpr(
-        "sample_id", "fault_type AS label", "probabilities", f"{argmax('probabilities')} AS predicted"
+        "sample_id",
+        "fault_type AS label",
+        "probabilities",
+        f"{argmax('probabilities')} AS predicted",
     )
 
 

@@ -14,7 +14,9 @@ from phaseband.sources.tables import load
 CHALLENGER = "gbt_retrained"
 
 
-def release_model(spark: SparkSession, model: str, name: str, models: str, output: str) -> DataFrame:
+def release_model(
+    spark: SparkSession, model: str, name: str, models: str, output: str
+) -> DataFrame:
     """Write a new folder of deployed models: those of ``models``, with a saved one under ``name``.
 
     Every job that takes a folder of models can then be pointed at ``output``.

@@ -34,7 +34,7 @@ def feature_label_split(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def traffic_cell_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each raw column coercion would turn into zeros, and unit conversion would save."""
+    """How much of each raw column coercion turns into zeros, and unit conversion could save."""
     return cell_quality(load(spark, folder, "traffic_text"), "row_id")
 
 

@@ -11,7 +11,8 @@ FROM traffic_text
 
 PADDED_TIMES = f"""
 SELECT row_id, padded AS time_of_day,
-       CASE WHEN cell IS NULL THEN 'missing' WHEN padded IS NULL THEN 'invalid' ELSE 'ok' END AS status
+       CASE WHEN cell IS NULL THEN 'missing'
+            WHEN padded IS NULL THEN 'invalid' ELSE 'ok' END AS status
 FROM (SELECT row_id, time_of_day AS cell, {as_time("time_of_day")} AS padded FROM traffic_text)
 """
 

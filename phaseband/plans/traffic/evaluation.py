@@ -33,7 +33,9 @@ def measure_models(traffic: DataFrame, models: Mapping[str, CompactRegressor]) -
 
 def compare_models(spark: SparkSession, traffic: str, models: str, output: str) -> DataFrame:
     """Publish the errors of all deployed bandwidth models on one table, with the best marked."""
-    ranked = measure_models(read_table(spark, traffic, SCHEMAS["traffic"]), deployed_regressors(spark, models))
+    ranked = measure_models(
+        read_table(spark, traffic, SCHEMAS["traffic"]), deployed_regressors(spark, models)
+    )
     return publish(ranked.selectExpr("*", f"{metrics_report()} AS report"), output)
 
 
@@ -44,7 +46,9 @@ def look_up_model(spark: SparkSession, metrics: str, model: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """MSE, MAE and R² of each deployed bandwidth model, as numbers and as a readable line."""
-    return compare_models(spark, table_in(folder, "traffic"), folder, scratch_folder(spark, "metrics"))
+    return compare_models(
+        spark, table_in(folder, "traffic"), folder, scratch_folder(spark, "metrics")
+    )
 
 
 def best_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +83,9 @@ def error_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def worst_predictions(spark: SparkSession, folder: str, model: str = "forest") -> DataFrame:
     """The ten measurements of each application that a deployed model misses by most."""
-    scored = deployed_regressor(spark, folder, model).predict(across_cores(load(spark, folder, "traffic")))
+    scored = deployed_regressor(spark, folder, model).predict(
+        across_cores(load(spark, folder, "traffic"))
+    )
     errors = scored.selectExpr(
         f"{REPORTED_APPLICATION} AS {APPLICATION}",
         "row_id",

@@ -18,7 +18,8 @@ if(min(actual) = max(actual), (mse = 0)::DOUBLE, 1 - mse / var_pop(actual)) AS r
 
 MODEL_METRICS = f"""
 SELECT model_name, {_METRICS}, row_number() OVER (ORDER BY mse, model_order) = 1 AS is_best,
-       printf('MSE: %.2f, MAE: %.2f, R²: %.2f', round(mse, 2), round(mae, 2), round(r2, 2)) AS report
+       printf('MSE: %.2f, MAE: %.2f, R²: %.2f', round(mse, 2), round(mae, 2), round(r2, 2))
+           AS report
 FROM {_SCORED} GROUP BY model_name, model_order
 """
 

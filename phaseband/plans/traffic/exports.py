@@ -83,7 +83,9 @@ def prepare_optional_columns(
     skipped = report.selectExpr("count_if(NOT encoded)", "count_if(NOT converted)").first()
     for step, n_files in zip(("encoding", "unit conversion"), skipped, strict=True):
         if n_files:
-            log.warning("Skipped the %s in %d files without its column: see %s/files", step, n_files, output)
+            log.warning(
+                "Skipped the %s in %d files without its column: see %s/files", step, n_files, output
+            )
     return report
 
 
@@ -94,7 +96,7 @@ def csv_optional_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file's inferred schema, with counts of the cells that keep a column from being numeric."""
+    """Each file's inferred schema, counting the cells that keep a column from being numeric."""
     return column_types(load(spark, folder, "traffic_lines"))
 
 

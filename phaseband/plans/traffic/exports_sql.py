@@ -11,7 +11,8 @@ WITH parsed AS (
          FOR cell IN regexp_extract_all(',' || line, ',{_CELL}', 1)] END AS cells
     FROM traffic_lines),
 headers AS (SELECT file_id, cells AS header FROM parsed WHERE line_no = 1),
-records AS (SELECT * FROM parsed LEFT JOIN headers USING (file_id) WHERE line_no > 1 AND line <> ''),
+records AS (
+    SELECT * FROM parsed LEFT JOIN headers USING (file_id) WHERE line_no > 1 AND line <> ''),
 data_lines AS (SELECT * FROM records WHERE len(cells) = len(header))
 """
 

@@ -23,7 +23,9 @@ def build_feature_table(spark: SparkSession, traffic: str, output: str) -> DataF
 
 def bandwidth_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """Scaled measures, application indicators and the label of every traffic row."""
-    return build_feature_table(spark, table_in(folder, "traffic"), scratch_folder(spark, "features"))
+    return build_feature_table(
+        spark, table_in(folder, "traffic"), scratch_folder(spark, "features")
+    )
 
 
 def scale_requests(spark: SparkSession, traffic: str, requests: str, output: str) -> DataFrame:
@@ -41,7 +43,7 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_requests(spark: SparkSession, traffic: str, requests: str, output: str) -> DataFrame:
-    """Learn the applications of past traffic, save them as ``categories`` and encode new requests."""
+    """Save the applications of past traffic as ``categories`` and encode new requests by them."""
     categories = Categories.fit(read_table(spark, traffic))
     Document(spark, f"{output}/categories").save(categories.to_json())
     new = read_table(spark, requests, SCHEMAS["traffic_requests"])

@@ -18,7 +18,8 @@ def fitted_on(table: str) -> str:
 
 _INDICATORS = "[(application_type IS NOT DISTINCT FROM known)::DOUBLE FOR known IN categories]"
 _FILLED_Z_SCORES = ", ".join(
-    f"coalesce(({present(name)} - {name}_mean) / nullif({name}_deviation, 0), 0)" for name in MEASURES
+    f"coalesce(({present(name)} - {name}_mean) / nullif({name}_deviation, 0), 0)"
+    for name in MEASURES
 )
 _Z_SCORES = ", ".join(
     f"({present(name)} - {name}_mean) / if({name}_deviation = 0, 1, {name}_deviation) AS {name}"

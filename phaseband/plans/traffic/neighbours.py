@@ -25,7 +25,7 @@ def knn_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knn_join_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Five near past measurements of every request in one pass, missing a few at cell boundaries."""
+    """Five near past measurements of every request in one pass, missing a few at cell edges."""
     return _neighbours_of_requests(spark, folder, exact=False).selectExpr(*_MATCH)
 
 
@@ -68,7 +68,9 @@ def _fold_errors(folded: DataFrame, fold: int) -> tuple[float, ...]:
     neighbours = _neighbours(held_out, "row_id", others, max(NEIGHBOUR_COUNTS), exact=True)
     actuals = held_out.selectExpr("row_id AS key", f"{ACTUAL} AS actual")
     compared = mean_labels(neighbours, NEIGHBOUR_COUNTS).join(actuals, "key")
-    errors = compared.selectExpr(*(f"avg(abs(actual - mean_{k}))" for k in NEIGHBOUR_COUNTS)).first()
+    errors = compared.selectExpr(
+        *(f"avg(abs(actual - mean_{k}))" for k in NEIGHBOUR_COUNTS)
+    ).first()
     if errors[0] is None:
         raise ValueError(f"There are too few rows to fill {N_FOLDS} folds.")
     return tuple(errors)

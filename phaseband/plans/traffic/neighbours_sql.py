@@ -16,7 +16,9 @@ def _nearest(queries: str, key: str, history: str, k: int) -> str:
 
 _OF_REQUESTS = _nearest("traffic_requests", "request_id", "traffic", 5)
 _OF_FOLDS = " UNION ALL ".join(
-    _nearest(f"(FROM folded WHERE fold = {fold})", "row_id", f"(FROM folded WHERE fold <> {fold})", 9)
+    _nearest(
+        f"(FROM folded WHERE fold = {fold})", "row_id", f"(FROM folded WHERE fold <> {fold})", 9
+    )
     for fold in (1, 2, 3)
 )
 
@@ -24,16 +26,18 @@ NEAREST_MEASUREMENTS = f"""
 SELECT id AS request_id, place::INT AS neighbour_rank, row_id, distance FROM {_OF_REQUESTS}
 """
 
-NEIGHBOUR_MEANS = f"SELECT id AS request_id, avg(label) AS predicted FROM {_OF_REQUESTS} GROUP BY id"
+NEIGHBOUR_MEANS = (
+    f"SELECT id AS request_id, avg(label) AS predicted FROM {_OF_REQUESTS} GROUP BY id"
+)
 
 ERRORS_BY_NEIGHBOUR_COUNT = f"""
 WITH folded AS (SELECT *, {LABEL} AS actual, ntile(3) OVER (ORDER BY row_id) AS fold FROM traffic),
 predicted AS (
-    SELECT id, place AS k, avg(label) OVER (PARTITION BY id ORDER BY place) AS predicted
-    FROM ({_OF_FOLDS})),
+    SELECT id, k, avg(label) AS predicted
+    FROM ({_OF_FOLDS}) JOIN range(1, 10, 2) AS counts(k) ON place <= k GROUP BY id, k),
 errors AS (
     SELECT k, fold, avg(abs(actual - predicted)) AS mae
-    FROM predicted JOIN folded ON id = row_id WHERE k IN (1, 3, 5, 7, 9) GROUP BY k, fold)
+    FROM predicted JOIN folded ON id = row_id GROUP BY k, fold)
 SELECT k::INT AS k, list(mae ORDER BY fold) AS fold_maes, avg(mae) AS mean_mae,
        row_number() OVER (ORDER BY mean_mae, k) = 1 AS is_best
 FROM errors GROUP BY k

@@ -57,7 +57,9 @@ def bandwidth_batch_predict(spark: SparkSession, folder: str) -> DataFrame:
     return predict_requests(spark, table_in(folder, "traffic_requests"), folder, output)
 
 
-def predict_with_saved_model(spark: SparkSession, requests: str, model: str, output: str) -> DataFrame:
+def predict_with_saved_model(
+    spark: SparkSession, requests: str, model: str, output: str
+) -> DataFrame:
     """Score each request with a model that a training job has saved, and publish the answers."""
     rows = distinct_requests(read_table(spark, requests, SCHEMAS["traffic_requests"]))
     answered = load_model(spark, model).predict(rows, "request_id")
@@ -88,7 +90,9 @@ def write_timeline(spark: SparkSession, traffic: str, models: str, output: str)
 
 def bandwidth_prediction_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Required, allocated and predicted bandwidth of every traffic row, for each of four models."""
-    return write_timeline(spark, table_in(folder, "traffic"), folder, scratch_folder(spark, "timeline"))
+    return write_timeline(
+        spark, table_in(folder, "traffic"), folder, scratch_folder(spark, "timeline")
+    )
 
 
 def bandwidth_by_minute(spark: SparkSession, folder: str, model: str = "gbt") -> DataFrame:
@@ -113,7 +117,11 @@ def actual_vs_predicted(spark: SparkSession, folder: str, model: str = "svm") ->
         lambda: RowOrder.by(load(spark, folder, "traffic"), "row_id"),
     )
     return regressor.predict(across_cores(order.indexed("sample_index"))).selectExpr(
-        "row_id", "sample_index", f"{ACTUAL} AS actual", "predicted", f"{ACTUAL} - predicted AS residual"
+        "row_id",
+        "sample_index",
+        f"{ACTUAL} AS actual",
+        "predicted",
+        f"{ACTUAL} - predicted AS residual",
     )
 
 
@@ -122,7 +130,8 @@ def sample_predictions(spark: SparkSession, folder: str, model: str = "network")
     first = load(spark, folder, "traffic").orderBy("row_id").limit(N_SAMPLES_SHOWN)
     numbered = first.selectExpr("*", "row_number() OVER (ORDER BY row_id) - 1L AS sample_index")
     compared = deployed_regressor(spark, folder, model).predict(numbered)
-    report = f"concat('Actual: ', {shortest_decimal(ACTUAL)}, ', Predicted: ', {two_decimals('predicted')})"
+    actual, predicted = shortest_decimal(ACTUAL), two_decimals("predicted")
+    report = f"concat('Actual: ', {actual}, ', Predicted: ', {predicted})"
     return compared.selectExpr(
         "sample_index", "row_id", f"{ACTUAL} AS actual", "predicted", f"{report} AS report"
     )

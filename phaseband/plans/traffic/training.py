@@ -60,12 +60,17 @@ def trace_network_training(spark: SparkSession, traffic: str, output: str) -> Da
     n_validation = held_out_size(order.n_rows)
     sizes = {"train": order.n_rows - n_validation, "validation": n_validation}
     split = f"if({order.run_number(list(sizes.values()))} = 0, 'train', 'validation') AS split"
-    model, history = NeuralRegression().fit(*_training_and_validation(rows.selectExpr("*", split), sizes))
+    model, history = NeuralRegression().fit(
+        *_training_and_validation(rows.selectExpr("*", split), sizes)
+    )
     save_model(spark, model, f"{output}/model")
     best = min(history, key=lambda epoch: epoch.val_loss)
     return summary_table(
         spark,
-        [(number, *sizes.values(), *epoch, epoch is best) for number, epoch in enumerate(history, 1)],
+        [
+            (number, *sizes.values(), *epoch, epoch is best)
+            for number, epoch in enumerate(history, 1)
+        ],
         "epoch int, n_train bigint, n_validation bigint, loss double, val_loss double, "
         "val_mae double, is_best boolean",
     )
@@ -112,7 +117,9 @@ def _train_on(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return train_regressor(spark, table_in(folder, "traffic"), scratch_folder(spark, kind), kind)
 
 
-def _training_and_validation(rows: DataFrame, sizes: dict[str, int]) -> tuple[TrainingSet, TrainingSet]:
+def _training_and_validation(
+    rows: DataFrame, sizes: dict[str, int]
+) -> tuple[TrainingSet, TrainingSet]:
     training = TrainingSet.of(rows.where("split = 'train'"), "row_id", sizes["train"])
     held_out = rows.where("split = 'validation'")
     return training, TrainingSet.of(held_out, "row_id", sizes["validation"], training.encoder)

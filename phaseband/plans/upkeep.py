@@ -22,4 +22,6 @@ def compact_table(spark: SparkSession, table: str) -> DataFrame:
     target = SnapshotTable(spark, table)
     if parts := target.fragmented_parts():
         target.replace(by_folder(target, target.read(parts)), parts)
-    return summary_table(spark, [(name,) for name in target.unused_folders()], "unused_folder string")
+    return summary_table(
+        spark, [(name,) for name in target.unused_folders()], "unused_folder string"
+    )

@@ -37,12 +37,16 @@ class SnapshotTable:
     replaced on their own. Without ``partition_by``, the table keeps the layout it has.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: Sequence[str] | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, partition_by: Sequence[str] | None = None
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._document = Document(spark, f"{self.location}/_snapshots")
         self._snapshot = self._document.load() if self.exists() else {"parts": {}, "batches": {}}
-        self.partition_by = tuple(self._snapshot.get("partition_by", ()) if partition_by is None else partition_by)
+        self.partition_by = tuple(
+            self._snapshot.get("partition_by", ()) if partition_by is None else partition_by
+        )
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -93,7 +97,12 @@ class SnapshotTable:
         kept = {part: held for part, held in self._snapshot["parts"].items() if part not in dropped}
         for part, folder in self._write(rows).items():
             kept[part] = [*kept.get(part, ()), folder]
-        snapshot = {"schema": rows.schema.jsonValue(), "partition_by": self.partition_by, "parts": kept, "batches": batches}
+        snapshot = {
+            "schema": rows.schema.jsonValue(),
+            "partition_by": self.partition_by,
+            "parts": kept,
+            "batches": batches,
+        }
         self._document.save(snapshot)
         self._snapshot = snapshot
 

@@ -24,7 +24,12 @@ _READING = "reading_id bigint, sensor_id bigint, read_at timestamp"
 
 
 def classify_feed(
-    spark: SparkSession, classifier: FaultClassifier, feed: str, store: str, output: str, follow: bool
+    spark: SparkSession,
+    classifier: FaultClassifier,
+    feed: str,
+    store: str,
+    output: str,
+    follow: bool,
 ) -> None:
     """Append each complete reading to the store, tagged with its class.
 
@@ -36,7 +41,9 @@ def classify_feed(
 
     def deliver(batch: DataFrame, batch_id: BatchId) -> None:
         scored = batch.where(is_complete())
-        points = scored.selectExpr("*", f"{POINT_TIME} AS point_time", "string(predicted) AS fault_type")
+        points = scored.selectExpr(
+            "*", f"{POINT_TIME} AS point_time", "string(predicted) AS fault_type"
+        )
         messages = scored.selectExpr(
             "reading_id",
             "sensor_id",
@@ -77,7 +84,7 @@ def fault_stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
 def detect_faults(
     spark: SparkSession, labelled: str, feed: str, store: str, output: str, follow: bool = False
 ) -> DataFrame:
-    """Train a classifier, unless an earlier start has saved one as ``model``, and classify the feed.
+    """Train a classifier, unless one is saved as ``model`` already, and classify the feed.
 
     Returns every reading seen so far with its class, if it could be scored.
     """
@@ -88,7 +95,9 @@ def detect_faults(
         samples = read_table(spark, labelled, SCHEMAS["grid_labelled"])
         save_model(spark, fit_classifier(samples).classifier, model)
     classify_feed(spark, load_model(spark, model), feed, store, output, follow)
-    announced = SnapshotTable(spark, f"{output}/messages").read(schema=f"{_READING}, fault_type int")
+    announced = SnapshotTable(spark, f"{output}/messages").read(
+        schema=f"{_READING}, fault_type int"
+    )
     quarantined = SnapshotTable(spark, f"{output}/quarantine").read(schema=_READING)
     return announced.unionByName(quarantined, allowMissingColumns=True).selectExpr(
         "* EXCEPT (fault_type)", "fault_type IS NOT NULL AS scored", "fault_type"

@@ -1,7 +1,7 @@
 """Live tables about the feed.
 
-There is no watermark, because no reading is ever too late to count. Each micro-batch yields only the
-rows that it changed, and only the parts of the table that hold those are written again.
+There is no watermark, because no reading is ever too late to count. Each micro-batch yields only
+the rows that it changed, and only the parts of the table that hold those are written again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +79,9 @@ def stream_reward_totals(spark: SparkSession, folder: str) -> DataFrame:
     return track_reward_totals(spark, table_in(folder, "grid_readings"), folder, output)
 
 
-def track_window_counts(spark: SparkSession, feed: str, output: str, follow: bool = False) -> DataFrame:
+def track_window_counts(
+    spark: SparkSession, feed: str, output: str, follow: bool = False
+) -> DataFrame:
     """Keep the table ``windows``: counts of each rule class over sliding windows of sensor time."""
     counts = summarize(
         once_each(_timed_classes(_feed(spark, feed)).drop("sensor_id")),
@@ -87,7 +89,9 @@ def track_window_counts(spark: SparkSession, feed: str, output: str, follow: boo
         **{name: f"count_if(fault_type = {fault})" for fault, name in enumerate(CLASS_COUNTS)},
         fault_share="count_if(fault_type != 0) / count(*)",
     ).selectExpr("window.start AS window_start", *CLASS_COUNTS, "fault_share")
-    return _keep_current(counts, ["window_start"], utc_day("window_start"), output, "windows", follow)
+    return _keep_current(
+        counts, ["window_start"], utc_day("window_start"), output, "windows", follow
+    )
 
 
 def stream_fault_window_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +125,9 @@ def track_incidents(spark: SparkSession, feed: str, output: str, follow: bool =
 
 def stream_fault_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Each sensor's incidents, open ones included, after streaming the feed."""
-    return track_incidents(spark, table_in(folder, "grid_readings"), scratch_folder(spark, "incidents"))
+    return track_incidents(
+        spark, table_in(folder, "grid_readings"), scratch_folder(spark, "incidents")
+    )
 
 
 def _feed(spark: SparkSession, location: str) -> DataFrame:
@@ -139,5 +145,7 @@ def _keep_current(
     """Upsert the changed rows of an aggregate into a table laid out by ``part``, and return it."""
     table = SnapshotTable(changes.sparkSession, f"{output}/{name}", partition_by=["part"])
     placed = changes.selectExpr("*", f"{part} AS part")
-    for_each_batch(placed, lambda batch, _: upsert(table, batch, keys), output, follow, mode="update")
+    for_each_batch(
+        placed, lambda batch, _: upsert(table, batch, keys), output, follow, mode="update"
+    )
     return table.read(schema=changes.schema)

@@ -32,8 +32,8 @@ GROUP BY window_start
 
 INCIDENTS = f"""
 WITH marked AS (
-    SELECT *, epoch_us(read_at) - epoch_us(lag(read_at) OVER (PARTITION BY sensor_id ORDER BY read_at))
-              AS gap
+    SELECT *, epoch_us(read_at)
+              - epoch_us(lag(read_at) OVER (PARTITION BY sensor_id ORDER BY read_at)) AS gap
     FROM {RULED_READINGS} WHERE read_at IS NOT NULL AND fault_type <> 0),
 numbered AS (
     SELECT *, count(*) FILTER (gap > 60000000) OVER (PARTITION BY sensor_id ORDER BY read_at) AS run

@@ -17,7 +17,9 @@ from phaseband.streaming.runner import append_to_files, for_each_batch, read_str
 from phaseband.workspace import scratch_folder
 
 
-def clean_measurements(spark: SparkSession, source: str, output: str, follow: bool = False) -> DataFrame:
+def clean_measurements(
+    spark: SparkSession, source: str, output: str, follow: bool = False
+) -> DataFrame:
     """Append raw measurements to the typed table ``traffic``. Bad cells become null; rows stay."""
     raw = read_stream(spark, source, SCHEMAS["traffic_text"])
     return append_to_files(clean_traffic(raw, keep=["row_id"]), output, "traffic", follow)
@@ -25,7 +27,9 @@ def clean_measurements(spark: SparkSession, source: str, output: str, follow: bo
 
 def stream_traffic_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """The typed table after ``traffic_text`` has streamed into it."""
-    return clean_measurements(spark, table_in(folder, "traffic_text"), scratch_folder(spark, "cleaning"))
+    return clean_measurements(
+        spark, table_in(folder, "traffic_text"), scratch_folder(spark, "cleaning")
+    )
 
 
 def answer_requests(
@@ -51,7 +55,9 @@ def stream_bandwidth_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(spark, table_in(folder, "traffic_requests"), folder, output)
 
 
-def track_statistics(spark: SparkSession, traffic: str, output: str, follow: bool = False) -> DataFrame:
+def track_statistics(
+    spark: SparkSession, traffic: str, output: str, follow: bool = False
+) -> DataFrame:
     """Keep the table ``statistics``: what z-score and min-max scaling would be fitted on by now."""
     rows = read_stream(spark, traffic, SCHEMAS["traffic"])
     present = rows.selectExpr(*(f"{finite(name)} AS {name}" for name in MEASURES))
@@ -59,7 +65,11 @@ def track_statistics(spark: SparkSession, traffic: str, output: str, follow: boo
     statistics = summarize(present, features=each).selectExpr("inline(features)")
     table = SnapshotTable(spark, f"{output}/statistics")
     for_each_batch(
-        statistics, lambda batch, _: table.replace(batch.coalesce(1)), output, follow, mode="complete"
+        statistics,
+        lambda batch, _: table.replace(batch.coalesce(1)),
+        output,
+        follow,
+        mode="complete",
     )
     return table.read(schema=statistics.schema)
 

@@ -1,6 +1,7 @@
 """What the streams of ``traffic`` end in, in DuckDB SQL over the whole input."""
 
 from phaseband.plans.common_sql import as_bandwidth, as_number, as_time, present
+from phaseband.plans.traffic.features_sql import MEASURES
 from phaseband.plans.traffic.scoring_sql import predictions
 
 CLEANED_TRAFFIC = f"""
@@ -17,12 +18,12 @@ FROM traffic_requests
 JOIN {predictions("traffic_requests", "request_id", "network")} USING (request_id)
 """
 
-MEASURE_STATISTICS = f"""
-SELECT feature, count(entry) AS n_values, count(*) - count(entry) AS n_missing,
-       avg(entry) AS mean_value, stddev_pop(entry) AS deviation,
-       min(entry) AS min_value, max(entry) AS max_value
-FROM (SELECT feature, {present("cell")} AS entry
-      FROM traffic
-      UNPIVOT INCLUDE NULLS (cell FOR feature IN (signal_strength, latency, required_bandwidth)))
-GROUP BY feature
-"""
+MEASURE_STATISTICS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS feature, count(entry) AS n_values, count(*) - count(entry) AS n_missing,
+           avg(entry) AS mean_value, stddev_pop(entry) AS deviation,
+           min(entry) AS min_value, max(entry) AS max_value
+    FROM (SELECT {present(name)} AS entry FROM traffic)
+    """
+    for name in MEASURES
+)

@@ -1,7 +1,8 @@
 """Input tables with every oddity the jobs must survive.
 
-All rows, the corrupted text and JSON included, are made up for the tests. Ids are huge, negative and
-full of gaps; one sensor, file, application and group of copies holds about a third of its table.
+All rows, the corrupted text and JSON included, are made up for the tests. Ids are huge, negative
+and full of gaps; one sensor, file, application and group of copies holds about a third of its
+table.
 """
 
 import json
@@ -16,12 +17,55 @@ from phaseband.operators.point_bodies import FIELD_NAMES
 from tests.support import arrow_table, at
 
 APPLICATIONS = ["web", "voice", "gaming", "Web", "web ", "", None, "télé", "𝒳", "￮", "it's ${x} \\"]
-TIMES = ["9:5:3", "09:05:40", "23:59:59", "0:0:0", "24:00:00", "1:60:1", "1:2:3\n", " 1:2:3", "", None]
+TIMES = [
+    "9:5:3",
+    "09:05:40",
+    "23:59:59",
+    "0:0:0",
+    "24:00:00",
+    "1:60:1",
+    "1:2:3\n",
+    " 1:2:3",
+    "",
+    None,
+]
 NUMBERS = ["12", "+18", ".5", "7.", "1E2", " -3.5 ", "-0", "1e-400", "1234567890123456789"]
-RATES = ["5 Mbps", " 250   Kbps ", "-1 Mbps", "2e3 Kbps", "1e999 Mbps", "5Mbps", "5 kbps", "5\tMbps"]
-JUNK = ["", " ", "n/a", "NaN", "null", "inf", "1e999", "1d", "1_0", "0x1F", "４２", "−7", ".", "1e", "\t1"]
+RATES = [
+    "5 Mbps",
+    " 250   Kbps ",
+    "-1 Mbps",
+    "2e3 Kbps",
+    "1e999 Mbps",
+    "5Mbps",
+    "5 kbps",
+    "5\tMbps",
+]
+JUNK = [
+    "",
+    " ",
+    "n/a",
+    "NaN",
+    "null",
+    "inf",
+    "1e999",
+    "1d",
+    "1_0",
+    "0x1F",
+    "４２",
+    "−7",
+    ".",
+    "1e",
+    "\t1",
+]
 VOLTS = [(230, 231, 232), (10, 230, 230), (10, 20, 230), (10, 20, 30)]
-ODD_VOLTS = [(50, 230, 230), (10, 210, 230), (230, 10, 230), (120, 120, 240), (10, inf, 230), (-inf, 1, 2)]
+ODD_VOLTS = [
+    (50, 230, 230),
+    (10, 210, 230),
+    (230, 10, 230),
+    (120, 120, 240),
+    (10, inf, 230),
+    (-inf, 1, 2),
+]
 
 
 def write_awkward_tables(folder: Path, models_from: Path) -> None:
@@ -65,14 +109,20 @@ def _gappy(draw, value, share=0.04):
 def _measurement(draw):
     if draw.random() < 1 / 3:
         return draw.choice(TIMES), "web", -80.0, 20.0, 0.0, _gappy(draw, draw.randrange(3) / 4)
-    signal, latency, required = draw.randrange(-110, -50, 5), draw.randrange(10, 90, 10), draw.randrange(30)
+    signal, latency, required = (
+        draw.randrange(-110, -50, 5), draw.randrange(10, 90, 10), draw.randrange(30)
+    )
     values = (signal, latency, required, round(required * (1.4 + signal / 200), 3))
     return draw.choice(TIMES), draw.choice(APPLICATIONS), *(_gappy(draw, value) for value in values)
 
 
 def _requests(draw):
     rows = [(key, *_measurement(draw)[:-1]) for key in _ids(draw, 200)]
-    strangers = [(1, None, "new", -70.0, 30.0, 3.0), (2, None, "web", 900.0, -5e3, 1e3), (3, *[None] * 5)]
+    strangers = [
+        (1, None, "new", -70.0, 30.0, 3.0),
+        (2, None, "web", 900.0, -5e3, 1e3),
+        (3, *[None] * 5),
+    ]
     return _with_copies(draw, rows + strangers)
 
 
@@ -85,7 +135,9 @@ def _text(draw):
 
 
 def _lines(draw):
-    usual = "Timestamp,Application_Type,Signal_Strength,Latency,Required_Bandwidth,Allocated_Bandwidth"
+    usual = (
+        "Timestamp,Application_Type,Signal_Strength,Latency,Required_Bandwidth,Allocated_Bandwidth"
+    )
     headers = [
         usual,
         ",".join(f'"{name}"' for name in reversed(usual.split(","))),
@@ -98,20 +150,43 @@ def _lines(draw):
         "",
     ]
     cells = [*NUMBERS, *RATES, *JUNK, "9:5:3", '"7"', '""', '"a,""b"""', '"' + 'x,""' * 5000 + '"']
-    rows = [(-1, 1, usual), (-2, 2, "1,2,3"), (-3, 1, "whole,mixed"), (-3, 2, " -4 ,1"), (-3, 9, "n/a,2.")]
+    rows = [
+        (-1, 1, usual),
+        (-2, 2, "1,2,3"),
+        (-3, 1, "whole,mixed"),
+        (-3, 2, " -4 ,1"),
+        (-3, 9, "n/a,2."),
+    ]
     for file_id, header in zip(_ids(draw, 10), headers, strict=False):
         width = header.replace("Note,", "").count(",") + 1
-        records = [",".join(draw.choices(cells, k=width)) for _ in range(300 if header == usual else 50)]
+        records = [
+            ",".join(draw.choices(cells, k=width)) for _ in range(300 if header == usual else 50)
+        ]
         last = ",1" * (width - 1)
-        records += ["", " ", header, "1,2", f"1,1{last}", f'"open{last}', f'a"b{last}', f'"a"b{last}']
-        rows += [(file_id, number**2, line) for number, line in enumerate([header, *records], start=1)]
+        records += [
+            "",
+            " ",
+            header,
+            "1,2",
+            f"1,1{last}",
+            f'"open{last}',
+            f'a"b{last}',
+            f'"a"b{last}',
+        ]
+        rows += [
+            (file_id, number**2, line) for number, line in enumerate([header, *records], start=1)
+        ]
     return rows
 
 
 def _features(draw, fault, neutral=True):
-    volts = draw.choice(ODD_VOLTS) if draw.random() < 0.1 else [v + draw.random() for v in VOLTS[fault]]
+    volts = (
+        draw.choice(ODD_VOLTS) if draw.random() < 0.1 else [v + draw.random() for v in VOLTS[fault]]
+    )
     currents = [draw.uniform(-1, 50) for _ in range(4 if neutral else 3)]
-    return [_gappy(draw, value, 0.01) for value in (*volts, *currents, draw.choice([49.9, 50.2, 50.0]))]
+    return [
+        _gappy(draw, value, 0.01) for value in (*volts, *currents, draw.choice([49.9, 50.2, 50.0]))
+    ]
 
 
 def _sensor(draw):
@@ -121,7 +196,11 @@ def _sensor(draw):
 def _labelled(draw):
     faults = {key: draw.randrange(4) for key in _ids(draw, 600)}
     return [
-        (key, *_features(draw, fault), draw.choice([None, -1, 4]) if draw.random() < 0.05 else fault)
+        (
+            key,
+            *_features(draw, fault),
+            draw.choice([None, -1, 4]) if draw.random() < 0.05 else fault,
+        )
         for key, fault in faults.items()
     ]
 
@@ -138,8 +217,12 @@ def _readings(draw):
             faults[sensor] = draw.randrange(4)
         read_at = None if draw.random() < 0.03 else at(clocks[sensor])
         received_at = at(clocks[sensor] + draw.choice([0, 1, 90_000]))
-        rows.append((key, sensor, read_at, received_at, *_features(draw, faults[sensor], neutral=False)))
-    return _with_copies(draw, [*rows, (5, 77, at(-1.8e9 - 0.5), at(0), 10.0, 301.0, 230.0, 1.0, 2.0, 3.0, 50.0)])
+        rows.append(
+            (key, sensor, read_at, received_at, *_features(draw, faults[sensor], neutral=False))
+        )
+    return _with_copies(
+        draw, [*rows, (5, 77, at(-1.8e9 - 0.5), at(0), 10.0, 301.0, 230.0, 1.0, 2.0, 3.0, 50.0)]
+    )
 
 
 def _points(draw):
@@ -154,12 +237,30 @@ def _points(draw):
 
 def _writes(draw, points):
     good = write_body()
-    broken = [None, "", "[]", "null", "[1]", good[:-9], good[1:-1], f"[{good}]", f"{good} x", f"{good},1"]
-    broken += [f"{good[:-1]},{good[1:]}", f"{good[:-1]},null]", good.replace('"', "'"), good.lower()]
+    broken = [
+        None,
+        "",
+        "[]",
+        "null",
+        "[1]",
+        good[:-9],
+        good[1:-1],
+        f"[{good}]",
+        f"{good} x",
+        f"{good},1",
+    ]
+    broken += [
+        f"{good[:-1]},{good[1:]}",
+        f"{good[:-1]},null]",
+        good.replace('"', "'"),
+        good.lower(),
+    ]
     broken += [write_body(tag=tag) for tag in (1, "4", "01", " 1", "1\n", None)]
     broken += [write_body(frequency=value) for value in ("50", None, True, [1], nan, inf)]
     broken += [write_body(measurement="Grid_Data"), good.replace("1.5", "1e999", 1)]
-    addresses = [point[1:3] for point in points[::9]] + [(4, at(n * 50_000.5)) for n in range(-9, 9)]
+    addresses = (
+        [point[1:3] for point in points[::9]] + [(4, at(n * 50_000.5)) for n in range(-9, 9)]
+    )
 
     def body():
         if draw.random() < 0.4:

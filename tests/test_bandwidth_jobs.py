@@ -39,7 +39,9 @@ def with_traffic(result, folder):
 )
 def test_regressors_explain_held_out_rows(spark, request, query, tables):
     folder = request.getfixturevalue(tables)
-    tested = with_traffic(query(spark, folder), folder).dropna(subset=[*MEASURES, LABEL, "predicted"])
+    tested = with_traffic(query(spark, folder), folder).dropna(
+        subset=[*MEASURES, LABEL, "predicted"]
+    )
     assert 1 - np.mean((tested.actual - tested.predicted) ** 2) / np.var(tested.actual) >= 0.85
     equal_inputs = tested.groupby(["application_type", *MEASURES]).predicted
     assert (equal_inputs.max() - equal_inputs.min()).max() < 1e-12
@@ -58,28 +60,42 @@ def test_neighbour_regression_is_exact_given_its_split(spark, awkward_folder):
 
 
 @pytest.mark.parametrize("kind", training.LEARNERS)
-def test_a_saved_model_predicts_as_it_did_when_it_was_tested(spark, small_folder, tmp_path, caplog, kind):
+def test_a_saved_model_predicts_as_it_did_when_it_was_tested(
+    spark, small_folder, tmp_path, caplog, kind
+):
     with caplog.at_level("INFO", "phaseband"):
-        result = training.train_regressor(spark, table_in(small_folder, "traffic"), str(tmp_path), kind)
+        result = training.train_regressor(
+            spark, table_in(small_folder, "traffic"), str(tmp_path), kind
+        )
     assert "MSE" in caplog.text
-    tested = with_traffic(result, small_folder).query("split == 'test'").rename(columns={"row_id": "request_id"})
+    tested = with_traffic(result, small_folder).query("split == 'test'").rename(
+        columns={"row_id": "request_id"}
+    )
     tested.to_parquet(tmp_path / "requests.parquet")
-    again = predict_with_saved_model(spark, f"{tmp_path}/requests.parquet", f"{tmp_path}/model", f"{tmp_path}/answers")
+    again = predict_with_saved_model(
+        spark, f"{tmp_path}/requests.parquet", f"{tmp_path}/model", f"{tmp_path}/answers"
+    )
     assert_rows(again, zip(tested.request_id, tested.predicted, strict=True))
 
 
 def test_the_learning_curve_ends_ten_epochs_after_its_best(spark, medium_folder):
     curve = training.network_early_stopping(spark, medium_folder).toPandas()
-    labels = pd.read_parquet(table_in(medium_folder, "traffic")).sort_values("row_id")[LABEL].fillna(0)
+    labels = (
+        pd.read_parquet(table_in(medium_folder, "traffic")).sort_values("row_id")[LABEL].fillna(0)
+    )
     n_train = 4 * len(labels) // 5
     assert curve.epoch.tolist() == list(range(1, len(curve) + 1))
-    assert set(zip(curve.n_train, curve.n_validation, strict=True)) == {(n_train, len(labels) - n_train)}
+    assert set(zip(curve.n_train, curve.n_validation, strict=True)) == {
+        (n_train, len(labels) - n_train)
+    }
     assert curve.index[curve.is_best].tolist() == [curve.val_loss.idxmin()] == [len(curve) - 11]
     assert curve.val_loss.min() < labels[n_train:].var() / 4
 
 
 def test_required_bandwidth_is_the_most_important_input(spark, medium_folder):
-    table = selection.bandwidth_forest_importance(spark, medium_folder).toPandas().sort_values("feature_no")
+    table = selection.bandwidth_forest_importance(
+        spark, medium_folder
+    ).toPandas().sort_values("feature_no")
     assert table.feature.tolist()[:3] == list(MEASURES)
     assert table.feature.iloc[-1] == "application_type_nan"
     assert table.importance.min() >= 0 and table.importance.sum() == pytest.approx(1)
@@ -88,7 +104,9 @@ def test_required_bandwidth_is_the_most_important_input(spark, medium_folder):
 
 def test_every_column_of_a_raw_table_can_turn_out_to_matter(spark, tmp_path):
     rows = [(n, str(n % 7), "n/a", f" {n % 11}", f"{n % 11 * 500} Kbps") for n in range(300)]
-    schema = "row_id bigint, latency string, remark string, cell.load string, allocated_bandwidth string"
+    schema = (
+        "row_id bigint, latency string, remark string, cell.load string, allocated_bandwidth string"
+    )
     deliver(tmp_path / "traffic_text.parquet", rows, schema)
     found = dict(tuples(selection.raw_column_importance(spark, str(tmp_path)).drop("feature_no")))
     assert found == pytest.approx({"latency": 0, "remark": 0, "cell.load": 1}, abs=0.1)
@@ -108,13 +126,19 @@ def test_tuning_saves_the_winner(spark, small_folder, tmp_path):
     grid = ForestGrid((1, 8), ("all",), (1,), (2,), (6,))
     table = selection.tune_forest(spark, table_in(small_folder, "traffic"), str(tmp_path), grid)
     assert table.where("is_best").first().max_depth == 8
-    assert {bundle.max_depth for bundle in load_model(spark, f"{tmp_path}/model").grove.bundles} == {8}
+    assert (
+        {bundle.max_depth for bundle in load_model(spark, f"{tmp_path}/model").grove.bundles} == {8}
+    )
 
 
 def test_model_selection_publishes_what_it_measured(spark, medium_folder, tmp_path, caplog):
     with caplog.at_level("INFO", "phaseband"):
-        metrics = selection.select_model(spark, table_in(medium_folder, "traffic_lines"), str(tmp_path)).toPandas()
-    predictions, typed = read_table(spark, f"{tmp_path}/predictions"), read_table(spark, f"{tmp_path}/traffic")
+        metrics = selection.select_model(
+            spark, table_in(medium_folder, "traffic_lines"), str(tmp_path)
+        ).toPandas()
+    predictions, typed = (
+        read_table(spark, f"{tmp_path}/predictions"), read_table(spark, f"{tmp_path}/traffic")
+    )
     tested, n_rows = predictions.toPandas(), typed.count()
     assert sorted(metrics.model_name) == ["forest", "gbt", "knn", "svm"]
     for row in metrics.itertuples():
@@ -123,7 +147,9 @@ def test_model_selection_publishes_what_it_measured(spark, medium_folder, tmp_pa
         assert row.r2 >= 0.7 and row.is_best == (row.mse == metrics.mse.min())
     [best] = metrics.model_name[metrics.is_best]
     assert f"Best model: {best}. MSE: " in caplog.text
-    again = load_model(spark, f"{tmp_path}/model").predict(predictions.join(typed, ["file_id", "line_no"]), "row_id")
+    again = load_model(spark, f"{tmp_path}/model").predict(
+        predictions.join(typed, ["file_id", "line_no"]), "row_id"
+    )
     assert again.where(f"abs(predicted - {best}) > 1e-9").isEmpty()
 
 
@@ -139,26 +165,39 @@ def test_model_selection_skips_the_encoding_if_no_file_has_applications(spark, t
 def test_metrics_by_hand_and_with_constant_labels(spark):
     pairs = {"varied": [(1, 1), (2, 2), (3, 5)], "exact": [(0.1, 0.1)] * 3, "off": [(0.1, 1.1)] * 3}
     rows = [(case, *pair) for case, of_case in pairs.items() for pair in of_case]
-    found = regression_metrics(frame(spark, rows, "kind string, actual double, predicted double"), ["kind"])
-    assert_rows(found, [("varied", 3, 4 / 3, 2 / 3, -1.0), ("exact", 3, 0.0, 0.0, 1.0), ("off", 3, 1.0, 1.0, 0.0)])
+    found = regression_metrics(
+        frame(spark, rows, "kind string, actual double, predicted double"), ["kind"]
+    )
+    assert_rows(
+        found,
+        [("varied", 3, 4 / 3, 2 / 3, -1.0), ("exact", 3, 0.0, 0.0, 1.0), ("off", 3, 1.0, 1.0, 0.0)],
+    )
 
 
 def test_the_model_registered_first_wins_a_tie(spark):
-    scored = frame(spark, [("a", 1, 2), ("b", 1, 0)], "model_name string, actual double, predicted double")
+    scored = frame(
+        spark, [("a", 1, 2), ("b", 1, 0)], "model_name string, actual double, predicted double"
+    )
     assert rank_models(scored, ["b", "a"]).where("is_best").first().model_name == "b"
 
 
 def test_a_model_is_looked_up_in_the_published_metrics(spark, small_folder, tmp_path):
-    metrics = evaluation.compare_models(spark, table_in(small_folder, "traffic"), small_folder, str(tmp_path))
+    metrics = evaluation.compare_models(
+        spark, table_in(small_folder, "traffic"), small_folder, str(tmp_path)
+    )
     found = evaluation.look_up_model(spark, str(tmp_path), "gbt")
     assert_rows(found, metrics.where("model_name = 'gbt'"))
     assert all(tmp_path.name in path for path in found.inputFiles())
 
 
 def test_error_quantiles_are_within_tolerance(spark, awkward_folder):
-    statement = f"SELECT model_name, abs(actual - predicted) AS miss FROM {scored_traffic(*ALL_MODELS)}"
+    statement = (
+        f"SELECT model_name, abs(actual - predicted) AS miss FROM {scored_traffic(*ALL_MODELS)}"
+    )
     errors = run_sql(awkward_folder, statement).to_pandas().groupby("model_name").miss
     found = tuples(evaluation.error_quantiles_approx(spark, awkward_folder))
     assert [row[:2] for row in found] == list(errors.size().items())
     for name, _, *estimates in found:
-        assert_quantiles(errors.get_group(name), dict(zip((0.5, 0.9, 0.99), estimates, strict=True)))
+        assert_quantiles(
+            errors.get_group(name), dict(zip((0.5, 0.9, 0.99), estimates, strict=True))
+        )

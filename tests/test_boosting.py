@@ -11,14 +11,20 @@ from tests.trees import Sample, fit_tree
 def boosted(sample, n_trees, max_depth):
     fitted = np.full(len(sample.labels), sample.labels.mean())
     for _ in range(n_trees):
-        fitted += 0.1 * fit_tree(sample.inputs, sample.labels - fitted, np.ones(len(fitted)), max_depth)[0]
+        fitted += 0.1 * fit_tree(
+            sample.inputs, sample.labels - fitted, np.ones(len(fitted)), max_depth
+        )[0]
     return fitted
 
 
 def test_cells_in_memory_give_the_trees_of_the_rows(spark, tmp_path):
     sample = Sample(2_000, n_values=6, n_equal=700)
-    save_model(spark, boosting.GradientBoosting(n_trees=30).fit(sample.training_set(spark)), str(tmp_path))
-    assert sample.predicted_by(spark, load_model(spark, str(tmp_path))) == pytest.approx(boosted(sample, 30, 3))
+    save_model(
+        spark, boosting.GradientBoosting(n_trees=30).fit(sample.training_set(spark)), str(tmp_path)
+    )
+    assert sample.predicted_by(spark, load_model(spark, str(tmp_path))) == pytest.approx(
+        boosted(sample, 30, 3)
+    )
 
 
 def test_cells_on_spark_give_the_trees_of_the_rows(spark, monkeypatch):

@@ -19,7 +19,10 @@ WITHOUT_APPLICATION = (
 
 
 @pytest.mark.parametrize(
-    ("convert", "good", "bad"), [(convert_bandwidth, "5 Mbps", "1 Gbps"), (format_times, "1:2:3", "24:00:00")]
+    ("convert", "good", "bad"), [
+        (convert_bandwidth, "5 Mbps", "1 Gbps"),
+        (format_times, "1:2:3", "24:00:00"),
+    ]
 )
 def test_strict_mode_names_the_invalid_value_and_lets_nulls_pass(spark, convert, good, bad):
     rows = frame(spark, [(1, good), (2, None), (3, bad)], "id bigint, cell string")
@@ -31,11 +34,17 @@ def test_strict_mode_names_the_invalid_value_and_lets_nulls_pass(spark, convert,
 
 def test_a_numeric_bandwidth_passes_through(spark):
     rows = frame(spark, [(1, 1.5), (2, nan)], "id bigint, cell double")
-    assert_rows(convert_bandwidth(rows, "id", "cell", strict=True), [(1, 1.5, "ok"), (2, None, "missing")])
+    assert_rows(
+        convert_bandwidth(rows, "id", "cell", strict=True), [(1, 1.5, "ok"), (2, None, "missing")]
+    )
 
 
 def test_features_follow_the_input_schema(spark, caplog):
-    rows = frame(spark, [(1, "x", "500 Kbps", 3, "0")], "id bigint, a.b string, allocated_bandwidth string, n int, z string")
+    rows = frame(
+        spark,
+        [(1, "x", "500 Kbps", 3, "0")],
+        "id bigint, a.b string, allocated_bandwidth string, n int, z string",
+    )
     with caplog.at_level("INFO", "phaseband"):
         assert_rows(split_features(rows, "id"), [(1, [0.0, 3.0, 0.0], 0.5, 1)])
     assert "a.b, n, z" in caplog.text
@@ -51,12 +60,16 @@ def test_z_scores_use_the_population_deviation(spark):
 
 def test_min_max_scaling_does_not_clip(spark):
     schema = "varied double, constant double, empty double"
-    scaler = Scaler.fit_minmax(frame(spark, [(1, 7, None), (3, 7, nan)], schema), ["varied", "constant", "empty"])
+    scaler = Scaler.fit_minmax(
+        frame(spark, [(1, 7, None), (3, 7, nan)], schema), ["varied", "constant", "empty"]
+    )
     assert_rows(scaler.transform(frame(spark, [(5, 7, 1)], schema)), [(2.0, 0.0, None)])
 
 
 def test_categories_go_by_code_point_with_null_last(spark):
-    rows = frame(spark, [(value,) for value in ("b", None, "b", "a", "C", "")], "application_type string")
+    rows = frame(
+        spark, [(value,) for value in ("b", None, "b", "a", "C", "")], "application_type string"
+    )
     assert Categories.fit(rows).values == ["", "C", "a", "b", None]
 
 
@@ -67,7 +80,9 @@ def test_a_column_of_identifiers_is_refused_as_a_category(spark, monkeypatch):
 
 
 def test_encoding_is_skipped_without_an_application_column(spark, tmp_path, caplog):
-    traffic = deliver(tmp_path / "traffic", [(1, 1, 5, None, 2), (2, 3, 5, 4, nan)], WITHOUT_APPLICATION)
+    traffic = deliver(
+        tmp_path / "traffic", [(1, 1, 5, None, 2), (2, 3, 5, 4, nan)], WITHOUT_APPLICATION
+    )
     table = build_feature_table(spark, traffic, f"{tmp_path}/out")
     assert_rows(table, [(1, [-1.0, 0.0, 0.0], 2.0), (2, [1.0, 0.0, 0.0], 0.0)])
     assert "encoding is skipped" in caplog.text

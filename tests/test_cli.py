@@ -10,13 +10,18 @@ from phaseband.sources.tables import read_table, table_in
 
 def test_every_command_has_help():
     text = cli.build_parser().format_help()
-    assert all(name in text for name in ("select-model", "detect-faults", "knn-join", "compact-table"))
+    assert all(
+        name in text for name in ("select-model", "detect-faults", "knn-join", "compact-table")
+    )
     assert "read-stream" not in text
 
 
 def test_commands_chain_through_their_locations(spark, awkward_folder, tmp_path, capsys):
     store = f"{tmp_path}/store"
-    cli.main(["import-points", "--points", table_in(awkward_folder, "grid_points"), "--store", store], spark)
+    cli.main(
+        ["import-points", "--points", table_in(awkward_folder, "grid_points"), "--store", store],
+        spark,
+    )
     assert "point_time" in capsys.readouterr().out
     limits = ["--start", "2025-03-02T00:00", "--tag", "1"]
     cli.main(["scan-store", "--store", store, *limits, "--result", f"{tmp_path}/found"], spark)
@@ -36,9 +41,13 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert workspace.scratch_folder(spark, "x") != workspace.scratch_folder(spark, "x")
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]", "local[2]"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]", "local[2]"]
+)
 def test_only_a_single_machine_may_do_without_a_shared_folder(master):
-    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    session = SimpleNamespace(
+        conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    )
     if master == "local[2]":
         assert workspace.shared_folder(session).startswith("file:")
     else:

@@ -20,7 +20,9 @@ from tests.support import assert_quantiles, assert_rows, frame, run_sql, tuples
 def test_injection_sags_exactly_the_phases_of_each_class(spark, request, tables):
     folder = request.getfixturevalue(tables)
     in_range = " AND ".join(f"{phase} >= 220 AND {phase} < 250" for phase in VOLTAGES)
-    healthy = run_sql(folder, f"FROM {READINGS} WHERE {IS_COMPLETE} AND {in_range} ORDER BY reading_id").to_pandas()
+    healthy = run_sql(
+        folder, f"FROM {READINGS} WHERE {IS_COMPLETE} AND {in_range} ORDER BY reading_id"
+    ).to_pandas()
     injected = inject_faults(spark, folder).orderBy("reading_id").toPandas()
     untouched = ["reading_id", *CURRENTS, "neutral_current", "frequency"]
     assert injected[untouched].equals(healthy[untouched])
@@ -41,7 +43,9 @@ def test_injection_depends_on_the_seed_but_not_on_the_layout(spark, small_folder
     assert tuples(with_injected_faults(healthy, seed=1)) != tuples(with_injected_faults(healthy))
 
 
-@pytest.mark.parametrize("query", [training.fault_classifier_training, training.fault_classifier_from_healthy])
+@pytest.mark.parametrize(
+    "query", [training.fault_classifier_training, training.fault_classifier_from_healthy]
+)
 def test_classifiers_recognise_all_four_classes(spark, medium_folder, query):
     found = query(spark, medium_folder).toArrow()
     usable = run_sql(medium_folder, f"SELECT sample_id, fault_type AS label FROM {USABLE_SAMPLES}")
@@ -53,10 +57,14 @@ def test_classifiers_recognise_all_four_classes(spark, medium_folder, query):
 
 def test_the_saved_classifier_is_the_one_that_was_reported(spark, awkward_folder, tmp_path, caplog):
     with caplog.at_level("INFO", "phaseband"):
-        found = training.train_classifier(spark, table_in(awkward_folder, "grid_labelled"), str(tmp_path))
+        found = training.train_classifier(
+            spark, table_in(awkward_folder, "grid_labelled"), str(tmp_path)
+        )
     assert "are unusable" in caplog.text and "Epoch 10: loss" in caplog.text
     samples = load(spark, awkward_folder, "grid_labelled").join(found, "sample_id", "left_semi")
-    again = samples.select("sample_id", load_model(spark, f"{tmp_path}/model").probabilities().alias("probabilities"))
+    again = samples.select(
+        "sample_id", load_model(spark, f"{tmp_path}/model").probabilities().alias("probabilities")
+    )
     assert_rows(again, found.select("sample_id", "probabilities"))
     assert np.sum([row[1] for row in tuples(again)], axis=1) == pytest.approx(1)
 
@@ -73,16 +81,26 @@ def test_training_needs_a_usable_sample(spark):
 
 
 def test_metrics_without_samples(spark):
-    nothing = frame(spark, [(None, 0, [1.0, 0.0]), (1, None, None)], "label int, predicted int, probabilities array<double>")
+    nothing = frame(
+        spark,
+        [(None, 0, [1.0, 0.0]), (1, None, None)],
+        "label int, predicted int, probabilities array<double>",
+    )
     assert_rows(classifier_metrics(nothing), [(0, 2, None, None)])
     expected = [(label, predicted, 0, None, None) for label in range(2) for predicted in range(2)]
     assert_rows(confusion_matrix(nothing.limit(0), 2), expected)
 
 
 def test_feature_quantiles_are_within_tolerance(spark, medium_folder):
-    samples = pd.read_parquet(table_in(medium_folder, "grid_labelled")).query("0 <= fault_type <= 3")
-    values = samples.melt("fault_type", list(FEATURES)).dropna().groupby(["fault_type", "variable"]).value
+    samples = pd.read_parquet(table_in(medium_folder, "grid_labelled")).query(
+        "0 <= fault_type <= 3"
+    )
+    values = samples.melt("fault_type", list(FEATURES)).dropna().groupby(
+        ["fault_type", "variable"]
+    ).value
     found = tuples(reading_quantiles_approx(spark, medium_folder))
     assert [(row[:2], row[2]) for row in found] == list(values.size().items())
     for fault, feature, _, *estimates in found:
-        assert_quantiles(values.get_group((fault, feature)), dict(zip((0.01, 0.5, 0.99), estimates, strict=True)))
+        assert_quantiles(
+            values.get_group((fault, feature)), dict(zip((0.01, 0.5, 0.99), estimates, strict=True))
+        )

@@ -7,7 +7,12 @@ import pytest
 
 from phaseband.models.fitted import TrainingSet
 from phaseband.models.forest import trunk
-from phaseband.models.forest.bundles import sample_count, sample_counts, tree_multipliers, with_draws
+from phaseband.models.forest.bundles import (
+    sample_count,
+    sample_counts,
+    tree_multipliers,
+    with_draws,
+)
 from phaseband.models.forest.growth import grow_trees
 from phaseband.models.forest.regression import RandomForest
 from phaseband.models.forest.tuning import ForestGrid
@@ -24,7 +29,9 @@ def bootstrap_counts(spark, forest, n_rows):
 
 def test_bootstrap_counts_are_independent_poisson_and_the_same_in_sql(spark):
     counts = bootstrap_counts(spark, RandomForest(n_trees=20), 20_000)
-    assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx((1, 1, 1 / np.e), abs=0.01)
+    assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx(
+        (1, 1, 1 / np.e), abs=0.01
+    )
     assert np.abs(np.corrcoef(counts) - np.eye(20)).max() < 0.04
     rows = with_draws(spark.range(20_000).toDF("key"), 42).selectExpr("*", "0 AS bundle")
     in_sql = sample_count([RandomForest().as_bundle(3)])
@@ -45,7 +52,12 @@ def test_a_tree_fits_its_sample_like_the_recursive_one(spark, forest):
     sample = Sample(600)
     [weights] = bootstrap_counts(spark, forest, 600)
     expected, _ = fit_tree(
-        sample.inputs, sample.labels, weights, forest.max_depth or 30, forest.min_split, forest.min_leaf
+        sample.inputs,
+        sample.labels,
+        weights,
+        forest.max_depth or 30,
+        forest.min_split,
+        forest.min_leaf,
     )
     found = sample.predicted_by(spark, forest.fit(sample.training_set(spark)))
     assert found[weights > 0] == pytest.approx(expected[weights > 0], abs=1e-8)
@@ -56,14 +68,21 @@ def test_levels_too_large_to_carry_or_broadcast_are_joined_with_the_same_result(
     carried = sample.predicted_by(spark, forest.fit(sample.training_set(spark)))
     monkeypatch.setattr(trunk, "MAX_CARRIED_NODES", 2)
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
-    assert sample.predicted_by(spark, forest.fit(sample.training_set(spark))) == pytest.approx(carried)
+    assert (
+        sample.predicted_by(spark, forest.fit(sample.training_set(spark))) == pytest.approx(carried)
+    )
 
 
 @pytest.mark.parametrize("task_rows", [300, 5_000], ids=["with trunk", "crowns only"])
 def test_importances_average_the_shares_of_the_trees(spark, task_rows):
     sample, forest = Sample(900), RandomForest(n_trees=20, max_depth=3, task_rows=task_rows)
-    gains = [fit_tree(sample.inputs, sample.labels, weights, 3)[1] for weights in bootstrap_counts(spark, forest, 900)]
-    _, names, found = zip(*tuples(forest.fit(sample.training_set(spark)).importances()), strict=True)
+    gains = [
+        fit_tree(sample.inputs, sample.labels, weights, 3)[1]
+        for weights in bootstrap_counts(spark, forest, 900)
+    ]
+    _, names, found = zip(
+        *tuples(forest.fit(sample.training_set(spark)).importances()), strict=True
+    )
     assert list(names) == ENCODER.names()
     assert found == pytest.approx(np.mean([each / each.sum() for each in gains], axis=0))
 
@@ -71,7 +90,9 @@ def test_importances_average_the_shares_of_the_trees(spark, task_rows):
 def test_no_task_receives_a_huge_group_of_equal_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 200)
     sample = Sample(1_500, n_values=2, n_equal=500)
-    save_model(spark, RandomForest(n_trees=3, task_rows=200).fit(sample.training_set(spark)), str(tmp_path))
+    save_model(
+        spark, RandomForest(n_trees=3, task_rows=200).fit(sample.training_set(spark)), str(tmp_path)
+    )
     model = load_model(spark, str(tmp_path))
     assert model.crowns.selectExpr("max(sizes[0])").first()[0] <= 200
     predicted = sample.predicted_by(spark, model)
@@ -83,7 +104,9 @@ def test_a_split_tries_a_uniform_choice_of_inputs():
     sample = Sample(200)
     bundle = replace(RandomForest(max_depth=1).as_bundle(6), n_tried=2)
     axes = np.vstack([sample.inputs[:, :3].T, sample.categories])
-    nodes = grow_trees(axes, sample.labels, np.ones((900, 200), int), bundle, 0, np.random.default_rng(0))
+    nodes = grow_trees(
+        axes, sample.labels, np.ones((900, 200), int), bundle, 0, np.random.default_rng(0)
+    )
     # The strongest input wins whenever it is among the two of six that are tried.
     assert np.mean(nodes.input_nos[:900] == 2) == pytest.approx(1 / 3, abs=0.05)
 

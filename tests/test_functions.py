@@ -41,7 +41,11 @@ def test_times_are_padded_and_checked(check):
 
 
 def test_days_are_utc_days_also_before_the_epoch(check):
-    cases = [(at(0), date(2025, 3, 2)), (at(-1e-6), date(2025, 3, 1)), (at(-2e9), date(1961, 10, 15))]
+    cases = [
+        (at(0), date(2025, 3, 2)),
+        (at(-1e-6), date(2025, 3, 1)),
+        (at(-2e9), date(1961, 10, 15)),
+    ]
     check(times.utc_day("x"), "x timestamp", cases)
 
 
@@ -52,7 +56,11 @@ def test_two_decimals_take_halves_away_from_zero_and_keep_the_sign(check):
 
 def test_shortest_decimals_are_plain(check):
     cases = [(0.0, "0.0"), (8.351, "8.351"), (40.0, "40.0"), (-0.00012, "-0.00012")]
-    cases += [(0.1 + 0.2, "0.30000000000000004"), (2e23, "2" + "0" * 23 + ".0"), (1.25e7, "12500000.0")]
+    cases += [
+        (0.1 + 0.2, "0.30000000000000004"),
+        (2e23, "2" + "0" * 23 + ".0"),
+        (1.25e7, "12500000.0"),
+    ]
     check(numbers.shortest_decimal("x"), "x double", cases)
 
 
@@ -65,12 +73,25 @@ def test_csv_cells_lose_their_quoting(check):
 
 def test_the_rule_is_strict_and_calls_gaps_normal(check):
     faults = [((10, 230, 230), 1), ((10, 10, 230), 2), ((10, 10, 10), 3), ((10, inf, 230), 1)]
-    normal = [(50, 230, 230), (10, 210, 230), (230, 10, 230), (10, 230, 10), (10, nan, 230), (None, 1, 1)]
+    normal = [
+        (50, 230, 230),
+        (10, 210, 230),
+        (230, 10, 230),
+        (10, 230, 10),
+        (10, nan, 230),
+        (None, 1, 1),
+    ]
     check(grid.rule_class(), VOLTAGES, faults + [(volts, 0) for volts in normal])
 
 
 def test_neutral_current(check):
-    cases = [((10, 40, 0), 10), ((30, 30, 30), 10), ((-3, 0, 0), 1), ((inf, 1, 1), None), ((1, nan, 1), None)]
+    cases = [
+        ((10, 40, 0), 10),
+        ((30, 30, 30), 10),
+        ((-3, 0, 0), 1),
+        ((inf, 1, 1), None),
+        ((1, nan, 1), None),
+    ]
     check(grid.neutral_current(), CURRENTS, cases)
 
 

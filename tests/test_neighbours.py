@@ -31,32 +31,42 @@ def as_frame(spark, keys, measures, categories):
 
 def brute_force(queries, history, k):
     known = dense_inputs(history[1], history[2], 3 + N_CATEGORIES)
-    for key, asked in zip(queries[0], dense_inputs(queries[1], queries[2], 3 + N_CATEGORIES), strict=True):
+    for key, asked in zip(
+        queries[0], dense_inputs(queries[1], queries[2], 3 + N_CATEGORIES), strict=True
+    ):
         distances = np.linalg.norm(known - asked, axis=1)
         for rank, row in enumerate(np.lexsort((history[0], distances.round(9)))[:k], start=1):
             yield int(key), rank, int(history[0][row]), float(distances[row])
 
 
 def joined(spark, queries, history, k, exact=True):
-    found = neighbours.nearest_neighbours(as_frame(spark, *queries), as_frame(spark, *history), k, exact)
+    found = neighbours.nearest_neighbours(
+        as_frame(spark, *queries), as_frame(spark, *history), k, exact
+    )
     return found.select("key", "neighbour_rank", "neighbour", "distance")
 
 
 @settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(1, 700), st.integers(1, 12), st.sampled_from([0.0, 1.0, 2.0]), st.integers(0, 99))
+@given(
+    st.integers(1, 700), st.integers(1, 12), st.sampled_from([0.0, 1.0, 2.0]), st.integers(0, 99)
+)
 def test_the_search_within_a_cell_is_exact(n_points, k, penalty, seed):
     keys, points, _ = encoded_rows(seed, n_points, [0])
     _, probes, _ = encoded_rows(seed + 1, 20, [0])
     _, found, _ = nearest_in_cell(points, keys, probes, np.full(len(probes), penalty), k)
     distances = np.sqrt(np.square(probes[:, None] - points).sum(axis=2) + penalty)
-    assert found.tolist() == [row for each in distances for row in np.lexsort((keys, each.round(9)))[:k]]
+    assert found.tolist() == [
+        row for each in distances for row in np.lexsort((keys, each.round(9)))[:k]
+    ]
 
 
 def test_many_cells_shards_and_hot_queries_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 40)
     monkeypatch.setattr(neighbours, "MAX_CELLS", 64)
     monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 60)
-    history, queries = encoded_rows(1, 3_000, [0, 1, 2, -1]), encoded_rows(2, 600, [3, 0, 1, 2, 4, -1])
+    history, queries = (
+        encoded_rows(1, 3_000, [0, 1, 2, -1]), encoded_rows(2, 600, [3, 0, 1, 2, 4, -1])
+    )
     history[2][1_500:1_502] = 3
     assert_rows(joined(spark, queries, history, 5), brute_force(queries, history, 5))
 
@@ -69,7 +79,9 @@ def test_a_short_history_is_returned_whole(spark, exact):
 
 @pytest.mark.parametrize(("n_queries", "n_history"), [(0, 9), (9, 0)])
 def test_an_empty_side_gives_no_rows(spark, n_queries, n_history):
-    assert_rows(joined(spark, encoded_rows(5, n_queries, [0]), encoded_rows(6, n_history, [0]), 5), [])
+    assert_rows(
+        joined(spark, encoded_rows(5, n_queries, [0]), encoded_rows(6, n_history, [0]), 5), []
+    )
 
 
 def recall(approximate, exact):
@@ -81,10 +93,14 @@ def recall(approximate, exact):
 
 def test_one_pass_over_many_cells_misses_few_neighbours(spark):
     random = np.random.default_rng(7)
-    history, queries = ((np.arange(n), random.normal(size=(n, 3)), np.zeros(n, int)) for n in (70_000, 300))
+    history, queries = (
+        (np.arange(n), random.normal(size=(n, 3)), np.zeros(n, int)) for n in (70_000, 300)
+    )
     found = tuples(joined(spark, queries, history, 5, exact=False))
     assert recall(found, sorted(brute_force(queries, history, 5))) >= 0.9
 
 
 def test_the_approximate_query_leaves_no_request_short(spark, awkward_folder):
-    assert recall(tuples(knn_join_approx(spark, awkward_folder)), tuples(knn_join(spark, awkward_folder))) >= 0.9
+    assert recall(
+        tuples(knn_join_approx(spark, awkward_folder)), tuples(knn_join(spark, awkward_folder))
+    ) >= 0.9

@@ -18,7 +18,9 @@ SMALL = neural.NetworkSettings(hidden=(16, 8), activation="gelu", dropout=0.1, l
 def random_case(activations, n_outputs):
     random = np.random.default_rng(0)
     network = Network([3, 5, 4, n_outputs], activations, random.normal(0, 0.5, 44 + 5 * n_outputs))
-    batch = random.normal(size=(7, 3)), random.integers(0, 3, 7) * 1.0, random.integers(0, 2, (7, 5)) * 2.0
+    batch = random.normal(size=(7, 3)), random.integers(0, 3, 7) * 1.0, random.integers(
+        0, 2, (7, 5)
+    ) * 2.0
     return network, batch
 
 
@@ -34,7 +36,10 @@ def test_the_normal_distribution_is_accurate():
 
 
 @pytest.mark.parametrize(
-    ("activations", "n_outputs"), [(["gelu", "gelu", "linear"], 1), (["relu", "relu", "softmax"], 3)]
+    ("activations", "n_outputs"), [
+        (["gelu", "gelu", "linear"], 1),
+        (["relu", "relu", "softmax"], 3),
+    ]
 )
 def test_gradients_match_finite_differences(activations, n_outputs):
     network, batch = random_case(activations, n_outputs)
@@ -42,7 +47,12 @@ def test_gradients_match_finite_differences(activations, n_outputs):
     def loss_at(nudge):
         return gradient_of(replace(network, parameters=network.parameters + nudge), batch)[0]
 
-    numeric = np.array([(loss_at(nudge) - loss_at(-nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(network.parameters))])
+    numeric = np.array(
+        [
+            (loss_at(nudge) - loss_at(-nudge)) / 2e-6
+            for nudge in 1e-6 * np.eye(len(network.parameters))
+        ]
+    )
     assert np.linalg.norm(gradient_of(network, batch)[1] - numeric) < 1e-6 * np.linalg.norm(numeric)
 
 
@@ -54,11 +64,15 @@ def test_steps_follow_the_textbook_formula_of_adam():
         adam.step(*(part.astype(np.float32) for part in batch))
         _, gradient = gradient_of(replace(network, parameters=weights), batch)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        weights = weights - 0.01 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-7)
+        weights = (
+            weights - 0.01 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-7)
+        )
     assert adam.state[0] == pytest.approx(weights, abs=1e-5)
 
 
-def test_training_stops_after_the_patience_and_restores_the_best_epoch(spark, tmp_path, monkeypatch):
+def test_training_stops_after_the_patience_and_restores_the_best_epoch(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(neural, "MAX_SHARD_ROWS", 200)
     training, validation = Sample(800), Sample(200, seed=1)
     learner = neural.NeuralRegression(SMALL, patience=3)
@@ -93,4 +107,6 @@ def test_equal_rows_get_equal_outputs_wherever_they_stand():
 
 def test_the_earlier_example_wins_a_tie():
     points = np.array([[0.1, 1.0], [0.1, -1.0], [1.1, 0.0], [0.1, 1.0], [0.1, 0.0]])
-    assert Examples(points, np.array([1.0, 2, 4, 8, 16]), k=3).predict(np.array([[0.1, 0.0]])) == 19 / 3
+    assert Examples(points, np.array([1.0, 2, 4, 8, 16]), k=3).predict(
+        np.array([[0.1, 0.0]])
+    ) == 19 / 3

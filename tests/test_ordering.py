@@ -33,7 +33,9 @@ def test_a_hot_group_is_spread_over_many_ranges(spark, skewed):
 
 
 def test_running_totals_carry_across_ranges(spark, skewed):
-    found = running_totals(frame(spark, skewed, "g bigint, k bigint"), "g", ["k"], {"total": "pmod(k, 7) - 3"})
+    found = running_totals(
+        frame(spark, skewed, "g bigint, k bigint"), "g", ["k"], {"total": "pmod(k, 7) - 3"}
+    )
     expected = []
     for _, members in groupby(sorted(skewed), key=lambda pair: pair[0]):
         pairs = list(members)
@@ -49,12 +51,20 @@ def test_fold_sizes(spark, n_rows, sizes):
 
 
 def test_held_out_sizes_are_exact():
-    assert [splits.held_out_size(n) for n in (0, 1, 11, 15, 5 * 10**17 + 1)] == [0, 1, 3, 3, 10**17 + 1]
+    assert [splits.held_out_size(n) for n in (0, 1, 11, 15, 5 * 10**17 + 1)] == [
+        0,
+        1,
+        3,
+        3,
+        10**17 + 1,
+    ]
 
 
 def test_all_shuffled_splits_cut_the_same_order_whatever_the_layout(spark):
     rows, scrambled = spark.range(0, 3_003, 3), spark.range(3_000, -1, -3).repartition(5)
-    in_order = [key for _, key in tuples(splits.shuffle_split(rows, "id").select("shuffle_index", "id"))]
+    in_order = [
+        key for _, key in tuples(splits.shuffle_split(rows, "id").select("shuffle_index", "id"))
+    ]
 
     marked, sizes = splits.hold_out(scrambled, "id", validation_share=0.2)
     assert sizes == {"test": 201, "train": 640, "validation": 160}
@@ -71,7 +81,9 @@ def _is_a_fifth(splits_drawn):
 
 
 def _tenths(values):
-    return [values[len(values) * tenth // 10 : len(values) * (tenth + 1) // 10] for tenth in range(10)]
+    return [
+        values[len(values) * tenth // 10 : len(values) * (tenth + 1) // 10] for tenth in range(10)
+    ]
 
 
 def test_the_shuffle_is_a_permutation_without_bias(spark, medium_folder):

@@ -40,25 +40,36 @@ def plan_of(spark, medium_folder, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return lambda query: query(session, medium_folder)._jdf.queryExecution().executedPlan().toString()
+    return (
+        lambda query: query(session, medium_folder)._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 @pytest.mark.parametrize("query", BUDGETS, ids=lambda query: query.__name__)
 def test_plans_keep_their_budget(plan_of, query):
     plan = plan_of(query)
-    found = len(re.findall(r"\bExchange ", plan)), len(re.findall("ArrowEvalPython|MapInArrow", plan))
+    found = (
+        len(re.findall(r"\bExchange ", plan)), len(re.findall("ArrowEvalPython|MapInArrow", plan))
+    )
     assert found == BUDGETS[query]
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|rangepartitioning", plan)
 
 
 @pytest.mark.parametrize(
-    "query", [splits.validation_split, exports.csv_sample_index, scoring.sensor_running_reward, monitoring.fault_episodes]
+    "query", [
+        splits.validation_split,
+        exports.csv_sample_index,
+        scoring.sensor_running_reward,
+        monitoring.fault_episodes,
+    ]
 )
 def test_ordered_results_need_no_single_partition(plan_of, query):
     assert "SinglePartition" not in plan_of(query)
 
 
-@pytest.mark.parametrize("query", [evaluation.worst_predictions, monitoring.latest_point_per_sensor])
+@pytest.mark.parametrize(
+    "query", [evaluation.worst_predictions, monitoring.latest_point_per_sensor]
+)
 def test_top_rows_are_cut_before_the_shuffle(plan_of, query):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(query))
 

@@ -34,7 +34,13 @@ def decoded_in_python(body):
     except (TypeError, ValueError):
         return None
     match parsed:
-        case [{"measurement": "grid_data", "tags": {"fault_type": "0" | "1" | "2" | "3" as tag}, "fields": {**fields}}]:
+        case [
+            {
+                "measurement": "grid_data",
+                "tags": {"fault_type": "0" | "1" | "2" | "3" as tag},
+                "fields": {**fields},
+            }
+        ]:
             values = [fields.get(name) for name in FIELD_NAMES.values()]
             if all(isinstance(value, float) and math.isfinite(value) for value in values):
                 return tag, *values
@@ -56,10 +62,14 @@ def test_exported_bodies_read_back_as_the_points(spark, awkward_folder):
     points = tuples(pq.read_table(table_in(awkward_folder, "grid_points")))
     for point, found in zip(points, tuples(store.point_encode(spark, awkward_folder)), strict=True):
         tag, named = point[3], zip(FIELD_NAMES.values(), point[4:], strict=True)
-        fields = {name: value for name, value in named if value is not None and math.isfinite(value)}
+        fields = {
+            name: value for name, value in named if value is not None and math.isfinite(value)
+        }
         tags = {} if tag is None else {"fault_type": tag}
         assert found[:4] == (*point[:3], len(fields))
-        assert json.loads(found[4]) == [{"measurement": "grid_data", "tags": tags, "fields": fields}]
+        assert (
+            json.loads(found[4]) == [{"measurement": "grid_data", "tags": tags, "fields": fields}]
+        )
 
 
 def test_a_scan_by_time_and_tag_reads_only_their_folders(spark, filled):
@@ -67,7 +77,9 @@ def test_a_scan_by_time_and_tag_reads_only_their_folders(spark, filled):
     times = sorted(row[2] for row in everything if at(0) <= row[2] < at(80_000))
     for tag in ("1", "01", ""):
         found = store.scan_store(spark, filled, times[0], times[-1].replace(tzinfo=None), tag)
-        assert_rows(found, [row for row in everything if times[0] <= row[2] < times[-1] and row[3] == tag])
+        assert_rows(
+            found, [row for row in everything if times[0] <= row[2] < times[-1] and row[3] == tag]
+        )
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
         assert scan.metrics().apply("numFiles").value() == 1
 
@@ -88,7 +100,9 @@ def test_appending_a_backlog_again_adds_nothing_and_rewrites_nothing(spark, awkw
 
 def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, awkward_folder, filled, tmp_path):
     def merge():
-        return store.merge_writes(spark, table_in(awkward_folder, "point_writes"), filled, f"{tmp_path}/refused")
+        return store.merge_writes(
+            spark, table_in(awkward_folder, "point_writes"), filled, f"{tmp_path}/refused"
+        )
 
     before = tuples(PointStore(spark, filled).read())
     with stop_at_call(Document, "save", 1):
@@ -96,7 +110,11 @@ def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, awkward_folder
     assert_rows(PointStore(spark, filled).read(), before)
     for _ in range(2):
         assert_rows(merge(), run_sql(awkward_folder, store_sql.MERGED_STORE))
-    writes = set(tuples(pq.read_table(table_in(awkward_folder, "point_writes"), columns=["write_id", "body"])))
+    writes = set(
+        tuples(
+            pq.read_table(table_in(awkward_folder, "point_writes"), columns=["write_id", "body"])
+        )
+    )
     refused = read_table(spark, f"{tmp_path}/refused").select("write_id", "body")
     assert_rows(refused, [write for write in writes if not decoded_in_python(write[1])])
 
@@ -106,7 +124,9 @@ def test_a_stopped_backfill_ends_in_the_same_store(spark, awkward_folder, filled
         store.rescore_store(spark, filled, awkward_folder, days_per_step=1)
     store.rescore_store(spark, filled, awkward_folder)
     stored = PointStore(spark, filled).read()
-    tags = run_sql(awkward_folder, f"SELECT point_id, new_tag AS fault_type FROM ({store_sql.NEW_TAGS})")
+    tags = run_sql(
+        awkward_folder, f"SELECT point_id, new_tag AS fault_type FROM ({store_sql.NEW_TAGS})"
+    )
     assert_rows(stored.select("point_id", "fault_type"), tags)
     kept = ["point_id", "sensor_id", "point_time", *FEATURES]
     assert_rows(stored.select(kept), load(spark, awkward_folder, "grid_points").select(kept))
@@ -122,10 +142,14 @@ def test_retried_writes_do_not_undo_a_backfill(spark, awkward_folder, filled, tm
     assert_rows(PointStore(spark, filled).read(), backfilled)
 
 
-def test_the_newest_point_is_found_in_a_store_and_an_empty_store_has_none(spark, awkward_folder, filled, tmp_path):
+def test_the_newest_point_is_found_in_a_store_and_an_empty_store_has_none(
+    spark, awkward_folder, filled, tmp_path
+):
     found = scoring.reward_latest_point(spark, filled, awkward_folder)
     assert_rows(found, scoring.latest_point_reward(spark, awkward_folder))
     assert all("point_day=2025-03-03" in path for path in found.inputFiles())
 
-    PointStore(spark, f"{tmp_path}/empty").append(load(spark, awkward_folder, "grid_points").limit(0))
+    PointStore(spark, f"{tmp_path}/empty").append(
+        load(spark, awkward_folder, "grid_points").limit(0)
+    )
     assert_rows(scoring.reward_latest_point(spark, f"{tmp_path}/empty", awkward_folder), [])

@@ -21,7 +21,9 @@ def test_models_are_written_back_as_they_were_read(spark, small_folder, tmp_path
     models = deployed.deployed_models(spark, small_folder)
     write_release(spark, models, str(tmp_path))
     for table in ("saved_models", "model_units", "model_trees", "model_points"):
-        assert_rows(*(pq.read_table(table_in(str(folder), table)) for folder in (tmp_path, small_folder)))
+        assert_rows(
+            *(pq.read_table(table_in(str(folder), table)) for folder in (tmp_path, small_folder))
+        )
     with pytest.raises(AnalysisException, match="already exists"):
         write_release(spark, models, str(tmp_path))
 
@@ -30,7 +32,9 @@ def test_a_released_model_takes_the_place_of_its_namesake(spark, small_folder, t
     sample = Sample(300, n_values=2)
     model = GradientBoosting(n_trees=5, max_depth=6).fit(sample.training_set(spark))
     save_model(spark, model, f"{tmp_path}/model")
-    listed = releases.release_model(spark, f"{tmp_path}/model", "knn", small_folder, f"{tmp_path}/next")
+    listed = releases.release_model(
+        spark, f"{tmp_path}/model", "knn", small_folder, f"{tmp_path}/next"
+    )
     assert ("knn", 3, "bandwidth", "trees") in tuples(listed) and listed.count() == 6
     released = deployed.deployed_regressor(spark, f"{tmp_path}/next", "knn")
     assert np.array_equal(sample.predicted_by(spark, released), sample.predicted_by(spark, model))
@@ -44,11 +48,17 @@ def test_unknown_and_oversized_models_are_refused(spark, small_folder, monkeypat
         deployed.deployed_regressor(spark, small_folder, "forest")
 
 
-def test_the_challenger_and_the_deployed_models_are_measured_on_the_same_rows(spark, awkward_folder):
+def test_the_challenger_and_the_deployed_models_are_measured_on_the_same_rows(
+    spark, awkward_folder
+):
     tested = bandwidth_boosted_regression(spark, awkward_folder).where("split = 'test'").toPandas()
     scored = run_sql(awkward_folder, f"FROM {scored_traffic(*ALL_MODELS)}").to_pandas()
     scored = scored[scored.row_id.isin(tested.row_id)]
     expected = ((scored.actual - scored.predicted) ** 2).groupby(scored.model_name).mean().to_dict()
     expected[releases.CHALLENGER] = np.mean((tested.actual - tested.predicted) ** 2)
-    found = releases.bandwidth_challenger_comparison(spark, awkward_folder).select("model_name", "mse", "is_best")
-    assert_rows(found, [(name, mse, mse == min(expected.values())) for name, mse in expected.items()])
+    found = releases.bandwidth_challenger_comparison(spark, awkward_folder).select(
+        "model_name", "mse", "is_best"
+    )
+    assert_rows(
+        found, [(name, mse, mse == min(expected.values())) for name, mse in expected.items()]
+    )

@@ -58,10 +58,16 @@ def alert(reading_id, seconds, volts=(10, 230, 230)):
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_batches_replays_and_restarts_change_nothing(spark, awkward_folder, tmp_path, monkeypatch, job):
+def test_batches_replays_and_restarts_change_nothing(
+    spark, awkward_folder, tmp_path, monkeypatch, job
+):
     monkeypatch.setattr(runner, "MAX_BATCH_BYTES", 1)
     table, arguments, statement = STREAMS[job]
-    locations = {"source": f"{tmp_path}/source", "models": awkward_folder, "store": f"{tmp_path}/store"}
+    locations = {
+        "source": f"{tmp_path}/source",
+        "models": awkward_folder,
+        "store": f"{tmp_path}/store",
+    }
 
     def start():
         return job(spark, *(locations[name] for name in arguments.split()), f"{tmp_path}/out")
@@ -79,14 +85,18 @@ def test_batches_replays_and_restarts_change_nothing(spark, awkward_folder, tmp_
 
 
 def test_a_late_alert_joins_two_incidents_across_midnight(spark, tmp_path):
-    feed = deliver(tmp_path / "feed", [alert(1, -50), alert(2, 70), alert(3, 130.000001)], "grid_readings")
+    feed = deliver(
+        tmp_path / "feed", [alert(1, -50), alert(2, 70), alert(3, 130.000001)], "grid_readings"
+    )
     assert monitors.track_incidents(spark, feed, f"{tmp_path}/out").count() == 3
     deliver(tmp_path / "feed", [alert(4, 10, (1, 1, 1)), alert(1, -50)], "grid_readings")
     expected = [(1, at(-50), at(70), 3, 3), (1, at(130.000001), at(130.000001), 1, 1)]
     assert_rows(monitors.track_incidents(spark, feed, f"{tmp_path}/out"), expected)
 
 
-@pytest.mark.parametrize("job", [monitors.track_window_counts, monitors.track_incidents, traffic.clean_measurements])
+@pytest.mark.parametrize(
+    "job", [monitors.track_window_counts, monitors.track_incidents, traffic.clean_measurements]
+)
 def test_a_source_without_files_gives_an_empty_table(spark, tmp_path, job):
     (tmp_path / "source").mkdir()
     assert_rows(job(spark, f"{tmp_path}/source", f"{tmp_path}/out"), [])
@@ -94,7 +104,9 @@ def test_a_source_without_files_gives_an_empty_table(spark, tmp_path, job):
 
 def test_live_detection_survives_a_crash_between_its_tables(spark, medium_folder, tmp_path):
     def start(labelled):
-        return detection.detect_faults(spark, labelled, f"{tmp_path}/feed", f"{tmp_path}/store", f"{tmp_path}/out")
+        return detection.detect_faults(
+            spark, labelled, f"{tmp_path}/feed", f"{tmp_path}/store", f"{tmp_path}/out"
+        )
 
     first, *others = thirds(medium_folder, "grid_readings")
     deliver(tmp_path / "feed", first, "grid_readings")
@@ -106,7 +118,9 @@ def test_live_detection_survives_a_crash_between_its_tables(spark, medium_folder
 
     expected = f"SELECT reading_id, sensor_id, read_at, {IS_COMPLETE} AS scored FROM {READINGS}"
     assert_rows(found.drop("fault_type"), run_sql(medium_folder, expected))
-    stored = PointStore(spark, f"{tmp_path}/store").read().selectExpr("reading_id", "int(fault_type) AS fault_type")
+    stored = PointStore(spark, f"{tmp_path}/store").read().selectExpr(
+        "reading_id", "int(fault_type) AS fault_type"
+    )
     assert_rows(stored, found.where("scored").select("reading_id", "fault_type"))
     readings = run_sql(medium_folder, f"FROM {READINGS}").to_pandas().merge(stored.toPandas())
     volts = readings[["voltage_r", "voltage_y", "voltage_b"]].to_numpy()
@@ -120,7 +134,10 @@ def test_a_following_job_picks_up_new_files_and_stops_on_interrupt(spark, tmp_pa
 
     def await_batch(number):
         deadline = time.monotonic() + 120
-        while not (tmp_path / f"out/checkpoint/commits/{number}").exists() and time.monotonic() < deadline:
+        while (
+            not (tmp_path / f"out/checkpoint/commits/{number}").exists()
+            and time.monotonic() < deadline
+        ):
             time.sleep(0.1)
 
     def deliver_then_interrupt():
@@ -131,7 +148,10 @@ def test_a_following_job_picks_up_new_files_and_stops_on_interrupt(spark, tmp_pa
 
     handler = signal.getsignal(signal.SIGINT)
     threading.Thread(target=deliver_then_interrupt, daemon=True).start()
-    assert_rows(monitors.track_incidents(spark, feed, f"{tmp_path}/out", follow=True), [(1, at(0), at(30), 2, 1)])
+    assert_rows(
+        monitors.track_incidents(spark, feed, f"{tmp_path}/out", follow=True),
+        [(1, at(0), at(30), 2, 1)],
+    )
     assert not spark.streams.active
     assert signal.getsignal(signal.SIGINT) is handler
     assert list((tmp_path / "out/checkpoint/state").rglob("*.changelog"))

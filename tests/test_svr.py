@@ -7,7 +7,7 @@ from tests.trees import Sample
 
 
 def exact_fit(inputs, labels, cost, gamma, epsilon):
-    """Coordinate descent on the dual. A large constant in the kernel stands for the free intercept."""
+    """Coordinate descent on the dual. A large constant in the kernel stands for the intercept."""
     kernel = np.exp(-gamma * np.square(inputs[:, None] - inputs).sum(axis=2)) + 30
     coefficients, fitted = np.zeros(len(labels)), np.zeros(len(labels))
     for row in np.random.default_rng(0).integers(0, len(labels), 300_000):
@@ -29,5 +29,7 @@ def test_with_every_row_a_landmark_the_fit_is_the_exact_one(spark):
 def test_wild_labels_barely_move_the_fit(spark):
     sample, held_out = Sample(3_000, n_equal=1_000), Sample(300, seed=1)
     sample.labels[::25] += 500
-    predicted = held_out.predicted_by(spark, SupportVectorRegression().fit(sample.training_set(spark)))
+    predicted = held_out.predicted_by(
+        spark, SupportVectorRegression().fit(sample.training_set(spark))
+    )
     assert np.mean((predicted - held_out.labels) ** 2) < 0.15

@@ -44,7 +44,9 @@ def test_a_rerun_replaces_the_table_and_deletes_nothing(spark, tmp_path):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     publish(spark.range(2), str(tmp_path))
     with pytest.raises(PySparkException, match="lost"):
-        publish(spark.range(80).selectExpr("if(id = 79, raise_error('lost'), id) AS id"), str(tmp_path))
+        publish(
+            spark.range(80).selectExpr("if(id = 79, raise_error('lost'), id) AS id"), str(tmp_path)
+        )
     assert_rows(read_table(spark, str(tmp_path)), [(0,), (1,)])
 
 
@@ -103,6 +105,14 @@ def test_each_file_is_encoded_by_its_own_applications(spark, tmp_path, caplog):
     (source / "a.csv").write_text('Application_Type\nweb\n""\ngaming\nweb\n')
     (source / "b.csv").write_text("Required_Bandwidth\n500 Kbps\n")
     prepare_optional_columns(spark, str(source), f"{tmp_path}/out", "csv")
-    records = read_table(spark, f"{tmp_path}/out/records").select("file_id", "line_no", "indicator_no", "required_mbps")
-    assert_rows(records, [(1, 2, 2, None), (1, 3, 0, None), (1, 4, 1, None), (1, 5, 2, None), (2, 2, None, 0.5)])
-    assert "Skipped the encoding in 1 " in caplog.text and "Skipped the unit conversion in 1 " in caplog.text
+    records = read_table(spark, f"{tmp_path}/out/records").select(
+        "file_id", "line_no", "indicator_no", "required_mbps"
+    )
+    assert_rows(
+        records,
+        [(1, 2, 2, None), (1, 3, 0, None), (1, 4, 1, None), (1, 5, 2, None), (2, 2, None, 0.5)],
+    )
+    assert (
+        "Skipped the encoding in 1 " in caplog.text
+        and "Skipped the unit conversion in 1 " in caplog.text
+    )

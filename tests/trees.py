@@ -10,7 +10,9 @@ from phaseband.sources.schemas import APPLICATION, MEASURES
 from tests.support import frame, tuples
 
 # Leaves the measures as they are, so that expected values can be worked out on the raw numbers.
-ENCODER = InputEncoder(Scaler(list(MEASURES), [0.0] * 3, [1.0] * 3), Categories(APPLICATION, list("abc")))
+ENCODER = InputEncoder(
+    Scaler(list(MEASURES), [0.0] * 3, [1.0] * 3), Categories(APPLICATION, list("abc"))
+)
 
 
 class Sample:
@@ -27,7 +29,11 @@ class Sample:
 
     def traffic(self, spark):
         rows = zip(self.categories, self.inputs, self.labels, strict=True)
-        return frame(spark, [(key, None, "abc"[c], *x[:3], y) for key, (c, x, y) in enumerate(rows)], "traffic")
+        return frame(
+            spark,
+            [(key, None, "abc"[c], *x[:3], y) for key, (c, x, y) in enumerate(rows)],
+            "traffic",
+        )
 
     def training_set(self, spark, keep=()) -> TrainingSet:
         return TrainingSet.of(self.traffic(spark), "row_id", len(self.labels), ENCODER, keep)
