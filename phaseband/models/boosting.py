@@ -93,33 +93,36 @@ class _Stage:
         """The node that each cell has reached after ``depth`` splits."""
         axes = self.slots.axes[self.splits]
         lows, highs = self.slots.right_from[self.splits], self.slots.right_to[self.splits]
-        row_starts = np.arange(len(cell_slots)) * cell_slots.shape[1]
-        nodes = np.zeros(len(cell_slots), np.intp)
+        numbers = np.arange(self.slots.count)
+        goes_right = (numbers >= lows[:, None]) & (numbers < highs[:, None])
+        moves = (2 * np.arange(len(axes))[:, None] + 1 + goes_right).ravel()
+        n_cells = cell_slots.shape[1]
+        cells, nodes = np.arange(n_cells), np.zeros(n_cells, np.intp)
         for _ in range(depth):
-            tested = cell_slots.take(row_starts + axes.take(nodes))
-            nodes = 2 * nodes + 1 + ((tested >= lows.take(nodes)) & (tested < highs.take(nodes)))
+            tested = cell_slots.ravel()[(axes * n_cells)[nodes] + cells]
+            nodes = moves[nodes * self.slots.count + tested]
         return nodes
 
 
 class _Cells:
-    """Cells in memory: their slots, their row counts and the sums of their residuals."""
+    """Cells in memory: their slots by axis, their row counts and their sums of residuals."""
 
     def __init__(self, table: pa.Table | pa.RecordBatch):
-        self._slots = matrix(table["slots"]).astype(np.intp)
+        self._slots = np.ascontiguousarray(matrix(table["slots"]).T, np.intp)
         self._counts = vector(table["n_rows"])
         self.residuals = vector(table["residuals"]).copy()
 
     def subtract(self, *stages: _Stage) -> "_Cells":
         for stage in stages:
             leaves = stage.nodes_at(len(stage.values).bit_length() - 1, self._slots)
-            self.residuals -= self._counts * (stage.rate * stage.values).take(leaves)
+            self.residuals -= self._counts * (stage.rate * stage.values)[leaves]
         return self
 
     def histogram(self, stage: _Stage, depth: int) -> np.ndarray:
         """Row counts, then residual sums, for each node at this depth and each slot."""
         n_nodes, n_slots = 2**depth, stage.slots.count
         offsets = (stage.nodes_at(depth, self._slots) - (n_nodes - 1)) * n_slots
-        places = [offsets + column for column in self._slots.T]
+        places = [offsets + column for column in self._slots]
         return np.concatenate(
             [
                 sum(np.bincount(place, weights, n_nodes * n_slots) for place in places)

@@ -1,6 +1,8 @@
 """What a task does with the rows of one node: grow the trees below it, and score rows with them."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,25 +15,28 @@ from phaseband.operators.arrow import array_column, matrix, vector
 
 # Trees are grown, and scored, about this many rows times trees at a time.
 ROW_TREES_AT_ONCE = 131_072
-SCORED_AT_ONCE = 16_384
+SCORED_AT_ONCE = 65_536
 
 _GAIN = pa.struct({"tree_no": pa.int32(), "input_no": pa.int32(), "gain": pa.float64()})
+
+# The node arrays and their types. They are kept as raw bytes, which Spark moves much faster.
 _NODE_COLUMNS = {
-    "input_nos": pa.int32(),
-    "thresholds": pa.float64(),
-    "left_nos": pa.int32(),
-    "right_nos": pa.int32(),
-    "values": pa.float64(),
-    "sizes": pa.int32(),
+    "input_nos": "<i4",
+    "thresholds": "<f8",
+    "left_nos": "<i4",
+    "right_nos": "<i4",
+    "values": "<f8",
+    "sizes": "<i4",
 }
 
-# One row holds the crowns of ``n_trees`` trees of a bundle below one node.
+# One row holds the crowns of ``n_trees`` trees of a bundle, grown from a node's ``n_rows``.
 CROWNS = pa.schema(
     {
         "bundle": pa.int32(),
         "node": pa.int32(),
         "n_trees": pa.int32(),
-        **{name: pa.list_(entry) for name, entry in _NODE_COLUMNS.items()},
+        "n_rows": pa.int32(),
+        **dict.fromkeys(_NODE_COLUMNS, pa.binary()),
         "gains": pa.list_(_GAIN),
     }
 )
@@ -71,12 +76,10 @@ def grow_crowns(bundles: Sequence[Bundle], rows: pa.Table) -> Iterator[pa.Record
             random = np.random.default_rng([multipliers[0], node])
             depth = node.bit_length() - 1
             nodes = grow_trees(axes, vector(rows["label"]), counts[drawn], bundle, depth, random)
-            arrays = (
-                array_column(getattr(nodes, name).astype(entry.to_pandas_dtype())[None])
-                for name, entry in _NODE_COLUMNS.items()
-            )
+            arrays = (getattr(nodes, name).astype(kind) for name, kind in _NODE_COLUMNS.items())
+            cells = [number, node, len(drawn), len(rows), *(array.tobytes() for array in arrays)]
             gains = _gains_by_input(nodes, first + drawn, bundle.n_inputs)
-            yield pa.record_batch([[number], [node], [len(drawn)], *arrays, gains], schema=CROWNS)
+            yield pa.record_batch([*([cell] for cell in cells), gains], schema=CROWNS)
 
 
 def vote(
@@ -87,13 +90,10 @@ def vote(
     depth = probes["node"][0].as_py().bit_length() - 1
     totals, n_trees = np.zeros((len(probes), len(limits))), 0
     for crown in (batch.slice(row, 1) for batch in crowns for row in range(len(batch))):
-        trees = _as_ensemble(crown)
-        values = _limited_values(trees, matrix(crown["sizes"])[0], depth, limits)
-
-        def add_leaves(*encoded: np.ndarray, trees=trees, values=values) -> np.ndarray:
-            return values[trees.leaves(dense_inputs(*encoded, n_inputs))].sum(axis=1)
-
-        block = min(len(probes), max(1, SCORED_AT_ONCE // max(len(trees.roots), n_inputs // 8)))
+        trees, sizes = _unpacked(crown)
+        values = _limited_values(trees, sizes, depth, limits)
+        add_leaves = partial(_sum_of_leaves, trees, values, n_inputs)
+        block = min(len(probes), math.ceil(SCORED_AT_ONCE / (len(trees.roots) + n_inputs)))
         totals += in_blocks(add_leaves, measures, categories, size=block)
         n_trees += len(trees.roots)
     settled = matrix(probes["settled"])
@@ -112,11 +112,21 @@ def _gains_by_input(nodes: Nodes, tree_nos: np.ndarray, n_inputs: int) -> pa.Arr
     return pa.ListArray.from_arrays([0, len(tree)], pa.StructArray.from_arrays(columns, type=_GAIN))
 
 
-def _as_ensemble(crown: pa.RecordBatch) -> TreeEnsemble:
-    nodes = {name: matrix(crown[name])[0] for name in _NODE_COLUMNS}
+def _unpacked(crown: pa.RecordBatch) -> tuple[TreeEnsemble, np.ndarray]:
+    """The trees of one table row, and the number of samples at each of their nodes."""
+    nodes = {
+        name: np.frombuffer(crown[name][0].as_py(), kind) for name, kind in _NODE_COLUMNS.items()
+    }
     children = np.column_stack([nodes["left_nos"], nodes["right_nos"]])
     roots = np.arange(crown["n_trees"][0].as_py())
-    return TreeEnsemble(roots, nodes["input_nos"], nodes["thresholds"], children, nodes["values"])
+    trees = TreeEnsemble(roots, nodes["input_nos"], nodes["thresholds"], children, nodes["values"])
+    return trees, nodes["sizes"]
+
+
+def _sum_of_leaves(
+    trees: TreeEnsemble, values: np.ndarray, n_inputs: int, *encoded: np.ndarray
+) -> np.ndarray:
+    return values[trees.leaves(dense_inputs(*encoded, n_inputs))].sum(axis=1)
 
 
 def _limited_values(

@@ -1,114 +1,158 @@
-"""Several forests laid out over a cluster at once: their bundles, their trunk and the shuffles."""
+"""Several forests laid out over a cluster at once: their bundles, their trunk and the shuffles.
+
+Every bundle needs its own copy of the rows. So that the copies never outgrow the cluster's disks,
+bundles are taken in *waves*, and each wave's shuffle is finished and checkpointed before the next.
+"""
 
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from functools import partial, reduce
+from itertools import batched
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from phaseband.functions.arrays import array_of
+from phaseband.functions.literals import constant_array
 from phaseband.models.fitted import TrainingSet
 from phaseband.models.forest.bundles import Bundle, is_in_sample, setting
 from phaseband.models.forest.crowns import CROWNS, VOTES, Limit, grow_crowns, vote
 from phaseband.models.forest.histograms import grow_trunk
 from phaseband.models.forest.trunk import NODE, Trunk
+from phaseband.operators.aggregates import summarize
 from phaseband.operators.sizing import across_cores, cores, probe_groups
+from phaseband.workspace import checkpointed
 
 # A node with more rows than this is split by Spark before any task holds it.
 TASK_ROWS = 250_000
 
-# The work of one task, in rows times trees.
+# The work of one task, in rows times trees, and the rows that one wave shuffles for each core.
 ROW_TREES_PER_TASK = 2_000_000
+WAVE_ROWS_PER_CORE = 25_000_000
+
 TASKS_PER_CORE = 4
 MAX_TASKS = 100_000
 
 
+class _Wave(NamedTuple):
+    bundles: Sequence[int]
+    n_rows: int
+    n_tasks: int
+
+
 @dataclass(frozen=True)
 class Grove:
-    """The bundles into which forests were cut, the forest that ``owns`` each, and their trunk."""
+    """The bundles into which forests were cut, the number of each one's forest, and their trunk."""
 
     bundles: list[Bundle]
     owners: list[int]
     trunk: Trunk
-    n_tasks: int
 
     @classmethod
     def plant(cls, training: TrainingSet, forests: Sequence[Bundle], task_rows: int) -> Self:
         """Cut the forests into bundles of a task's size, and grow a trunk if they need one."""
-        n_trees, n_cores = sum(len(forest.multipliers) for forest in forests), cores(training.rows)
-        needs_trunk = training.n_rows > task_rows
-        fitting = min(ROW_TREES_PER_TASK // training.n_rows, math.ceil(n_trees / (2 * n_cores)))
-        size = 1 if needs_trunk else max(fitting, 1)
-        bundles, owners = [], []
-        for number, forest in enumerate(forests):
-            for first in range(0, len(forest.multipliers), size):
-                bundles.append(
-                    replace(forest, multipliers=forest.multipliers[first : first + size])
-                )
-                owners.append(number)
-        trunk = (
-            grow_trunk(training, bundles, task_rows)
-            if needs_trunk
-            else Trunk(training.encoder.n_inputs)
-        )
-        by_work = min(2 * n_trees * training.n_rows // ROW_TREES_PER_TASK, MAX_TASKS)
-        return cls(bundles, owners, trunk, max(TASKS_PER_CORE * n_cores, by_work))
-
-    def crowns(self, training_rows: DataFrame) -> DataFrame:
-        """Grow everything below the trunk."""
-        bundles = self.bundles
-
-        def grow(rows: pa.Table) -> pa.Table:
+        if training.n_rows > task_rows:
+            bundles, owners = _cut(forests, 1)
+            return cls(bundles, owners, grow_trunk(training, bundles, task_rows))
+        n_trees = sum(len(forest.multipliers) for forest in forests)
+        for_all_cores = math.ceil(n_trees / (2 * cores(training.rows)))
+        size = min(for_all_cores, math.ceil(ROW_TREES_PER_TASK / training.n_rows))
+        return cls(*_cut(forests, size), Trunk(training.encoder.n_inputs))
+
+    def grow(self, training: TrainingSet) -> DataFrame:
+        """The checkpointed table of all crowns."""
+        bundles, schema = self.bundles, from_arrow_schema(CROWNS)
+
+        def crowns_of(rows: pa.Table) -> pa.Table:
             return pa.Table.from_batches(grow_crowns(bundles, rows), CROWNS)
 
-        grouped = self._samples(training_rows).repartition(self.n_tasks, *NODE).groupBy(*NODE)
-        return grouped.applyInArrow(grow, from_arrow_schema(CROWNS))
+        def grow_wave(wave: _Wave) -> DataFrame:
+            samples = self._samples(training.rows, wave).repartition(wave.n_tasks, *NODE)
+            return checkpointed(samples.groupBy(*NODE).applyInArrow(crowns_of, schema))
+
+        return reduce(DataFrame.union, map(grow_wave, self._waves(training.rows, training.n_rows)))
 
     def votes(self, rows: DataFrame, n_rows: int, crowns: DataFrame) -> DataFrame:
-        """What each bundle predicts for encoded rows, given the table of its crowns."""
-        probes = self._located(rows.selectExpr("*", "double(NULL) AS label"))
+        """Partial ``totals`` of the trees' predictions for encoded rows, given the crowns."""
+        unlabelled = across_cores(rows).selectExpr("*", "double(NULL) AS label")
         limits = [Limit(self.bundles[0].max_depth, self.bundles[0].min_split)]
-        return self._vote(probes, n_rows, crowns.drop("gains"), pa.Table.to_batches, limits)
+
+        def of_wave(wave: _Wave) -> DataFrame:
+            probes = self.trunk.locate(unlabelled, wave.bundles)
+            voters = crowns.where(f"bundle BETWEEN {wave.bundles[0]} AND {wave.bundles[-1]}")
+            return self._vote(probes, voters.drop("gains"), pa.Table.to_batches, limits, wave)
+
+        return _tally(map(of_wave, self._waves(rows, n_rows)), len(limits))
 
     def held_out_votes(self, training: TrainingSet, limits: Sequence[Limit]) -> DataFrame:
-        """What each bundle predicts for its held-out fold. The crowns never leave their task."""
-        bundles, rows = self.bundles, training.rows
-        probes = self._located(rows).where(f"fold = {setting(bundles, 'held_out')}")
-        return self._vote(
-            probes,
-            training.n_rows,
-            self._samples(rows),
-            lambda held: grow_crowns(bundles, held),
-            limits,
-        )
+        """Like ``votes``, for each bundle's held-out fold. The crowns never leave their task."""
+        is_held_out = f"fold = {setting(self.bundles, 'held_out')}"
+
+        def of_wave(wave: _Wave) -> DataFrame:
+            probes = self.trunk.locate(across_cores(training.rows), wave.bundles).where(is_held_out)
+            samples = self._samples(training.rows, wave)
+            return self._vote(probes, samples, partial(grow_crowns, self.bundles), limits, wave)
 
-    def _located(self, rows: DataFrame) -> DataFrame:
-        return self.trunk.locate(across_cores(rows), range(len(self.bundles)))
+        return _tally(map(of_wave, self._waves(training.rows, training.n_rows)), len(limits))
 
-    def _samples(self, training_rows: DataFrame) -> DataFrame:
+    def _waves(self, rows: DataFrame, n_rows: int) -> Iterable[_Wave]:
+        n_cores = cores(rows)
+        size = math.ceil(WAVE_ROWS_PER_CORE * n_cores / max(n_rows, 1))
+        for numbers in batched(range(len(self.bundles)), min(size, len(self.bundles))):
+            n_trees = sum(len(self.bundles[number].multipliers) for number in numbers)
+            by_work = min(2 * n_trees * n_rows // ROW_TREES_PER_TASK, MAX_TASKS)
+            yield _Wave(numbers, n_rows, max(TASKS_PER_CORE * n_cores, by_work))
+
+    def _samples(self, training_rows: DataFrame, wave: _Wave) -> DataFrame:
         """The training rows of each bundle, at the nodes where crowns begin."""
-        samples = self._located(training_rows).where(f"fold != {setting(self.bundles, 'held_out')}")
+        located = self.trunk.locate(across_cores(training_rows), wave.bundles)
+        samples = located.where(f"fold != {setting(self.bundles, 'held_out')}")
         if self.trunk.levels:
-            samples = samples.where(is_in_sample(self.bundles))
-        routed = self.trunk.settle(samples, [max(bundle.max_depth for bundle in self.bundles)])
-        unsettled = routed.where("settled[0] IS NULL")
-        return unsettled.select(*NODE, "key", "measures", "category", "label", "draw")
+            depth = max(bundle.max_depth for bundle in self.bundles)
+            drawn = self.trunk.settle(samples.where(is_in_sample(self.bundles)), [depth])
+            samples = drawn.where("settled[0] IS NULL")
+        return samples.select(*NODE, "key", "measures", "category", "label", "draw")
 
     def _vote(
         self,
         probes: DataFrame,
-        n_rows: int,
         members: DataFrame,
         crowns_of: Callable[[pa.Table], Iterable[pa.RecordBatch]],
         limits: Sequence[Limit],
+        wave: _Wave,
     ) -> DataFrame:
         n_inputs = self.bundles[0].n_inputs
 
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             return vote(crowns_of(held), asked, limits, n_inputs)
 
-        routed = self.trunk.settle(probes, [limit.max_depth for limit in limits])
-        asking = routed.select(*NODE, "key", "measures", "category", "label", "settled")
-        return probe_groups(asking, members, NODE, answer, VOTES, n_rows, self.n_tasks)
+        settled = self.trunk.settle(probes, [limit.max_depth for limit in limits])
+        asking = settled.select(*NODE, "key", "measures", "category", "label", "settled")
+        votes = probe_groups(asking, members, NODE, answer, VOTES, wave.n_rows, wave.n_tasks)
+        owner = f"{constant_array(self.owners, 'int')}[bundle] AS owner"
+        return votes.selectExpr("key", owner, "label", "n_trees", "totals")
+
+
+def _cut(forests: Sequence[Bundle], size: int) -> tuple[list[Bundle], list[int]]:
+    bundles, owners = [], []
+    for number, forest in enumerate(forests):
+        for multipliers in batched(forest.multipliers, size):
+            bundles.append(replace(forest, multipliers=multipliers))
+            owners.append(number)
+    return bundles, owners
+
+
+def _tally(waves: Iterable[DataFrame], n_limits: int) -> DataFrame:
+    """The votes of all waves, those of earlier ones merged into one row for each key and forest."""
+    totals = array_of(f"sum(totals[{limit}])" for limit in range(n_limits))
+
+    def add(earlier: DataFrame, wave: DataFrame) -> DataFrame:
+        merged = summarize(
+            earlier, ["key", "owner"], label="first(label)", n_trees="sum(n_trees)", totals=totals
+        )
+        return checkpointed(merged).unionByName(wave)
+
+    return reduce(add, waves)

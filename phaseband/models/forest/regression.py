@@ -18,7 +18,6 @@ from phaseband.operators.aggregates import summarize
 from phaseband.operators.encoding import InputEncoder
 from phaseband.operators.scaling import ColumnStatistics, column_statistics
 from phaseband.session import concurrently
-from phaseband.workspace import checkpointed
 
 # A depth of 0 asks for no limit, which is this many levels.
 UNLIMITED_DEPTH = 30
@@ -88,7 +87,6 @@ class ForestRegressor:
             "tables": folder,
             "bundles": [asdict(bundle) for bundle in self.grove.bundles],
             "trunk_depth": len(self.grove.trunk.levels),
-            "n_tasks": self.grove.n_tasks,
         }
 
     @classmethod
@@ -103,7 +101,7 @@ class ForestRegressor:
         return cls(
             InputEncoder.from_json(data["encoder"]),
             ColumnStatistics(**data["labels"]),
-            Grove(bundles, [0] * len(bundles), trunk, data["n_tasks"]),
+            Grove(bundles, [0] * len(bundles), trunk),
             spark.read.parquet(f"{folder}/crowns"),
         )
 
@@ -139,11 +137,11 @@ class RandomForest:
         rows = with_draws(training.rows, self.seed).selectExpr(
             "key", "measures", "category", "label", "draw", "0 AS fold"
         )
-        forest = self.as_bundle(training.encoder.n_inputs)
-        grove = Grove.plant(replace(training, rows=rows), [forest], self.task_rows)
+        training = replace(training, rows=rows)
+        grove = Grove.plant(training, [self.as_bundle(training.encoder.n_inputs)], self.task_rows)
         crowns, statistics = concurrently(
             rows.sparkSession,
-            lambda: checkpointed(grove.crowns(rows)),
+            lambda: grove.grow(training),
             lambda: column_statistics(rows, ["label"]),
         )
         return ForestRegressor(training.encoder, statistics["label"], grove, crowns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phaseband.models.fitted import TrainingSet
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.encoding import InputEncoder
-from phaseband.operators.neighbours import nearest_neighbours
+from phaseband.operators.neighbours.join import nearest_neighbours
 
 DEFAULT_NEIGHBOURS = 5
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from phaseband.models.knn import DEFAULT_NEIGHBOURS, mean_labels
 from phaseband.operators.aggregates import summary_table
 from phaseband.operators.encoding import InputEncoder
-from phaseband.operators.neighbours import nearest_neighbours
+from phaseband.operators.neighbours.join import nearest_neighbours
 from phaseband.operators.splits import N_FOLDS, contiguous_folds
 from phaseband.operators.traffic import ACTUAL, distinct_requests
 from phaseband.session import concurrently

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from phaseband.models.fitted import TrainingSet
-from phaseband.models.forest import trunk
+from phaseband.models.forest import grove, trunk
 from phaseband.models.forest.bundles import (
     sample_count,
     sample_counts,
@@ -73,6 +73,19 @@ def test_levels_too_large_to_carry_or_broadcast_are_joined_with_the_same_result(
     )
 
 
+def test_waves_of_bundles_give_the_same_forest_and_errors(spark, monkeypatch):
+    sample, grid = Sample(300), ForestGrid((2, 5), ("sqrt",), (1,), (2,), (2,))
+    training = sample.training_set(spark, keep=["int(row_id % 2) AS fold"])
+
+    def outcome():
+        errors = np.ravel(list(grid.fold_errors(training, 2).values()))
+        return [*errors, *sample.predicted_by(spark, RandomForest(n_trees=3).fit(training))]
+
+    in_one_wave = outcome()
+    monkeypatch.setattr(grove, "WAVE_ROWS_PER_CORE", 1)
+    assert outcome() == pytest.approx(in_one_wave)
+
+
 @pytest.mark.parametrize("task_rows", [300, 5_000], ids=["with trunk", "crowns only"])
 def test_importances_average_the_shares_of_the_trees(spark, task_rows):
     sample, forest = Sample(900), RandomForest(n_trees=20, max_depth=3, task_rows=task_rows)
@@ -94,7 +107,7 @@ def test_no_task_receives_a_huge_group_of_equal_rows(spark, tmp_path, monkeypatc
         spark, RandomForest(n_trees=3, task_rows=200).fit(sample.training_set(spark)), str(tmp_path)
     )
     model = load_model(spark, str(tmp_path))
-    assert model.crowns.selectExpr("max(sizes[0])").first()[0] <= 200
+    assert model.crowns.selectExpr("max(n_rows)").first()[0] <= 200
     predicted = sample.predicted_by(spark, model)
     assert np.ptp(predicted[:500]) < 1e-12
     assert np.mean((predicted - sample.labels) ** 2) < 0.12

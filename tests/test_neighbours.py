@@ -6,8 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from phaseband.models.predictors import dense_inputs
-from phaseband.operators import neighbours, sizing
-from phaseband.operators.kd import nearest_in_cell
+from phaseband.operators import sizing
+from phaseband.operators.neighbours import cells
+from phaseband.operators.neighbours.join import nearest_neighbours
+from phaseband.operators.neighbours.kd import nearest_in_cell
 from phaseband.plans.traffic.neighbours import knn_join, knn_join_approx
 from tests.support import assert_rows, frame, tuples
 
@@ -40,7 +42,7 @@ def brute_force(queries, history, k):
 
 
 def joined(spark, queries, history, k, exact=True):
-    found = neighbours.nearest_neighbours(
+    found = nearest_neighbours(
         as_frame(spark, *queries), as_frame(spark, *history), k, exact
     )
     return found.select("key", "neighbour_rank", "neighbour", "distance")
@@ -61,8 +63,8 @@ def test_the_search_within_a_cell_is_exact(n_points, k, penalty, seed):
 
 
 def test_many_cells_shards_and_hot_queries_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 40)
-    monkeypatch.setattr(neighbours, "MAX_CELLS", 64)
+    monkeypatch.setattr(cells, "MAX_CELL_ROWS", 40)
+    monkeypatch.setattr(cells, "MAX_CELLS", 64)
     monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 60)
     history, queries = (
         encoded_rows(1, 3_000, [0, 1, 2, -1]), encoded_rows(2, 600, [3, 0, 1, 2, 4, -1])
