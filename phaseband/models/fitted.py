@@ -15,6 +15,7 @@ from phaseband.models.predictors import Network, Predictor, dense_inputs, in_blo
 from phaseband.operators.arrow import array_column, matrix, vector
 from phaseband.operators.encoding import InputEncoder
 from phaseband.operators.scaling import Scaler
+from phaseband.operators.splits import Split
 from phaseband.operators.traffic import ACTUAL
 
 CLASSIFIER_BLOCK_ROWS = 384
@@ -43,6 +44,13 @@ class TrainingSet:
         encoder = encoder or InputEncoder.fit(traffic)
         return cls(encoder, encoder.encode(traffic, key, f"{ACTUAL} AS label", *keep), n_rows)
 
+    @classmethod
+    def from_split(
+        cls, split: Split, part: str = "train", encoder: InputEncoder | None = None
+    ) -> Self:
+        """Encode one part of split measurements."""
+        return cls.of(split.part(part), split.key, split.sizes[part], encoder)
+
 
 @dataclass(frozen=True)
 class CompactRegressor:

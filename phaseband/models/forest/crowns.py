@@ -98,7 +98,7 @@ def vote(
         n_trees += len(trees.roots)
     settled = matrix(probes["settled"])
     totals = np.where(np.isnan(settled), totals, settled)
-    voters = np.where(np.isnan(settled).any(axis=1), n_trees, 1).astype(np.int32)
+    voters = np.full(len(probes), n_trees, np.int32)
     passed_on = (probes[name] for name in ("key", "bundle", "label"))
     return pa.table([*passed_on, voters, array_column(totals)], schema=VOTES)
 

@@ -129,9 +129,17 @@ class Grove:
         def answer(asked: pa.Table, held: pa.Table) -> pa.Table:
             return vote(crowns_of(held), asked, limits, n_inputs)
 
-        settled = self.trunk.settle(probes, [limit.max_depth for limit in limits])
-        asking = settled.select(*NODE, "key", "measures", "category", "label", "settled")
+        depths = [limit.max_depth for limit in limits]
+        routed = self.trunk.settle(probes, depths)
+        needs_crown = f"settled[{depths.index(max(depths))}] IS NULL"
+        asking = routed.where(needs_crown).select(
+            *NODE, "key", "measures", "category", "label", "settled"
+        )
         votes = probe_groups(asking, members, NODE, answer, VOTES, wave.n_rows, wave.n_tasks)
+        if self.trunk.levels:
+            # These rows are not shuffled. For shallow trees on a large table that is all of them.
+            decided = routed.where(f"NOT {needs_crown}")
+            votes = votes.union(decided.selectExpr("key", "bundle", "label", "1", "settled"))
         owner = f"{constant_array(self.owners, 'int')}[bundle] AS owner"
         return votes.selectExpr("key", owner, "label", "n_trees", "totals")
 

@@ -77,36 +77,21 @@ class Trunk:
         if not self.levels:
             return located.selectExpr("*", f"array_repeat(double(NULL), {len(depths)}) AS settled")
         nodes = reduce(DataFrame.unionByName, self.levels).select(*NODE, "value")
-        columns = located.columns
+        nodes = broadcast_if_small(nodes, sum(self._sizes))
+        joined = located
         for depth in set(depths):
-            ancestor = f"shiftright(node, greatest(int(log2(node + 0.5D)) - {depth}, 0)) AS stop"
-            values = broadcast_if_small(
-                nodes.toDF("bundle", "stop", f"at_{depth}"), sum(self._sizes)
+            stop = (
+                f"shiftright(node, greatest(int(log2(node + 0.5D)) - {depth}, 0)) AS stop_{depth}"
             )
-            located = located.selectExpr("*", ancestor).join(
-                values, ["bundle", "stop"], "left"
-            ).drop("stop")
-        return located.selectExpr(
-            *columns, f"{array_of(f'at_{depth}' for depth in depths)} AS settled"
-        )
+            values = nodes.toDF("bundle", f"stop_{depth}", f"value_{depth}")
+            joined = joined.selectExpr("*", stop).join(values, ["bundle", f"stop_{depth}"], "left")
+        settled = array_of(f"value_{depth}" for depth in depths)
+        return joined.selectExpr(*located.columns, f"{settled} AS settled")
 
     def _walk(self, bundles: Sequence[int]) -> Column:
         """An array of the node that a row reaches through the carried levels of each bundle."""
-        splits = pa.concat_tables(self._carried, promote_options="default")
+        trees = _as_trees(pa.concat_tables(self._carried, promote_options="default"), bundles)
         n_inputs = self._n_inputs
-        # An id holds the bundle in its upper half and the node in its lower half.
-        owners, parents = (vector(splits[name]).astype(np.int64) for name in NODE)
-        roots = np.array(bundles) << 32 | 1
-        below = (owners << 32 | 2 * parents)[:, None] + (0, 1)
-        ids = np.union1d(roots, below)
-        input_nos, thresholds = np.full(len(ids), -1), np.zeros(len(ids))
-        children = np.zeros((len(ids), 2), np.intp)
-        at = np.searchsorted(ids, owners << 32 | parents)
-        input_nos[at], thresholds[at] = vector(splits["input_no"]), vector(splits["threshold"])
-        children[at] = np.searchsorted(ids, below)
-        trees = TreeEnsemble(
-            np.searchsorted(ids, roots), input_nos, thresholds, children, ids.astype(np.int32)
-        )
 
         def walk_block(measures: np.ndarray, categories: np.ndarray) -> np.ndarray:
             return trees.values[trees.leaves(dense_inputs(measures, categories, n_inputs))]
@@ -120,3 +105,19 @@ class Trunk:
 
 def _splits(nodes: DataFrame) -> DataFrame:
     return nodes.where("input_no >= 0").select(*NODE, "input_no", "threshold")
+
+
+def _as_trees(splits: pa.Table, bundles: Sequence[int]) -> TreeEnsemble:
+    """One tree for each bundle, in which the value of a node is its number."""
+    # An id holds the bundle in its upper half and the node in its lower half.
+    owners, parents = (vector(splits[name]).astype(np.int64) for name in NODE)
+    root_ids = np.array(bundles) << 32 | 1
+    child_ids = (owners << 32 | 2 * parents)[:, None] + (0, 1)
+    ids = np.union1d(root_ids, child_ids)
+    input_nos, thresholds = np.full(len(ids), -1), np.zeros(len(ids))
+    children = np.zeros((len(ids), 2), np.intp)
+    at = np.searchsorted(ids, owners << 32 | parents)
+    input_nos[at], thresholds[at] = vector(splits["input_no"]), vector(splits["threshold"])
+    children[at] = np.searchsorted(ids, child_ids)
+    roots = np.searchsorted(ids, root_ids)
+    return TreeEnsemble(roots, input_nos, thresholds, children, ids.astype(np.int32))

@@ -35,12 +35,12 @@ def range_number(rows: DataFrame, keys: Sequence[str]) -> str:
     n_ranges = min(wanted, MAX_RANGES, n_rows // SAMPLES_PER_RANGE**2 + 1)
     if n_ranges == 1:
         return "0"
-    sample = rows.selectExpr(f"{array_of(keys)} AS sort_key").sample(
+    sample = rows.selectExpr(f"{_sort_key(keys)} AS sort_key").sample(
         n_ranges * SAMPLES_PER_RANGE / n_rows, seed=DEFAULT_SEED
     )
     drawn = collect_bounded(sample, 2 * MAX_RANGES * SAMPLES_PER_RANGE, "sampled sort keys")
     limits = sorted(drawn["sort_key"].to_pylist())[SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-    return count_below(limits, "array<bigint>", array_of(keys))
+    return count_below(limits, "array<bigint>" if len(keys) > 1 else "bigint", _sort_key(keys))
 
 
 class RowOrder:
@@ -87,10 +87,8 @@ class RowOrder:
             .where(f"_position IN ({', '.join(map(str, cuts))})")
             .collect()
         )
-        reached = (
-            f"int({array_of(self._keys)} >= {constant_array(first_keys[cut], 'bigint')})"
-            for cut in cuts
-        )
+        starts = (_sort_key([f"{key}L" for key in first_keys[cut]]) for cut in cuts)
+        reached = (f"int({_sort_key(self._keys)} >= {start})" for start in starts)
         return f"({' + '.join(reached)})"
 
     def _position(self) -> str:
@@ -128,3 +126,8 @@ def running_totals(
             for name, term in totals.items()
         ),
     )
+
+
+def _sort_key(keys: Sequence[str]) -> str:
+    """One value that compares as the keys do in turn."""
+    return array_of(keys) if len(keys) > 1 else keys[0]

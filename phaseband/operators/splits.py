@@ -4,17 +4,32 @@ All splits depend only on a unique bigint key and a seed, never on values or on
 """
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
 from phaseband.functions.draws import DEFAULT_SEED, uniform
+from phaseband.functions.literals import constant_array
 from phaseband.operators.ordering import RowOrder
 
 HELD_OUT_SHARE = 0.2
 N_FOLDS = 3
 
 
+@dataclass(frozen=True)
+class Split:
+    """Rows with a unique ``key`` and a column ``split``, and the size of each part."""
+
+    rows: DataFrame
+    key: str
+    sizes: dict[str, int]
+
+    def part(self, name: str) -> DataFrame:
+        """The rows for ``train``, ``validation`` or ``test``."""
+        return self.rows.where(f"split = '{name}'")
+
+
 def held_out_size(n_rows: int, share: float = HELD_OUT_SHARE) -> int:
     """The share of the rows, rounded up. Exact for any number of rows."""
     if not 0 <= share < 1:
@@ -45,8 +60,8 @@ def hold_out(
     test_share: float = HELD_OUT_SHARE,
     validation_share: float = 0,
     seed: int = DEFAULT_SEED,
-) -> tuple[DataFrame, dict[str, int]]:
-    """Add the ``split`` of ``shuffle_split`` without moving any row, and return the split sizes.
+) -> Split:
+    """The split of ``shuffle_split``, without an index and so without moving any row.
 
     ``validation_share`` of the rows that are not for testing, the last in the shuffled order, are
     marked ``validation``.
@@ -55,9 +70,16 @@ def hold_out(
     n_test = held_out_size(order.n_rows, test_share)
     n_validation = held_out_size(order.n_rows - n_test, validation_share)
     n_train = order.n_rows - n_test - n_validation
-    run = order.run_number([n_test, n_train, n_validation])
-    marked = rows.selectExpr("*", f"array('test', 'train', 'validation')[{run}] AS split")
-    return marked, {"test": n_test, "train": n_train, "validation": n_validation}
+    return _cut(rows, key, order, {"test": n_test, "train": n_train, "validation": n_validation})
+
+
+def hold_out_tail(rows: DataFrame, key: str, validation_share: float = HELD_OUT_SHARE) -> Split:
+    """The split of ``tail_split``, without an index and so without moving any row."""
+    order = RowOrder.by(rows, key)
+    n_validation = held_out_size(order.n_rows, validation_share)
+    return _cut(
+        rows, key, order, {"train": order.n_rows - n_validation, "validation": n_validation}
+    )
 
 
 def stable_split(
@@ -95,3 +117,8 @@ def training_folds(
     n_train = order.n_rows - n_test
     run = order.run_number([n_test, *fold_sizes(n_train, n_folds)])
     return rows.selectExpr("*", f"{run} - 1 AS fold").where("fold >= 0"), n_train
+
+
+def _cut(rows: DataFrame, key: str, order: RowOrder, sizes: dict[str, int]) -> Split:
+    name = f"{constant_array(list(sizes), 'string')}[{order.run_number(list(sizes.values()))}]"
+    return Split(rows.selectExpr("*", f"{name} AS split"), key, sizes)

@@ -30,7 +30,7 @@ def bandwidth_challenger_comparison(spark: SparkSession, folder: str) -> DataFra
 
     A deployed model wins a tie.
     """
-    rows, sizes = hold_out(load(spark, folder, "traffic"), "row_id")
-    training = TrainingSet.of(rows.where("split = 'train'"), "row_id", sizes["train"])
+    split = hold_out(load(spark, folder, "traffic"), "row_id")
+    training = TrainingSet.from_split(split)
     models = {**deployed_regressors(spark, folder), CHALLENGER: GradientBoosting().fit(training)}
-    return measure_models(rows.where("split = 'test'"), models)
+    return measure_models(split.part("test"), models)

@@ -8,13 +8,12 @@ from phaseband.models.boosting import GradientBoosting
 from phaseband.models.fitted import TrainingSet
 from phaseband.models.forest.regression import RandomForest
 from phaseband.models.knn import NearestNeighbours
-from phaseband.models.neural import NeuralRegression
+from phaseband.models.neural import NeuralRegression, RegressorEpoch
 from phaseband.models.saving import Regressor, save_model
 from phaseband.models.svr import SupportVectorRegression
 from phaseband.operators.aggregates import summary_table
 from phaseband.operators.metrics import regression_metrics
-from phaseband.operators.ordering import RowOrder
-from phaseband.operators.splits import HELD_OUT_SHARE, held_out_size, hold_out
+from phaseband.operators.splits import HELD_OUT_SHARE, Split, hold_out, hold_out_tail
 from phaseband.operators.traffic import ACTUAL
 from phaseband.session import concurrently
 from phaseband.sources.tables import publish, read_table, table_in
@@ -38,16 +37,17 @@ def train_regressor(spark: SparkSession, traffic: str, output: str, kind: str) -
     Saves the ``model`` and publishes the ``predictions`` of the test rows. Returns every row with
     its split and label, and the test rows with their prediction.
     """
-    rows, sizes = hold_out(read_table(spark, traffic), "row_id")
-    training = TrainingSet.of(rows.where("split = 'train'"), "row_id", sizes["train"])
-    return _save_and_test(LEARNERS[kind].fit(training), rows, output)
+    if kind not in LEARNERS:
+        raise ValueError(f"The kind of model must be one of {list(LEARNERS)}: {kind!r}")
+    split = hold_out(read_table(spark, traffic), "row_id")
+    return _save_and_test(LEARNERS[kind].fit(TrainingSet.from_split(split)), split, output)
 
 
 def train_network(spark: SparkSession, traffic: str, output: str) -> DataFrame:
     """Like ``train_regressor`` for the neural network, which sets aside rows to stop early by."""
-    rows, sizes = hold_out(read_table(spark, traffic), "row_id", validation_share=HELD_OUT_SHARE)
-    model, _ = NeuralRegression().fit(*_training_and_validation(rows, sizes))
-    return _save_and_test(model, rows, output)
+    split = hold_out(read_table(spark, traffic), "row_id", validation_share=HELD_OUT_SHARE)
+    model, _ = _fit_network(split)
+    return _save_and_test(model, split, output)
 
 
 def trace_network_training(spark: SparkSession, traffic: str, output: str) -> DataFrame:
@@ -55,20 +55,14 @@ def trace_network_training(spark: SparkSession, traffic: str, output: str) -> Da
 
     Saves the best epoch's ``model`` and returns the learning curve.
     """
-    rows = read_table(spark, traffic)
-    order = RowOrder.by(rows, "row_id")
-    n_validation = held_out_size(order.n_rows)
-    sizes = {"train": order.n_rows - n_validation, "validation": n_validation}
-    split = f"if({order.run_number(list(sizes.values()))} = 0, 'train', 'validation') AS split"
-    model, history = NeuralRegression().fit(
-        *_training_and_validation(rows.selectExpr("*", split), sizes)
-    )
+    split = hold_out_tail(read_table(spark, traffic), "row_id")
+    model, history = _fit_network(split)
     save_model(spark, model, f"{output}/model")
     best = min(history, key=lambda epoch: epoch.val_loss)
     return summary_table(
         spark,
         [
-            (number, *sizes.values(), *epoch, epoch is best)
+            (number, *split.sizes.values(), *epoch, epoch is best)
             for number, epoch in enumerate(history, 1)
         ],
         "epoch int, n_train bigint, n_validation bigint, loss double, val_loss double, "
@@ -117,23 +111,21 @@ def _train_on(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return train_regressor(spark, table_in(folder, "traffic"), scratch_folder(spark, kind), kind)
 
 
-def _training_and_validation(
-    rows: DataFrame, sizes: dict[str, int]
-) -> tuple[TrainingSet, TrainingSet]:
-    training = TrainingSet.of(rows.where("split = 'train'"), "row_id", sizes["train"])
-    held_out = rows.where("split = 'validation'")
-    return training, TrainingSet.of(held_out, "row_id", sizes["validation"], training.encoder)
+def _fit_network(split: Split) -> tuple[Regressor, list[RegressorEpoch]]:
+    training = TrainingSet.from_split(split)
+    validation = TrainingSet.from_split(split, "validation", training.encoder)
+    return NeuralRegression().fit(training, validation)
+
 
+def _save_and_test(model: Regressor, split: Split, output: str) -> DataFrame:
+    spark, labelled = split.rows.sparkSession, (split.key, "split", f"{ACTUAL} AS actual")
 
-def _save_and_test(model: Regressor, rows: DataFrame, output: str) -> DataFrame:
     def test() -> DataFrame:
-        predicted = model.predict(rows.where("split = 'test'"), "row_id")
-        columns = predicted.selectExpr("row_id", "split", f"{ACTUAL} AS actual", "predicted")
-        published = publish(columns, f"{output}/predictions")
+        predicted = model.predict(split.part("test"), split.key)
+        published = publish(predicted.selectExpr(*labelled, "predicted"), f"{output}/predictions")
         report_test_errors(published)
         return published
 
-    spark = rows.sparkSession
     tested, _ = concurrently(spark, test, lambda: save_model(spark, model, f"{output}/model"))
-    others = rows.where("split != 'test'").selectExpr("row_id", "split", f"{ACTUAL} AS actual")
+    others = split.rows.where("split != 'test'").selectExpr(*labelled)
     return tested.unionByName(others, allowMissingColumns=True)

@@ -123,4 +123,4 @@ def _interruption() -> Iterator[threading.Event]:
         yield event
     finally:
         for number, handler in earlier.items():
-            signal.signal(number, handler)
+            signal.signal(number, handler or signal.SIG_DFL)

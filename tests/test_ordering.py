@@ -66,9 +66,9 @@ def test_all_shuffled_splits_cut_the_same_order_whatever_the_layout(spark):
         key for _, key in tuples(splits.shuffle_split(rows, "id").select("shuffle_index", "id"))
     ]
 
-    marked, sizes = splits.hold_out(scrambled, "id", validation_share=0.2)
-    assert sizes == {"test": 201, "train": 640, "validation": 160}
-    assert_rows(marked, zip(in_order, Counter(sizes).elements(), strict=True))
+    split = splits.hold_out(scrambled, "id", validation_share=0.2)
+    assert split.sizes == {"test": 201, "train": 640, "validation": 160}
+    assert_rows(split.rows, zip(in_order, Counter(split.sizes).elements(), strict=True))
 
     folded, n_train = splits.training_folds(scrambled, "id")
     assert n_train == 800
