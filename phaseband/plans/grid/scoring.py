@@ -21,8 +21,8 @@ from phaseband.operators.aggregates import summarize
 from phaseband.operators.metrics import classifier_metrics, confusion_matrix
 from phaseband.operators.ordering import running_totals
 from phaseband.operators.readings import distinct_readings
-from phaseband.sources.schemas import SCHEMAS
-from phaseband.sources.tables import load, read_table, table_in
+from phaseband.sources.point_store import read_points
+from phaseband.sources.tables import load, table_in
 from phaseband.workspace import checkpointed
 
 
@@ -67,7 +67,7 @@ def prediction_reward(spark: SparkSession, folder: str) -> DataFrame:
 
 def reward_latest_point(spark: SparkSession, store: str, models: str) -> DataFrame:
     """Classify the newest point of a store, or of a plain table of points, and reward the model."""
-    points = read_table(spark, store, SCHEMAS["grid_points"], last_part_only=True)
+    points = read_points(spark, store, newest_day_suffices=True)
     # An aggregate, because a limit ahead of the classifier would make Spark sort the whole table.
     found = points.selectExpr("max_by(struct(*), struct(point_time, point_id, sensor_id)) AS point")
     newest = found.where("point IS NOT NULL").select("point.*")

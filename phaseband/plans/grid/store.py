@@ -1,5 +1,6 @@
 """Jobs that read and export the time-series store, and jobs that change it safely under reruns."""
 
+from collections.abc import Callable
 from datetime import datetime
 from itertools import batched
 
@@ -20,10 +21,10 @@ from phaseband.operators.readings import POINT_TIME, with_neutral_current
 from phaseband.operators.sizing import across_cores
 from phaseband.session import concurrently
 from phaseband.sources.merges import append_new
-from phaseband.sources.point_store import ADDRESS, CONTENT, PointStore
+from phaseband.sources.point_store import ADDRESS, CONTENT, PointStore, read_points
 from phaseband.sources.schemas import SCHEMAS
 from phaseband.sources.snapshots import SnapshotTable
-from phaseband.sources.tables import publish_all, read_table, table_in
+from phaseband.sources.tables import load, publish_all, read_table, table_in
 from phaseband.workspace import checkpointed, scratch_folder
 
 DAYS_PER_STEP = 31
@@ -96,17 +97,16 @@ def point_write_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validate_writes(spark, table_in(folder, "point_writes"), scratch_folder(spark, "writes"))
 
 
-def apply_writes(decoded: DataFrame, store: str, quarantine: str) -> None:
-    """Merge the valid writes into the store and add new invalid ones to the quarantine table.
+def apply_writes(decoded: DataFrame, accept: Callable[[DataFrame], None], quarantine: str) -> None:
+    """Hand the valid writes to ``accept``, and add those invalid ones that the quarantine lacks.
 
-    Both steps leave their table as it is when they are given the same writes again. ``decoded`` is
-    read several times, so it should be checkpointed or cached.
+    ``decoded`` is read several times, so it should be checkpointed or cached.
     """
     spark = decoded.sparkSession
     refused = invalid_writes(decoded).selectExpr("*", f"{utc_day('point_time')} AS point_day")
     concurrently(
         spark,
-        lambda: PointStore(spark, store).upsert(valid_writes(decoded)),
+        lambda: accept(valid_writes(decoded)),
         lambda: append_new(SnapshotTable(spark, quarantine, ["point_day"]), refused, ["write_id"]),
     )
 
@@ -116,11 +116,12 @@ def merge_writes(spark: SparkSession, writes: str, store: str, quarantine: str)
 
     Returns the store, with each point marked as ``kept``, ``updated`` or ``inserted`` by a write.
     """
-    apply_writes(checkpointed(_decoded(spark, writes)), store, quarantine)
+    target = PointStore(spark, store)
+    apply_writes(checkpointed(_decoded(spark, writes)), target.upsert, quarantine)
     outcome = """CASE WHEN write_id IS NULL THEN 'kept'
                       WHEN coalesce(point_id, reading_id) IS NULL THEN 'inserted'
                       ELSE 'updated' END AS outcome"""
-    return PointStore(spark, store).read().selectExpr(*ADDRESS, outcome, "write_id", *CONTENT)
+    return target.read().selectExpr(*ADDRESS, outcome, "write_id", *CONTENT)
 
 
 def point_store_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +158,7 @@ def point_store_rescore(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_bodies(spark: SparkSession, points: str, output: str) -> DataFrame:
     """Write each point's JSON body, with its sensor and time, as JSON lines into a new folder."""
-    encoded = encode_bodies(across_cores(read_table(spark, points, SCHEMAS["grid_points"])))
+    encoded = encode_bodies(across_cores(read_points(spark, points)))
     bodies = encoded.select("point_id", *ADDRESS, "n_fields", "body")
     bodies.write.options(**_JSON_TIMES).json(output)
     return spark.read.schema(bodies.schema).options(**_JSON_TIMES).json(output)
@@ -175,7 +176,5 @@ def _decoded(spark: SparkSession, writes: str) -> DataFrame:
 def _store_of(spark: SparkSession, folder: str) -> str:
     """A new store that holds the folder's ``grid_points``."""
     store = scratch_folder(spark, "store")
-    PointStore(spark, store).append(
-        read_table(spark, table_in(folder, "grid_points"), SCHEMAS["grid_points"])
-    )
+    PointStore(spark, store).append(load(spark, folder, "grid_points"))
     return store

@@ -10,8 +10,9 @@ from phaseband.functions.literals import text
 from phaseband.functions.times import utc_day
 from phaseband.operators.aggregates import summarize
 from phaseband.sources.merges import append_new, by_folder, touched_parts
-from phaseband.sources.schemas import typed
+from phaseband.sources.schemas import SCHEMAS, typed
 from phaseband.sources.snapshots import BatchId, SnapshotTable
+from phaseband.sources.tables import read_table
 
 # Where a point came from: an imported table, the feed, or a write request. Unused ones are null.
 ORIGINS = ("point_id", "reading_id", "write_id")
@@ -26,14 +27,23 @@ STORE_SCHEMA = (
 
 
 class PointStore:
-    """Reads and changes the store. Each change is atomic and rewrites only the days it touches."""
+    """Reads and changes the store. Each change is atomic and rewrites only the days it touches.
+
+    Writes can also be *staged* in a side table. Reads see them at once, and many small batches then
+    share one rewrite.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self._table = SnapshotTable(spark, location, partition_by=("point_day", "tag"))
+        self._staged = SnapshotTable(spark, f"{location}/staged", partition_by=("point_day",))
+
+    def exists(self) -> bool:
+        """Whether a store has been written at the location."""
+        return self._table.exists() or self._staged.exists()
 
     def days(self) -> list[str]:
         """The days that have points, as ISO dates."""
-        return self._table.parts()
+        return sorted({*self._table.parts(), *self._staged.parts()})
 
     def read(
         self, start: datetime | None = None, end: datetime | None = None, tag: str | None = None
@@ -51,7 +61,7 @@ class PointStore:
             conditions.append(f"point_time < timestamp'{_in_utc(end)}'")
         if tag is not None:
             conditions.append(f"tag = {_tag_folder(text(tag))} AND fault_type = {text(tag)}")
-        return self._table.read(days, STORE_SCHEMA).where(" AND ".join(conditions))
+        return self._current(days).where(" AND ".join(conditions))
 
     def append(self, points: DataFrame, batch: BatchId | None = None) -> None:
         """Add points that are known to be new."""
@@ -67,22 +77,44 @@ class PointStore:
         A replaced point keeps its ``point_id`` or ``reading_id``, which tells it from an insert.
         """
         arrived = _as_written(writes)
-        days = touched_parts(self._table, arrived) if self.days() else []
-        stored = self._table.read(days, STORE_SCHEMA)
-        addresses = arrived.select(*ADDRESS).distinct()
-        addressed = stored.join(addresses, list(ADDRESS), "left_semi")
-        untouched = stored.join(addresses, list(ADDRESS), "left_anti")
-        self._replace(_last_writes(addressed, arrived).unionByName(untouched), days)
+        days = touched_parts(self._table, arrived) if self._table.parts() else []
+        self._replace(_merged(self._table.read(days, STORE_SCHEMA), arrived), days)
+
+    def stage(self, writes: DataFrame) -> None:
+        """Like ``upsert`` for all readers, but at the cost of an append until ``settle``."""
+        self._staged.append(by_folder(self._staged, _as_written(writes)))
+
+    def settle(self) -> None:
+        """Merge the staged writes into their days. After a stop, merging again changes nothing."""
+        if days := self._staged.parts():
+            self._replace(self._current(days), days)
+            self._staged.replace(self._staged.read(parts=()))
 
     def retag(self, new_tag: Column, days: Collection[str]) -> None:
         """Replace the tags of the given days, moving points to the folders of their new tags."""
-        points = self._table.read(days, STORE_SCHEMA).withColumn("fault_type", new_tag)
+        points = self._current(days).withColumn("fault_type", new_tag)
         self._replace(_in_folders(points), days)
 
+    def _current(self, days: Collection[str]) -> DataFrame:
+        stored = self._table.read(days, STORE_SCHEMA)
+        if set(days).isdisjoint(self._staged.parts()):
+            return stored
+        return _merged(stored, self._staged.read(days, STORE_SCHEMA)).select(*stored.columns)
+
     def _replace(self, points: DataFrame, days: Collection[str]) -> None:
         self._table.replace(by_folder(self._table, points), days)
 
 
+def read_points(spark: SparkSession, location: str, newest_day_suffices: bool = False) -> DataFrame:
+    """The points of a store, or of a plain table of points."""
+    store = PointStore(spark, location)
+    if not store.exists():
+        return read_table(spark, location, SCHEMAS["grid_points"])
+    if newest_day_suffices and store.days():
+        return store.read(start=datetime.fromisoformat(store.days()[-1]))
+    return store.read()
+
+
 def _tag_folder(tag: str) -> str:
     """Odd tags share one folder. Their exact text is kept in the ``fault_type`` column."""
     return f"if({is_class_tag(tag)}, {tag}, 'other')"
@@ -108,6 +140,14 @@ def _in_folders(points: DataFrame) -> DataFrame:
     )
 
 
+def _merged(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored points after the writes. Only the addressed ones go through the aggregate."""
+    addresses = arrived.select(*ADDRESS).distinct()
+    addressed = stored.join(addresses, list(ADDRESS), "left_semi")
+    untouched = stored.join(addresses, list(ADDRESS), "left_anti")
+    return _last_writes(addressed, arrived).unionByName(untouched)
+
+
 def _last_writes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """One point for each address.
 

@@ -4,8 +4,8 @@ Spark's overwrite mode deletes the old rows before the new ones exist, so a stop
 them. Here every write goes to a folder of its own, and a small snapshot document, saved last, names
 the folders that make up the table::
 
-    <location>/write=<id>/<partition folders>/part-*.parquet
-    <location>/_snapshots/0000000001.json
+    <location>/write=<edition>_<id>/<partition folders>/part-*.parquet
+    <location>/_snapshots/<edition>.json
 
 Readers see a table as it was before a write or after it, and nothing is ever deleted. A table takes
 one writer at a time.
@@ -22,6 +22,10 @@ from pyspark.sql.types import StructType
 from phaseband.functions.literals import quoted
 from phaseband.sources.files import Document, Location
 
+# An append whose edition is a multiple of one of these numbers takes in that many recent writes.
+# A stream that runs for days then leaves hundreds of folders, not one for each micro-batch.
+FOLDED_WRITES = (64, 4_096)
+
 
 class BatchId(NamedTuple):
     """Identifies a micro-batch, so that a replay after a restart is not written twice."""
@@ -30,6 +34,12 @@ class BatchId(NamedTuple):
     number: int
 
 
+class _Folder(NamedTuple):
+    path: str
+    part: str
+    edition: int
+
+
 class SnapshotTable:
     """A Parquet table that changes in atomic steps.
 
@@ -43,10 +53,11 @@ class SnapshotTable:
         self.spark = spark
         self.location = location.rstrip("/")
         self._document = Document(spark, f"{self.location}/_snapshots")
-        self._snapshot = self._document.load() if self.exists() else {"parts": {}, "batches": {}}
-        self.partition_by = tuple(
-            self._snapshot.get("partition_by", ()) if partition_by is None else partition_by
-        )
+        saved = self._document.load() if self.exists() else {}
+        self.partition_by = saved.get("partition_by", ()) if partition_by is None else partition_by
+        self._schema = saved.get("schema")
+        self._folders = [_Folder(*folder) for folder in saved.get("folders", ())]
+        self._batches = saved.get("batches", {})
 
     def exists(self) -> bool:
         """Whether a write has ever been completed."""
@@ -54,11 +65,11 @@ class SnapshotTable:
 
     def parts(self) -> list[str]:
         """The parts that have rows."""
-        return sorted(self._snapshot["parts"])
+        return sorted({folder.part for folder in self._folders})
 
     def fragmented_parts(self) -> list[str]:
         """The parts whose rows come from more than one write."""
-        return [part for part in self.parts() if len(self._snapshot["parts"][part]) > 1]
+        return [part for part in self.parts() if len(self._folders_of([part])) > 1]
 
     def read(
         self, parts: Collection[str] | None = None, schema: StructType | str | None = None
@@ -69,59 +80,62 @@ class SnapshotTable:
         elif schema is None:
             if not self.exists():
                 raise FileNotFoundError(f"No table has been written to {self.location}.")
-            schema = StructType.fromJson(self._snapshot["schema"])
-        folders = [
-            f"{self.location}/{folder}"
-            for part in (self.parts() if parts is None else parts)
-            for folder in self._snapshot["parts"].get(part, ())
-        ]
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.location)
-        return reader.parquet(*folders).selectExpr(*map(quoted, schema.names))
+            schema = StructType.fromJson(self._schema)
+        return self._read(self._folders_of(parts), schema)
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add the rows, leaving the stored ones untouched."""
-        self.replace(rows, parts=(), batch=batch)
+        """Add the rows to the stored ones."""
+        edition = self._document.edition + 1
+        span = max((count for count in FOLDED_WRITES if edition % count == 0), default=1)
+        recent = [folder for folder in self._folders if folder.edition > edition - span]
+        if recent:
+            rows = rows.unionByName(self._read(recent, rows.schema))
+            rows = rows.hint("rebalance", *self.partition_by)
+        self._commit(rows, recent, batch)
 
     def replace(
         self, rows: DataFrame, parts: Collection[str] | None = None, batch: BatchId | None = None
     ) -> None:
         """In one step, drop the given parts (by default all) and add the rows."""
-        batches = dict(self._snapshot["batches"])
-        if batch is not None:
-            if batches.get(batch.stream, -1) >= batch.number:
-                return
-            batches[batch.stream] = batch.number
-        dropped = set(self.parts() if parts is None else parts)
-        kept = {part: held for part, held in self._snapshot["parts"].items() if part not in dropped}
-        for part, folder in self._write(rows).items():
-            kept[part] = [*kept.get(part, ()), folder]
-        snapshot = {
-            "schema": rows.schema.jsonValue(),
-            "partition_by": self.partition_by,
-            "parts": kept,
-            "batches": batches,
-        }
-        self._document.save(snapshot)
-        self._snapshot = snapshot
+        self._commit(rows, self._folders_of(parts), batch)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for the owner's retention policy."""
-        used = {name.split("/")[0] for held in self._snapshot["parts"].values() for name in held}
+        used = {folder.path.split("/")[0] for folder in self._folders}
         names = Location(self.spark, self.location).names()
         unused = (name for name in names if name.startswith("write=") and name not in used)
         return sorted(f"{self.location}/{name}" for name in unused)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder and return the folder of each part."""
-        folder = f"write={self._document.edition + 1}_{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=self.partition_by or None)
+    def _folders_of(self, parts: Collection[str] | None) -> list[_Folder]:
+        wanted = set(self.parts() if parts is None else parts)
+        return [folder for folder in self._folders if folder.part in wanted]
+
+    def _read(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        if folders:
+            reader = reader.option("basePath", self.location)
+        rows = reader.parquet(*(f"{self.location}/{folder.path}" for folder in folders))
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _commit(self, rows: DataFrame, dropped: Sequence[_Folder], batch: BatchId | None) -> None:
+        if batch and self._batches.get(batch.stream, -1) >= batch.number:
+            return
+        batches = {**self._batches, batch.stream: batch.number} if batch else self._batches
+        folders = sorted(set(self._folders).difference(dropped).union(self._write(rows)))
+        schema = rows.schema.jsonValue()
+        layout = {"schema": schema, "partition_by": self.partition_by}
+        self._document.save({**layout, "folders": folders, "batches": batches})
+        self._schema, self._folders, self._batches = schema, folders, batches
+
+    def _write(self, rows: DataFrame) -> list[_Folder]:
+        edition = self._document.edition + 1
+        path = f"write={edition}_{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.location}/{path}", partitionBy=self.partition_by or None)
         if not self.partition_by:
-            return {"": folder}
+            return [_Folder(path, "", edition)]
         prefix = f"{self.partition_by[0]}="
-        return {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
-            for name in Location(self.spark, f"{self.location}/{folder}").names()
+        return [
+            _Folder(f"{path}/{name}", unquote(name.removeprefix(prefix)), edition)
+            for name in Location(self.spark, f"{self.location}/{path}").names()
             if name.startswith(prefix)
-        }
+        ]

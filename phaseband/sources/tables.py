@@ -15,16 +15,11 @@ def table_in(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, location: str, schema: str | None = None, last_part_only: bool = False
-) -> DataFrame:
-    """Read plain Parquet, or the current state of a table that a job has published.
-
-    ``last_part_only`` skips all but the last part of a published table, such as its newest day.
-    """
+def read_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Read plain Parquet, or the current state of a table that a job has published."""
     published = SnapshotTable(spark, location)
     if published.exists():
-        return published.read(published.parts()[-1:] if last_part_only else None, schema)
+        return published.read(schema=schema)
     return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 

@@ -11,6 +11,9 @@ from phaseband.sources.tables import table_in
 from phaseband.streaming.runner import for_each_batch, read_stream
 from phaseband.workspace import scratch_folder
 
+# Between rewrites of the store's days, a batch is only staged, at a cost that follows its own size.
+BATCHES_PER_REWRITE = 200
+
 
 def ingest_writes(
     spark: SparkSession, writes: str, store: str, output: str, follow: bool = False
@@ -20,13 +23,18 @@ def ingest_writes(
     The job needs no state: a stored point remembers its ``write_id``, so a retried, overtaken or
     replayed write changes nothing. Returns the store's points.
     """
+    target = PointStore(spark, store)
 
-    def apply(decoded: DataFrame, _: BatchId) -> None:
-        apply_writes(decoded, store, f"{output}/quarantine")
+    def apply(decoded: DataFrame, batch: BatchId) -> None:
+        accept = target.stage if target.days() else target.upsert
+        apply_writes(decoded, accept, f"{output}/quarantine")
+        if (batch.number + 1) % BATCHES_PER_REWRITE == 0:
+            target.settle()
 
     arriving = read_stream(spark, writes, SCHEMAS["point_writes"])
     for_each_batch(arriving, apply, output, follow, prepare=decode_writes)
-    return PointStore(spark, store).read().select(*ADDRESS, "write_id", *CONTENT)
+    target.settle()
+    return target.read().select(*ADDRESS, "write_id", *CONTENT)
 
 
 def stream_point_ingest(spark: SparkSession, folder: str) -> DataFrame:

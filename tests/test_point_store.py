@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from phaseband.functions.grid import FEATURES
-from phaseband.operators.point_bodies import FIELD_NAMES
+from phaseband.operators.point_bodies import FIELD_NAMES, decode_writes, valid_writes
 from phaseband.plans import upkeep
 from phaseband.plans.grid import scoring, store, store_sql
 from phaseband.sources.files import Document
@@ -119,6 +119,32 @@ def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, awkward_folder
     assert_rows(refused, [write for write in writes if not decoded_in_python(write[1])])
 
 
+def test_staged_writes_read_as_merged_before_during_and_after_settling(
+    spark, awkward_folder, filled
+):
+    expected = run_sql(awkward_folder, store_sql.MERGED_STORE).drop_columns("outcome")
+
+    def assert_merged():
+        assert_rows(PointStore(spark, filled).read().select(expected.column_names), expected)
+
+    files = read_table(spark, filled).inputFiles()
+    writes = valid_writes(decode_writes(load(spark, awkward_folder, "point_writes")).checkpoint())
+    for half in ("write_id > 0", "write_id <= 0"):
+        PointStore(spark, filled).stage(writes.where(half))
+    assert read_table(spark, filled).inputFiles() == files
+    assert_merged()
+    assert store.scan_store(
+        spark, filled, tag="2"
+    ).count() == expected["fault_type"].to_pylist().count("2")
+
+    with stop_at_call(Document, "save", 2):
+        PointStore(spark, filled).settle()
+    assert_merged()
+    PointStore(spark, filled).settle()
+    assert_merged()
+    assert not any("/staged/" in path for path in PointStore(spark, filled).read().inputFiles())
+
+
 def test_a_stopped_backfill_ends_in_the_same_store(spark, awkward_folder, filled):
     with stop_at_call(Document, "save", 3):
         store.rescore_store(spark, filled, awkward_folder, days_per_step=1)

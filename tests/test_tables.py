@@ -64,6 +64,15 @@ def test_a_replayed_batch_is_written_once(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).count() == 3
 
 
+def test_many_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("phaseband.sources.snapshots.FOLDED_WRITES", (3, 9))
+    table = SnapshotTable(spark, str(tmp_path), ["day"])
+    for number in range(13):
+        table.append(dated(spark, (number, "x", 1 + number % 2)), BatchId("a", number))
+    assert_rows(table.read().select("id"), [(number,) for number in range(13)])
+    assert len(list(tmp_path.glob("write=*"))) - len(table.unused_folders()) == 3
+
+
 def test_merges_leave_other_parts_alone(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), ["day"])
     append_new(table, dated(spark, (1, "a", 1), (2, "b", 2), (3, "c", 2)), ["id"])
