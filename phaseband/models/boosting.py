@@ -44,11 +44,14 @@ class GradientBoosting:
         table = checkpointed(_cell_table(training.rows, slots))
         fits_memory = table.count() <= MAX_CELLS_IN_MEMORY
         cells = _Cells(table.toArrow()) if fits_memory else _SparkCells(table)
+        # A tree without splits holds the mean label, and subtracting it leaves the first residuals.
+        mean = _fit_stage(cells, slots, max_depth=0, rate=1.0)
+        cells.subtract(mean)
         stages = []
-        for depth, rate in [(0, 1.0), *[(self.max_depth, self.learning_rate)] * self.n_trees]:
-            stages.append(_fit_stage(cells, slots, depth, rate))
+        for _ in range(self.n_trees):
+            stages.append(_fit_stage(cells, slots, self.max_depth, self.learning_rate))
             cells.subtract(stages[-1])
-        trees = _as_ensemble(stages[1:], slots, stages[0].values[0], self.learning_rate)
+        trees = _as_ensemble(stages, slots, mean.values[0], self.learning_rate)
         return CompactRegressor(training.encoder, trees)
 
 

@@ -6,6 +6,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from phaseband.functions.arrays import array_of
 from phaseband.functions.numbers import nine_decimals
@@ -119,7 +120,12 @@ def _search(layout: Layout, probes: DataFrame, k: int, most_probes: int) -> Data
     n_shards = sum(int(space.n_shards.sum()) for space in layout.spaces.values())
     n_tasks = max(cores(probes), n_shards // SHARDS_PER_TASK, most_probes // MAX_PROBES_PER_TASK)
     keys, answer = ["space", "cell", "shard"], partial(_answer, k)
-    return probe_groups(probes, layout.members, keys, answer, _ANSWER, most_probes, n_tasks)
+    members = layout.members
+    if most_probes < n_shards:
+        # Most cells get no probe and can stay out of the shuffle. The number of cells is bounded.
+        probed = F.broadcast(probes.select("space", "cell").distinct())
+        members = members.join(probed, ["space", "cell"], "left_semi")
+    return probe_groups(probes, members, keys, answer, _ANSWER, most_probes, n_tasks)
 
 
 def _answer(k: int, probes: pa.Table, members: pa.Table) -> pa.Table:

@@ -1,5 +1,6 @@
 """Moving data according to its size: bounded collects, checked broadcasts and split hot groups."""
 
+import math
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -12,8 +13,14 @@ from phaseband.workspace import checkpointed
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 << 20
-SMALL_INPUT_BYTES_PER_CORE = 32 << 20
+
+# An input below this size costs little to shuffle, and no part of it can overload a task.
+SMALL_INPUT_BYTES = 256 << 20
+
+# A hot group is cut into slices of this many rows. Beyond this many slices, its partners are
+# repeated in two steps, so that no single task writes all the copies.
 MAX_PROBES_PER_TASK = 250_000
+MAX_COPIES_IN_ONE_STEP = 256
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -35,9 +42,9 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether, by Spark's estimate, the rows are too few bytes to be split over all cores."""
+    """Whether, by Spark's estimate, the rows take fewer than ``SMALL_INPUT_BYTES``."""
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate < cores(rows) * SMALL_INPUT_BYTES_PER_CORE
+    return estimate < SMALL_INPUT_BYTES
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
@@ -83,19 +90,22 @@ def split_hot_groups(
     """
     sizes = summarize(rows, by=keys, n_slices=f"int(ceil(count(*) / {MAX_PROBES_PER_TASK}))")
     hot = checkpointed(sizes.where("n_slices > 1"))
-    hot = broadcast_if_small(hot, hot.count())
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        joined = side.join(hot, list(keys), "left")
-        return joined.selectExpr("*", f"{salt} AS salt").drop("n_slices")
+    n_hot, most_slices = hot.selectExpr("count(*)", "coalesce(max(n_slices), 1)").first()
+    hot = broadcast_if_small(hot, n_hot)
+    n_slices = "coalesce(n_slices, 1)"
 
     # A null key has no partners, so such rows can go anywhere.
     lacks_key = " OR ".join(f"{key} IS NULL" for key in keys)
-    scattered = f"hash({spread_by})"
-    return (
-        salted(rows, f"if({lacks_key}, {scattered}, pmod({scattered}, coalesce(n_slices, 1)))"),
-        salted(partners, "explode(sequence(0, coalesce(n_slices, 1) - 1))"),
-    )
+    salt = f"if({lacks_key}, hash({spread_by}), pmod(hash({spread_by}), {n_slices})) AS salt"
+    salted = rows.join(hot, list(keys), "left").selectExpr("* EXCEPT (n_slices)", salt)
+
+    step = math.isqrt(most_slices)
+    starts = f"explode(sequence(0, {n_slices} - 1, {step})) AS first_salt"
+    seeds = partners.join(hot, list(keys), "left").selectExpr("*", starts)
+    if most_slices > MAX_COPIES_IN_ONE_STEP:
+        seeds = seeds.repartition(shuffle_width(seeds), *keys, "first_salt")
+    salts = f"explode(sequence(first_salt, least(first_salt + {step}, {n_slices}) - 1)) AS salt"
+    return salted, seeds.selectExpr("* EXCEPT (n_slices, first_salt)", salts)
 
 
 def probe_groups(

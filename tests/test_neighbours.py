@@ -73,6 +73,12 @@ def test_many_cells_shards_and_hot_queries_change_nothing(spark, monkeypatch):
     assert_rows(joined(spark, queries, history, 5), brute_force(queries, history, 5))
 
 
+def test_few_queries_find_their_neighbours_among_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CELL_ROWS", 40)
+    history, queries = encoded_rows(8, 2_000, [0, 1]), encoded_rows(9, 8, [0, 1, -1])
+    assert_rows(joined(spark, queries, history, 5), brute_force(queries, history, 5))
+
+
 @pytest.mark.parametrize("exact", [True, False])
 def test_a_short_history_is_returned_whole(spark, exact):
     history, queries = encoded_rows(3, 4, [0, 1]), encoded_rows(4, 9, [0, 1, -1])

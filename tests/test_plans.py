@@ -36,7 +36,7 @@ BUDGETS = {
 @pytest.fixture
 def plan_of(spark, medium_folder, monkeypatch):
     """Plans as they are for large inputs."""
-    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

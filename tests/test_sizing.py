@@ -17,7 +17,9 @@ def lookup(spark):
     return spark.range(45).selectExpr("id AS g", "id * 10 AS found")
 
 
-def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(rows, lookup, monkeypatch):
+@pytest.mark.parametrize("at_once", [2, 256], ids=["copied in two steps", "copied in one"])
+def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(rows, lookup, monkeypatch, at_once):
+    monkeypatch.setattr(sizing, "MAX_COPIES_IN_ONE_STEP", at_once)
     monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 100)
     joined = sizing.lookup_join(rows, lookup, ["g"], "id", max_broadcast_bytes=0)
     assert_rows(joined, rows.join(lookup, "g", "left"))

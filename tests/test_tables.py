@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from phaseband.plans.traffic.exports import ingest_exports, prepare_optional_columns
 from phaseband.sources.csv_files import read_lines
 from phaseband.sources.files import Document
-from phaseband.sources.merges import append_new, upsert
+from phaseband.sources.merges import append_new, by_folder, upsert
 from phaseband.sources.snapshots import BatchId, SnapshotTable
 from phaseband.sources.tables import publish, read_table
 from tests.support import assert_rows, frame
@@ -73,6 +73,17 @@ def test_many_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("write=*"))) - len(table.unused_folders()) == 3
 
 
+def test_a_hot_folder_of_a_large_table_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("phaseband.operators.sizing.SMALL_INPUT_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    table = SnapshotTable(session, str(tmp_path), ["part"])
+    table.append(
+        by_folder(table, session.range(0, 40_000, 1, 8).selectExpr("id", "int(id > 9) AS part"))
+    )
+    assert len(table.read(["0"]).inputFiles()) == 1 < len(table.read(["1"]).inputFiles())
+
+
 def test_merges_leave_other_parts_alone(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path), ["day"])
     append_new(table, dated(spark, (1, "a", 1), (2, "b", 2), (3, "c", 2)), ["id"])
