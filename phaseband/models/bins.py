@@ -6,9 +6,12 @@ from typing import Self
 import numpy as np
 
 from phaseband.functions.arrays import count_below
+from phaseband.functions.draws import DEFAULT_SEED, uniform
 from phaseband.functions.literals import constant_array
 from phaseband.models.fitted import TrainingSet
 
+ROWS_FOR_EDGES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Bins:
@@ -18,7 +21,12 @@ class Bins:
 
     @classmethod
     def fit(cls, training: TrainingSet, n_bins: int) -> Self:
-        """Place most edges at quantiles and the rest evenly, to resolve thin tails too."""
+        """Place most edges at quantiles and the rest evenly, to resolve thin tails too.
+
+        On a large table a sample places the edges. All rows are then counted into the bins.
+        """
+        draw = uniform("key", DEFAULT_SEED, "bin edges")
+        rows = training.rows.where(f"{draw} < {ROWS_FOR_EDGES / training.n_rows}")
         n_even = n_bins // 4
         levels = constant_array(np.linspace(0, 1, n_bins - n_even).tolist(), "double")
         sketches = (
@@ -28,7 +36,7 @@ class Bins:
         return cls(
             [
                 np.union1d(found, np.linspace(found[0], found[-1], n_even + 2))[:-1].tolist()
-                for found in training.rows.selectExpr(*sketches).first()
+                for found in rows.selectExpr(*sketches).first()
             ]
         )
 

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from phaseband.functions.arrays import array_of
 from phaseband.functions.literals import constant_array, number
 from phaseband.functions.numbers import two_decimals
 from phaseband.operators.aggregates import mark_best, summarize
@@ -12,8 +11,10 @@ from phaseband.operators.aggregates import mark_best, summarize
 # Probabilities are kept this far from 0 and 1 in the cross-entropy.
 PROBABILITY_MARGIN = 1e-7
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+# A quantile's rank is off by at most one part in the accuracy plus half a part in the marks.
+SKETCH_ACCURACY = 2_000
+SKETCH_MARKS = 500
+SKETCH_SLICES = 256
 
 
 def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -82,14 +83,24 @@ def confusion_matrix(scored: DataFrame, n_classes: int) -> DataFrame:
 def quantiles(
     rows: DataFrame, by: Sequence[str], value: str, levels: Mapping[str, float], count: str
 ) -> DataFrame:
-    """Each group's exact ``count`` of values and, from a mergeable sketch, the named quantiles."""
-    wanted = array_of(map(number, levels.values()))
-    sketched = summarize(
-        rows.where(f"{value} IS NOT NULL"),
-        by=by,
-        found=f"percentile_approx({value}, {wanted}, {QUANTILE_ACCURACY})",
-        **{count: "count(*)"},
+    """Each group's exact ``count`` of values, and estimates of the named quantiles.
+
+    With few groups, one task would have to merge a sketch from every input task. So sketches are
+    merged in slices first, and each slice passes on evenly spaced marks weighted by its count.
+    """
+    even = constant_array([(mark + 0.5) / SKETCH_MARKS for mark in range(SKETCH_MARKS)], "double")
+    sliced = rows.where(f"{value} IS NOT NULL").selectExpr(
+        *by, f"{value} AS value", f"spark_partition_id() % {SKETCH_SLICES} AS slice"
+    )
+    sketches = summarize(
+        sliced,
+        by=[*by, "slice"],
+        weight="count(*)",
+        marks=f"percentile_approx(value, {even}, {SKETCH_ACCURACY})",
     )
-    return sketched.selectExpr(
-        *by, count, *(f"found[{place}] AS {name}" for place, name in enumerate(levels))
+    group = f"PARTITION BY {', '.join(by)}"
+    ranked = sketches.selectExpr(*by, "weight", "explode(marks) AS mark").selectExpr(
+        "*", f"sum(weight) OVER ({group} ORDER BY mark) / sum(weight) OVER ({group}) AS share"
     )
+    estimates = {name: f"min(if(share >= {level}, mark, NULL))" for name, level in levels.items()}
+    return summarize(ranked, by=by, **{count: f"sum(weight) div {SKETCH_MARKS}"}, **estimates)

@@ -6,7 +6,7 @@ import pytest
 
 from phaseband.functions.grid import CURRENTS, FEATURES, VOLTAGES
 from phaseband.models.saving import load_model
-from phaseband.operators.metrics import classifier_metrics, confusion_matrix
+from phaseband.operators.metrics import classifier_metrics, confusion_matrix, quantiles
 from phaseband.operators.readings import healthy_readings, with_injected_faults
 from phaseband.plans.grid import training
 from phaseband.plans.grid.features import inject_faults
@@ -91,6 +91,17 @@ def test_metrics_without_samples(spark):
     assert_rows(confusion_matrix(nothing.limit(0), 2), expected)
 
 
+def test_quantiles_weigh_slices_of_unequal_size_and_content(spark):
+    ids = np.arange(40_000)
+    is_kept = (ids < 5_000) | (ids % 50 == 0)
+    rows = spark.range(0, 40_000, 1, 16).where("id < 5000 OR id % 50 = 0")
+    grouped = rows.selectExpr("id = 0 AS is_alone", "double(id) AS x")
+    levels = {"low": 0.01, "middle": 0.5, "high": 0.99}
+    many, alone = tuples(quantiles(grouped, ["is_alone"], "x", levels, "n"))
+    assert (alone, many[1]) == ((True, 1, 0, 0, 0), is_kept.sum() - 1)
+    assert_quantiles(ids[is_kept][1:], dict(zip(levels.values(), many[2:], strict=True)))
+
+
 def test_feature_quantiles_are_within_tolerance(spark, medium_folder):
     samples = pd.read_parquet(table_in(medium_folder, "grid_labelled")).query(
         "0 <= fault_type <= 3"
