@@ -103,7 +103,8 @@ class Grove:
         size = math.ceil(WAVE_ROWS_PER_CORE * n_cores / max(n_rows, 1))
         for numbers in batched(range(len(self.bundles)), min(size, len(self.bundles))):
             n_trees = sum(len(self.bundles[number].multipliers) for number in numbers)
-            by_work = min(2 * n_trees * n_rows // ROW_TREES_PER_TASK, MAX_TASKS)
+            # Groups are placed by hash, so spare tasks keep many of them from sharing one.
+            by_work = min(2 * max(n_trees * n_rows // ROW_TREES_PER_TASK, len(numbers)), MAX_TASKS)
             yield _Wave(numbers, n_rows, max(TASKS_PER_CORE * n_cores, by_work))
 
     def _samples(self, training_rows: DataFrame, wave: _Wave) -> DataFrame:

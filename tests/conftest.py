@@ -51,3 +51,9 @@ def awkward_folder(tmp_path_factory, small_folder):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder, models_from=Path(small_folder))
     return str(folder)
+
+
+@pytest.fixture(params=["medium_folder", "awkward_folder"])
+def folder(request):
+    """The supplied tables, and then the hand-built ones."""
+    return request.getfixturevalue(request.param)

@@ -10,6 +10,7 @@ from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -73,6 +74,11 @@ def stop_at_call(owner: type, method: str, number: int) -> Iterator[None]:
         yield
 
 
+def read_finite(folder: str, name: str) -> pd.DataFrame:
+    """An input table in which every missing number is NaN."""
+    return pd.read_parquet(f"{folder}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -3,22 +3,30 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from phaseband.models.forest.tuning import ForestGrid
 from phaseband.models.saving import load_model
 from phaseband.operators.metrics import rank_models, regression_metrics
 from phaseband.plans.traffic import evaluation, selection, training
+from phaseband.plans.traffic.exports_sql import TYPED_RECORDS
 from phaseband.plans.traffic.scoring import predict_with_saved_model
 from phaseband.plans.traffic.scoring_sql import ALL_MODELS, scored_traffic
 from phaseband.sources.schemas import LABEL, MEASURES
 from phaseband.sources.tables import read_table, table_in
-from tests.support import assert_quantiles, assert_rows, deliver, frame, run_sql, tuples
+from tests.support import (
+    assert_quantiles,
+    assert_rows,
+    deliver,
+    frame,
+    read_finite,
+    run_sql,
+    tuples,
+)
 
 
 def with_traffic(result, folder):
-    traffic = pd.read_parquet(table_in(folder, "traffic")).replace([np.inf, -np.inf], np.nan)
+    traffic = read_finite(folder, "traffic")
     rows = traffic.merge(result.toArrow().to_pandas(), on="row_id", validate="one_to_one")
     assert len(rows) == len(traffic)
     assert rows.actual.equals(rows[LABEL].fillna(0))
@@ -27,7 +35,6 @@ def with_traffic(result, folder):
     return rows.sort_values("row_id")
 
 
-@pytest.mark.parametrize("tables", ["medium_folder", "awkward_folder"])
 @pytest.mark.parametrize(
     "query",
     [
@@ -37,8 +44,7 @@ def with_traffic(result, folder):
         training.bandwidth_network_regression,
     ],
 )
-def test_regressors_explain_held_out_rows(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
+def test_regressors_explain_held_out_rows(spark, folder, query):
     tested = with_traffic(query(spark, folder), folder).dropna(
         subset=[*MEASURES, LABEL, "predicted"]
     )
@@ -78,11 +84,9 @@ def test_a_saved_model_predicts_as_it_did_when_it_was_tested(
     assert_rows(again, zip(tested.request_id, tested.predicted, strict=True))
 
 
-def test_the_learning_curve_ends_ten_epochs_after_its_best(spark, medium_folder):
-    curve = training.network_early_stopping(spark, medium_folder).toPandas()
-    labels = (
-        pd.read_parquet(table_in(medium_folder, "traffic")).sort_values("row_id")[LABEL].fillna(0)
-    )
+def test_the_learning_curve_ends_ten_epochs_after_its_best(spark, folder):
+    curve = training.network_early_stopping(spark, folder).toPandas()
+    labels = read_finite(folder, "traffic").sort_values("row_id")[LABEL].fillna(0)
     n_train = 4 * len(labels) // 5
     assert curve.epoch.tolist() == list(range(1, len(curve) + 1))
     assert set(zip(curve.n_train, curve.n_validation, strict=True)) == {
@@ -92,9 +96,9 @@ def test_the_learning_curve_ends_ten_epochs_after_its_best(spark, medium_folder)
     assert curve.val_loss.min() < labels[n_train:].var() / 4
 
 
-def test_required_bandwidth_is_the_most_important_input(spark, medium_folder):
+def test_required_bandwidth_is_the_most_important_input(spark, folder):
     table = selection.bandwidth_forest_importance(
-        spark, medium_folder
+        spark, folder
     ).toPandas().sort_values("feature_no")
     assert table.feature.tolist()[:3] == list(MEASURES)
     assert table.feature.iloc[-1] == "application_type_nan"
@@ -115,7 +119,7 @@ def test_every_column_of_a_raw_table_can_turn_out_to_matter(spark, tmp_path):
 
 def test_the_full_grid_is_searched(spark, medium_folder):
     table = selection.bandwidth_forest_tuning(spark, medium_folder).toPandas()
-    labels = pd.read_parquet(table_in(medium_folder, "traffic"))[LABEL].fillna(0)
+    labels = read_finite(medium_folder, "traffic")[LABEL].fillna(0)
     assert len(table.iloc[:, :5].drop_duplicates()) == len(table) == 243
     assert np.stack(table.fold_maes).mean(axis=1) == pytest.approx(table.mean_mae.to_numpy())
     assert table.index[table.is_best].tolist() == [table.mean_mae.idxmin()]
@@ -153,6 +157,14 @@ def test_model_selection_publishes_what_it_measured(spark, medium_folder, tmp_pa
     assert again.where(f"abs(predicted - {best}) > 1e-9").isEmpty()
 
 
+def test_model_selection_copes_with_exports_full_of_junk(spark, awkward_folder):
+    n_rows = len(run_sql(awkward_folder, f"FROM ({TYPED_RECORDS}) WHERE status = 'ok'"))
+    metrics = selection.bandwidth_model_selection(spark, awkward_folder).toPandas()
+    assert (metrics.n_train + metrics.n_test).tolist() == [n_rows] * 4
+    assert np.isfinite(metrics[["mse", "mae", "r2"]]).all(axis=None)
+    assert metrics.index[metrics.is_best].tolist() == [metrics.mse.idxmin()]
+
+
 def test_model_selection_skips_the_encoding_if_no_file_has_applications(spark, tmp_path, caplog):
     lines = ["Timestamp,Signal_Strength,Latency,Required_Bandwidth,Allocated_Bandwidth"]
     lines += [f"1:2:3,-80,{n % 7},{n} Mbps,{n * 900} Kbps" for n in range(40)]

@@ -1,7 +1,6 @@
 """Fault injection, classifier training and the estimated quantiles."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from phaseband.functions.grid import CURRENTS, FEATURES, VOLTAGES
@@ -12,13 +11,12 @@ from phaseband.plans.grid import training
 from phaseband.plans.grid.features import inject_faults
 from phaseband.plans.grid.features_sql import IS_COMPLETE, READINGS, USABLE_SAMPLES
 from phaseband.plans.grid.monitoring import reading_quantiles_approx
+from phaseband.plans.grid.monitoring_sql import RULE_CLASS
 from phaseband.sources.tables import load, table_in
-from tests.support import assert_quantiles, assert_rows, frame, run_sql, tuples
+from tests.support import assert_quantiles, assert_rows, frame, read_finite, run_sql, tuples
 
 
-@pytest.mark.parametrize("tables", ["medium_folder", "awkward_folder"])
-def test_injection_sags_exactly_the_phases_of_each_class(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_injection_sags_exactly_the_phases_of_each_class(spark, folder):
     in_range = " AND ".join(f"{phase} >= 220 AND {phase} < 250" for phase in VOLTAGES)
     healthy = run_sql(
         folder, f"FROM {READINGS} WHERE {IS_COMPLETE} AND {in_range} ORDER BY reading_id"
@@ -55,6 +53,15 @@ def test_classifiers_recognise_all_four_classes(spark, medium_folder, query):
     assert set(judged.predicted) == {0, 1, 2, 3}
 
 
+def test_a_classifier_from_healthy_readings_ignores_odd_recorded_ones(spark, awkward_folder):
+    samples = run_sql(awkward_folder, f"SELECT *, {RULE_CLASS} AS by_rule FROM {USABLE_SAMPLES}")
+    found = training.fault_classifier_from_healthy(spark, awkward_folder).toPandas()
+    judged = samples.to_pandas().merge(found, validate="one_to_one")
+    assert len(judged) == len(found) == len(samples)
+    clear_faults = judged[judged.by_rule > 0]
+    assert (clear_faults.predicted == clear_faults.by_rule).mean() >= 0.95
+
+
 def test_the_saved_classifier_is_the_one_that_was_reported(spark, awkward_folder, tmp_path, caplog):
     with caplog.at_level("INFO", "phaseband"):
         found = training.train_classifier(
@@ -102,14 +109,14 @@ def test_quantiles_weigh_slices_of_unequal_size_and_content(spark):
     assert_quantiles(ids[is_kept][1:], dict(zip(levels.values(), many[2:], strict=True)))
 
 
-def test_feature_quantiles_are_within_tolerance(spark, medium_folder):
-    samples = pd.read_parquet(table_in(medium_folder, "grid_labelled")).query(
+def test_feature_quantiles_are_within_tolerance(spark, folder):
+    samples = read_finite(folder, "grid_labelled").query(
         "0 <= fault_type <= 3"
     )
     values = samples.melt("fault_type", list(FEATURES)).dropna().groupby(
         ["fault_type", "variable"]
     ).value
-    found = tuples(reading_quantiles_approx(spark, medium_folder))
+    found = tuples(reading_quantiles_approx(spark, folder))
     assert [(row[:2], row[2]) for row in found] == list(values.size().items())
     for fault, feature, _, *estimates in found:
         assert_quantiles(

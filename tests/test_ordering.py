@@ -86,15 +86,15 @@ def _tenths(values):
     ]
 
 
-def test_the_shuffle_is_a_permutation_without_bias(spark, medium_folder):
-    rows = tuples(train_test_split(spark, medium_folder))
+def test_the_shuffle_is_a_permutation_without_bias(spark, folder):
+    rows = tuples(train_test_split(spark, folder))
     assert sorted(index for _, index, _ in rows) == list(range(len(rows)))
     assert all((split == "test") == (index < math.ceil(len(rows) / 5)) for _, index, split in rows)
     assert all(map(_is_a_fifth, _tenths([split for *_, split in rows])))
 
 
-def test_the_stable_split_is_unbiased(spark, medium_folder):
-    rows = tuples(stable_train_test_split(spark, medium_folder))
+def test_the_stable_split_is_unbiased(spark, folder):
+    rows = tuples(stable_train_test_split(spark, folder))
     drawn = [split for _, split in rows]
     by_remainder = [[split for key, split in rows if key % 10 == rest] for rest in range(10)]
     assert all(map(_is_a_fifth, [drawn, *_tenths(drawn), *by_remainder]))

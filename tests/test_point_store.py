@@ -47,9 +47,7 @@ def decoded_in_python(body):
     return None
 
 
-@pytest.mark.parametrize("tables", ["medium_folder", "awkward_folder"])
-def test_writes_are_judged_like_a_strict_json_parser_does(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+def test_writes_are_judged_like_a_strict_json_parser_does(spark, folder):
     expected = []
     for *write, body in set(tuples(pq.read_table(table_in(folder, "point_writes")))):
         point = decoded_in_python(body)

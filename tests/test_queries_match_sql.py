@@ -97,7 +97,5 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["medium_folder", "awkward_folder"])
-def test_query_matches_its_sql(spark, request, tables, query):
-    folder = request.getfixturevalue(tables)
+def test_query_matches_its_sql(spark, folder, query):
     assert_rows(query(spark, folder), run_sql(folder, STATEMENTS[query]))

@@ -129,6 +129,12 @@ def test_live_detection_survives_a_crash_between_its_tables(spark, medium_folder
         assert (readings.fault_type[is_clear] == fault).mean() >= 0.95
 
 
+def test_live_detection_accounts_for_every_odd_reading_once(spark, awkward_folder):
+    found = detection.fault_live_detection(spark, awkward_folder)
+    expected = f"SELECT reading_id, sensor_id, read_at, {IS_COMPLETE} AS scored FROM {READINGS}"
+    assert_rows(found.drop("fault_type"), run_sql(awkward_folder, expected))
+
+
 def test_a_following_job_picks_up_new_files_and_stops_on_interrupt(spark, tmp_path):
     feed = deliver(tmp_path / "feed", [alert(1, 0)], "grid_readings")
 
