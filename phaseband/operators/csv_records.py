@@ -96,32 +96,26 @@ def column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def optional_cells(lines: DataFrame) -> DataFrame:
-    """The data lines with their ``application_type`` and ``required_mbps``.
+def with_optional_steps(lines: DataFrame) -> DataFrame:
+    """The data lines with their application ``indicators`` and their ``required_mbps``.
 
-    Each is null throughout a file that lacks its column.
+    Each is null throughout a file that lacks its column. Files differ in their applications, so the
+    indicators are sparse: a map from the name of the one that is set to 1.
     """
     fitted = _with_cells(lines.where(IS_RECORD), headers(lines))
+    prefix = text(f"{HEADER_NAMES['application_type']}_")
     named = fitted.where("cells IS NOT NULL").selectExpr(
+        "*",
+        f"concat({prefix}, {_cell_of('application_type')}) AS indicator",
+        f"{_cell_of('required_bandwidth')} AS required",
+    )
+    return named.selectExpr(
         "file_id",
         "line_no",
         "cells",
-        f"{_cell_of('application_type')} AS application_type",
-        f"{_cell_of('required_bandwidth')} AS cell",
-    )
-    return named.selectExpr("* EXCEPT (cell)", f"{parse_bandwidth('cell')} AS required_mbps")
-
-
-def encode_by_file(records: DataFrame) -> DataFrame:
-    """Add ``indicator_no``, the place of the application among its own file's ``n_indicators``."""
-    keys = ["file_id", "application_type"]
-    applications = records.where("application_type IS NOT NULL").select(*keys).distinct()
-    numbered = applications.selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY file_id ORDER BY application_type) - 1 AS indicator_no",
-        "count(*) OVER (PARTITION BY file_id) AS n_indicators",
+        "if(indicator IS NULL, NULL, map(indicator, 1D)) AS indicators",
+        f"{parse_bandwidth('required')} AS required_mbps",
     )
-    return lookup_join(records, numbered, keys, spread_by="line_no")
 
 
 def _cell_of(column: str) -> str:

@@ -50,7 +50,12 @@ class Categories:
         return f"coalesce(int(array_position({known}, {quoted(self.column)})) - 1, {of_null})"
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``indicators`` and the ``indicator_name`` of the one that is set."""
+        """Add the ``indicators`` and the ``indicator_name`` of the one that is set.
+
+        Rows without the column are reported and get no indicators.
+        """
+        if self.values and self.column not in rows.columns:
+            return self.fit(rows, self.column).transform(rows)
         return rows.selectExpr("*", f"{self.position()} AS _position").selectExpr(
             *map(quoted, rows.columns),
             f"get({constant_array(self.names(), 'string')}, _position) AS indicator_name",

@@ -47,7 +47,7 @@ def scan_store(
     tag: str | None = None,
 ) -> DataFrame:
     """Stored points as eight-feature observations: all, or those of a time range and tag."""
-    points = PointStore(spark, store).read(start, end, tag)
+    points = PointStore.existing(spark, store).read(start, end, tag)
     return points.selectExpr("point_id", *ADDRESS, "fault_type", f"{observation()} AS observation")
 
 
@@ -140,7 +140,7 @@ def rescore_store(
     """
     predicted = deployed_classifier(spark, models).likeliest_class()
     new_tag = F.coalesce(predicted.cast("string"), "fault_type")
-    target = PointStore(spark, store)
+    target = PointStore.existing(spark, store)
     for days in batched(target.days(), days_per_step):
         target.retag(new_tag, days)
     return target.read().selectExpr(

@@ -9,11 +9,10 @@ from phaseband.operators.csv_records import (
     HEADER_NAMES,
     IS_RECORD,
     column_types,
-    encode_by_file,
     has_column,
     headers,
-    optional_cells,
     typed_records,
+    with_optional_steps,
 )
 from phaseband.operators.ordering import RowOrder
 from phaseband.sources.csv_files import read_lines
@@ -61,12 +60,12 @@ def prepare_optional_columns(
     Publishes the data lines as ``records``, and as ``files`` which steps each file went through.
     """
     lines = read_lines(spark, source, source_format)
-    records = publish(encode_by_file(optional_cells(lines)), f"{output}/records")
+    records = publish(with_optional_steps(lines), f"{output}/records")
     totals = summarize(
         records,
         by=["file_id"],
         n_rows="count(*)",
-        n_indicators="max(n_indicators)",
+        n_indicators="count(DISTINCT map_keys(indicators)[0])",
         required_mbps="sum(required_mbps)",
     )
     files = lines.select("file_id").distinct().join(headers(lines), "file_id", "left")

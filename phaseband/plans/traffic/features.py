@@ -46,9 +46,8 @@ def encode_requests(spark: SparkSession, traffic: str, requests: str, output: st
     """Save the applications of past traffic as ``categories`` and encode new requests by them."""
     categories = Categories.fit(read_table(spark, traffic))
     Document(spark, f"{output}/categories").save(categories.to_json())
-    new = read_table(spark, requests, SCHEMAS["traffic_requests"])
-    encoded = categories.transform(distinct_requests(new.select("request_id", categories.column)))
-    return encoded.drop(categories.column)
+    new = distinct_requests(read_table(spark, requests).drop(*MEASURES))
+    return categories.transform(new).select("request_id", "indicator_name", "indicators")
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:

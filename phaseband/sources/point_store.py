@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import UTC, datetime
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -37,6 +38,14 @@ class PointStore:
         self._table = SnapshotTable(spark, location, partition_by=("point_day", "tag"))
         self._staged = SnapshotTable(spark, f"{location}/staged", partition_by=("point_day",))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Self:
+        """Open a store that must be there, so that a mistyped location does not read as empty."""
+        store = cls(spark, location)
+        if not store.exists():
+            raise FileNotFoundError(f"There is no store at {location}.")
+        return store
+
     def exists(self) -> bool:
         """Whether a store has been written at the location."""
         return self._table.exists() or self._staged.exists()

@@ -19,10 +19,11 @@ WITHOUT_APPLICATION = (
 
 
 @pytest.mark.parametrize(
-    ("convert", "good", "bad"), [
+    ("convert", "good", "bad"),
+    [
         (convert_bandwidth, "5 Mbps", "1 Gbps"),
         (format_times, "1:2:3", "24:00:00"),
-    ]
+    ],
 )
 def test_strict_mode_names_the_invalid_value_and_lets_nulls_pass(spark, convert, good, bad):
     rows = frame(spark, [(1, good), (2, None), (3, bad)], "id bigint, cell string")
@@ -91,3 +92,9 @@ def test_encoding_is_skipped_without_an_application_column(spark, tmp_path, capl
 
     requests = deliver(tmp_path / "requests", [(9, None, "web", 1, 1, 1)], "traffic_requests")
     assert_rows(encode_requests(spark, traffic, requests, f"{tmp_path}/out"), [(9, None, [])])
+
+
+def test_encoding_is_skipped_for_new_rows_without_the_column(spark, caplog):
+    encoded = Categories("application_type", ["web", None]).transform(spark.range(1))
+    assert_rows(encoded, [(0, None, [])])
+    assert "encoding is skipped" in caplog.text

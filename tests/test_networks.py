@@ -36,10 +36,11 @@ def test_the_normal_distribution_is_accurate():
 
 
 @pytest.mark.parametrize(
-    ("activations", "n_outputs"), [
+    ("activations", "n_outputs"),
+    [
         (["gelu", "gelu", "linear"], 1),
         (["relu", "relu", "softmax"], 3),
-    ]
+    ],
 )
 def test_gradients_match_finite_differences(activations, n_outputs):
     network, batch = random_case(activations, n_outputs)

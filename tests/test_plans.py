@@ -40,28 +40,30 @@ def plan_of(spark, medium_folder, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return (
-        lambda query: query(session, medium_folder)._jdf.queryExecution().executedPlan().toString()
-    )
+
+    def physical_plan(query):
+        return query(session, medium_folder)._jdf.queryExecution().executedPlan().toString()
+
+    return physical_plan
 
 
 @pytest.mark.parametrize("query", BUDGETS, ids=lambda query: query.__name__)
 def test_plans_keep_their_budget(plan_of, query):
     plan = plan_of(query)
-    found = (
-        len(re.findall(r"\bExchange ", plan)), len(re.findall("ArrowEvalPython|MapInArrow", plan))
-    )
-    assert found == BUDGETS[query]
+    n_shuffles = len(re.findall(r"\bExchange ", plan))
+    n_python_visits = len(re.findall("ArrowEvalPython|MapInArrow", plan))
+    assert (n_shuffles, n_python_visits) == BUDGETS[query]
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|rangepartitioning", plan)
 
 
 @pytest.mark.parametrize(
-    "query", [
+    "query",
+    [
         splits.validation_split,
         exports.csv_sample_index,
         scoring.sensor_running_reward,
         monitoring.fault_episodes,
-    ]
+    ],
 )
 def test_ordered_results_need_no_single_partition(plan_of, query):
     assert "SinglePartition" not in plan_of(query)

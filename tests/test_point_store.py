@@ -82,6 +82,11 @@ def test_a_scan_by_time_and_tag_reads_only_their_folders(spark, filled):
         assert scan.metrics().apply("numFiles").value() == 1
 
 
+def test_scanning_a_mistyped_location_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no store"):
+        store.scan_store(spark, str(tmp_path))
+
+
 def test_appending_a_backlog_again_adds_nothing_and_rewrites_nothing(spark, awkward_folder, filled):
     old_files = set(PointStore(spark, filled).read().inputFiles())
     for _ in range(2):

@@ -44,8 +44,9 @@ def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
     monkeypatch.setattr(arrow, "FAN_IN", 3)
     some_empty = spark.range(0, 100, 1, 20).where("id >= 30")
     total = arrow.sum_over_partitions(
-        some_empty, lambda batches: (
+        some_empty,
+        lambda batches: (
             np.array([len(batch), np.sum(batch["id"].to_numpy())]) for batch in batches
-        )
+        ),
     )
     assert total.tolist() == [70, sum(range(30, 100))]

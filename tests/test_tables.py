@@ -119,20 +119,14 @@ def test_a_csv_folder_is_ingested_once_however_often_the_job_runs(spark, tmp_pat
     assert_rows(read_table(spark, f"{tmp_path}/out/quarantine"), refused)
 
 
-def test_each_file_is_encoded_by_its_own_applications(spark, tmp_path, caplog):
+def test_each_file_goes_through_the_steps_whose_columns_it_has(spark, tmp_path, caplog):
     source = tmp_path / "exports"
     source.mkdir()
     (source / "a.csv").write_text('Application_Type\nweb\n""\ngaming\nweb\n')
     (source / "b.csv").write_text("Required_Bandwidth\n500 Kbps\n")
     prepare_optional_columns(spark, str(source), f"{tmp_path}/out", "csv")
-    records = read_table(spark, f"{tmp_path}/out/records").select(
-        "file_id", "line_no", "indicator_no", "required_mbps"
-    )
-    assert_rows(
-        records,
-        [(1, 2, 2, None), (1, 3, 0, None), (1, 4, 1, None), (1, 5, 2, None), (2, 2, None, 0.5)],
-    )
-    assert (
-        "Skipped the encoding in 1 " in caplog.text
-        and "Skipped the unit conversion in 1 " in caplog.text
-    )
+    records = read_table(spark, f"{tmp_path}/out/records").orderBy("file_id", "line_no").collect()
+    encoded = [({f"Application_Type_{name}": 1}, None) for name in ("web", "", "gaming", "web")]
+    assert [(row.indicators, row.required_mbps) for row in records] == [*encoded, (None, 0.5)]
+    assert "Skipped the encoding in 1 " in caplog.text
+    assert "Skipped the unit conversion in 1 " in caplog.text
