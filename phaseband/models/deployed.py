@@ -1,8 +1,13 @@
 """Loading the deployed models from their four tables.
 
-``saved_models`` has one row for each model, with its scaling and constants. Its ``kind`` says where
-the rest is: ``layers`` in ``model_units``, ``trees`` in ``model_trees``, and ``kernel`` and
-``neighbours`` in ``model_points``.
+``saved_models`` has one row for each model: the ``centers`` and ``spreads`` that scale its inputs,
+the ``categories`` of its indicators, and its constants. Its ``kind`` says where the rest is:
+
+* ``layers``: ``model_units`` has each unit's activation, bias and weights.
+* ``trees``: ``model_trees`` has each tree's nodes as arrays. The model predicts its ``intercept``
+  plus ``tree_weight`` times the sum of the leaves reached.
+* ``kernel``: ``model_points`` has the support vectors and their coefficients.
+* ``neighbours``: ``model_points`` has labelled examples, of which the five nearest are averaged.
 """
 
 from collections.abc import Sequence

@@ -38,14 +38,13 @@ class ForestRegressor:
     def predict(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows, which have a unique bigint ``key``, with a column ``predicted``."""
         votes = self.grove.votes(self.encoder.encode(rows, key), rows.count(), self.crowns)
-        mean = (
-            f"coalesce(try_divide(sum(totals[0]), sum(n_trees)), {number(self.labels.mean_value)})"
-        )
+        # With very few training rows every sample may be empty, and then no tree votes.
+        fallback = number(self.labels.mean_value)
+        mean = f"coalesce(try_divide(sum(totals[0]), sum(n_trees)), {fallback})"
+        # A floating-point mean can fall just outside the range of the labels.
         low, high = number(self.labels.min_value), number(self.labels.max_value)
-        means = summarize(
-            votes, by=[f"key AS {key}"], predicted=f"greatest(least({mean}, {high}), {low})"
-        )
-        return rows.join(means, key, "left")
+        means = summarize(votes, by=["key"], predicted=f"greatest(least({mean}, {high}), {low})")
+        return rows.join(means.withColumnRenamed("key", key), key, "left")
 
     def importances(self) -> DataFrame:
         """Each input's share of a tree's decrease in squared error, averaged over the trees."""

@@ -115,6 +115,7 @@ def nearest_in_cell(
     _, leaves = Splits.fit(points, max(LEAF_ROWS, 4 * k))
     padded = points[leaves % len(points)]
     boxes = Boxes.around(np.arange(len(leaves)), padded.min(1), padded.max(1))
+    # Padding gets NaN distances, which sort last and lie within no radius.
     padded[leaves >= len(points)] = np.nan
 
     def squares(probe: np.ndarray, leaf: np.ndarray) -> np.ndarray:
@@ -128,6 +129,8 @@ def nearest_in_cell(
 
     found = []
     for asked in _slices(len(probes), PROBES_AT_ONCE):
+        # As in the join itself, the closest leaf gives a radius, and the leaves within it the
+        # answer.
         nearby = np.sort(squares(asked, boxes.closest(probes[asked])), axis=1)[:, :k]
         farthest = np.sqrt(np.nan_to_num(nearby[:, -1], nan=np.inf) + penalties[asked])
         radii = reach(farthest, penalties[asked])
