@@ -98,9 +98,8 @@ def feed_range_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Day by day, how many feed values lie outside the ranges that the scaling was fitted on."""
     fitted = column_statistics(load(spark, folder, "grid_labelled"), MEASURED)
     readings = once_each(load(spark, folder, "grid_readings")).selectExpr(
-        f"{utc_day('received_at')} AS received_day", *(
-            f"{finite(name)} AS {name}" for name in MEASURED
-        )
+        f"{utc_day('received_at')} AS received_day",
+        *(f"{finite(name)} AS {name}" for name in MEASURED),
     )
     counts = (
         f"""struct({text(name)} AS feature,

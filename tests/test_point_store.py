@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,8 @@ from phaseband.plans.grid import scoring, store, store_sql
 from phaseband.sources.files import Document
 from phaseband.sources.point_store import PointStore
 from phaseband.sources.tables import load, read_table, table_in
-from tests.support import assert_rows, at, run_sql, stop_at_call, tuples
+from tests.awkward_tables import write_body
+from tests.support import assert_rows, at, frame, run_sql, stop_at_call, tuples
 
 
 @pytest.fixture
@@ -56,6 +58,19 @@ def test_writes_are_judged_like_a_strict_json_parser_does(spark, folder):
     assert_rows(found.selectExpr("* EXCEPT (reason)", "length(reason) > 0"), expected)
 
 
+def test_randomly_damaged_bodies_are_judged_like_a_strict_json_parser_does(spark):
+    draw, sound = random.Random(0), write_body(voltage_R=-12.25, frequency=50, note="a b")
+    bodies = []
+    for place in draw.choices(range(len(sound) + 1), k=10_000):
+        patch = "".join(draw.choices('0189eE+-.,:[]{}"\\/ \t\n\x00é', k=draw.randrange(3)))
+        bodies.append(sound[:place] + patch + sound[place + draw.randrange(3) :])
+    writes = frame(
+        spark, [(key, 1, at(0), body) for key, body in enumerate(bodies)], "point_writes"
+    )
+    expected = [(key, *(decoded_in_python(body) or [None] * 9)) for key, body in enumerate(bodies)]
+    assert_rows(decode_writes(writes).select("write_id", "fault_type", *FEATURES), expected)
+
+
 def test_exported_bodies_read_back_as_the_points(spark, awkward_folder):
     points = tuples(pq.read_table(table_in(awkward_folder, "grid_points")))
     for point, found in zip(points, tuples(store.point_encode(spark, awkward_folder)), strict=True):
