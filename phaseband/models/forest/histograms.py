@@ -87,16 +87,20 @@ def _chosen_splits(candidates: DataFrame, bundles: Sequence[Bundle]) -> DataFram
 
     If none of those can split the node, the next input that can is taken.
     """
+
+    def turn(input_no: str) -> str:
+        return f"xxhash64({setting(bundles, 'first_multiplier')}, node, {input_no})"
+
     split = "struct(gain, threshold, n_left, n_right, input_no, value)"
-    by_input = summarize(candidates, by=[*NODE, "input_no"], split=f"max({split})").selectExpr(
-        "*",
-        f"{setting(bundles, 'first_multiplier')} AS multiplier",
-        f"{setting(bundles, 'n_tried')} AS n_tried",
-    )
-    turn = f"""size(filter(sequence(0, {bundles[0].n_inputs - 1}),
-        other -> xxhash64(multiplier, node, other) < xxhash64(multiplier, node, input_no)))"""
-    preference = f"struct(split.gain = 0, greatest({turn}, n_tried - 1), -split.gain, {turn})"
-    chosen = summarize(by_input, by=NODE, split=f"min_by(split, {preference})")
+    by_input = summarize(candidates, by=[*NODE, "input_no"], split=f"max({split})")
+    # A node has at most one offer for each input.
+    by_node = summarize(by_input, by=NODE, offers="collect_list(split)")
+    turns = f"transform(sequence(0, {bundles[0].n_inputs - 1}), number -> {turn('number')})"
+    last_turn = f"sort_array({turns})[{setting(bundles, 'n_tried')} - 1]"
+    ranked = f"""zip_with(offers, array_repeat({last_turn}, size(offers)), (offer, last_turn) ->
+        struct(offer.gain = 0, greatest({turn("offer.input_no")}, last_turn), -offer.gain,
+               {turn("offer.input_no")}, offer AS split))"""
+    chosen = by_node.selectExpr(*NODE, f"array_min({ranked}).split AS split")
     return chosen.selectExpr(
         *NODE,
         "split.value",

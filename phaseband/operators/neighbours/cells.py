@@ -44,6 +44,7 @@ class Layout(NamedTuple):
 
     members: DataFrame
     spaces: dict[int, Space]
+    n_members: int
 
 
 def lay_out(history: DataFrame, k: int, min_cell_rows: int) -> Layout:
@@ -55,7 +56,7 @@ def lay_out(history: DataFrame, k: int, min_cell_rows: int) -> Layout:
     members = history.selectExpr("*", f"explode({spaces}) AS space")
     n_rows, n_measures = history.selectExpr("count(*)", "max(size(measures))").first()
     if not n_rows:
-        return Layout(members.selectExpr("*", "0 AS cell", "0 AS shard"), {})
+        return Layout(members.selectExpr("*", "0 AS cell", "0 AS shard"), {}, 0)
     for_all_cores = min(max(n_rows // (2 * cores(history)), min_cell_rows), MAX_CELL_ROWS)
     cell_rows = max(for_all_cores, 4 * n_rows // MAX_CELLS)
     sample = members.select("space", "measures").sample(SAMPLES_PER_CELL / cell_rows, DEFAULT_SEED)
@@ -101,11 +102,12 @@ def _measured(members: DataFrame, n_measures: int, k: int) -> Layout:
     )
     cells = collect_bounded(extents, 2 * MAX_CELLS + MAX_CATEGORIES, "cells")
     spaces = {space: _space(cells.take(rows), k) for space, rows in by_space(cells["space"])}
+    n_members = int(vector(cells["n_rows"]).sum())
     if vector(cells["n_shards"]).max() == 1:
-        return Layout(members.selectExpr("*", "0 AS shard"), spaces)
+        return Layout(members.selectExpr("*", "0 AS shard"), spaces, n_members)
     sizes = members.sparkSession.createDataFrame(cells.select(["space", "cell", "n_shards"]))
     sized = members.join(F.broadcast(sizes), ["space", "cell"])
-    return Layout(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), spaces)
+    return Layout(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), spaces, n_members)
 
 
 def _space(cells: pa.Table, k: int) -> Space:

@@ -29,7 +29,7 @@ from phaseband.workspace import checkpointed
 # The least rows that cells aim at. One pass needs more, so that few neighbours lie across an edge.
 MIN_CELL_ROWS = 1_024
 MIN_SINGLE_PASS_CELL_ROWS = 8_192
-SHARDS_PER_TASK = 4
+MEMBERS_PER_TASK = 1_000_000
 
 _FOUND = pa.struct({"neighbour": pa.int64(), "label": pa.float64(), "distance": pa.float64()})
 _PROBE = {
@@ -118,7 +118,8 @@ def _shards_in_reach(
 def _search(layout: Layout, probes: DataFrame, k: int, most_probes: int) -> DataFrame:
     """Answer each probe with the neighbours ``found`` in its shard and their ``bound``."""
     n_shards = sum(int(space.n_shards.sum()) for space in layout.spaces.values())
-    n_tasks = max(cores(probes), n_shards // SHARDS_PER_TASK, most_probes // MAX_PROBES_PER_TASK)
+    by_work = max(layout.n_members // MEMBERS_PER_TASK, most_probes // MAX_PROBES_PER_TASK)
+    n_tasks = max(cores(probes), by_work)
     keys, answer = ["space", "cell", "shard"], partial(_answer, k)
     members = layout.members
     if most_probes < n_shards:
