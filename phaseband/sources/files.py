@@ -28,6 +28,11 @@ class Location:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def make(self) -> str:
+        """Create the folder unless it exists, and return its full URI."""
+        self._system.mkdirs(self._path)
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._system.exists(self._to_path(self._path, name))
