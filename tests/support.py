@@ -1,7 +1,7 @@
 """Building small tables, and comparing results with expected rows."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -79,9 +79,9 @@ def read_finite(folder: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
+def run_sql(folder: str, statement: str, tables: Iterable[str] = tuple(SCHEMAS)) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.register(name, pq.read_table(f"{folder}/{name}.parquet"))
         return connection.sql(statement).to_arrow_table()
 
