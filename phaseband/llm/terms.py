@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from phaseband.llm.batches import run_starts
 from phaseband.operators.arrow import vector
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 
 # Marks beyond ASCII that commonly cling to the ends of words.
 _OUTER_MARKS = "¡¿«»‹›‘’‚“”„…–—·•"

@@ -36,7 +36,7 @@ MIN_EVIDENCE = 6.0
 
 N_STEPS = 400
 LEARNING_RATE = 0.1
-SPARSITY = 0.05
+SPARSITY = 0.1
 
 
 @dataclass(frozen=True)
