@@ -12,8 +12,10 @@ from phaseband.functions.numbers import finite
 
 def statistics_of(value: str) -> str:
     """The aggregates behind both scalings, for a value that is null where it is missing."""
+    # Merging partial deviations leaves rounding noise, which a constant must not be divided by.
+    deviation = f"if(min({value}) = max({value}), 0D, stddev_pop({value}))"
     return f"""count({value}) AS n_values, count(*) - count({value}) AS n_missing,
-               avg({value}) AS mean_value, stddev_pop({value}) AS deviation,
+               avg({value}) AS mean_value, {deviation} AS deviation,
                min({value}) AS min_value, max({value}) AS max_value"""
 
 
