@@ -39,6 +39,30 @@ def in_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             yield batch.slice(start, size)
 
 
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 1
+) -> Iterator[pa.RecordBatch]:
+    """Batches sorted by the numeric ``key``, cut anew so that no key spans two of them."""
+    held = []
+    for batch in filter(len, batches):
+        keys = vector(batch[key])
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group and sum(map(len, held)) + last_group >= min_rows:
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
+            held = [batch.slice(last_group)]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it in any column."""
+    starts = np.ones(len(columns[0]), bool)
+    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return starts
+
+
 def sum_over_partitions(rows: DataFrame, contributions: Contributions) -> np.ndarray:
     """The flat sum of the equally sized arrays that ``contributions`` yields for each partition.
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phaseband.functions.arrays import array_of, count_below
@@ -17,6 +17,7 @@ from phaseband.functions.draws import DEFAULT_SEED, random_bits
 from phaseband.functions.literals import constant_array
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.sizing import collect_bounded, shuffle_width
+from phaseband.workspace import checkpointed
 
 MAX_RANGES = 1 << 16
 ROWS_PER_RANGE = 2_000_000
@@ -96,6 +97,21 @@ class RowOrder:
         return f"{constant_array(self._starts, 'bigint')}[_range] + {within} - 1"
 
 
+def sorted_positions(rows: DataFrame, order: Column, name: str) -> DataFrame:
+    """Add each row's position from 0 in an order of any type, from a sort kept in shared storage."""
+    numbered = checkpointed(
+        rows.orderBy(order).selectExpr(
+            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _number"
+        )
+    )
+    parts = sorted(summarize(numbered, ["_part"], size="count(*)", first="min(_number)").collect())
+    shifts, n_before = [0] * (parts[-1][0] + 1 if parts else 1), 0
+    for part, size, first in parts:
+        shifts[part], n_before = n_before - first, n_before + size
+    position = f"_number + {constant_array(shifts, 'bigint')}[_part] AS {name}"
+    return numbered.selectExpr("* EXCEPT (_part, _number)", position)
+
+
 def running_totals(
     rows: DataFrame, group: str, order: Sequence[str], totals: Mapping[str, str]
 ) -> DataFrame:
