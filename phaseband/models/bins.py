@@ -1,49 +1,75 @@
-"""The thresholds that tree learners consider where they split by histogram."""
-
-from dataclasses import dataclass
-from typing import Self
+"""The bins that tree learners count rows in, and the splits between them."""
 
 import numpy as np
 
 from phaseband.functions.arrays import count_below
-from phaseband.functions.draws import DEFAULT_SEED, uniform
-from phaseband.functions.literals import constant_array
 from phaseband.models.fitted import TrainingSet
+from phaseband.operators.aggregates import summarize
+from phaseband.operators.sizing import collect_bounded
 
-ROWS_FOR_EDGES = 1_000_000
-
+# Z-scores are first counted on a fixed grid whose steps are 0.2% of their distance from 0. Even
+# among a trillion rows none exceeds a million, so a measure has at most this many steps.
+_GRID_STEP = "floor(512 * asinh(1024 * value))"
+_MAX_GRID_STEPS = 25_000
 
-@dataclass(frozen=True)
-class Bins:
-    """Ascending edges for each measure. A value's code is the number of edges below it."""
 
-    edges: list[list[float]]
+class Slots:
+    """Numbers the bins of all measures, and then the categories, in one sequence.
 
-    @classmethod
-    def fit(cls, training: TrainingSet, n_bins: int) -> Self:
-        """Place most edges at quantiles and the rest evenly, to resolve thin tails too.
+    Each slot also stands for a split: above a bin's edge, or of a category from the rest. The last
+    slot holds unseen categories; as a split it means that the node stays a ``leaf``.
+    """
 
-        On a large table a sample places the edges. All rows are then counted into the bins.
-        """
-        draw = uniform("key", DEFAULT_SEED, "bin edges")
-        rows = training.rows.where(f"{draw} < {ROWS_FOR_EDGES / training.n_rows}")
-        n_even = n_bins // 4
-        levels = constant_array(np.linspace(0, 1, n_bins - n_even).tolist(), "double")
-        sketches = (
-            f"percentile_approx(measures[{axis}], {levels})"
-            for axis in range(training.encoder.n_measures)
-        )
-        return cls(
-            [
-                np.union1d(found, np.linspace(found[0], found[-1], n_even + 2))[:-1].tolist()
-                for found in rows.selectExpr(*sketches).first()
-            ]
-        )
+    def __init__(self, edges: list[list[float]], n_categories: int):
+        self.edges = edges
+        sizes = [*(len(of_axis) + 1 for of_axis in edges), n_categories + 1]
+        self.count = sum(sizes)
+        self.leaf = self.count - 1
+        self.columns = [f"slot_{axis}" for axis in range(len(sizes))]
+        self._starts = np.cumsum(sizes) - sizes
+        numbers = np.arange(self.count)
+        self.axes = np.repeat(np.arange(len(sizes)), sizes)
+        self.is_category = self.axes == len(edges)
+        self.input_nos = self.axes + self.is_category * (numbers - self._starts[-1])
+        self.input_nos[-1] = -1
+        thresholds = [*([*of_axis, 0.0] for of_axis in edges), np.full(sizes[-1], 0.5)]
+        self.thresholds = np.concatenate(thresholds)
+        # A split sends the slots from the first of these numbers up to the second to the right.
+        self.right_from = np.where(self.is_category, numbers, numbers + 1)
+        self.right_to = np.where(self.is_category, numbers + 1, np.cumsum(sizes)[self.axes])
+        self.right_to[-1] = self.right_from[-1]
 
-    def codes(self) -> list[str]:
-        """Expressions for the code of each measure of an encoded row, and then for its category."""
-        measures = (
+    def of_row(self) -> list[str]:
+        """Expressions for the ``columns`` of an encoded row: its slot on each axis."""
+        bins = (
             count_below(edges, "double", f"measures[{axis}]")
             for axis, edges in enumerate(self.edges)
         )
-        return [*measures, "category"]
+        codes = (*bins, f"pmod(category, {self.count - self._starts[-1]})")
+        return [
+            f"{start} + {code} AS {name}"
+            for start, code, name in zip(self._starts, codes, self.columns, strict=True)
+        ]
+
+    def go_right(self, splits: np.ndarray, cell_slots: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Whether each split sends its cell, a column of ``cell_slots``, to the right."""
+        tested = cell_slots.ravel()[(self.axes * cell_slots.shape[1])[splits] + cells]
+        return (tested >= self.right_from[splits]) & (tested < self.right_to[splits])
+
+
+def fit_slots(training: TrainingSet, n_bins: int) -> Slots:
+    """Place most edges at quantiles and the rest evenly, to resolve thin tails too.
+
+    The quantiles come from exact counts of all rows, so they do not depend on the rows' layout.
+    """
+    values = training.rows.selectExpr("posexplode(measures) AS (axis, value)")
+    steps = summarize(values, ["axis", f"{_GRID_STEP} AS step"], n="count(*)", top="max(value)")
+    limit = _MAX_GRID_STEPS * training.encoder.n_measures
+    counted = collect_bounded(steps, limit, "grid steps").to_pandas().sort_values("step")
+    n_even, edges = n_bins // 4, []
+    for _, of_axis in counted.groupby("axis"):
+        ranks = np.linspace(0, of_axis.n.sum(), n_bins - n_even)
+        quantiles = of_axis.top.to_numpy()[np.searchsorted(of_axis.n.cumsum(), ranks)]
+        even = np.linspace(quantiles[0], quantiles[-1], n_even + 2)
+        edges.append(np.union1d(quantiles, even)[:-1].tolist())
+    return Slots(edges, len(training.encoder.categories.values))

@@ -3,202 +3,169 @@
 Histogram boosting cannot tell apart rows that share all their bins, and with squared loss it needs
 only their count and label sum. Spark therefore reduces the table to such *cells* once, with a
 map-side combine, where MLlib reads it again for every level of every tree. The number of cells is
-bounded by the bins, not by the rows. The histograms of the stages are then summed from the cells:
-in memory while they are few, and by Spark beyond that. Both ways give the same trees.
+bounded by the bins, not by the rows. They stay cached on the executors, and only their histograms
+reach the application.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from phaseband.functions.arrays import array_of
-from phaseband.models.bins import Bins
+from phaseband.models.bins import Slots, fit_slots
 from phaseband.models.fitted import CompactRegressor, TrainingSet
 from phaseband.models.predictors import TreeEnsemble
 from phaseband.operators.aggregates import summarize
-from phaseband.operators.arrow import matrix, sum_over_partitions, vector
+from phaseband.operators.arrow import sum_over_partitions, vector
 from phaseband.workspace import checkpointed
 
-MAX_CELLS_IN_MEMORY = 500_000
-
-# On Spark, the residuals are written back after this many trees instead of after each.
-TREES_PER_CHECKPOINT = 10
+# Subtracting a tree again in each pass costs less than writing all residuals after every tree.
+TREES_PER_CHECKPOINT = 16
 
 
 @dataclass(frozen=True)
 class GradientBoosting:
-    """Starts from the mean label and adds shrunken trees that are fitted to the residuals."""
+    """Starts from the mean label and adds shrunken trees that are fitted to the residuals.
+
+    With ``overlap``, a pass over the cells adds one level to each of ``max_depth`` successive trees,
+    so a tree costs one pass instead of one for each level. Its last splits and its leaves still fit
+    the exact residuals, but its upper splits are chosen before the trees just ahead have ended.
+    """
 
     n_trees: int = 200
     max_depth: int = 3
     learning_rate: float = 0.1
     n_bins: int = 64
+    overlap: bool = True
+
+    def __post_init__(self):
+        if min(self.n_trees, self.max_depth, self.n_bins - 1) < 1:
+            raise ValueError(f"Invalid boosting settings: {self}")
 
     def fit(self, training: TrainingSet) -> CompactRegressor:
         """Reduce all training rows to cells and boost on those."""
-        bins = Bins.fit(training, self.n_bins)
-        slots = _Slots(bins, len(training.encoder.categories.values))
-        table = checkpointed(_cell_table(training.rows, slots))
-        fits_memory = table.count() <= MAX_CELLS_IN_MEMORY
-        cells = _Cells(table.toArrow()) if fits_memory else _SparkCells(table)
-        # A tree without splits holds the mean label, and subtracting it leaves the first residuals.
-        mean = _fit_stage(cells, slots, max_depth=0, rate=1.0)
-        cells.subtract(mean)
-        stages = []
-        for _ in range(self.n_trees):
-            stages.append(_fit_stage(cells, slots, self.max_depth, self.learning_rate))
-            cells.subtract(stages[-1])
-        trees = _as_ensemble(stages, slots, mean.values[0], self.learning_rate)
-        return CompactRegressor(training.encoder, trees)
-
-
-class _Slots:
-    """Numbers the bins of all measures, and then the categories, in one sequence.
-
-    Each slot also stands for a split: above a bin's edge, or of a category from the rest. The last
-    slot holds unseen categories; as a split it means that the node stays a leaf.
-    """
+        slots = fit_slots(training, self.n_bins)
+        cells, stages, growing = _Cells(training.rows, slots), [], []
+        try:
+            while len(stages) < self.n_trees:
+                if len(stages) + len(growing) < self.n_trees and (self.overlap or not growing):
+                    growing.append(_Stage(slots, self.max_depth, self.learning_rate))
+                for stage, histogram in zip(growing, cells.histograms(growing), strict=True):
+                    stage.deepen(histogram)
+                if growing[0].depth == self.max_depth:
+                    stages.append(growing.pop(0))
+                    cells.subtract(stages[-1])
+        finally:
+            cells.release()
+        return CompactRegressor(training.encoder, _as_ensemble(stages, slots, cells.mean_label))
 
-    def __init__(self, bins: Bins, n_categories: int):
-        sizes = [*(len(edges) + 1 for edges in bins.edges), n_categories + 1]
-        self.count = sum(sizes)
-        starts = np.cumsum(sizes) - sizes
-        self.expressions = [
-            f"{start} + pmod({code}, {size})"
-            for code, start, size in zip(bins.codes(), starts, sizes, strict=True)
-        ]
-        numbers = np.arange(self.count)
-        self.axes = np.repeat(np.arange(len(sizes)), sizes)
-        is_category = numbers >= starts[-1]
-        self.input_nos = np.where(is_category, self.axes + numbers - starts[-1], self.axes)
-        self.input_nos[-1] = -1
-        thresholds = [*([*edges, np.inf] for edges in bins.edges), np.full(sizes[-1], 0.5)]
-        self.thresholds = np.concatenate(thresholds)
-        # A split sends the slots from the first of these numbers up to the second to the right.
-        self.right_from = np.where(is_category, numbers, numbers + 1)
-        self.right_to = np.where(is_category, numbers + 1, np.cumsum(sizes)[self.axes])
-        self.right_to[-1] = self.right_from[-1]
 
-
-@dataclass(frozen=True)
 class _Stage:
-    """A complete binary tree over slots, in which node i has the children 2i + 1 and 2i + 2."""
-
-    slots: _Slots
-    splits: np.ndarray
-    values: np.ndarray
-    rate: float
-
-    def nodes_at(self, depth: int, cell_slots: np.ndarray) -> np.ndarray:
-        """The node that each cell has reached after ``depth`` splits."""
-        axes = self.slots.axes[self.splits]
-        lows, highs = self.slots.right_from[self.splits], self.slots.right_to[self.splits]
-        numbers = np.arange(self.slots.count)
-        goes_right = (numbers >= lows[:, None]) & (numbers < highs[:, None])
-        moves = (2 * np.arange(len(axes))[:, None] + 1 + goes_right).ravel()
-        n_cells = cell_slots.shape[1]
-        cells, nodes = np.arange(n_cells), np.zeros(n_cells, np.intp)
-        for _ in range(depth):
-            tested = cell_slots.ravel()[(axes * n_cells)[nodes] + cells]
-            nodes = moves[nodes * self.slots.count + tested]
-        return nodes
+    """A complete binary tree over slots, in which node i has the children 2i + 1 and 2i + 2.
+
+    A node that is not split hands all its cells to the left.
+    """
 
+    def __init__(self, slots: Slots, max_depth: int, rate: float):
+        self.slots, self.rate, self.depth = slots, rate, 0
+        self.splits = np.full(2 ** (max_depth + 1) - 1, slots.leaf)
+        self.values = np.zeros(len(self.splits))
+
+    def nodes(self, cell_slots: np.ndarray) -> np.ndarray:
+        """The node of the deepest level so far that each cell reaches."""
+        cells = np.arange(cell_slots.shape[1])
+        nodes = np.zeros_like(cells)
+        for _ in range(self.depth):
+            nodes = 2 * nodes + 1 + self.slots.go_right(self.splits[nodes], cell_slots, cells)
+        return nodes
 
-class _Cells:
-    """Cells in memory: their slots by axis, their row counts and their sums of residuals."""
-
-    def __init__(self, table: pa.Table | pa.RecordBatch):
-        self._slots = np.ascontiguousarray(matrix(table["slots"]).T, np.intp)
-        self._counts = vector(table["n_rows"])
-        self.residuals = vector(table["residuals"]).copy()
-
-    def subtract(self, *stages: _Stage) -> "_Cells":
-        for stage in stages:
-            leaves = stage.nodes_at(len(stage.values).bit_length() - 1, self._slots)
-            self.residuals -= self._counts * (stage.rate * stage.values)[leaves]
-        return self
-
-    def histogram(self, stage: _Stage, depth: int) -> np.ndarray:
-        """Row counts, then residual sums, for each node at this depth and each slot."""
-        n_nodes, n_slots = 2**depth, stage.slots.count
-        offsets = (stage.nodes_at(depth, self._slots) - (n_nodes - 1)) * n_slots
-        places = [offsets + column for column in self._slots]
-        return np.concatenate(
-            [
-                sum(np.bincount(place, weights, n_nodes * n_slots) for place in places)
-                for weights in (self._counts, self.residuals)
-            ]
+    def histogram(self, cell_slots: np.ndarray, *amounts: np.ndarray) -> np.ndarray:
+        """The sum of each amount for each node of the deepest level and each slot."""
+        n_nodes, n_slots = 2**self.depth, self.slots.count
+        places = (self.nodes(cell_slots) - (n_nodes - 1)) * n_slots + cell_slots
+        return np.array(
+            [sum(np.bincount(at, amount, n_nodes * n_slots) for at in places) for amount in amounts]
         )
 
+    def deepen(self, histogram: np.ndarray) -> None:
+        """Split the deepest level, given its histogram of row counts and residuals."""
+        slots, nodes = self.slots, np.arange(2**self.depth - 1, 2 ** (self.depth + 1) - 1)
+        histogram = histogram.reshape(2, len(nodes), slots.count)
+        running = np.cumulative_sum(histogram, axis=2, include_initial=True)
+        right = running[..., slots.right_to] - running[..., slots.right_from]
+        left = histogram[..., slots.axes == 0].sum(axis=2, keepdims=True) - right
+        gains = left[0] * right[0] * (_mean(left) - _mean(right)) ** 2
+        # The first of nearly equal gains wins, so the order of summation plays no part.
+        best = (gains >= gains.max(axis=1, keepdims=True) * (1 - 1e-9)).argmax(axis=1)
+        is_reached = (nodes == 0) | (self.splits[(nodes - 1) // 2] != slots.leaf)
+        self.splits[nodes] = best = np.where(is_reached & (gains.max(axis=1) > 0), best, slots.leaf)
+        for child, side in ((2 * nodes + 1, left), (2 * nodes + 2, right)):
+            self.values[child] = _mean(side)[np.arange(len(nodes)), best]
+        for node in reversed(np.flatnonzero(self.splits[: nodes[-1] + 1] == slots.leaf)):
+            self.values[node] = self.values[2 * node + 1]
+        self.depth += 1
 
-class _SparkCells:
-    """The operations of ``_Cells`` on a table, applied to each batch of it in a task."""
 
-    def __init__(self, table: DataFrame):
-        self._table = table
+class _Cells:
+    """The cached table of cells, with the finished trees that its residuals still include."""
+
+    def __init__(self, rows: DataFrame, slots: Slots):
+        cells = checkpointed(summarize(rows, slots.of_row(), n_rows="count(*)", total="sum(label)"))
+        (self.mean_label,) = cells.selectExpr("sum(total) / sum(n_rows)").first()
+        residuals = cells["total"] - cells["n_rows"] * self.mean_label
+        self._table = cells.withColumn("residuals", residuals).drop("total").persist()
+        self._slots = slots
         self._pending: tuple[_Stage, ...] = ()
 
+    def histograms(self, stages: Sequence[_Stage]) -> list[np.ndarray]:
+        """The histogram of each stage's deepest level, all from one pass."""
+        columns, pending = self._slots.columns, self._pending
+
+        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for cells in (_unpacked(batch, columns, pending) for batch in batches):
+                yield np.hstack([stage.histogram(*cells) for stage in stages])
+
+        summed = sum_over_partitions(self._table, of_batches).reshape(2, -1)
+        ends = accumulate(self._slots.count << stage.depth for stage in stages[:-1])
+        return np.split(summed, list(ends), axis=1)
+
     def subtract(self, stage: _Stage) -> None:
-        pending = self._pending = (*self._pending, stage)
+        columns, pending = self._slots.columns, (*self._pending, stage)
 
         def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                residuals = pa.array(_Cells(batch).subtract(*pending).residuals)
+                *_, residuals = _unpacked(batch, columns, pending)
                 yield batch.drop_columns("residuals").append_column("residuals", residuals)
 
+        self._pending = pending
         if len(pending) == TREES_PER_CHECKPOINT:
-            self._table = checkpointed(self._table.mapInArrow(settle, self._table.schema))
-            self._pending = ()
-
-    def histogram(self, stage: _Stage, depth: int) -> np.ndarray:
-        pending = self._pending
-        return sum_over_partitions(
-            self._table,
-            lambda batches: (
-                _Cells(batch).subtract(*pending).histogram(stage, depth) for batch in batches
-            ),
-        )
+            settled = checkpointed(self._table.mapInArrow(settle, self._table.schema))
+            self.release()
+            self._table, self._pending = settled.persist(), ()
+
+    def release(self) -> None:
+        self._table.unpersist()
 
 
-def _cell_table(rows: DataFrame, slots: _Slots) -> DataFrame:
-    names = [f"slot_{axis}" for axis in range(len(slots.expressions))]
-    by = [f"{slot} AS {name}" for slot, name in zip(slots.expressions, names, strict=True)]
-    cells = summarize(rows, by=by, n_rows="double(count(*))", residuals="sum(label)")
-    return cells.selectExpr(f"{array_of(names)} AS slots", "n_rows", "residuals")
-
-
-def _fit_stage(cells: _Cells | _SparkCells, slots: _Slots, max_depth: int, rate: float) -> _Stage:
-    """Grow one tree level by level. A node that is not split hands all its cells to the left."""
-    n_nodes, no_split = 2 ** (max_depth + 1) - 1, slots.count - 1
-    stage = _Stage(slots, np.full(n_nodes, no_split), np.zeros(n_nodes), rate)
-    for depth in range(max(max_depth, 1)):
-        nodes = np.arange(2**depth - 1, 2 ** (depth + 1) - 1)
-        histogram = cells.histogram(stage, depth).reshape(2, len(nodes), slots.count)
-        whole = histogram[..., slots.axes == 0].sum(axis=2, keepdims=True)
-        stage.values[nodes] = _mean(whole)[:, 0]
-        if depth < max_depth:
-            running = np.cumulative_sum(histogram, axis=2, include_initial=True)
-            right = running[..., slots.right_to] - running[..., slots.right_from]
-            left = whole - right
-            gains = left[0] * right[0] * (_mean(left) - _mean(right)) ** 2
-            # The first of nearly equal gains wins, so the order of summation plays no part.
-            best = (gains >= gains.max(axis=1, keepdims=True) * (1 - 1e-9)).argmax(axis=1)
-            stage.splits[nodes] = best = np.where(gains.max(axis=1) > 0, best, no_split)
-            for child, side in ((2 * nodes + 1, left), (2 * nodes + 2, right)):
-                stage.values[child] = _mean(side)[np.arange(len(nodes)), best]
-    return stage
+def _unpacked(
+    batch: pa.RecordBatch, columns: Sequence[str], pending: Sequence[_Stage]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells' slots by axis, their row counts, and their residuals after the pending trees."""
+    cell_slots = np.array([vector(batch[name]) for name in columns], np.intp)
+    counts, residuals = vector(batch["n_rows"]).astype(np.float64), vector(batch["residuals"])
+    for stage in pending:
+        residuals = residuals - counts * (stage.rate * stage.values)[stage.nodes(cell_slots)]
+    return cell_slots, counts, residuals
 
 
 def _mean(counts_and_sums: np.ndarray) -> np.ndarray:
     return counts_and_sums[1] / np.maximum(counts_and_sums[0], 1)
 
 
-def _as_ensemble(
-    stages: Sequence[_Stage], slots: _Slots, intercept: float, rate: float
-) -> TreeEnsemble:
+def _as_ensemble(stages: Sequence[_Stage], slots: Slots, intercept: float) -> TreeEnsemble:
     size = len(stages[0].splits)
     splits = np.concatenate([stage.splits for stage in stages])
     roots = size * np.arange(len(stages))
@@ -211,5 +178,5 @@ def _as_ensemble(
         children.reshape(-1, 2),
         values,
         intercept,
-        rate,
+        stages[0].rate,
     )

@@ -1,12 +1,12 @@
 """Random forests that stay distributed, in training and as a model.
 
 A deep forest grows with its training data. MLlib keeps all of it in one process, and it has no
-minimum split size. Here a tree has two parts:
+minimum split size. Here the rows are first aggregated to cells of bins, and every tree draws its
+bootstrap sample from those (``samples``). One rule splits every node from its histogram
+(``splitting``), in one of two places:
 
-* The *trunk* is the nodes that hold more rows than one task should. Spark splits them level by
-  level from aggregated histograms (``histograms``, ``trunk``).
-* Below that, Spark shuffles each node's rows to a task, which grows the *crown* to full depth with
-  exact splits (``crowns``, ``growth``).
+* In the ``trunk``, Spark aggregates the histograms, level by level.
+* Once a node's sample fits a task, Spark brings it there and the task finishes its ``crowns``.
 
-Both parts are tables. Predicting joins rows through the trunk and brings them to their crowns.
+Where a node is split changes nothing about the tree.
 """

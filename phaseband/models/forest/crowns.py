@@ -1,141 +1,141 @@
-"""What a task does with the rows of one node: grow the trees below it, and score rows with them."""
+"""The subtrees below the trunk: each is grown, and later asked, in the task that holds its root."""
 
-import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from phaseband.models.forest.bundles import Bundle, sample_counts
-from phaseband.models.forest.growth import Nodes, grow_trees
-from phaseband.models.predictors import TreeEnsemble, dense_inputs, in_blocks
-from phaseband.operators.arrow import array_column, matrix, vector
-
-# Trees are grown, and scored, about this many rows times trees at a time.
-ROW_TREES_AT_ONCE = 131_072
-SCORED_AT_ONCE = 65_536
-
-_GAIN = pa.struct({"tree_no": pa.int32(), "input_no": pa.int32(), "gain": pa.float64()})
-
-# The node arrays and their types. They are kept as raw bytes, which Spark moves much faster.
-_NODE_COLUMNS = {
-    "input_nos": "<i4",
-    "thresholds": "<f8",
-    "left_nos": "<i4",
-    "right_nos": "<i4",
-    "values": "<f8",
-    "sizes": "<i4",
-}
-
-# One row holds the crowns of ``n_trees`` trees of a bundle, grown from a node's ``n_rows``.
-CROWNS = pa.schema(
-    {
-        "bundle": pa.int32(),
-        "node": pa.int32(),
-        "n_trees": pa.int32(),
-        "n_rows": pa.int32(),
-        **dict.fromkeys(_NODE_COLUMNS, pa.binary()),
-        "gains": pa.list_(_GAIN),
-    }
-)
+from phaseband.models.bins import Slots
+from phaseband.models.forest.splitting import LOADS, NODE_MASK, Nodes, SplitRule, left_child
+from phaseband.models.forest.trunk import Limit
+from phaseband.operators.arrow import run_starts, vector, whole_groups
+from phaseband.operators.sizing import probe_groups, shuffle_width
+
+ROWS_AT_ONCE = 1 << 14
+ROWS_PER_TASK = 2_000_000
 
-# One row holds the summed predictions of a bundle's trees for one row, under each limit.
-VOTES = pa.schema(
-    {
-        "key": pa.int64(),
-        "bundle": pa.int32(),
-        "label": pa.float64(),
-        "n_trees": pa.int32(),
-        "totals": pa.list_(pa.float64()),
-    }
+_CROWNS = (
+    "root bigint, id array<bigint>, slot array<int>, value array<double>, gain array<double>"
+)
+_REACHED = pa.schema(
+    {"key": pa.int64(), "label": pa.float64(), "id": pa.int64(), "value": pa.float64()}
 )
 
 
-class Limit(NamedTuple):
-    """Scores a tree as if it had been grown with these tighter stopping rules."""
-
-    max_depth: int
-    min_split: int
-
-
-def grow_crowns(bundles: Sequence[Bundle], rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """Grow the crowns of one bundle and node from its training rows."""
-    if not rows.num_rows:
-        return
-    rows = rows.sort_by("key")
-    number, node = rows["bundle"][0].as_py(), rows["node"][0].as_py()
-    bundle, draws = bundles[number], vector(rows["draw"])
-    axes = np.vstack([matrix(rows["measures"]).T, vector(rows["category"])])
-    at_once = max(1, ROW_TREES_AT_ONCE // len(rows))
-    for first in range(0, len(bundle.multipliers), at_once):
-        multipliers = np.array(bundle.multipliers[first : first + at_once])
-        counts = sample_counts(draws, multipliers)
-        if len(drawn := np.flatnonzero(counts.any(axis=1))):
-            random = np.random.default_rng([multipliers[0], node])
-            depth = node.bit_length() - 1
-            nodes = grow_trees(axes, vector(rows["label"]), counts[drawn], bundle, depth, random)
-            arrays = (getattr(nodes, name).astype(kind) for name, kind in _NODE_COLUMNS.items())
-            cells = [number, node, len(drawn), len(rows), *(array.tobytes() for array in arrays)]
-            gains = _gains_by_input(nodes, first + drawn, bundle.n_inputs)
-            yield pa.record_batch([*([cell] for cell in cells), gains], schema=CROWNS)
-
-
-def vote(
-    crowns: Iterable[pa.RecordBatch], probes: pa.Table, limits: Sequence[Limit], n_inputs: int
-) -> pa.Table:
-    """Sum what the crowns of one bundle and node predict for the rows that have reached it."""
-    measures, categories = matrix(probes["measures"]), vector(probes["category"])
-    depth = probes["node"][0].as_py().bit_length() - 1
-    totals, n_trees = np.zeros((len(probes), len(limits))), 0
-    for crown in (batch.slice(row, 1) for batch in crowns for row in range(len(batch))):
-        trees, sizes = _unpacked(crown)
-        values = _limited_values(trees, sizes, depth, limits)
-        add_leaves = partial(_sum_of_leaves, trees, values, n_inputs)
-        block = min(len(probes), math.ceil(SCORED_AT_ONCE / (len(trees.roots) + n_inputs)))
-        totals += in_blocks(add_leaves, measures, categories, size=block)
-        n_trees += len(trees.roots)
-    settled = matrix(probes["settled"])
-    totals = np.where(np.isnan(settled), totals, settled)
-    voters = np.full(len(probes), n_trees, np.int32)
-    passed_on = (probes[name] for name in ("key", "bundle", "label"))
-    return pa.table([*passed_on, voters, array_column(totals)], schema=VOTES)
-
-
-def _gains_by_input(nodes: Nodes, tree_nos: np.ndarray, n_inputs: int) -> pa.Array:
-    splits = nodes.input_nos >= 0
-    pairs = nodes.tree_nos[splits] * n_inputs + nodes.input_nos[splits]
-    sums = np.bincount(pairs, nodes.gains[splits])
-    tree, input_no = np.divmod(np.flatnonzero(sums), n_inputs)
-    columns = [tree_nos[tree].astype(np.int32), input_no.astype(np.int32), sums[sums != 0] * 1.0]
-    return pa.ListArray.from_arrays([0, len(tree)], pa.StructArray.from_arrays(columns, type=_GAIN))
-
-
-def _unpacked(crown: pa.RecordBatch) -> tuple[TreeEnsemble, np.ndarray]:
-    """The trees of one table row, and the number of samples at each of their nodes."""
-    nodes = {
-        name: np.frombuffer(crown[name][0].as_py(), kind) for name, kind in _NODE_COLUMNS.items()
-    }
-    children = np.column_stack([nodes["left_nos"], nodes["right_nos"]])
-    roots = np.arange(crown["n_trees"][0].as_py())
-    trees = TreeEnsemble(roots, nodes["input_nos"], nodes["thresholds"], children, nodes["values"])
-    return trees, nodes["sizes"]
-
-
-def _sum_of_leaves(
-    trees: TreeEnsemble, values: np.ndarray, n_inputs: int, *encoded: np.ndarray
-) -> np.ndarray:
-    return values[trees.leaves(dense_inputs(*encoded, n_inputs))].sum(axis=1)
+def grow_crowns(samples: DataFrame, n_samples: int, rule: SplitRule) -> DataFrame:
+    """One row for each ``root`` at which samples stand, with arrays of its nodes in id order."""
+    gathered = samples.repartition(_n_tasks(samples, n_samples), "id").sortWithinPartitions("id")
+    return gathered.mapInArrow(partial(_crown_rows, rule), _CROWNS)
+
+
+def reached_leaves(probes: DataFrame, crowns: DataFrame, slots: Slots, n_rows: int, n_trees: int) -> DataFrame:
+    """Each probe's ``key`` and ``label``, with the ``id`` and ``value`` of its leaf."""
+
+    def answer(asked: pa.Table, crown: pa.Table) -> pa.Table:
+        if not crown.num_rows:
+            return _REACHED.empty_table()
+        ids, splits, values = (vector(crown[name][0].values) for name in ("id", "slot", "value"))
+        leaves = _walk(ids, splits, np.zeros(len(asked), np.intp), _slots_of(asked, slots), slots)
+        return pa.table([asked["key"], asked["label"], ids[leaves], values[leaves]], _REACHED)
+
+    asking = probes.selectExpr("id AS root", "key", "label", *slots.columns)
+    n_tasks = _n_tasks(probes, n_rows * n_trees)
+    return probe_groups(asking, crowns.drop("gain"), ["root"], answer, _REACHED, n_rows, n_tasks)
+
+
+def held_out_values(
+    samples: DataFrame, probes: DataFrame, n_rows: int, rule: SplitRule, limits: Sequence[Limit]
+) -> DataFrame:
+    """The probes with a ``value_<n>`` for each limit, from crowns that never leave their task."""
+    rows = samples.unionByName(probes, allowMissingColumns=True)
+    # Neighbouring trees share a task, so that their values for a cell are summed before a shuffle.
+    place = F.expr(f"id & {~(15 << 32)}")
+    gathered = rows.repartition(_n_tasks(rows, n_rows), place).sortWithinPartitions("id")
+    values = ", ".join(f"value_{number} double" for number in range(len(limits)))
+    schema = f"id bigint, cell bigint, settled array<double>, {values}"
+    return gathered.mapInArrow(partial(_answer_held_out, rule, limits), schema)
+
+
+def _n_tasks(rows: DataFrame, n_rows: int) -> int:
+    return max(2 * shuffle_width(rows), n_rows // ROWS_PER_TASK)
+
+
+def _slots_of(cells: pa.Table | pa.RecordBatch, slots: Slots) -> np.ndarray:
+    return np.array([vector(cells[name]) for name in slots.columns], np.intp)
+
+
+def _grow(rule: SplitRule, samples: pa.RecordBatch) -> tuple[np.ndarray, Nodes]:
+    """All nodes at and below the samples' nodes in id order, and the root that each grew from.
+
+    Every sample has an entry on each axis. Moving all left entries before all right ones keeps
+    them grouped by node and sorted by slot from level to level.
+    """
+    roots, cell_slots = vector(samples["id"]), _slots_of(samples, rule.slots)
+    loads = np.array([vector(samples[name]) for name in LOADS])
+    order = np.argsort(np.cumsum(run_starts(roots)) * rule.slots.count + cell_slots, axis=None)
+    sample, slot, levels = order % len(roots), cell_slots.ravel()[order], []
+    ids = roots[sample]
+    while len(ids):
+        nodes, firsts = rule.split(ids, slot, loads.take(sample, axis=1)), run_starts(ids)
+        levels.append((roots[sample[firsts]], *nodes))
+        splits = nodes.slot.astype(np.intp)[np.cumsum(firsts) - 1]
+        right = rule.slots.go_right(splits, cell_slots, sample)
+        left = ~right & (splits != rule.slots.leaf)
+        order = np.append(np.flatnonzero(left), np.flatnonzero(right))
+        ids, sample, slot = (left_child(ids) + right)[order], sample[order], slot[order]
+    roots, *columns = map(np.concatenate, zip(*levels, strict=True))
+    order = np.argsort(columns[0])
+    return roots[order], Nodes(*(column[order] for column in columns))
 
 
-def _limited_values(
-    trees: TreeEnsemble, sizes: np.ndarray, root_depth: int, limits: Sequence[Limit]
+def _walk(
+    ids: np.ndarray, splits: np.ndarray, starts: np.ndarray, cell_slots: np.ndarray, slots: Slots
 ) -> np.ndarray:
-    """For each node and limit, the value of the first node on its path at which the limit stops."""
-    max_depths, min_splits = np.array(limits).T
-    values = np.repeat(trees.values[:, None], len(limits), axis=1)
-    for depth, nodes in enumerate(trees.levels, start=root_depth):
-        node, limit = np.nonzero((depth >= max_depths) | (sizes[nodes, None] < min_splits))
-        values[trees.children[nodes[node]], limit[:, None]] = values[nodes[node], limit][:, None]
+    """The position among the sorted nodes of the leaf that each cell reaches from its start."""
+    lefts, at, cells = np.searchsorted(ids, left_child(ids)), starts.copy(), np.arange(len(starts))
+    while len(cells := cells[splits[at[cells]] != slots.leaf]):
+        at[cells] = lefts[at[cells]] + slots.go_right(splits[at[cells]], cell_slots, cells)
+    return at
+
+
+def _crown_rows(rule: SplitRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for samples in whole_groups(batches, "id", ROWS_AT_ONCE):
+        roots, nodes = _grow(rule, samples)
+        order = np.argsort(roots, kind="stable")
+        firsts = np.flatnonzero(run_starts(roots[order]))
+        offsets = np.append(firsts, len(order)).astype(np.int32)
+        arrays = [pa.ListArray.from_arrays(offsets, column[order]) for column in nodes[:-1]]
+        yield pa.record_batch([roots[order[firsts]], *arrays], ["root", *Nodes._fields[:-1]])
+
+
+def _answer_held_out(
+    rule: SplitRule, limits: Sequence[Limit], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, "id", ROWS_AT_ONCE):
+        samples, probes = rows.filter(rows["cell"].is_null()), rows.filter(rows["cell"].is_valid())
+        if not len(samples):
+            continue
+        _, nodes = _grow(rule, samples)
+        starts = np.searchsorted(nodes.id, vector(probes["id"])).clip(max=len(nodes.id) - 1)
+        leaves = _walk(nodes.id, nodes.slot, starts, _slots_of(probes, rule.slots), rule.slots)
+        answers = probes.select(["id", "cell", "settled"])
+        for number, values in enumerate(_limited_values(nodes, limits, rule.slots)):
+            answers = answers.append_column(f"value_{number}", values[leaves])
+        yield answers.filter(nodes.id[starts] == vector(probes["id"]))
+
+
+def _limited_values(nodes: Nodes, limits: Sequence[Limit], slots: Slots) -> np.ndarray:
+    """For each limit and node, the value of the first node on its path at which the limit stops."""
+    max_depths, min_splits = np.array(limits).T[..., None]
+    values = np.tile(nodes.value, (len(limits), 1))
+    inner = np.flatnonzero(nodes.slot != slots.leaf)
+    depths = np.frexp(nodes.id[inner] & NODE_MASK)[1] - 1
+    for depth in range(depths.max(initial=-1) + 1):
+        level = inner[depths == depth]
+        limit, at = np.nonzero((depth >= max_depths) | (nodes.n_rows[level] < min_splits))
+        left = np.searchsorted(nodes.id, left_child(nodes.id[level]))[at]
+        values[limit, left] = values[limit, left + 1] = values[limit, level[at]]
     return values

@@ -2,22 +2,30 @@
 
 import math
 import uuid
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from phaseband.functions.draws import DEFAULT_SEED
 from phaseband.functions.literals import constant_array, number
-from phaseband.models.fitted import TrainingSet
-from phaseband.models.forest.bundles import Bundle, tree_multipliers, with_draws
-from phaseband.models.forest.grove import TASK_ROWS, Grove
-from phaseband.models.forest.trunk import Trunk
+from phaseband.models.bins import Slots
+from phaseband.models.fitted import CompactRegressor, TrainingSet
+from phaseband.models.forest.crowns import grow_crowns, reached_leaves
+from phaseband.models.forest.samples import Cells, Tree, at_roots, tree_seeds, waves
+from phaseband.models.forest.splitting import NODE_MASK, SplitRule, left_child
+from phaseband.models.forest.trunk import Limit, Trunk
+from phaseband.models.importance import SPLIT_GAIN, gain_shares
+from phaseband.models.predictors import TreeEnsemble
 from phaseband.operators.aggregates import summarize
+from phaseband.operators.arrow import vector
 from phaseband.operators.encoding import InputEncoder
-from phaseband.operators.scaling import ColumnStatistics, column_statistics
-from phaseband.session import concurrently
+from phaseband.operators.scaling import ColumnStatistics
+from phaseband.operators.sizing import across_cores
+from phaseband.workspace import checkpointed
 
 # A depth of 0 asks for no limit, which is this many levels.
 UNLIMITED_DEPTH = 30
@@ -25,51 +33,134 @@ UNLIMITED_DEPTH = 30
 # How many of n inputs a split may try, by setting.
 INPUTS_TRIED = {"sqrt": math.isqrt, "log2": lambda n: max(1, n.bit_length() - 1), "all": int}
 
+# A node with more cells than this is split by Spark before any task holds it.
+TASK_ROWS = 100_000
+
+# A forest of at most this many nodes travels to the rows instead of the rows to it.
+MAX_CARRIED_NODES = 1_000_000
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """Squared-error trees on bootstrap samples.
+
+    A node needs ``min_split`` rows to be split and leaves at least ``min_leaf`` on each side.
+    ``max_features`` is ``sqrt``, ``log2`` or ``all``, and a ``max_depth`` of 0 means no limit.
+    ``task_rows`` bounds the memory of a task and has no effect on the trees.
+    """
+
+    max_depth: int = 0
+    max_features: str = "all"
+    min_leaf: int = 1
+    min_split: int = 2
+    n_trees: int = 100
+    seed: int = DEFAULT_SEED
+    task_rows: int = TASK_ROWS
+
+    def __post_init__(self):
+        is_sound = (
+            0 <= self.max_depth <= UNLIMITED_DEPTH
+            and self.max_features in INPUTS_TRIED
+            and min(self.min_leaf, self.min_split - 1, self.n_trees, self.task_rows) >= 1
+        )
+        if not is_sound:
+            raise ValueError(f"Invalid forest settings: {self}")
+
+    def fit(self, training: TrainingSet) -> "ForestRegressor":
+        """Grow the forest on all training rows."""
+        cells, trees = Cells.of(training, self.seed), self.trees(training.encoder.n_inputs)
+        rule, trunks, crowns = SplitRule(trees, cells.slots, cells.unit), [], []
+        for wave in waves(cells.table, cells.count, self.n_trees):
+            samples = cells.samples(trees, wave)
+            trunk = Trunk.grow(samples, rule, cells.count, self.task_rows)
+            rest = trunk.descend(samples).where("NOT is_leaf").select(samples.columns)
+            trunks.append(trunk.nodes)
+            crowns.append(checkpointed(grow_crowns(rest, cells.count * len(wave), rule)))
+        trunk = Trunk.of(reduce(DataFrame.union, trunks), cells.slots)
+        all_crowns = reduce(DataFrame.union, crowns)
+        return ForestRegressor(self, training.encoder, cells.labels, trunk, all_crowns)
+
+    def trees(self, n_inputs: int) -> list[Tree]:
+        """The settings of each tree, made explicit for this many inputs."""
+        rules = (self.max_depth or UNLIMITED_DEPTH, self.min_split, self.min_leaf)
+        n_tried = INPUTS_TRIED[self.max_features](n_inputs)
+        return [Tree(seed, *rules, n_tried) for seed in tree_seeds(self.n_trees, self.seed)]
+
 
 @dataclass(frozen=True)
 class ForestRegressor:
-    """A fitted forest, as tables. It predicts the mean of its trees."""
+    """A fitted forest, as tables. It predicts the mean of its trees.
+
+    With very few training rows a sample may be empty; then that tree does not exist.
+    """
 
+    settings: RandomForest
     encoder: InputEncoder
     labels: ColumnStatistics
-    grove: Grove
+    trunk: Trunk
     crowns: DataFrame
 
     def predict(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows, which have a unique bigint ``key``, with a column ``predicted``."""
-        votes = self.grove.votes(self.encoder.encode(rows, key), rows.count(), self.crowns)
-        # With very few training rows every sample may be empty, and then no tree votes.
-        fallback = number(self.labels.mean_value)
-        mean = f"coalesce(try_divide(sum(totals[0]), sum(n_trees)), {fallback})"
+        if self._compact:
+            scored = self._compact.predict(across_cores(rows))
+        else:
+            votes = (
+                checkpointed(summarize(leaves, ["key"], total="sum(value)", n_trees="count(*)"))
+                for leaves in self._leaves(self.encoder.encode(rows, key, "0D AS label"))
+            )
+            all_votes = reduce(DataFrame.union, votes)
+            means = summarize(all_votes, [f"key AS {key}"], predicted="sum(total) / sum(n_trees)")
+            scored = rows.join(means, key, "left")
         # A floating-point mean can fall just outside the range of the labels.
         low, high = number(self.labels.min_value), number(self.labels.max_value)
-        means = summarize(votes, by=["key"], predicted=f"greatest(least({mean}, {high}), {low})")
-        return rows.join(means.withColumnRenamed("key", key), key, "left")
+        clipped = f"greatest(least(predicted, {high}), {low}) AS predicted"
+        return scored.selectExpr("* EXCEPT (predicted)", clipped)
+
+    def tree_numbers(self) -> list[int]:
+        """The trees that exist."""
+        roots = self.trunk.nodes.where(f"id & {NODE_MASK} = 1").selectExpr("id >> 32")
+        return sorted(tree for (tree,) in roots.collect())
+
+    def nodes(self) -> DataFrame:
+        """Each node's ``id``, ``tree``, ``input_no`` (-1 for a leaf), ``threshold`` and figures."""
+        below = self.crowns.selectExpr("inline(arrays_zip(id, slot, value, gain))")
+        slots = self.trunk.slots
+        return below.union(self.trunk.nodes.select(below.columns)).selectExpr(
+            "id",
+            "id >> 32 AS tree",
+            f"{constant_array(slots.input_nos.tolist(), 'int')}[slot] AS input_no",
+            f"{constant_array(slots.thresholds.tolist(), 'double')}[slot] AS threshold",
+            "value",
+            "gain",
+        )
 
     def importances(self) -> DataFrame:
-        """Each input's share of a tree's decrease in squared error, averaged over the trees."""
-        trunk_gains = (
-            level.where("input_no >= 0").selectExpr("bundle", "0 AS tree_no", "input_no", "gain")
-            for level in self.grove.trunk.levels
+        """Each input's share of a tree's decrease in training error, averaged over the trees."""
+        splits = self.nodes().where("input_no >= 0")
+        return gain_shares(splits, self.encoder.names()).drop("n_splits")
+
+    def split_gains(self, rows: DataFrame) -> DataFrame:
+        """Each split's ``tree``, ``input_no`` and ``gain`` on encoded rows with a ``label``."""
+        sums = (
+            checkpointed(summarize(leaves, ["id"], n_rows="count(*)", total="sum(label)"))
+            for leaves in self._leaves(rows)
         )
-        gains = reduce(
-            DataFrame.unionByName, trunk_gains, self.crowns.selectExpr("bundle", "inline(gains)")
+        steps = reduce(DataFrame.union, sums).selectExpr(
+            "*", f"explode(sequence(0, {UNLIMITED_DEPTH - 1})) AS up"
         )
-        by_tree = summarize(gains, by=["bundle", "tree_no", "input_no"], gain="sum(gain)")
-        shares = by_tree.selectExpr(
-            "input_no AS feature_no",
-            "gain / sum(gain) OVER (PARTITION BY bundle, tree_no) AS share",
-        )
-        names = self.encoder.names()
-        every_input = self.crowns.sparkSession.range(0, len(names), 1, 1).selectExpr(
-            "int(id) AS feature_no", "0D AS share"
-        )
-        totals = summarize(shares.unionByName(every_input), by=["feature_no"], share="sum(share)")
-        return totals.selectExpr(
-            "feature_no",
-            f"{constant_array(names, 'string')}[feature_no] AS feature",
-            "coalesce(try_divide(share, sum(share) OVER ()), 0D) AS importance",
+        children = steps.selectExpr("*", f"(id & {NODE_MASK}) >> up AS child").where("child > 1")
+        sides = summarize(
+            children,
+            by=[f"(id & {~NODE_MASK}) + child div 2 AS id"],
+            **{
+                f"{side}_{name}": f"sum(if(child % 2 = {parity}, {name}, 0))"
+                for parity, side in enumerate(("left", "right"))
+                for name in ("n_rows", "total")
+            },
         )
+        splits = self.nodes().where("input_no >= 0").join(sides, "id", "left")
+        return splits.selectExpr("tree", "input_no", f"{SPLIT_GAIN} AS gain")
 
     def export(self, location: str) -> dict:
         """Write the forest's tables below ``location`` and describe the rest as plain data."""
@@ -78,80 +169,49 @@ class ForestRegressor:
         self.crowns.write.option("parquet.page.size.row.check.min", 1).parquet(
             f"{location}/{folder}/crowns"
         )
-        for depth, level in enumerate(self.grove.trunk.levels):
-            level.write.parquet(f"{location}/{folder}/trunk-{depth}")
+        self.trunk.nodes.write.parquet(f"{location}/{folder}/trunk")
         return {
+            "settings": asdict(self.settings),
             "encoder": self.encoder.to_json(),
             "labels": asdict(self.labels),
+            "edges": self.trunk.slots.edges,
             "tables": folder,
-            "bundles": [asdict(bundle) for bundle in self.grove.bundles],
-            "trunk_depth": len(self.grove.trunk.levels),
         }
 
     @classmethod
     def restore(cls, spark: SparkSession, location: str, data: dict) -> Self:
         """The model that ``export`` described."""
-        folder = f"{location}/{data['tables']}"
-        bundles = [Bundle(**bundle) for bundle in data["bundles"]]
-        levels = (
-            spark.read.parquet(f"{folder}/trunk-{depth}") for depth in range(data["trunk_depth"])
-        )
-        trunk = Trunk(bundles[0].n_inputs, levels)
+        folder, encoder = f"{location}/{data['tables']}", InputEncoder.from_json(data["encoder"])
+        slots = Slots(data["edges"], len(encoder.categories.values))
         return cls(
-            InputEncoder.from_json(data["encoder"]),
+            RandomForest(**data["settings"]),
+            encoder,
             ColumnStatistics(**data["labels"]),
-            Grove(bundles, [0] * len(bundles), trunk),
+            Trunk.of(spark.read.parquet(f"{folder}/trunk"), slots),
             spark.read.parquet(f"{folder}/crowns"),
         )
 
-
-@dataclass(frozen=True)
-class RandomForest:
-    """Squared-error trees on bootstrap samples.
-
-    A node needs ``min_split`` rows to be split and leaves at least ``min_leaf`` on each side.
-    ``max_features`` is ``sqrt``, ``log2`` or ``all``, and a ``max_depth`` of 0 means no limit.
-    """
-
-    max_depth: int = 0
-    max_features: str = "all"
-    min_leaf: int = 1
-    min_split: int = 2
-    n_trees: int = 100
-    seed: int = DEFAULT_SEED
-    task_rows: int = TASK_ROWS
-
-    def __post_init__(self):
-        is_sound = (
-            0 <= self.max_depth <= UNLIMITED_DEPTH
-            and self.max_features in INPUTS_TRIED
-            and min(self.min_leaf, self.n_trees) >= 1
-            and 2 <= self.min_split <= self.task_rows
-        )
-        if not is_sound:
-            raise ValueError(f"Invalid forest settings: {self}")
-
-    def fit(self, training: TrainingSet) -> ForestRegressor:
-        """Grow the forest on all training rows."""
-        rows = with_draws(training.rows, self.seed).selectExpr(
-            "key", "measures", "category", "label", "draw", "0 AS fold"
-        )
-        training = replace(training, rows=rows)
-        grove = Grove.plant(training, [self.as_bundle(training.encoder.n_inputs)], self.task_rows)
-        crowns, statistics = concurrently(
-            rows.sparkSession,
-            lambda: grove.grow(training),
-            lambda: column_statistics(rows, ["label"]),
-        )
-        return ForestRegressor(training.encoder, statistics["label"], grove, crowns)
-
-    def as_bundle(self, n_inputs: int) -> Bundle:
-        """All trees of the forest, with the settings made explicit for this many inputs."""
-        return Bundle(
-            multipliers=tree_multipliers(self.n_trees, self.seed),
-            max_depth=self.max_depth or UNLIMITED_DEPTH,
-            min_split=self.min_split,
-            min_leaf=self.min_leaf,
-            n_inputs=n_inputs,
-            n_tried=INPUTS_TRIED[self.max_features](n_inputs),
-        )
+    @cached_property
+    def _compact(self) -> CompactRegressor | None:
+        """The same forest in a form that tasks can carry, if it is measured to be small."""
+        (n_below,) = self.crowns.selectExpr("coalesce(sum(size(slot)), 0)").first()
+        if self.trunk.n_nodes + n_below > MAX_CARRIED_NODES:
+            return None
+        nodes = self.nodes().select("id", "input_no", "threshold", "value").toArrow().sort_by("id")
+        ids, input_nos, thresholds, values = map(vector, nodes.columns)
+        roots = np.flatnonzero(ids & NODE_MASK == 1)
+        children = np.searchsorted(ids, left_child(ids))[:, None] + (0, 1)
+        weights = (0.0, 1 / len(roots)) if len(roots) else (self.labels.mean_value, 0.0)
+        trees = TreeEnsemble(roots, input_nos, thresholds, children, values, *weights)
+        return CompactRegressor(self.encoder, trees)
+
+    def _leaves(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Wave by wave, each encoded row's ``key``, ``label`` and leaf in each tree."""
+        slots, n_rows = self.trunk.slots, rows.count()
+        coded = across_cores(rows).selectExpr("key", "label", *slots.of_row())
+        for wave in waves(rows, n_rows, self.settings.n_trees):
+            probes = self.trunk.descend(at_roots(coded, wave), [Limit(UNLIMITED_DEPTH, 0)])
+            crowns = self.crowns.where(f"root BETWEEN {wave[0] << 32} AND {wave[-1] + 1 << 32}")
+            ended = probes.where("is_leaf").selectExpr("key", "label", "id", "settled[0]")
+            going_on = probes.where("NOT is_leaf")
+            yield reached_leaves(going_on, crowns, slots, n_rows, len(wave)).union(ended)

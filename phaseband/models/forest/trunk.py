@@ -1,123 +1,110 @@
-"""The upper levels of the trees as tables, and the way of a row through them.
+"""The upper levels of the trees: grown from Spark's aggregates, and passed through by joins."""
 
-Nodes are numbered from 1 at the root; node i has the children 2i and 2i + 1.
-"""
-
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql import DataFrame
 
 from phaseband.functions.arrays import array_of
 from phaseband.functions.literals import constant_array
-from phaseband.models.predictors import TreeEnsemble, dense_inputs, in_blocks
-from phaseband.operators.arrow import array_column, matrix, vector
+from phaseband.models.bins import Slots
+from phaseband.models.forest.splitting import LOADS, NODE_MASK, SplitRule
+from phaseband.operators.aggregates import summarize, summary_table
+from phaseband.operators.arrow import vector, whole_groups
 from phaseband.operators.sizing import broadcast_if_small
+from phaseband.workspace import checkpointed
+
+# However small a sample is, this many levels are split before any task holds a node.
+MIN_DEPTH = 2
+
+_NODES = "id bigint, slot int, value double, gain double, n_rows bigint"
 
-# Tasks carry the levels nearest the root, up to this many nodes. Deeper levels are joined.
-MAX_CARRIED_NODES = 500_000
 
-NODE = ["bundle", "node"]
+class Limit(NamedTuple):
+    """Scores a tree as if it had been grown with these tighter stopping rules."""
 
+    max_depth: int
+    min_split: int
 
+
+@dataclass(frozen=True)
 class Trunk:
-    """One table for each depth, with a row for each large node: its mean ``value`` and its split.
-
-    A node that cannot be split, such as a huge group of equal rows, has a negative ``input_no``.
-    """
-
-    def __init__(self, n_inputs: int, levels: Iterable[DataFrame] = ()):
-        self.levels: list[DataFrame] = []
-        self._n_inputs = n_inputs
-        self._sizes: list[int] = []
-        self._carried: list[pa.Table] = []
-        for nodes in levels:
-            self.add(nodes)
-
-    def add(self, nodes: DataFrame) -> None:
-        """Add the next level."""
-        self.levels.append(nodes)
-        self._sizes.append(nodes.count())
-        if sum(self._sizes) <= MAX_CARRIED_NODES:
-            self._carried.append(_splits(nodes).toArrow())
-
-    def locate(self, rows: DataFrame, bundles: Sequence[int]) -> DataFrame:
-        """Repeat encoded rows for each ``bundle``, with the ``node`` where they leave its trunk."""
-        numbers = constant_array(bundles, "int")
-        ends = self._walk(bundles) if self._carried else F.expr(f"array_repeat(1, {len(bundles)})")
-        located = rows.select("*", F.posexplode(ends).alias("place", "node")).selectExpr(
-            "* EXCEPT (place)", f"{numbers}[place] AS bundle"
+    """A table of the ``n_nodes`` nodes in the first ``depth`` levels that Spark has split."""
+
+    nodes: DataFrame
+    n_nodes: int
+    depth: int
+    slots: Slots
+
+    @classmethod
+    def of(cls, nodes: DataFrame, slots: Slots) -> Self:
+        """Measure a table of trunk nodes."""
+        count, deepest = nodes.selectExpr("count(*)", f"coalesce(max(id & {NODE_MASK}), 0)").first()
+        return cls(nodes, count, deepest.bit_length(), slots)
+
+    @classmethod
+    def grow(cls, samples: DataFrame, rule: SplitRule, n_cells: int, task_rows: int) -> Self:
+        """Split nodes until none holds more than ``task_rows`` of the ``n_cells`` cells.
+
+        A level takes a scan of the cells for all trees at once, and shuffles only histograms.
+        """
+        trunk = cls(summary_table(samples.sparkSession, [], _NODES), 0, 0, rule.slots)
+        while trunk.depth < MIN_DEPTH or n_cells > task_rows:
+            waiting = trunk.descend(samples).where("NOT is_leaf")
+            if trunk.depth >= MIN_DEPTH:
+                large = checkpointed(waiting.groupBy("id").count().where(f"count > {task_rows}"))
+                if not (n_large := large.count()):
+                    break
+                waiting = waiting.join(broadcast_if_small(large, n_large), "id", "left_semi")
+            level = checkpointed(_split_nodes(waiting, rule))
+            n_nodes = trunk.n_nodes + level.count()
+            trunk = cls(trunk.nodes.union(level), n_nodes, trunk.depth + 1, rule.slots)
+        return trunk
+
+    def descend(self, rows: DataFrame, limits: Sequence[Limit] = ()) -> DataFrame:
+        """Move each row's ``id`` from a root to the node at which it leaves the trunk.
+
+        ``is_leaf`` tells that its tree ends there. ``settled`` is null, or has for each limit the
+        value at which that limit has stopped the row on its way.
+        """
+        slots = self.slots
+        stops = [
+            f"slot = {slots.leaf} OR id & {NODE_MASK} >= {1 << depth} OR n_rows < {min_split}"
+            for depth, min_split in limits
+        ]
+        values = array_of(f"if({stop}, value, NULL)" for stop in stops)
+        splits = self.nodes.selectExpr(
+            "id",
+            "slot",
+            f"if({' OR '.join(['false', *stops])}, {values}, NULL) AS stops",
+            *(
+                f"{constant_array(getattr(slots, name).tolist(), 'int')}[slot] AS {name}"
+                for name in ("right_from", "right_to")
+            ),
         )
-        goes_right = """if(input_no < size(measures), measures[input_no] > threshold,
-                           category = input_no - size(measures))"""
-        for depth in range(len(self._carried), len(self.levels)):
-            splits = broadcast_if_small(_splits(self.levels[depth]), self._sizes[depth])
-            located = located.join(splits, NODE, "left").selectExpr(
-                "* EXCEPT (node, input_no, threshold)",
-                f"coalesce(2 * bigint(node) + int({goes_right}), node)::int AS node",
+        goes_right = " OR ".join(f"{s} >= right_from AND {s} < right_to" for s in slots.columns)
+        settled = array_of(f"coalesce(settled[{at}], stops[{at}])" for at in range(len(limits)))
+        rows = rows.selectExpr("*", "false AS is_leaf", "NULL::array<double> AS settled")
+        for _ in range(self.depth):
+            rows = rows.join(broadcast_if_small(splits, self.n_nodes), "id", "left").selectExpr(
+                f"if(slot != {slots.leaf}, id + (id & {NODE_MASK}) + int({goes_right}), id) AS id",
+                *(name for name in rows.columns[:-2] if name != "id"),
+                f"slot <=> {slots.leaf} AS is_leaf",
+                f"if(stops IS NULL, settled, {settled}) AS settled",
             )
-        return located
-
-    def in_large_children(self, located: DataFrame, task_rows: int) -> DataFrame:
-        """The located rows whose node, below the last level, holds over ``task_rows`` samples."""
-        if not self.levels:
-            return located
-        children = self.levels[-1].where("input_no >= 0").selectExpr(
-            "bundle", "stack(2, 2 * node, n_left, 2 * node + 1, n_right) AS (node, n_rows)"
-        )
-        large = children.where(f"n_rows > {task_rows}")
-        return located.join(broadcast_if_small(large, 2 * self._sizes[-1]), NODE, "left_semi")
-
-    def settle(self, located: DataFrame, depths: Sequence[int]) -> DataFrame:
-        """Add ``settled``: for each depth limit, the row's prediction if it ends in the trunk."""
-        if not self.levels:
-            return located.selectExpr("*", f"array_repeat(double(NULL), {len(depths)}) AS settled")
-        nodes = reduce(DataFrame.unionByName, self.levels).select(*NODE, "value")
-        nodes = broadcast_if_small(nodes, sum(self._sizes))
-        joined = located
-        for depth in set(depths):
-            stop = (
-                f"shiftright(node, greatest(int(log2(node + 0.5D)) - {depth}, 0)) AS stop_{depth}"
-            )
-            values = nodes.toDF("bundle", f"stop_{depth}", f"value_{depth}")
-            joined = joined.selectExpr("*", stop).join(values, ["bundle", f"stop_{depth}"], "left")
-        settled = array_of(f"value_{depth}" for depth in depths)
-        return joined.selectExpr(*located.columns, f"{settled} AS settled")
-
-    def _walk(self, bundles: Sequence[int]) -> Column:
-        """An array of the node that a row reaches through the carried levels of each bundle."""
-        trees = _as_trees(pa.concat_tables(self._carried, promote_options="default"), bundles)
-        n_inputs = self._n_inputs
-
-        def walk_block(measures: np.ndarray, categories: np.ndarray) -> np.ndarray:
-            return trees.values[trees.leaves(dense_inputs(measures, categories, n_inputs))]
-
-        @F.arrow_udf(ArrayType(IntegerType()))
-        def trunk_nodes(measures: pa.Array, categories: pa.Array) -> pa.Array:
-            return array_column(in_blocks(walk_block, matrix(measures), vector(categories)))
-
-        return trunk_nodes("measures", "category")
-
-
-def _splits(nodes: DataFrame) -> DataFrame:
-    return nodes.where("input_no >= 0").select(*NODE, "input_no", "threshold")
-
-
-def _as_trees(splits: pa.Table, bundles: Sequence[int]) -> TreeEnsemble:
-    """One tree for each bundle, in which the value of a node is its number."""
-    # An id holds the bundle in its upper half and the node in its lower half.
-    owners, parents = (vector(splits[name]).astype(np.int64) for name in NODE)
-    root_ids = np.array(bundles) << 32 | 1
-    child_ids = (owners << 32 | 2 * parents)[:, None] + (0, 1)
-    ids = np.union1d(root_ids, child_ids)
-    input_nos, thresholds = np.full(len(ids), -1), np.zeros(len(ids))
-    children = np.zeros((len(ids), 2), np.intp)
-    at = np.searchsorted(ids, owners << 32 | parents)
-    input_nos[at], thresholds[at] = vector(splits["input_no"]), vector(splits["threshold"])
-    children[at] = np.searchsorted(ids, child_ids)
-    roots = np.searchsorted(ids, root_ids)
-    return TreeEnsemble(roots, input_nos, thresholds, children, ids.astype(np.int32))
+        return rows
+
+
+def _split_nodes(samples: DataFrame, rule: SplitRule) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in whole_groups(batches, "id"):
+            loads = np.array([vector(entries[name]) for name in LOADS])
+            nodes = rule.split(vector(entries["id"]), vector(entries["slot"]), loads)
+            yield pa.record_batch(nodes._asdict())
+
+    entries = samples.selectExpr("*", f"explode({array_of(rule.slots.columns)}) AS slot")
+    histograms = summarize(entries, ["id", "slot"], **{name: f"sum({name})" for name in LOADS})
+    return histograms.repartition("id").sortWithinPartitions("id", "slot").mapInArrow(split, _NODES)

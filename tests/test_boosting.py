@@ -1,5 +1,7 @@
 """Boosting on aggregated cells against boosting on the rows themselves."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 
@@ -17,22 +19,24 @@ def boosted(sample, n_trees, max_depth):
     return fitted
 
 
-def test_cells_in_memory_give_the_trees_of_the_rows(spark, tmp_path):
+def test_cells_give_the_trees_of_the_rows(spark, tmp_path):
     sample = Sample(2_000, n_values=6, n_equal=700)
-    save_model(
-        spark, boosting.GradientBoosting(n_trees=30).fit(sample.training_set(spark)), str(tmp_path)
-    )
+    learner = boosting.GradientBoosting(n_trees=30, overlap=False)
+    save_model(spark, learner.fit(sample.training_set(spark)), str(tmp_path))
     assert sample.predicted_by(spark, load_model(spark, str(tmp_path))) == pytest.approx(
         boosted(sample, 30, 3)
     )
 
 
-def test_cells_on_spark_give_the_trees_of_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_CELLS_IN_MEMORY", 0)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
+def test_overlapping_trees_take_one_pass_each_and_fit_about_as_well(spark, monkeypatch):
+    passes = mock.Mock(wraps=boosting.sum_over_partitions)
+    monkeypatch.setattr(boosting, "sum_over_partitions", passes)
     sample = Sample(1_000)
-    model = boosting.GradientBoosting(n_trees=4, max_depth=2).fit(sample.training_set(spark))
-    assert sample.predicted_by(spark, model) == pytest.approx(boosted(sample, 4, 2))
+    model = boosting.GradientBoosting(n_trees=60).fit(sample.training_set(spark))
+    assert passes.call_count == 62
+    fits = sample.predicted_by(spark, model), boosted(sample, 60, 3)
+    overlapped, one_by_one = (1 - np.mean((fit - sample.labels) ** 2) / sample.labels.var() for fit in fits)
+    assert overlapped > one_by_one - 0.005
 
 
 def test_equal_inputs_give_their_mean(spark):

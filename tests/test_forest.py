@@ -5,16 +5,11 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from phaseband.models.bins import Slots, fit_slots
 from phaseband.models.fitted import TrainingSet
-from phaseband.models.forest import grove, trunk
-from phaseband.models.forest.bundles import (
-    sample_count,
-    sample_counts,
-    tree_multipliers,
-    with_draws,
-)
-from phaseband.models.forest.growth import grow_trees
+from phaseband.models.forest import regression, samples
 from phaseband.models.forest.regression import RandomForest
+from phaseband.models.forest.splitting import NODE_MASK, SplitRule
 from phaseband.models.forest.tuning import ForestGrid
 from phaseband.models.saving import load_model, save_model
 from phaseband.operators import sizing
@@ -22,20 +17,31 @@ from tests.support import tuples
 from tests.trees import ENCODER, Sample, fit_tree
 
 
-def bootstrap_counts(spark, forest, n_rows):
-    draws = [draw for _, draw in tuples(with_draws(spark.range(n_rows).toDF("key"), forest.seed))]
-    return sample_counts(np.array(draws), tree_multipliers(forest.n_trees, forest.seed))
+def bootstrap_counts(training, forest):
+    """How often each row is in each tree's sample."""
+    cells, trees = samples.Cells.of(training, forest.seed), forest.trees(ENCODER.n_inputs)
+    singles = replace(cells, table=cells.rows.selectExpr("*", "1 AS n_rows", "key AS total"))
+    drawn = singles.samples(trees, range(forest.n_trees)).toArrow().to_pandas()
+    counts = np.zeros((forest.n_trees, training.n_rows), int)
+    counts[drawn.id.to_numpy() >> 32, drawn.total // drawn.weight] = drawn.weight
+    return counts
 
 
-def test_bootstrap_counts_are_independent_poisson_and_the_same_in_sql(spark):
-    counts = bootstrap_counts(spark, RandomForest(n_trees=20), 20_000)
+def test_bootstrap_counts_are_independent_poisson(spark):
+    training = Sample(20_000, n_values=1_000).training_set(spark)
+    counts = bootstrap_counts(training, RandomForest(n_trees=20))
     assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx(
         (1, 1, 1 / np.e), abs=0.01
     )
     assert np.abs(np.corrcoef(counts) - np.eye(20)).max() < 0.04
-    rows = with_draws(spark.range(20_000).toDF("key"), 42).selectExpr("*", "0 AS bundle")
-    in_sql = sample_count([RandomForest().as_bundle(3)])
-    assert [count for _, count in tuples(rows.selectExpr("key", in_sql))] == counts[0].tolist()
+
+
+def test_bin_edges_come_from_all_rows_in_any_layout(spark):
+    sample = Sample(60_000, n_values=10**9)
+    training = sample.training_set(spark)
+    edges = fit_slots(training, 64).edges
+    assert edges == fit_slots(replace(training, rows=training.rows.repartition(5)), 64).edges
+    assert np.bincount(np.searchsorted(edges[0], sample.inputs[:, 0])).max() < 60_000 / 44
 
 
 @pytest.mark.parametrize(
@@ -43,14 +49,14 @@ def test_bootstrap_counts_are_independent_poisson_and_the_same_in_sql(spark):
     [
         RandomForest(n_trees=1),
         RandomForest(n_trees=1, max_depth=6, min_leaf=4, min_split=10),
-        RandomForest(n_trees=1, max_depth=6, min_leaf=4, min_split=10, task_rows=150),
+        RandomForest(n_trees=1, max_depth=6, min_leaf=4, min_split=10, task_rows=80),
         RandomForest(n_trees=1, max_depth=2, task_rows=20),
     ],
     ids=["full", "limited", "trunk and crowns", "trunk only"],
 )
 def test_a_tree_fits_its_sample_like_the_recursive_one(spark, forest):
     sample = Sample(600)
-    [weights] = bootstrap_counts(spark, forest, 600)
+    [weights] = bootstrap_counts(sample.training_set(spark), forest)
     expected, _ = fit_tree(
         sample.inputs,
         sample.labels,
@@ -63,35 +69,55 @@ def test_a_tree_fits_its_sample_like_the_recursive_one(spark, forest):
     assert found[weights > 0] == pytest.approx(expected[weights > 0], abs=1e-8)
 
 
-def test_levels_too_large_to_carry_or_broadcast_are_joined_with_the_same_result(spark, monkeypatch):
-    sample, forest = Sample(600), RandomForest(n_trees=2, max_depth=3, task_rows=60)
-    carried = sample.predicted_by(spark, forest.fit(sample.training_set(spark)))
-    monkeypatch.setattr(trunk, "MAX_CARRIED_NODES", 2)
+@pytest.mark.parametrize("max_features", ["sqrt", "all"])
+def test_continuous_measures_give_the_same_trees_for_any_task_size_and_cores(
+    spark, monkeypatch, max_features
+):
+    training = Sample(1_500, n_values=10**9).training_set(spark)
+    forest = RandomForest(n_trees=4, max_features=max_features)
+    usual = forest.fit(training)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 11)
+    moved = replace(training, rows=training.rows.repartition(3))
+    other = replace(forest, task_rows=150).fit(moved)
+    assert other.trunk.depth > usual.trunk.depth
+    assert other.nodes().toArrow().sort_by("id").equals(usual.nodes().toArrow().sort_by("id"))
+    assert usual.crowns.where(f"root & {NODE_MASK} < 4").isEmpty()
+
+
+def test_a_small_forest_scores_in_place_and_a_large_one_by_joins_with_the_same_result(
+    spark, monkeypatch
+):
+    sample, unseen = Sample(600, n_values=10**9), Sample(200, n_values=10**9, seed=1)
+    model = RandomForest(n_trees=2, max_depth=3, task_rows=50).fit(sample.training_set(spark))
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    plan = model.predict(unseen.traffic(spark), "row_id")._jdf.queryExecution().executedPlan()
+    assert "Exchange" not in plan.toString()
+    carried = unseen.predicted_by(spark, model)
+    monkeypatch.setattr(regression, "MAX_CARRIED_NODES", 2)
     monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 0)
-    assert (
-        sample.predicted_by(spark, forest.fit(sample.training_set(spark))) == pytest.approx(carried)
-    )
+    assert unseen.predicted_by(spark, replace(model)) == pytest.approx(carried)
 
 
-def test_waves_of_bundles_give_the_same_forest_and_errors(spark, monkeypatch):
+def test_waves_of_trees_give_the_same_forest_and_errors(spark, monkeypatch):
     sample, grid = Sample(300), ForestGrid((2, 5), ("sqrt",), (1,), (2,), (2,))
     training = sample.training_set(spark, keep=["int(row_id % 2) AS fold"])
 
     def outcome():
         errors = np.ravel(list(grid.fold_errors(training, 2).values()))
-        return [*errors, *sample.predicted_by(spark, RandomForest(n_trees=3).fit(training))]
+        return [*errors, *sample.predicted_by(spark, RandomForest(n_trees=4).fit(training))]
 
     in_one_wave = outcome()
-    monkeypatch.setattr(grove, "WAVE_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(samples, "WAVE_ROWS_PER_CORE", 800 / sizing.cores(training.rows))
+    monkeypatch.setattr(regression, "MAX_CARRIED_NODES", 2)
     assert outcome() == pytest.approx(in_one_wave)
 
 
-@pytest.mark.parametrize("task_rows", [300, 5_000], ids=["with trunk", "crowns only"])
+@pytest.mark.parametrize("task_rows", [150, 5_000], ids=["deep trunk", "short trunk"])
 def test_importances_average_the_shares_of_the_trees(spark, task_rows):
     sample, forest = Sample(900), RandomForest(n_trees=20, max_depth=3, task_rows=task_rows)
     gains = [
         fit_tree(sample.inputs, sample.labels, weights, 3)[1]
-        for weights in bootstrap_counts(spark, forest, 900)
+        for weights in bootstrap_counts(sample.training_set(spark), forest)
     ]
     _, names, found = zip(
         *tuples(forest.fit(sample.training_set(spark)).importances()), strict=True
@@ -100,28 +126,29 @@ def test_importances_average_the_shares_of_the_trees(spark, task_rows):
     assert found == pytest.approx(np.mean([each / each.sum() for each in gains], axis=0))
 
 
-def test_no_task_receives_a_huge_group_of_equal_rows(spark, tmp_path, monkeypatch):
+def test_a_huge_group_of_equal_rows_is_aggregated_before_any_tree_copies_it(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 200)
+    monkeypatch.setattr(regression, "MAX_CARRIED_NODES", 2)
     sample = Sample(1_500, n_values=2, n_equal=500)
-    save_model(
-        spark, RandomForest(n_trees=3, task_rows=200).fit(sample.training_set(spark)), str(tmp_path)
-    )
-    model = load_model(spark, str(tmp_path))
-    assert model.crowns.selectExpr("max(n_rows)").first()[0] <= 200
-    predicted = sample.predicted_by(spark, model)
+    training = sample.training_set(spark)
+    assert samples.Cells.of(training, 0).count <= 2**3 * 3 * samples.CELLS_PER_BIN
+    save_model(spark, RandomForest(n_trees=3, task_rows=200).fit(training), str(tmp_path))
+    predicted = sample.predicted_by(spark, load_model(spark, str(tmp_path)))
     assert np.ptp(predicted[:500]) < 1e-12
     assert np.mean((predicted - sample.labels) ** 2) < 0.12
 
 
 def test_a_split_tries_a_uniform_choice_of_inputs():
-    sample = Sample(200)
-    bundle = replace(RandomForest(max_depth=1).as_bundle(6), n_tried=2)
-    axes = np.vstack([sample.inputs[:, :3].T, sample.categories])
-    nodes = grow_trees(
-        axes, sample.labels, np.ones((900, 200), int), bundle, 0, np.random.default_rng(0)
-    )
+    trees = [tree._replace(n_tried=2) for tree in RandomForest(n_trees=900).trees(6)]
+    slots = Slots([[0.0]] * 6, n_categories=0)
+    totals = [total for contrast in (1, 2, 9, 3, 4, 5) for total in (-contrast, contrast)] + [0]
+    loads = np.tile([[5] * 12 + [10], [5] * 12 + [10], totals], 900)
+    roots = (np.arange(900) << 32 | 1).repeat(slots.count)
+    nodes = SplitRule(trees, slots, 1.0).split(roots, np.tile(np.arange(slots.count), 900), loads)
     # The strongest input wins whenever it is among the two of six that are tried.
-    assert np.mean(nodes.input_nos[:900] == 2) == pytest.approx(1 / 3, abs=0.05)
+    assert np.mean(slots.input_nos[nodes.slot] == 2) == pytest.approx(1 / 3, abs=0.05)
 
 
 @pytest.mark.parametrize("n_rows", [1, 30])
@@ -133,7 +160,7 @@ def test_constant_labels_give_no_split_and_no_importance(spark, n_rows):
     assert {importance for *_, importance in tuples(model.importances())} == {0}
 
 
-@pytest.mark.parametrize("task_rows", [500, 5_000], ids=["with trunk", "crowns only"])
+@pytest.mark.parametrize("task_rows", [200, 5_000], ids=["deep trunk", "short trunk"])
 def test_candidates_read_off_shared_trees_equal_separate_fits(spark, task_rows):
     sample = Sample(2_400, n_values=6)
     training = sample.training_set(spark, keep=["int(row_id % 3) AS fold"])
