@@ -1,6 +1,7 @@
 """Mini-batch Adam for a dense network on one shard of rows, inside a task."""
 
 from dataclasses import replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -18,6 +19,13 @@ EPSILON = 1e-7
 GRADIENT_FLOOR = 1e-15
 
 
+class Errors(NamedTuple):
+    """A batch's mean loss, and the mean distance of its outputs from their targets."""
+
+    loss: float
+    absolute: float
+
+
 class Adam:
     """Trains a copy of a network in single precision.
 
@@ -31,9 +39,9 @@ class Adam:
         self._steps = steps_done
         self._learning_rate = learning_rate
 
-    def step(self, inputs: np.ndarray, targets: np.ndarray, kept: np.ndarray) -> float:
-        """Learn from a batch and return its loss. ``kept`` is the first layer's dropout mask."""
-        loss = backpropagate(self.network, inputs, targets, kept, into=self._gradient)
+    def step(self, inputs: np.ndarray, targets: np.ndarray, kept: np.ndarray) -> Errors:
+        """Learn from a batch and return its errors. ``kept`` is the first layer's dropout mask."""
+        errors = backpropagate(self.network, inputs, targets, kept, into=self._gradient)
         self._steps += 1
         parameters, first, second = self.state
         work = self._gradient.parameters
@@ -50,13 +58,13 @@ class Adam:
         np.divide(first, work, out=work)
         work *= self._learning_rate * first_scale / second_scale
         parameters -= work
-        return loss
+        return errors
 
 
 def backpropagate(
     network: Network, inputs: np.ndarray, targets: np.ndarray, kept: np.ndarray, into: Network
-) -> float:
-    """Return the batch's mean loss, and write its gradient into a network of the same shape.
+) -> Errors:
+    """Return the batch's errors, and write its gradient into a network of the same shape.
 
     The loss is cross-entropy after a softmax, where targets are classes, and else squared error.
     """
@@ -75,9 +83,10 @@ def backpropagate(
         of_label = np.arange(len(error)), targets.astype(np.intp)
         losses = -np.log(np.maximum(error[of_label], PROBABILITY_MARGIN))
         error[of_label] -= 1
+        misses = -error[of_label]
     else:
         error -= targets[:, None]
-        losses = np.square(error)
+        losses, misses = np.square(error), np.abs(error)
         error *= 2
     error /= len(inputs)
     for layer in reversed(range(len(signals))):
@@ -86,7 +95,7 @@ def backpropagate(
         error.sum(axis=0, out=bias_gradient)
         if layer:
             error = (error @ network.layers[layer][0].T) * slopes[layer - 1]
-    return float(losses.sum()) / len(inputs)
+    return Errors(float(losses.sum()) / len(inputs), float(misses.sum()) / len(inputs))
 
 
 def _activate(activation: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

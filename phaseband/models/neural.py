@@ -1,7 +1,7 @@
 """Data-parallel training of dense networks by local Adam and model averaging.
 
 MLlib has no neural regressor, and its classifier has no ReLU, dropout or Adam. Here Spark deals the
-rows into random shards of bounded size. In each pass every task trains a copy of the network on its
+rows into random shards of bounded size. In each epoch every task trains a copy of the network on its
 shard, and the copies are averaged by row count (McMahan et al., 2017). Only weights and sums leave
 the tasks, and a lost task is simply run again from the checkpointed shard.
 """
@@ -10,6 +10,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,25 +27,23 @@ from phaseband.models.predictors import Network, dense_inputs
 from phaseband.operators.arrow import in_slices, matrix, sum_over_partitions, vector
 from phaseband.operators.metrics import PROBABILITY_MARGIN
 from phaseband.operators.scaling import Scaler
-from phaseband.operators.sizing import cores
+from phaseband.session import concurrently
 from phaseband.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
-# A shard is large enough for an epoch on it to teach something, and small enough for one task.
-MIN_SHARD_ROWS = 2_048
+# Shards grow in size as they grow in number, from the first of these sizes up to the second.
+MIN_SHARD_ROWS = 1_024
 MAX_SHARD_ROWS = 1_000_000
 
-# Copies are averaged after every epoch, or after as many whole epochs as fit into this many steps.
-STEPS_BETWEEN_AVERAGES = 768
-
 EVALUATION_BLOCK_ROWS = 128
 
 
 class RegressorEpoch(NamedTuple):
-    """The mean squared training error during an epoch, and the validation errors after it."""
+    """The mean squared and absolute errors in training during an epoch and in validation after."""
 
     loss: float
+    mae: float
     val_loss: float
     val_mae: float
 
@@ -86,14 +85,17 @@ class NeuralRegression:
         held_out = _sharded(validation.rows, validation.n_rows, self.settings.seed)
         history: list[RegressorEpoch] = []
         best, best_epoch, best_loss = None, 0, math.inf
-        while (owed := min(best_epoch + self.patience, self.max_epochs) - len(history)) > 0:
-            networks, losses = trainer.advance(owed)
-            errors = _evaluate(networks, held_out)
-            for network, loss, (val_loss, val_mae) in zip(networks, losses, errors, strict=True):
-                history.append(RegressorEpoch(loss, val_loss, val_mae))
-                log.debug("Epoch %d: %s", len(history), history[-1])
-                if val_loss < best_loss:
-                    best, best_epoch, best_loss = network, len(history), val_loss
+        trained = trainer.advance()
+        while len(history) < min(best_epoch + self.patience, self.max_epochs):
+            network, errors = trained
+            # The next epoch trains while this one is validated, and is dropped if it comes too late.
+            [validated], trained = concurrently(
+                held_out.sparkSession, partial(_evaluate, [network], held_out), trainer.advance
+            )
+            history.append(epoch := RegressorEpoch(*errors, *validated))
+            log.info("Epoch %d: MAE %.4f, validation MAE %.4f", len(history), epoch.mae, epoch.val_mae)
+            if epoch.val_loss < best_loss:
+                best, best_epoch, best_loss = network, len(history), epoch.val_loss
         if best is None:
             raise ArithmeticError("Training diverged: no epoch had a finite validation loss.")
         log.info("Stopped at epoch %d; keeping the weights of epoch %d.", len(history), best_epoch)
@@ -121,9 +123,7 @@ class FaultNetwork:
             "double(fault_type) AS label",
         )
         trainer = _Trainer(self.settings, len(FEATURES), N_CLASSES, rows, n_samples)
-        networks: list[Network] = []
-        while len(networks) < self.epochs:
-            networks += trainer.advance(self.epochs - len(networks))[0]
+        networks = [trainer.advance()[0] for _ in range(self.epochs)]
         history = [ClassifierEpoch(*scores) for scores in _evaluate(networks, trainer.shards)]
         for number, epoch in enumerate(history, start=1):
             log.info("Epoch %d: loss %.4f, accuracy %.4f", number, *epoch)
@@ -131,7 +131,7 @@ class FaultNetwork:
 
 
 class _Trainer:
-    """Holds the averaged weights and Adam moments between passes over the shards."""
+    """Holds the averaged weights and Adam moments between epochs."""
 
     def __init__(
         self, settings: NetworkSettings, n_inputs: int, n_outputs: int, rows: DataFrame, n_rows: int
@@ -139,7 +139,7 @@ class _Trainer:
         self.shards = _sharded(rows, n_rows, settings.seed)
         self._settings = settings
         self._n_rows = n_rows
-        self._epoch_steps = math.ceil(n_rows / _n_shards(rows, n_rows) / settings.batch_size)
+        self._epoch_steps = math.ceil(n_rows / _n_shards(n_rows) / settings.batch_size)
         self._epochs_done = 0
         widths = [n_inputs, *settings.hidden, n_outputs]
         output = "softmax" if n_outputs > 1 else "linear"
@@ -148,9 +148,8 @@ class _Trainer:
         parameters = _initial_parameters(widths, settings.seed)
         self._state = np.stack([parameters, 0 * parameters, 0 * parameters])
 
-    def advance(self, most_epochs: int) -> tuple[list[Network], list[float]]:
-        """Run one pass. Returns each of its epochs' averaged network and training loss."""
-        n_epochs = min(most_epochs, max(1, STEPS_BETWEEN_AVERAGES // self._epoch_steps))
+    def advance(self) -> tuple[Network, list[float]]:
+        """Run one epoch from the last average. Returns the new one and the training errors."""
         settings, shape, state = self._settings, self._shape, self._state.astype(np.float32)
         steps_done = self._epochs_done * self._epoch_steps
 
@@ -158,23 +157,22 @@ class _Trainer:
             if received := list(batches):
                 shard = pa.Table.from_batches(received).sort_by("key")
                 adam = Adam(shape, state, steps_done, settings.learning_rate)
-                yield len(shard) * _train_shard(adam, shard, settings, n_epochs, steps_done)
+                errors = _train_shard(adam, shard, settings, steps_done)
+                yield np.append(errors, len(shard) * adam.state.astype(np.float64))
 
         average = sum_over_partitions(self.shards, train) / self._n_rows
-        losses, vectors = average[:n_epochs], average[n_epochs:].reshape(n_epochs + 2, -1)
-        self._state = vectors[-3:]
-        self._epochs_done += n_epochs
-        return [replace(shape, parameters=weights) for weights in vectors[:-2]], losses.tolist()
+        self._state = average[2:].reshape(3, -1)
+        self._epochs_done += 1
+        return replace(shape, parameters=self._state[0]), average[:2].tolist()
 
 
-def _n_shards(rows: DataFrame, n_rows: int) -> int:
-    busy = min(cores(rows), math.ceil(n_rows / MIN_SHARD_ROWS))
-    return max(busy, math.ceil(n_rows / MAX_SHARD_ROWS))
+def _n_shards(n_rows: int) -> int:
+    return math.ceil(max(math.sqrt(n_rows / MIN_SHARD_ROWS), n_rows / MAX_SHARD_ROWS))
 
 
 def _sharded(rows: DataFrame, n_rows: int, seed: int) -> DataFrame:
     shard_key = F.expr(random_bits("key", seed, "shard"))
-    return checkpointed(rows.repartition(_n_shards(rows, n_rows), shard_key))
+    return checkpointed(rows.repartition(_n_shards(n_rows), shard_key))
 
 
 def _initial_parameters(widths: Sequence[int], seed: int) -> np.ndarray:
@@ -188,24 +186,21 @@ def _initial_parameters(widths: Sequence[int], seed: int) -> np.ndarray:
 
 
 def _train_shard(
-    adam: Adam, shard: pa.Table, settings: NetworkSettings, n_epochs: int, steps_done: int
+    adam: Adam, shard: pa.Table, settings: NetworkSettings, steps_done: int
 ) -> np.ndarray:
-    """Each epoch's mean loss, then the weights after each epoch, then the two final moments."""
+    """Train for one epoch, and return the sums of the rows' losses and absolute errors."""
     measures, categories = matrix(shard["measures"]).astype(np.float32), vector(shard["category"])
     labels = vector(shard["label"]).astype(np.float32)
     random = np.random.default_rng([settings.seed, steps_done, abs(shard["key"][0].as_py())])
     n_inputs, n_units = adam.network.widths[:2]
     boost = np.float32(1 / (1 - settings.dropout))
-    losses, weights = np.zeros(n_epochs), []
-    for epoch in range(n_epochs):
-        order = random.permutation(len(shard))
-        for start in range(0, len(shard), settings.batch_size):
-            batch = order[start : start + settings.batch_size]
-            kept = boost * (random.random((len(batch), n_units), np.float32) >= settings.dropout)
-            inputs = dense_inputs(measures[batch], categories[batch], n_inputs)
-            losses[epoch] += adam.step(inputs, labels[batch], kept) * len(batch) / len(shard)
-        weights.append(adam.state[0].copy())
-    return np.concatenate([losses, *weights, *adam.state[1:]])
+    order, errors = random.permutation(len(shard)), np.zeros(2)
+    for start in range(0, len(shard), settings.batch_size):
+        batch = order[start : start + settings.batch_size]
+        kept = boost * (random.random((len(batch), n_units), np.float32) >= settings.dropout)
+        inputs = dense_inputs(measures[batch], categories[batch], n_inputs)
+        errors += len(batch) * np.array(adam.step(inputs, labels[batch], kept))
+    return errors
 
 
 def _evaluate(networks: Sequence[Network], rows: DataFrame) -> list[list[float]]:

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -26,7 +27,7 @@ def random_case(activations, n_outputs):
 
 def gradient_of(network, batch):
     gradient = replace(network, parameters=np.zeros_like(network.parameters))
-    return backpropagate(network, *batch, into=gradient), gradient.parameters
+    return backpropagate(network, *batch, into=gradient).loss, gradient.parameters
 
 
 def test_the_normal_distribution_is_accurate():
@@ -96,6 +97,20 @@ def test_training_stops_at_the_epoch_limit_and_is_repeatable(spark):
     assert np.allclose(history, learner.fit(replace(rows, rows=rows.rows.repartition(3)), rows)[1])
 
 
+def test_each_epoch_goes_on_from_the_average_of_the_last_on_any_number_of_cores(spark, monkeypatch):
+    rows = Sample(3_000).training_set(spark)
+    passes = mock.Mock(wraps=neural.sum_over_partitions)
+    monkeypatch.setattr(neural, "sum_over_partitions", passes)
+    trainer = neural._Trainer(SMALL, 6, 1, rows.rows, rows.n_rows)
+    errors = [trainer.advance()[1] for _ in range(3)]
+    assert passes.call_count == 3 and trainer.shards.rdd.getNumPartitions() == 2
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    _, history = neural.NeuralRegression(SMALL, max_epochs=3).fit(rows, rows)
+    assert np.allclose([(epoch.loss, epoch.mae) for epoch in history], errors)
+    assert all(0 < epoch.mae < math.sqrt(epoch.loss) for epoch in history)
+
+
 def test_equal_rows_get_equal_outputs_wherever_they_stand():
     random = np.random.default_rng(0)
     network = Network([21, 256, 128, 1], ["gelu", "gelu", "linear"], random.normal(size=38_657))
