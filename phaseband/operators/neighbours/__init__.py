@@ -9,5 +9,6 @@ cells of about equal size (``cells``), and the join (``join``) takes two passes:
 2. It probes only those other cells whose bounding box lies within that distance. Most need none.
 
 Nothing is compared pairwise and neither table is broadcast. Tasks receive only the cell boundaries
-(``kd``), whose number is bounded.
+(``kd``), whose number is bounded. Cells of a larger history are cut again into parts, whose boxes
+are joined rather than carried, and both passes then choose among the parts in the same way.
 """

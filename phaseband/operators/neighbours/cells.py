@@ -1,7 +1,7 @@
 """Laying out the history in cells that each fit a task."""
 
 from collections.abc import Callable, Iterator, Mapping
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -10,41 +10,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from phaseband.functions.arrays import array_of
-from phaseband.functions.draws import DEFAULT_SEED
+from phaseband.functions.draws import DEFAULT_SEED, uniform
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.arrow import matrix, vector
 from phaseband.operators.encoding import MAX_CATEGORIES
 from phaseband.operators.neighbours.kd import Boxes, Splits
-from phaseband.operators.sizing import collect_bounded, cores
+from phaseband.operators.sizing import collect_bounded, cores, probe_groups
+from phaseband.workspace import checkpointed
 
 # The spaces besides those of single categories: rows without an indicator, and all rows with one.
 NO_CATEGORY = -1
 ANY_CATEGORY = -2
 
-# Cells aim at no more rows than this. One that gets twice as many is cut into random shards, which
-# also happens to all of them once the history would need more than MAX_CELLS.
+# Tasks carry the boxes of at most MAX_CELLS cells. If that leaves a cell with over twice
+# MAX_CELL_ROWS, cells are cut again into parts, whose boxes stay in a table.
 MAX_CELL_ROWS = 250_000
+MIN_CELLS = 16
 MAX_CELLS = 1 << 16
 SAMPLES_PER_CELL = 32
+MEMBERS_PER_TASK = 1_000_000
 
+CELL = ["space", "cell"]
 
-class Space(NamedTuple):
-    """The ``boxes`` of a space's cells and their numbers of shards.
+_PLACED = pa.schema(
+    {
+        "key": pa.int64(),
+        "measures": pa.list_(pa.float64()),
+        "category": pa.int32(),
+        "label": pa.float64(),
+        **dict.fromkeys([*CELL, "part"], pa.int32()),
+    }
+)
+
+
+class Region(NamedTuple):
+    """The ``boxes`` of a space's cells or a cell's parts.
 
-    ``homes`` covers only the cells that have enough rows to bound a search.
+    ``homes`` covers only those that have enough rows to bound a search.
     """
 
     boxes: Boxes
     homes: Boxes
-    n_shards: np.ndarray
+
+    @classmethod
+    def of(cls, extents: pa.Table, number: str, k: int) -> Self:
+        """The region of these boxes, which the column ``number`` tells apart."""
+        n_rows = vector(extents["n_rows"])
+        columns = vector(extents[number]), matrix(extents["lows"]), matrix(extents["highs"])
+        is_home = n_rows >= min(k, n_rows.max())
+        return cls(Boxes.around(*columns), Boxes.around(*(column[is_home] for column in columns)))
 
 
 class Layout(NamedTuple):
-    """Each history row once for each of its spaces, with ``space``, ``cell`` and ``shard``."""
+    """Each history row once for each of its spaces, with ``space``, ``cell`` and ``part``.
+
+    ``parts`` has the boxes of the parts, or is None if every cell is its own part 0.
+    """
 
     members: DataFrame
-    spaces: dict[int, Space]
-    n_members: int
+    spaces: dict[int, Region]
+    parts: DataFrame | None
+    n_cells: int
+    n_tasks: int
 
 
 def lay_out(history: DataFrame, k: int, min_cell_rows: int) -> Layout:
@@ -56,11 +83,11 @@ def lay_out(history: DataFrame, k: int, min_cell_rows: int) -> Layout:
     members = history.selectExpr("*", f"explode({spaces}) AS space")
     n_rows, n_measures = history.selectExpr("count(*)", "max(size(measures))").first()
     if not n_rows:
-        return Layout(members.selectExpr("*", "0 AS cell", "0 AS shard"), {}, 0)
-    for_all_cores = min(max(n_rows // (2 * cores(history)), min_cell_rows), MAX_CELL_ROWS)
-    cell_rows = max(for_all_cores, 4 * n_rows // MAX_CELLS)
-    sample = members.select("space", "measures").sample(SAMPLES_PER_CELL / cell_rows, DEFAULT_SEED)
-    drawn = collect_bounded(sample, MAX_CELLS * SAMPLES_PER_CELL, "sampled points")
+        return Layout(members.selectExpr("*", "0 AS cell", "0 AS part"), {}, None, 0, 1)
+    preferred = min(max(n_rows // MIN_CELLS, min_cell_rows), MAX_CELL_ROWS)
+    sample = _sample(members, max(preferred, 4 * n_rows // MAX_CELLS), "cells")
+    points = sample.select("key", "space", "measures")
+    drawn = collect_bounded(points, MAX_CELLS * SAMPLES_PER_CELL, "sampled points").sort_by("key")
     placers = {
         space: Splits.fit(matrix(drawn["measures"].take(rows)), SAMPLES_PER_CELL)[0].cell_of
         for space, rows in by_space(drawn["space"])
@@ -91,30 +118,38 @@ def by_space(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarr
     return zip(spaces.tolist(), np.split(order, starts)[1:], strict=True)
 
 
+def _sample(members: DataFrame, cell_rows: int, purpose: str) -> DataFrame:
+    return members.where(f"{uniform('key', DEFAULT_SEED, purpose)} < {SAMPLES_PER_CELL / cell_rows}")
+
+
 def _measured(members: DataFrame, n_measures: int, k: int) -> Layout:
-    extents = summarize(
-        members,
-        by=["space", "cell"],
-        n_rows="count(*)",
-        n_shards=f"int(ceil(count(*) / {2 * MAX_CELL_ROWS}))",
-        lows=array_of(f"min(measures[{axis}])" for axis in range(n_measures)),
-        highs=array_of(f"max(measures[{axis}])" for axis in range(n_measures)),
+    def extents(rows: DataFrame, by: list[str]) -> DataFrame:
+        return summarize(
+            rows,
+            by=by,
+            n_rows="count(*)",
+            lows=array_of(f"min(measures[{axis}])" for axis in range(n_measures)),
+            highs=array_of(f"max(measures[{axis}])" for axis in range(n_measures)),
+        )
+
+    cells = collect_bounded(extents(members, CELL), 2 * MAX_CELLS + MAX_CATEGORIES, "cells")
+    spaces = {n: Region.of(cells.take(rows), "cell", k) for n, rows in by_space(cells["space"])}
+    sizes = vector(cells["n_rows"])
+    n_tasks = max(cores(members), int(sizes.sum()) // MEMBERS_PER_TASK)
+    if sizes.max() <= 2 * MAX_CELL_ROWS:
+        return Layout(members.selectExpr("*", "0 AS part"), spaces, None, len(cells), n_tasks)
+    sample = _sample(members, MAX_CELL_ROWS, "parts")
+    placed = checkpointed(
+        probe_groups(members, sample, CELL, _in_parts, _PLACED, int(sizes.max()), n_tasks)
     )
-    cells = collect_bounded(extents, 2 * MAX_CELLS + MAX_CATEGORIES, "cells")
-    spaces = {space: _space(cells.take(rows), k) for space, rows in by_space(cells["space"])}
-    n_members = int(vector(cells["n_rows"]).sum())
-    if vector(cells["n_shards"]).max() == 1:
-        return Layout(members.selectExpr("*", "0 AS shard"), spaces, n_members)
-    sizes = members.sparkSession.createDataFrame(cells.select(["space", "cell", "n_shards"]))
-    sized = members.join(F.broadcast(sizes), ["space", "cell"])
-    return Layout(sized.selectExpr("*", "pmod(hash(key), n_shards) AS shard"), spaces, n_members)
-
-
-def _space(cells: pa.Table, k: int) -> Space:
-    numbers, lows, highs = vector(cells["cell"]), matrix(cells["lows"]), matrix(cells["highs"])
-    n_rows = vector(cells["n_rows"])
-    is_home = n_rows >= min(k, n_rows.max())
-    boxes = Boxes.around(numbers, lows, highs)
-    n_shards = np.zeros(boxes.n_cells, np.int32)
-    n_shards[numbers] = vector(cells["n_shards"])
-    return Space(boxes, Boxes.around(numbers[is_home], lows[is_home], highs[is_home]), n_shards)
+    parts = checkpointed(extents(placed, [*CELL, "part"]))
+    return Layout(placed, spaces, parts, len(cells), n_tasks)
+
+
+def _in_parts(members: pa.Table, sample: pa.Table) -> pa.Table:
+    """Some members of a cell with their part. Every task cuts the cell's sample the same way."""
+    parts = np.zeros(len(members), np.int32)
+    if len(sample):
+        splits, _ = Splits.fit(matrix(sample.sort_by("key")["measures"]), SAMPLES_PER_CELL)
+        parts[:] = splits.cell_of(matrix(members["measures"]))
+    return pa.table([*members.select(_PLACED.names[:-1]).columns, parts], _PLACED)

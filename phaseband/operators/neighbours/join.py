@@ -1,6 +1,6 @@
 """Sending queries to the cells of the history and merging what they find there."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -14,22 +14,22 @@ from phaseband.operators.aggregates import top_rows
 from phaseband.operators.arrow import in_slices, matrix, vector
 from phaseband.operators.neighbours.cells import (
     ANY_CATEGORY,
+    CELL,
     NO_CATEGORY,
     Layout,
-    Space,
+    Region,
     by_space,
     lay_out,
     with_cell,
 )
 from phaseband.operators.neighbours.kd import PROBES_AT_ONCE, nearest_in_cell, reach
-from phaseband.operators.sizing import MAX_PROBES_PER_TASK, cores, probe_groups
+from phaseband.operators.sizing import MAX_PROBES_PER_TASK, probe_groups
 from phaseband.session import concurrently
 from phaseband.workspace import checkpointed
 
 # The least rows that cells aim at. One pass needs more, so that few neighbours lie across an edge.
 MIN_CELL_ROWS = 1_024
 MIN_SINGLE_PASS_CELL_ROWS = 8_192
-MEMBERS_PER_TASK = 1_000_000
 
 _FOUND = pa.struct({"neighbour": pa.int64(), "label": pa.float64(), "distance": pa.float64()})
 _PROBE = {
@@ -39,6 +39,7 @@ _PROBE = {
     "space": pa.int32(),
     "penalty": pa.float64(),
     "cell": pa.int32(),
+    "part": pa.int32(),
 }
 _ANSWER = pa.schema({**_PROBE, "bound": pa.float64(), "found": pa.list_(_FOUND)})
 
@@ -56,9 +57,11 @@ def nearest_neighbours(
     layout, (queries, n_queries) = concurrently(
         history.sparkSession, lambda: _layout(history, k, exact), lambda: _counted(queries)
     )
-    first = checkpointed(_search(layout, _first_probes(queries, layout.spaces), k, n_queries))
-    further, n_further = _counted(_further_probes(first, layout.spaces, exact))
-    answers = first.unionByName(_search(layout, further, k, n_further)) if n_further else first
+    first = _first_probes(queries, layout.spaces)
+    answers = checkpointed(_search(layout, first, _closest_part, k, n_queries))
+    further, n_further = _counted(_further_probes(answers, layout, exact))
+    if n_further:
+        answers = answers.unionByName(_search(layout, further, _parts_in_reach, k, n_further))
     found = answers.selectExpr("key", "inline(found)")
     return top_rows(found, ["key"], f"{nine_decimals('distance')}, neighbour", k, "neighbour_rank")
 
@@ -76,57 +79,81 @@ def _layout(history: DataFrame, k: int, exact: bool) -> Layout:
     return lay_out(contenders, k, MIN_CELL_ROWS if exact else MIN_SINGLE_PASS_CELL_ROWS)
 
 
-def _first_probes(queries: DataFrame, spaces: Mapping[int, Space]) -> DataFrame:
+def _first_probes(queries: DataFrame, spaces: Mapping[int, Region]) -> DataFrame:
     """A probe for each query and space that it needs, addressed to the closest cell there."""
     shared = [str(space) for space in (NO_CATEGORY, ANY_CATEGORY) if space in spaces]
     needed = f"array_distinct({array_of(['category', *shared])})"
     penalty = f"if(space = category, 0D, int(category >= 0) + int(space = {ANY_CATEGORY}))"
     probes = queries.selectExpr("key", "measures", "category", f"explode({needed}) AS space")
     placers = {number: space.homes.closest for number, space in spaces.items()}
-    return with_cell(probes, placers).selectExpr("*", f"{penalty} AS penalty", "0 AS shard")
+    return with_cell(probes, placers).selectExpr("*", f"{penalty} AS penalty", "0 AS part")
 
 
-def _further_probes(answers: DataFrame, spaces: Mapping[int, Space], exact: bool) -> DataFrame:
-    """Each answered probe again, addressed to every other shard that could improve its answer."""
+def _further_probes(answers: DataFrame, layout: Layout, exact: bool) -> DataFrame:
+    """Each answered probe again, for every cell with other rows that could improve its answer.
+
+    It gets a squared ``radius``, and its ``part`` is the one that it has searched there, or -1.
+    """
+    spaces, has_parts = layout.spaces, layout.parts is not None
 
     def readdress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for probes in in_slices(batches, PROBES_AT_ONCE):
             bounds = vector(probes["bound"])
             radii = np.where(exact | np.isinf(bounds), reach(bounds, vector(probes["penalty"])), 0)
-            row, cell, shard = _shards_in_reach(probes, radii, spaces)
-            is_new = (cell != vector(probes["cell"])[row]) | (shard > 0)
-            moved = {name: probes[name].take(row[is_new]) for name in _PROBE}
-            yield pa.record_batch({**moved, "cell": cell[is_new], "shard": shard[is_new]})
-
-    schema = answers.selectExpr(*_PROBE, "cell AS shard").schema
+            row, cell = _cells_in_reach(probes, radii, spaces)
+            moved = {name: probes[name].take(row) for name in _PROBE}
+            is_new = cell != vector(moved["cell"])
+            part = np.where(is_new, -1, vector(moved["part"]))
+            addressed = pa.record_batch({**moved, "cell": cell, "part": part, "radius": radii[row]})
+            yield addressed.filter(is_new | has_parts)
+
+    schema = answers.selectExpr(*_PROBE, "bound AS radius").schema
     return answers.drop("found").mapInArrow(readdress, schema)
 
 
-def _shards_in_reach(
-    probes: pa.RecordBatch, squared_radii: np.ndarray, spaces: Mapping[int, Space]
+def _cells_in_reach(
+    probes: pa.RecordBatch, squared_radii: np.ndarray, spaces: Mapping[int, Region]
 ) -> np.ndarray:
-    """Row numbers, cells and shards, with a column for each shard that a probe's radius touches."""
-    points, addresses = matrix(probes["measures"]), [np.empty((3, 0), np.int32)]
+    """Row numbers and cells, with a column for each cell that a probe's radius touches."""
+    points, addresses = matrix(probes["measures"]), [np.empty((2, 0), np.int32)]
     for number, rows in by_space(probes["space"]):
-        boxes, _, n_shards = spaces[number]
-        near, cells = boxes.within(points[rows], squared_radii[rows])
-        pair, shard = np.nonzero(np.arange(n_shards.max()) < n_shards[cells, None])
-        addresses.append(np.array([rows[near[pair]], cells[pair], shard], np.int32))
+        near, cells = spaces[number].boxes.within(points[rows], squared_radii[rows])
+        addresses.append(np.array([rows[near], cells], np.int32))
     return np.hstack(addresses)
 
 
-def _search(layout: Layout, probes: DataFrame, k: int, most_probes: int) -> DataFrame:
-    """Answer each probe with the neighbours ``found`` in its shard and their ``bound``."""
-    n_shards = sum(int(space.n_shards.sum()) for space in layout.spaces.values())
-    by_work = max(layout.n_members // MEMBERS_PER_TASK, most_probes // MAX_PROBES_PER_TASK)
-    n_tasks = max(cores(probes), by_work)
-    keys, answer = ["space", "cell", "shard"], partial(_answer, k)
-    members = layout.members
-    if most_probes < n_shards:
+def _closest_part(probes: pa.Table, cell: Region) -> tuple[np.ndarray, np.ndarray]:
+    return np.arange(len(probes)), cell.homes.closest(matrix(probes["measures"]))
+
+
+def _parts_in_reach(probes: pa.Table, cell: Region) -> tuple[np.ndarray, np.ndarray]:
+    row, part = cell.boxes.within(matrix(probes["measures"]), vector(probes["radius"]))
+    is_new = part != vector(probes["part"])[row]
+    return row[is_new], part[is_new]
+
+
+def _search(
+    layout: Layout, probes: DataFrame, choose_parts: Callable, k: int, most_probes: int
+) -> DataFrame:
+    """Answer each probe with the neighbours ``found`` in the chosen parts, and their ``bound``."""
+    n_tasks = max(layout.n_tasks, most_probes // MAX_PROBES_PER_TASK)
+    members, schema = layout.members, pa.schema(_PROBE)
+    if most_probes < layout.n_cells:
         # Most cells get no probe and can stay out of the shuffle. The number of cells is bounded.
-        probed = F.broadcast(probes.select("space", "cell").distinct())
-        members = members.join(probed, ["space", "cell"], "left_semi")
-    return probe_groups(probes, members, keys, answer, _ANSWER, most_probes, n_tasks)
+        members = members.join(F.broadcast(probes.select(CELL).distinct()), CELL, "left_semi")
+
+    def to_parts(asked: pa.Table, parts: pa.Table) -> pa.Table:
+        if not parts.num_rows:
+            return schema.empty_table()
+        row, part = choose_parts(asked, Region.of(parts, "part", k))
+        return pa.table([*asked.select(schema.names[:-1]).take(row).columns, part], schema)
+
+    if layout.parts is not None:
+        probes = checkpointed(
+            probe_groups(probes, layout.parts, CELL, to_parts, schema, most_probes, n_tasks)
+        )
+    answer = partial(_answer, k)
+    return probe_groups(probes, members, [*CELL, "part"], answer, _ANSWER, most_probes, n_tasks)
 
 
 def _answer(k: int, probes: pa.Table, members: pa.Table) -> pa.Table:

@@ -1,5 +1,7 @@
 """The neighbour join against comparing every pair."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -7,7 +9,7 @@ from hypothesis import strategies as st
 
 from phaseband.models.predictors import dense_inputs
 from phaseband.operators import sizing
-from phaseband.operators.neighbours import cells
+from phaseband.operators.neighbours import cells, join
 from phaseband.operators.neighbours.join import nearest_neighbours
 from phaseband.operators.neighbours.kd import nearest_in_cell
 from phaseband.plans.traffic.neighbours import knn_join, knn_join_approx
@@ -62,7 +64,7 @@ def test_the_search_within_a_cell_is_exact(n_points, k, penalty, seed):
     ]
 
 
-def test_many_cells_shards_and_hot_queries_change_nothing(spark, monkeypatch):
+def test_many_cells_parts_and_hot_queries_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_CELL_ROWS", 40)
     monkeypatch.setattr(cells, "MAX_CELLS", 64)
     monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 60)
@@ -73,6 +75,23 @@ def test_many_cells_shards_and_hot_queries_change_nothing(spark, monkeypatch):
     assert_rows(joined(spark, queries, history, 5), brute_force(queries, history, 5))
 
 
+def test_probes_for_each_query_stay_flat_as_the_history_outgrows_the_cells(spark, monkeypatch):
+    monkeypatch.setattr(cells, "MAX_CELL_ROWS", 100)
+    monkeypatch.setattr(cells, "MAX_CELLS", 8)
+    searches = mock.Mock(wraps=join.probe_groups)
+    monkeypatch.setattr(join, "probe_groups", searches)
+    random, n_probes = np.random.default_rng(0), []
+    queries, *histories = (
+        (np.arange(n), random.random((n, 3)), np.full(n, -1)) for n in (100, 2_000, 16_000)
+    )
+    for history in histories:
+        assert_rows(joined(spark, queries, history, 5), brute_force(queries, history, 5))
+        calls = (call.args for call in searches.call_args_list)
+        n_probes.append(sum(probes.count() for probes, _, keys, *_ in calls if "part" in keys))
+        searches.reset_mock()
+    assert n_probes[1] < 1.5 * n_probes[0] < 600
+
+
 def test_few_queries_find_their_neighbours_among_many_cells(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_CELL_ROWS", 40)
     history, queries = encoded_rows(8, 2_000, [0, 1]), encoded_rows(9, 8, [0, 1, -1])
@@ -99,13 +118,15 @@ def recall(approximate, exact):
     return np.mean([distance <= farthest[key] + 1e-9 for key, _, _, distance in approximate])
 
 
-def test_one_pass_over_many_cells_misses_few_neighbours(spark):
+def test_one_pass_over_many_cells_misses_few_neighbours_on_any_cores(spark, monkeypatch):
     random = np.random.default_rng(7)
     history, queries = (
         (np.arange(n), random.normal(size=(n, 3)), np.zeros(n, int)) for n in (70_000, 300)
     )
     found = tuples(joined(spark, queries, history, 5, exact=False))
     assert recall(found, sorted(brute_force(queries, history, 5))) >= 0.9
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert tuples(joined(spark, queries, history, 5, exact=False)) == found
 
 
 def test_the_approximate_query_leaves_no_request_short(spark, awkward_folder):
