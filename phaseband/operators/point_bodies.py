@@ -43,7 +43,11 @@ def decode_writes(writes: DataFrame) -> DataFrame:
     ``reason`` says why the store cannot take a write and is null for a valid one. Only invalid
     writes keep their ``body``. Values are judged by their JSON text, because Spark's typed
     extraction would accept ``"1.5"`` as a number and ``1`` as a string.
+
+    Of a key that a body repeats, the last value counts. Spark's parser allows that only through a
+    session setting, which is switched on here.
     """
+    writes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. An end mark behind the body exposes trailing text.
     end_mark = "string(xxhash64(body))"
     parsed = across_cores(writes).selectExpr(

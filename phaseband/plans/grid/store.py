@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaseband.functions.grid import observation, rule_class
-from phaseband.functions.times import utc_day
+from phaseband.functions.times import SECONDS_PER_HOUR, period_start, utc_day
 from phaseband.models.deployed import deployed_classifier
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.point_bodies import (
@@ -18,7 +18,8 @@ from phaseband.operators.point_bodies import (
     valid_writes,
 )
 from phaseband.operators.readings import POINT_TIME, with_neutral_current
-from phaseband.operators.sizing import across_cores
+from phaseband.operators.sizing import across_cores, lookup_join
+from phaseband.plans.upkeep import compact_table
 from phaseband.session import concurrently
 from phaseband.sources.merges import append_new
 from phaseband.sources.point_store import ADDRESS, CONTENT, PointStore, read_points
@@ -118,6 +119,7 @@ def merge_writes(spark: SparkSession, writes: str, store: str, quarantine: str)
     """
     target = PointStore(spark, store)
     apply_writes(checkpointed(_decoded(spark, writes)), target.upsert, quarantine)
+    target.set_aside_unused()
     outcome = """CASE WHEN write_id IS NULL THEN 'kept'
                       WHEN coalesce(point_id, reading_id) IS NULL THEN 'inserted'
                       ELSE 'updated' END AS outcome"""
@@ -143,6 +145,7 @@ def rescore_store(
     target = PointStore.existing(spark, store)
     for days in batched(target.days(), days_per_step):
         target.retag(new_tag, days)
+    target.set_aside_unused()
     return target.read().selectExpr(
         "point_id",
         "written_tag AS old_tag",
@@ -156,6 +159,19 @@ def point_store_rescore(spark: SparkSession, folder: str) -> DataFrame:
     return rescore_store(spark, _store_of(spark, folder), folder)
 
 
+def point_store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """``grid_points`` after a store of hourly files has been compacted.
+
+    Each point comes with the number of files of its day and tag, before and after.
+    """
+    store = scratch_folder(spark, "store")
+    hour = f"unix_seconds({period_start('point_time', SECONDS_PER_HOUR)})"
+    PointStore(spark, store).append(load(spark, folder, "grid_points"), file_per=hour)
+    files = compact_table(spark, store)
+    points = lookup_join(PointStore(spark, store).read(), files, ["point_day", "tag"], "point_id")
+    return points.select("point_id", *ADDRESS, *CONTENT, "files_before", "files_after")
+
+
 def export_bodies(spark: SparkSession, points: str, output: str) -> DataFrame:
     """Write each point's JSON body, with its sensor and time, as JSON lines into a new folder."""
     encoded = encode_bodies(across_cores(read_points(spark, points)))

@@ -16,22 +16,23 @@ from phaseband.operators.csv_records import (
 )
 from phaseband.operators.ordering import RowOrder
 from phaseband.sources.csv_files import read_lines
-from phaseband.sources.tables import load, publish, publish_all, table_in
+from phaseband.sources.tables import load, publish, publish_apart, table_in
 from phaseband.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 
 def ingest_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Publish sound records as ``traffic`` and the rest as ``quarantine``, and return both."""
-    records = typed_records(lines)
-    typed, quarantined = publish_all(
-        lines.sparkSession,
-        output,
-        traffic=records.where("status = 'ok'").drop("line", "status"),
-        quarantine=records.where("status != 'ok'").select("file_id", "line_no", "status", "line"),
+    """Publish sound records as ``traffic`` and the rest as ``quarantine``, and return both.
+
+    Each line is parsed once, and only the quarantine keeps its raw text.
+    """
+    records = typed_records(lines).selectExpr(
+        "* EXCEPT (line)", "if(status = 'ok', NULL, line) AS line"
     )
-    return typed, quarantined
+    name = "if(status = 'ok', 'traffic', 'quarantine')"
+    typed, refused = publish_apart(records, output, ["traffic", "quarantine"], name)
+    return typed.drop("line", "status"), refused.select("file_id", "line_no", "status", "line")
 
 
 def ingest_exports(

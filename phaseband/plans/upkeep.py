@@ -1,11 +1,11 @@
-"""Upkeep of the tables that jobs publish, the time-series store among them."""
+"""Upkeep of the tables that jobs append to, the time-series store among them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phaseband.operators.aggregates import summary_table
-from phaseband.sources.merges import by_folder
+from phaseband.sources.merges import TARGET_FILE_BYTES, compact, stored_files
 from phaseband.sources.snapshots import SnapshotTable
 from phaseband.sources.tables import read_table
+from phaseband.workspace import checkpointed
 
 
 def show_table(spark: SparkSession, table: str) -> DataFrame:
@@ -13,15 +13,17 @@ def show_table(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
-def compact_table(spark: SparkSession, table: str) -> DataFrame:
-    """Merge the small files that many appends leave. Run it while nothing else writes the table.
+def compact_table(spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Merge the small files that many appends leave. Run it while nothing else uses the table.
 
-    Returns the folders that the table no longer uses, which its owner may remove once no reader
-    that started earlier is still running.
+    No row changes, and a stop loses nothing. Replaced files are deleted if this process wrote them,
+    and otherwise left in ``_replaced`` for the table's owner to remove. Returns each partition with
+    its ``files_before`` and ``files_after``.
     """
     target = SnapshotTable(spark, table)
-    if parts := target.fragmented_parts():
-        target.replace(by_folder(target, target.read(parts)), parts)
-    return summary_table(
-        spark, [(name,) for name in target.unused_folders()], "unused_folder string"
-    )
+    keys = list(target.partition_by)
+    before = checkpointed(stored_files(target).selectExpr(*keys, "n_files AS files_before"))
+    compact(target, file_bytes)
+    target.reclaim()
+    after = stored_files(target).selectExpr(*keys, "n_files AS files_after")
+    return checkpointed(before.join(after, keys or None))

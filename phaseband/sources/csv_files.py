@@ -1,11 +1,14 @@
 """CSV exports as a table of numbered lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from phaseband.operators.aggregates import summarize
+from phaseband.operators.ordering import sorted_positions
 from phaseband.operators.sizing import lookup_join
 from phaseband.sources.schemas import SCHEMAS
 from phaseband.sources.tables import publish, read_table
-from phaseband.workspace import scratch_folder
+from phaseband.workspace import checkpointed, scratch_folder
 
 SOURCE_FORMATS = ("lines", "csv")
 
@@ -34,14 +37,13 @@ def read_csv_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     # Written down once, because places are only stable within one reading of the files.
     lines = publish(text, scratch_folder(spark, "csv-lines"))
-    splits = spark.sql(
-        """
-        SELECT path, split_start,
-               bigint(dense_rank() OVER (ORDER BY path)) AS file_id,
-               sum(count(*)) OVER (PARTITION BY path ORDER BY split_start) - max(place) AS shift
-        FROM {lines} GROUP BY path, split_start
-        """,
-        lines=lines,
+    sizes = checkpointed(summarize(lines, ["path", "split_start"], n="count(*)", last="max(place)"))
+    files = sorted_positions(sizes.select("path").distinct(), F.col("path"), "position")
+    splits = sizes.join(files, "path").selectExpr(
+        "path",
+        "split_start",
+        "position + 1 AS file_id",
+        "sum(n) OVER (PARTITION BY path ORDER BY split_start) - last AS shift",
     )
     numbered = lookup_join(lines, splits, ["path", "split_start"], spread_by="place")
     return numbered.selectExpr("file_id", "place + shift AS line_no", "line", "path")

@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Replaced output is kept in a folder of this name, which Parquet readers skip.
+REPLACED = "_replaced"
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -18,10 +21,6 @@ class Location:
         """Whether there is a plain file here."""
         return self._system.isFile(self._path)
 
-    def stored_bytes(self) -> int:
-        """The size of the file, or of everything in the folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The names in the folder; none if it is not a folder."""
         if not self._system.isDirectory(self._path):
@@ -45,6 +44,17 @@ class Location:
         finally:
             stream.close()
 
+    def move(self, name: str, folder: "Location") -> None:
+        """Move an entry of this folder to the same place in another."""
+        target = self._to_path(folder._path, name)
+        self._system.mkdirs(target.getParent())
+        if folder.has(name) or not self._system.rename(self._to_path(self._path, name), target):
+            raise OSError(f"Could not move {name} to {folder._path.toString()}.")
+
+    def remove(self, name: str) -> None:
+        """Delete an entry of the folder. Only for what the library has written in this run."""
+        self._system.delete(self._to_path(self._path, name), True)
+
     def create(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all, and never in place of another."""
         draft = self._to_path(self._path, f".draft-{uuid.uuid4().hex}")

@@ -5,13 +5,18 @@ rows touch, however much history the table holds.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from phaseband.functions.arrays import count_below
+from phaseband.operators.aggregates import summarize
 from phaseband.operators.sizing import collect_bounded, cores, is_small
 from phaseband.sources.snapshots import SnapshotTable
 
 MAX_TOUCHED_PARTS = 100_000
+TARGET_FILE_BYTES = 128 << 20
 
 
 def touched_parts(table: SnapshotTable, rows: DataFrame) -> list[str]:
@@ -28,6 +33,13 @@ def by_folder(table: SnapshotTable, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *table.partition_by)
 
 
+def apart_by(rows: DataFrame, value: str) -> DataFrame:
+    """Give each value of the bigint expression a writing task, and so files, of its own."""
+    distinct = rows.selectExpr(f"{value} AS value").distinct()
+    values = sorted(collect_bounded(distinct, MAX_TOUCHED_PARTS, "file groups")["value"].to_pylist())
+    return rows.repartitionById(max(len(values), 1), F.expr(count_below(values, "bigint", value)))
+
+
 def append_new(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
     """Append one row for each key that the table does not hold yet."""
     new = rows.dropDuplicates(list(keys))
@@ -44,3 +56,40 @@ def upsert(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
         kept = table.read(parts, rows.schema).join(rows.select(*keys), list(keys), "left_anti")
         rows = rows.unionByName(kept)
     table.replace(by_folder(table, rows), parts)
+
+
+def stored_files(table: SnapshotTable) -> DataFrame:
+    """For each combination of partition values, its ``n_files``, ``n_bytes`` and ``folders``."""
+    files = table.read().selectExpr(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
+    return summarize(
+        files.distinct(),
+        by=table.partition_by,
+        n_files="count(*)",
+        n_bytes="sum(file_size)",
+        folders="collect_set(url_decode(regexp_extract(file_path, '.*/(write=.*)/', 1)))",
+    )
+
+
+def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Rewrite the partitions whose files are on average at most half of ``file_bytes``.
+
+    All others stay untouched. Small files shrink when merged, so their bytes can overstate how many
+    files are needed; merging goes on until a further run would change nothing.
+    """
+    keys, wanted = list(table.partition_by), f"ceil(n_bytes / {file_bytes})"
+    while table.parts():
+        fragmented = stored_files(table).where(f"n_files >= 2 * {wanted}")
+        plan = collect_bounded(
+            fragmented.selectExpr(*keys, "folders", f"{wanted} AS _n_files"),
+            MAX_TOUCHED_PARTS,
+            "fragmented partitions",
+        )
+        if not len(plan):
+            return
+        folders = [path for listed in plan["folders"].to_pylist() for path in listed]
+        *firsts, n_files = accumulate(plan["_n_files"].to_pylist(), initial=0)
+        numbers = plan.drop_columns("folders").append_column("_first", [firsts])
+        rows = table.read_folders(folders)
+        placed = rows.join(F.broadcast(table.spark.createDataFrame(numbers)), keys or None)
+        file_no = F.col("_first") + F.pmod(F.hash(*rows.columns), F.col("_n_files"))
+        table.rewrite(placed.repartitionById(n_files, file_no.cast("int")).select(rows.columns), folders)

@@ -10,7 +10,7 @@ from phaseband.functions.grid import FEATURES, is_class_tag
 from phaseband.functions.literals import text
 from phaseband.functions.times import utc_day
 from phaseband.operators.aggregates import summarize
-from phaseband.sources.merges import append_new, by_folder, touched_parts
+from phaseband.sources.merges import apart_by, by_folder, touched_parts
 from phaseband.sources.schemas import SCHEMAS, typed
 from phaseband.sources.snapshots import BatchId, SnapshotTable
 from phaseband.sources.tables import read_table
@@ -31,12 +31,14 @@ class PointStore:
     """Reads and changes the store. Each change is atomic and rewrites only the days it touches.
 
     Writes can also be *staged* in a side table. Reads see them at once, and many small batches then
-    share one rewrite.
+    share one rewrite. Another side table keeps the ids of overwritten points, because several of
+    them can merge into one, and none may be appended again.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self._table = SnapshotTable(spark, location, partition_by=("point_day", "tag"))
-        self._staged = SnapshotTable(spark, f"{location}/staged", partition_by=("point_day",))
+        self._staged = SnapshotTable(spark, f"{location}/_staged", partition_by=("point_day",))
+        self._overwritten = SnapshotTable(spark, f"{location}/_overwritten", ("point_day",))
 
     @classmethod
     def existing(cls, spark: SparkSession, location: str) -> Self:
@@ -72,13 +74,27 @@ class PointStore:
             conditions.append(f"tag = {_tag_folder(text(tag))} AND fault_type = {text(tag)}")
         return self._current(days).where(" AND ".join(conditions))
 
-    def append(self, points: DataFrame, batch: BatchId | None = None) -> None:
-        """Add points that are known to be new."""
-        self._table.append(by_folder(self._table, _as_written(points)), batch)
+    def append(self, points: DataFrame, file_per: str | None = None) -> None:
+        """Add points that are known to be new.
 
-    def append_new(self, points: DataFrame, origin: str) -> None:
-        """Add one point for each id in the column ``origin`` that is not stored yet."""
-        append_new(self._table, _as_written(points), [origin])
+        With ``file_per``, no file gets two values of that bigint expression, as if each value had
+        been appended on its own.
+        """
+        written = _as_written(points)
+        arranged = apart_by(written, file_per) if file_per else by_folder(self._table, written)
+        self._table.append(arranged)
+
+    def append_new(self, points: DataFrame, origin: str, batch: BatchId | None = None) -> None:
+        """Add one point for each id in the column ``origin`` that has never been stored.
+
+        A stream drops its own copies, so its batches are compared only with others' writes.
+        """
+        new, stream = _as_written(points), batch.stream if batch else ""
+        if self._table.folders_not_from(stream):
+            new = self._unknown(new, origin, stream)
+        elif not batch:
+            new = new.dropDuplicates([origin])
+        self._table.append(by_folder(self._table, new), batch)
 
     def upsert(self, writes: DataFrame) -> None:
         """Give each sensor and time the content of its highest ``write_id``, stored or new.
@@ -87,6 +103,7 @@ class PointStore:
         """
         arrived = _as_written(writes)
         days = touched_parts(self._table, arrived) if self._table.parts() else []
+        self._remember_overwritten(arrived, days)
         self._replace(_merged(self._table.read(days, STORE_SCHEMA), arrived), days)
 
     def stage(self, writes: DataFrame) -> None:
@@ -96,14 +113,39 @@ class PointStore:
     def settle(self) -> None:
         """Merge the staged writes into their days. After a stop, merging again changes nothing."""
         if days := self._staged.parts():
+            self._remember_overwritten(self._staged.read(days, STORE_SCHEMA), days)
             self._replace(self._current(days), days)
             self._staged.replace(self._staged.read(parts=()))
 
     def retag(self, new_tag: Column, days: Collection[str]) -> None:
         """Replace the tags of the given days, moving points to the folders of their new tags."""
+        self.settle()
         points = self._current(days).withColumn("fault_type", new_tag)
         self._replace(_in_folders(points), days)
 
+    def set_aside_unused(self) -> None:
+        """Hide replaced folders, so that plain Parquet readers see each point once too."""
+        self._table.set_aside_unused()
+
+    def _unknown(self, points: DataFrame, origin: str, stream: str) -> DataFrame:
+        """A point for each id that is not stored, looking only at their days and span of time."""
+        days = touched_parts(self._table, points)
+        micros = "unix_micros(point_time)"
+        span = points.selectExpr(f"coalesce(min({micros}), 0)", f"coalesce(max({micros}), 0)")
+        first, last = (f"timestamp_micros({moment})" for moment in span.first())
+        ids = points.select(origin, "point_time").schema
+        stored = self._table.read_folders(self._table.folders_not_from(stream, days), ids)
+        known = stored.union(self._overwritten.read(days, ids))
+        in_span = known.where(f"point_time BETWEEN {first} AND {last}").select(origin)
+        return points.dropDuplicates([origin]).join(in_span, origin, "anti").select(points.columns)
+
+    def _remember_overwritten(self, writes: DataFrame, days: Collection[str]) -> None:
+        if not set(days).isdisjoint(self._table.parts()):
+            unwritten = self._table.read(days, STORE_SCHEMA).where("write_id IS NULL")
+            addressed = unwritten.join(writes.select(*ADDRESS).distinct(), list(ADDRESS), "semi")
+            ids = addressed.select("point_id", "reading_id", "point_time", "point_day")
+            self._overwritten.append(by_folder(self._overwritten, ids))
+
     def _current(self, days: Collection[str]) -> DataFrame:
         stored = self._table.read(days, STORE_SCHEMA)
         if set(days).isdisjoint(self._staged.parts()):

@@ -1,4 +1,4 @@
-"""Parquet output that is safe to stop and to rerun.
+"""Parquet tables that are appended to and merged into, safely under stops and reruns.
 
 Spark's overwrite mode deletes the old rows before the new ones exist, so a stop in between loses
 them. Here every write goes to a folder of its own, and a small snapshot document, saved last, names
@@ -7,12 +7,12 @@ the folders that make up the table::
     <location>/write=<edition>_<id>/<partition folders>/part-*.parquet
     <location>/_snapshots/<edition>.json
 
-Readers see a table as it was before a write or after it, and nothing is ever deleted. A table takes
-one writer at a time.
+Readers see a table as it was before a write or after it. A table takes one writer at a time.
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -20,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from phaseband.functions.literals import quoted
-from phaseband.sources.files import Document, Location
+from phaseband.sources.files import REPLACED, Document, Location
 
-# An append whose edition is a multiple of one of these numbers takes in that many recent writes.
-# A stream that runs for days then leaves hundreds of folders, not one for each micro-batch.
-FOLDED_WRITES = (64, 4_096)
+# The names of the folders that this process has written, which are the only ones it may delete.
+_own_writes: set[str] = set()
 
 
 class BatchId(NamedTuple):
@@ -37,7 +36,7 @@ class BatchId(NamedTuple):
 class _Folder(NamedTuple):
     path: str
     part: str
-    edition: int
+    stream: str | None
 
 
 class SnapshotTable:
@@ -67,10 +66,6 @@ class SnapshotTable:
         """The parts that have rows."""
         return sorted({folder.part for folder in self._folders})
 
-    def fragmented_parts(self) -> list[str]:
-        """The parts whose rows come from more than one write."""
-        return [part for part in self.parts() if len(self._folders_of([part])) > 1]
-
     def read(
         self, parts: Collection[str] | None = None, schema: StructType | str | None = None
     ) -> DataFrame:
@@ -81,17 +76,24 @@ class SnapshotTable:
             if not self.exists():
                 raise FileNotFoundError(f"No table has been written to {self.location}.")
             schema = StructType.fromJson(self._schema)
-        return self._read(self._folders_of(parts), schema)
+        return self.read_folders([folder.path for folder in self._folders_of(parts)], schema)
+
+    def read_folders(self, paths: Collection[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in these folders, named from the table's own."""
+        schema = schema or StructType.fromJson(self._schema)
+        reader = self.spark.read.schema(schema)
+        if paths:
+            reader = reader.option("basePath", self.location)
+        rows = reader.parquet(*(f"{self.location}/{path}" for path in paths))
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def folders_not_from(self, stream: str, parts: Collection[str] | None = None) -> list[str]:
+        """The folders in use, of the given parts or of all, that this stream did not append."""
+        return [folder.path for folder in self._folders_of(parts) if folder.stream != stream]
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Add the rows to the stored ones."""
-        edition = self._document.edition + 1
-        span = max((count for count in FOLDED_WRITES if edition % count == 0), default=1)
-        recent = [folder for folder in self._folders if folder.edition > edition - span]
-        if recent:
-            rows = rows.unionByName(self._read(recent, rows.schema))
-            rows = rows.hint("rebalance", *self.partition_by)
-        self._commit(rows, recent, batch)
+        """Add the rows to the stored ones, whose files stay as they are."""
+        self._commit(rows, [], batch)
 
     def replace(
         self, rows: DataFrame, parts: Collection[str] | None = None, batch: BatchId | None = None
@@ -99,43 +101,70 @@ class SnapshotTable:
         """In one step, drop the given parts (by default all) and add the rows."""
         self._commit(rows, self._folders_of(parts), batch)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or unfinished writes, for the owner's retention policy."""
-        used = {folder.path.split("/")[0] for folder in self._folders}
+    def rewrite(self, rows: DataFrame, paths: Collection[str]) -> None:
+        """In one step, drop these innermost folders, named from the table's own, and add the rows."""
+        gone, parents = set(paths), {path.rpartition("/")[0] for path in paths}
+        opened = [folder for folder in self._folders if folder.path in parents]
+        inner = [
+            folder._replace(path=f"{folder.path}/{name}")
+            for folder in opened
+            for name in Location(self.spark, f"{self.location}/{folder.path}").names()
+        ]
+        self._folders = [*set(self._folders).difference(opened), *inner]
+        self._commit(rows, [folder for folder in self._folders if folder.path in gone], None)
+
+    def set_aside_unused(self) -> None:
+        """Keep replaced and unfinished writes in ``_replaced``, out of plain readers' sight.
+
+        A reader that opened the table before the last write may then fail, and must start again.
+        """
+        kept = Location(self.spark, f"{self.location}/{REPLACED}/{uuid.uuid4().hex[:12]}")
+        for path in self._unused_paths():
+            Location(self.spark, self.location).move(path, kept)
+
+    def reclaim(self) -> None:
+        """Delete the unused folders that this process has written, and set the others aside."""
+        for path in self._unused_paths():
+            if path.partition("/")[0] in _own_writes:
+                Location(self.spark, self.location).remove(path)
+        self.set_aside_unused()
+
+    def _unused_paths(self) -> Iterator[str]:
+        used = {folder.path for folder in self._folders}
+        above_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
         names = Location(self.spark, self.location).names()
-        unused = (name for name in names if name.startswith("write=") and name not in used)
-        return sorted(f"{self.location}/{name}" for name in unused)
+        paths = [name for name in names if name.startswith("write=")]
+        while paths:
+            if (path := paths.pop()) in above_used:
+                inner = Location(self.spark, f"{self.location}/{path}").names()
+                paths += [f"{path}/{name}" for name in inner if "=" in name]
+            elif path not in used:
+                yield path
 
     def _folders_of(self, parts: Collection[str] | None) -> list[_Folder]:
         wanted = set(self.parts() if parts is None else parts)
         return [folder for folder in self._folders if folder.part in wanted]
 
-    def _read(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.location)
-        rows = reader.parquet(*(f"{self.location}/{folder.path}" for folder in folders))
-        return rows.selectExpr(*map(quoted, schema.names))
-
     def _commit(self, rows: DataFrame, dropped: Sequence[_Folder], batch: BatchId | None) -> None:
         if batch and self._batches.get(batch.stream, -1) >= batch.number:
             return
         batches = {**self._batches, batch.stream: batch.number} if batch else self._batches
-        folders = sorted(set(self._folders).difference(dropped).union(self._write(rows)))
+        written = self._write(rows, batch.stream if batch else None)
+        folders = sorted(set(self._folders).difference(dropped).union(written))
         schema = rows.schema.jsonValue()
         layout = {"schema": schema, "partition_by": self.partition_by}
         self._document.save({**layout, "folders": folders, "batches": batches})
         self._schema, self._folders, self._batches = schema, folders, batches
 
-    def _write(self, rows: DataFrame) -> list[_Folder]:
-        edition = self._document.edition + 1
-        path = f"write={edition}_{uuid.uuid4().hex[:12]}"
+    def _write(self, rows: DataFrame, stream: str | None) -> list[_Folder]:
+        path = f"write={self._document.edition + 1}_{uuid.uuid4().hex[:12]}"
+        _own_writes.add(path)
         rows.write.parquet(f"{self.location}/{path}", partitionBy=self.partition_by or None)
         if not self.partition_by:
-            return [_Folder(path, "", edition)]
+            return [_Folder(path, "", stream)]
         prefix = f"{self.partition_by[0]}="
         return [
-            _Folder(f"{path}/{name}", unquote(name.removeprefix(prefix)), edition)
+            _Folder(f"{path}/{name}", unquote(name.removeprefix(prefix)), stream)
             for name in Location(self.spark, f"{self.location}/{path}").names()
             if name.startswith(prefix)
         ]

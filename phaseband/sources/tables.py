@@ -1,14 +1,19 @@
 """Reading input tables and publishing results."""
 
+import uuid
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phaseband.functions.literals import quoted
 from phaseband.session import concurrently
+from phaseband.sources.files import REPLACED, Location
 from phaseband.sources.schemas import SCHEMAS
 from phaseband.sources.snapshots import SnapshotTable
 
+_SUCCESS = "_SUCCESS"
+
 
 def table_in(folder: str, name: str) -> str:
     """Where a data folder keeps the named table: a Parquet file, or a folder of them."""
@@ -16,10 +21,12 @@ def table_in(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
-    """Read plain Parquet, or the current state of a table that a job has published."""
-    published = SnapshotTable(spark, location)
-    if published.exists():
-        return published.read(schema=schema)
+    """Read plain Parquet, or the current state of a table that jobs merge into."""
+    merged, folder = SnapshotTable(spark, location), Location(spark, location)
+    if merged.exists():
+        return merged.read(schema=schema)
+    if folder.has(REPLACED) and not folder.has(_SUCCESS):
+        raise FileNotFoundError(f"A job stopped while replacing {location}. Run it again.")
     return (spark.read.schema(schema) if schema else spark.read).parquet(location)
 
 
@@ -29,13 +36,54 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make the rows the table at ``location``, in place of an earlier run's, and read it back."""
-    table = SnapshotTable(rows.sparkSession, location, partition_by)
-    table.replace(rows)
-    return table.read()
+    """Make the rows the ordinary Parquet table at ``location``, and read it back.
+
+    An earlier run's files stay in use until the new ones are complete, and are then kept in the
+    folder ``_replaced``, where no reader of the table sees them.
+    """
+    draft = _written_draft(rows, location, partition_by)
+    return _swapped_in(draft, location, rows)
+
+
+def publish_apart(rows: DataFrame, output: str, names: Sequence[str], name: str) -> list[DataFrame]:
+    """Publish each row in that table of the folder ``output`` which the expression ``name`` gives.
+
+    The rows are computed and written once, so all tables have the same columns.
+    """
+    draft = _written_draft(rows.selectExpr("*", f"{name} AS table_name"), output, ["table_name"])
+    return [_swapped_in(f"{draft}/table_name={one}", f"{output}/{one}", rows) for one in names]
 
 
 def publish_all(spark: SparkSession, output: str, **tables: DataFrame) -> list[DataFrame]:
     """Publish several tables at once, each under its name in the folder ``output``."""
     writes = (partial(publish, rows, f"{output}/{name}") for name, rows in tables.items())
     return concurrently(spark, *writes)
+
+
+def _written_draft(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> str:
+    draft = f"{folder}/_drafts/{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(draft, partitionBy=list(partition_by))
+    return draft
+
+
+def _swapped_in(draft: str, location: str, rows: DataFrame) -> DataFrame:
+    """Put a finished write in the place of a table's files. The success mark is absent meanwhile."""
+    spark = rows.sparkSession
+    if SnapshotTable(spark, location).exists():
+        raise FileExistsError(f"{location} holds a table that jobs merge into.")
+    new, table = Location(spark, draft), Location(spark, location)
+    if not _data_entries(new):
+        rows.limit(0).write.mode("append").parquet(draft)
+    kept = Location(spark, f"{location}/{REPLACED}/{uuid.uuid4().hex[:12]}")
+    for entry in [*filter(table.has, [_SUCCESS]), *_data_entries(table)]:
+        table.move(entry, kept)
+    for entry in _data_entries(new):
+        new.move(entry, table)
+    table.create(_SUCCESS, b"")
+    return spark.read.schema(rows.schema).parquet(location).selectExpr(*map(quoted, rows.columns))
+
+
+def _data_entries(folder: Location) -> list[str]:
+    """The files and partition folders of the kind that Spark writes."""
+    visible = (name for name in folder.names() if not name.startswith((".", "_")))
+    return [name for name in visible if name.startswith("part-") or "=" in name]

@@ -31,12 +31,12 @@ def classify_feed(
     output: str,
     follow: bool,
 ) -> None:
-    """Append each complete reading to the store, tagged with its class.
+    """Append each complete reading that the store lacks, tagged with its class.
 
     Its status goes to the table ``messages``, and the log counts the statuses of each batch.
     Incomplete readings go to ``quarantine``.
     """
-    readings = distinct_readings(read_stream(spark, feed, SCHEMAS["grid_readings"]))
+    readings = distinct_readings(read_stream(spark, feed, SCHEMAS["grid_readings"], output))
     classified = readings.withColumn("predicted", classifier.likeliest_class())
 
     def deliver(batch: DataFrame, batch_id: BatchId) -> None:
@@ -54,7 +54,7 @@ def classify_feed(
         incomplete = batch.where(f"NOT {is_complete()}").drop("predicted")
         concurrently(
             spark,
-            lambda: PointStore(spark, store).append(points, batch_id),
+            lambda: PointStore(spark, store).append_new(points, "reading_id", batch_id),
             lambda: SnapshotTable(spark, f"{output}/messages").append(messages, batch_id),
             lambda: SnapshotTable(spark, f"{output}/quarantine").append(incomplete, batch_id),
         )

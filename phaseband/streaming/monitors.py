@@ -9,24 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 from phaseband.functions.grid import FEATURES, MEASURED, is_complete, rule_class
 from phaseband.functions.times import SECONDS_PER_HOUR, period_start, utc_day
 from phaseband.models.deployed import deployed_classifier
-from phaseband.operators.aggregates import summarize
+from phaseband.operators.aggregates import summarize, top_rows
 from phaseband.operators.episodes import MAX_GAP_SECONDS, alert_spans, merge_incidents
 from phaseband.operators.readings import distinct_readings, once_each, with_neutral_current
 from phaseband.plans.grid.scoring import with_reward
-from phaseband.sources.merges import by_folder, upsert
+from phaseband.sources.merges import by_folder, touched_parts, upsert
 from phaseband.sources.schemas import SCHEMAS
 from phaseband.sources.snapshots import BatchId, SnapshotTable
 from phaseband.sources.tables import table_in
 from phaseband.streaming.runner import for_each_batch, read_stream
-from phaseband.workspace import scratch_folder
+from phaseband.workspace import checkpointed, scratch_folder
+
+# A batch appends only its sensors' rows. One in this many drops those that newer ones have replaced.
+BATCHES_PER_REWRITE = 200
 
-SENSOR_BUCKETS = 8
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "5 minutes"
 
 # The name under which windows count classes 0 to 3.
 CLASS_COUNTS = ("n_normal", "n_line_ground", "n_line_line", "n_three_phase")
 
+LATEST_SCHEMA = (
+    "sensor_id bigint, reading_id bigint, read_at timestamp, predicted int, rule_class int, "
+    "reward double"
+)
 INCIDENT_SCHEMA = (
     "sensor_id bigint, started_at timestamp, ended_at timestamp, n_alerts bigint, worst_fault int"
 )
@@ -37,9 +43,10 @@ def track_latest_rewards(
 ) -> DataFrame:
     """Keep the table ``latest``: each sensor's newest complete reading, its classes and reward.
 
-    The state is one reading for each sensor, and only that one is scored.
+    The state is one reading for each sensor, and only that one is scored. A sensor's new row
+    supersedes its earlier ones, so read the table with ``show_latest_rewards``.
     """
-    usable = _feed(spark, feed).where(f"read_at IS NOT NULL AND {is_complete(MEASURED)}")
+    usable = _feed(spark, feed, output).where(f"read_at IS NOT NULL AND {is_complete(MEASURED)}")
     newest = summarize(
         with_neutral_current(usable),
         by=["sensor_id"],
@@ -48,8 +55,22 @@ def track_latest_rewards(
     latest = with_reward(newest, deployed_classifier(spark, models)).select(
         "sensor_id", "reading_id", "read_at", "predicted", "rule_class", "reward"
     )
-    bucket = f"pmod(hash(sensor_id), {SENSOR_BUCKETS})"
-    return _keep_current(latest, ["sensor_id"], bucket, output, "latest", follow)
+    table = SnapshotTable(spark, f"{output}/latest")
+
+    def supersede(batch: DataFrame, batch_id: BatchId) -> None:
+        table.append(by_folder(table, batch), batch_id)
+        if (batch_id.number + 1) % BATCHES_PER_REWRITE == 0:
+            table.replace(by_folder(table, show_latest_rewards(spark, output)))
+
+    for_each_batch(latest, supersede, output, follow, mode="update")
+    table.set_aside_unused()
+    return show_latest_rewards(spark, output)
+
+
+def show_latest_rewards(spark: SparkSession, output: str) -> DataFrame:
+    """Each sensor's current row of the table that ``track_latest_rewards`` keeps in ``output``."""
+    rows = SnapshotTable(spark, f"{output}/latest").read(schema=LATEST_SCHEMA)
+    return top_rows(rows, ["sensor_id"], "read_at DESC, reading_id DESC", 1, "age").drop("age")
 
 
 def stream_latest_reward(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +83,7 @@ def track_reward_totals(
     spark: SparkSession, feed: str, models: str, output: str, follow: bool = False
 ) -> DataFrame:
     """Keep the table ``totals``: the classifier's agreement with the rule, by hour of arrival."""
-    readings = distinct_readings(_feed(spark, feed).where(is_complete(MEASURED)))
+    readings = distinct_readings(_feed(spark, feed, output).where(is_complete(MEASURED)))
     totals = summarize(
         with_reward(readings, deployed_classifier(spark, models)),
         by=[f"{period_start('received_at', SECONDS_PER_HOUR)} AS hour_start", "rule_class"],
@@ -84,7 +105,7 @@ def track_window_counts(
 ) -> DataFrame:
     """Keep the table ``windows``: counts of each rule class over sliding windows of sensor time."""
     counts = summarize(
-        once_each(_timed_classes(_feed(spark, feed)).drop("sensor_id")),
+        once_each(_timed_classes(_feed(spark, feed, output)).drop("sensor_id")),
         by=[f"window(read_at, '{WINDOW_LENGTH}', '{WINDOW_SLIDE}')"],
         **{name: f"count_if(fault_type = {fault})" for fault, name in enumerate(CLASS_COUNTS)},
         fault_share="count_if(fault_type != 0) / count(*)",
@@ -105,22 +126,31 @@ def track_incidents(spark: SparkSession, feed: str, output: str, follow: bool =
 
     A late alert can join two incidents. Spark's session windows would have to emit every incident
     in every batch to allow that, so the table itself is the state. It is laid out by the day on
-    which incidents end, and a batch reopens only the days that its earliest alert can reach.
+    which incidents end, and a batch reopens only its own sensors' incidents within reach of its
+    earliest alert, and rewrites only the days on which one of them changes.
     """
-    alerts = once_each(_timed_classes(_feed(spark, feed)).where("fault_type != 0"))
-    location = f"{output}/incidents"
+    alerts = once_each(_timed_classes(_feed(spark, feed, output)).where("fault_type != 0"))
+    table = SnapshotTable(spark, f"{output}/incidents", partition_by=["ended_day"])
+
+    def dated(incidents: DataFrame) -> DataFrame:
+        return incidents.selectExpr("*", f"{utc_day('ended_at')} AS ended_day")
 
     def absorb(batch: DataFrame, batch_id: BatchId) -> None:
-        table = SnapshotTable(spark, location, partition_by=["ended_day"])
         reach = f"min(read_at) - INTERVAL {MAX_GAP_SECONDS} SECONDS"
         (first_day,) = batch.selectExpr(f"string({utc_day(reach)})").first()
-        days = [day for day in table.parts() if day >= first_day]
-        merged = merge_incidents(table.read(days, INCIDENT_SCHEMA).unionByName(alert_spans(batch)))
-        dated = merged.selectExpr("*", f"{utc_day('ended_at')} AS ended_day")
-        table.replace(by_folder(table, dated), days, batch_id)
+        in_reach = table.read([day for day in table.parts() if day >= first_day], INCIDENT_SCHEMA)
+        sensors = batch.select("sensor_id").distinct()
+        before = in_reach.join(sensors, "sensor_id", "left_semi")
+        after = checkpointed(merge_incidents(before.unionByName(alert_spans(batch))))
+        days = touched_parts(table, dated(after.subtract(before).union(before.subtract(after))))
+        others = table.read(days, INCIDENT_SCHEMA).join(sensors, "sensor_id", "left_anti")
+        rows = dated(others.unionByName(after))
+        changed = rows.where(rows["ended_day"].cast("string").isin(days))
+        table.replace(by_folder(table, changed), days, batch_id)
 
     for_each_batch(alerts, absorb, output, follow)
-    return SnapshotTable(spark, location).read(schema=INCIDENT_SCHEMA)
+    table.set_aside_unused()
+    return table.read(schema=INCIDENT_SCHEMA)
 
 
 def stream_fault_incidents(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,8 +160,8 @@ def stream_fault_incidents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _feed(spark: SparkSession, location: str) -> DataFrame:
-    return read_stream(spark, location, SCHEMAS["grid_readings"])
+def _feed(spark: SparkSession, location: str, output: str) -> DataFrame:
+    return read_stream(spark, location, SCHEMAS["grid_readings"], output)
 
 
 def _timed_classes(feed: DataFrame) -> DataFrame:
@@ -148,4 +178,5 @@ def _keep_current(
     for_each_batch(
         placed, lambda batch, _: upsert(table, batch, keys), output, follow, mode="update"
     )
+    table.set_aside_unused()
     return table.read(schema=changes.schema)

@@ -31,9 +31,10 @@ def ingest_writes(
         if (batch.number + 1) % BATCHES_PER_REWRITE == 0:
             target.settle()
 
-    arriving = read_stream(spark, writes, SCHEMAS["point_writes"])
+    arriving = read_stream(spark, writes, SCHEMAS["point_writes"], output)
     for_each_batch(arriving, apply, output, follow, prepare=decode_writes)
     target.settle()
+    target.set_aside_unused()
     return target.read().select(*ADDRESS, "write_id", *CONTENT)
 
 

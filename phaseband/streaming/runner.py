@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from phaseband.session import is_single_machine
-from phaseband.sources.files import Location
-from phaseband.sources.snapshots import BatchId
+from phaseband.sources.files import REPLACED, Document, Location
+from phaseband.sources.snapshots import BatchId, SnapshotTable
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +30,20 @@ STATE_SETTINGS = {
 }
 
 
-def read_stream(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A folder of Parquet files, or a single file, as a stream with a declared schema."""
+def read_stream(spark: SparkSession, location: str, schema: str, output: str) -> DataFrame:
+    """A folder of Parquet files, or a single file, as a stream with a declared schema.
+
+    A stream takes every new file for new rows. So it refuses a table that jobs merge into, and one
+    that was replaced after the job with this ``output`` had begun to read it.
+    """
+    if SnapshotTable(spark, location).exists():
+        raise ValueError(f"Merges rewrite the files of {location}, so it cannot be streamed.")
+    source = {"replaced": sorted(Location(spark, f"{location}/{REPLACED}").names())}
+    first_seen = Document(spark, f"{output}/source")
+    if not first_seen.edition:
+        first_seen.save(source)
+    if not set(source["replaced"]) <= set(first_seen.load()["replaced"]):
+        raise ValueError(f"{location} has been replaced. Start again with a new output folder.")
     if Location(spark, location).is_file():
         # The file source takes folders and patterns only.
         folder, _, name = location.rpartition("/")

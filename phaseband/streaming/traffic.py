@@ -6,6 +6,7 @@ from phaseband.functions.arrays import array_of
 from phaseband.functions.literals import text
 from phaseband.functions.numbers import finite
 from phaseband.models.deployed import deployed_regressor
+from phaseband.models.fitted import CompactRegressor
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.cleaning import clean_traffic
 from phaseband.operators.copies import without_copies
@@ -21,7 +22,7 @@ def clean_measurements(
     spark: SparkSession, source: str, output: str, follow: bool = False
 ) -> DataFrame:
     """Append raw measurements to the typed table ``traffic``. Bad cells become null; rows stay."""
-    raw = read_stream(spark, source, SCHEMAS["traffic_text"])
+    raw = read_stream(spark, source, SCHEMAS["traffic_text"], output)
     return append_to_files(clean_traffic(raw, keep=["row_id"]), output, "traffic", follow)
 
 
@@ -41,9 +42,12 @@ def answer_requests(
     follow: bool = False,
 ) -> DataFrame:
     """Append a deployed model's answer to each request, once, to the table ``predictions``."""
-    arriving = read_stream(spark, requests, SCHEMAS["traffic_requests"])
+    arriving = read_stream(spark, requests, SCHEMAS["traffic_requests"], output)
     first_tries = without_copies(arriving.drop("time_of_day"), "request_id")
-    answers = deployed_regressor(spark, models, model).predict(first_tries).selectExpr(
+    regressor = deployed_regressor(spark, models, model)
+    if not isinstance(regressor, CompactRegressor):
+        raise ValueError(f"{model} is too large to score a stream; use it in a batch job.")
+    answers = regressor.predict(first_tries).selectExpr(
         "request_id", f"{finite('required_bandwidth')} AS required_bandwidth", "predicted"
     )
     return append_to_files(answers, output, "predictions", follow)
@@ -59,7 +63,7 @@ def track_statistics(
     spark: SparkSession, traffic: str, output: str, follow: bool = False
 ) -> DataFrame:
     """Keep the table ``statistics``: what z-score and min-max scaling would be fitted on by now."""
-    rows = read_stream(spark, traffic, SCHEMAS["traffic"])
+    rows = read_stream(spark, traffic, SCHEMAS["traffic"], output)
     present = rows.selectExpr(*(f"{finite(name)} AS {name}" for name in MEASURES))
     each = array_of(f"struct({text(name)} AS feature, {statistics_of(name)})" for name in MEASURES)
     statistics = summarize(present, features=each).selectExpr("inline(features)")
@@ -71,6 +75,7 @@ def track_statistics(
         follow,
         mode="complete",
     )
+    table.set_aside_unused()
     return table.read(schema=statistics.schema)
 
 

@@ -14,8 +14,9 @@ from phaseband.plans.grid import scoring, store, store_sql
 from phaseband.sources.files import Document
 from phaseband.sources.point_store import PointStore
 from phaseband.sources.tables import load, read_table, table_in
+from phaseband.streaming.detection import score_feed
 from tests.awkward_tables import write_body
-from tests.support import assert_rows, at, frame, run_sql, stop_at_call, tuples
+from tests.support import assert_rows, at, deliver, frame, run_sql, stop_at_call, tuples
 
 
 @pytest.fixture
@@ -107,13 +108,13 @@ def test_appending_a_backlog_again_adds_nothing_and_rewrites_nothing(spark, awkw
     for _ in range(2):
         summary = store.append_backlog(spark, table_in(awkward_folder, "grid_readings"), filled)
         assert_rows(summary, run_sql(awkward_folder, store_sql.POINTS_BY_DAY_AND_TAG))
-    before = PointStore(spark, filled).read()
-    assert old_files < set(before.inputFiles())
+    files, before = PointStore(spark, filled).read().inputFiles(), tuples(PointStore(spark, filled).read())
+    assert old_files < set(files)
 
     upkeep.compact_table(spark, filled)
     after = PointStore(spark, filled).read()
     assert_rows(after, before)
-    assert len(after.inputFiles()) < len(before.inputFiles())
+    assert len(after.inputFiles()) < len(files)
 
 
 def test_a_stopped_merge_loses_nothing_and_can_be_repeated(spark, awkward_folder, filled, tmp_path):
@@ -160,7 +161,7 @@ def test_staged_writes_read_as_merged_before_during_and_after_settling(
     assert_merged()
     PointStore(spark, filled).settle()
     assert_merged()
-    assert not any("/staged/" in path for path in PointStore(spark, filled).read().inputFiles())
+    assert not any("/_staged/" in path for path in PointStore(spark, filled).read().inputFiles())
 
 
 def test_a_stopped_backfill_ends_in_the_same_store(spark, awkward_folder, filled):
@@ -181,7 +182,8 @@ def test_retried_writes_do_not_undo_a_backfill(spark, awkward_folder, filled, tm
     writes = table_in(awkward_folder, "point_writes")
     store.merge_writes(spark, writes, filled, f"{tmp_path}/refused")
     assert not store.rescore_store(spark, filled, awkward_folder).where("changed").isEmpty()
-    backfilled = PointStore(spark, filled).read()
+    backfilled = tuples(PointStore(spark, filled).read())
+    assert spark.read.parquet(filled).count() == len(backfilled)
     store.merge_writes(spark, writes, filled, f"{tmp_path}/refused")
     assert_rows(PointStore(spark, filled).read(), backfilled)
 
@@ -197,3 +199,60 @@ def test_the_newest_point_is_found_in_a_store_and_an_empty_store_has_none(
         load(spark, awkward_folder, "grid_points").limit(0)
     )
     assert_rows(scoring.reward_latest_point(spark, f"{tmp_path}/empty", awkward_folder), [])
+
+
+def test_a_repeated_extra_key_leaves_a_write_valid(spark):
+    body = write_body().replace("{", '{"note": 1, "note": 2, ')
+    writes = frame(spark, [(1, 1, at(0), body)], "point_writes")
+    assert_rows(decode_writes(writes).select("fault_type", *FEATURES), [decoded_in_python(body)])
+
+
+def test_backlogs_merges_and_the_stream_never_store_a_reading_again(spark, small_folder, tmp_path):
+    def reading(reading_id, seconds):
+        return reading_id, 1, at(seconds), at(seconds), 230, 230, 230, 1, 1, 1, 50
+
+    def stored():
+        return PointStore(spark, location).read().select("reading_id", "write_id")
+
+    location = f"{tmp_path}/store"
+    feed = deliver(tmp_path / "feed", [reading(1, 0), reading(2, 0), reading(3, 9)], "grid_readings")
+    writes = deliver(tmp_path / "writes", [(7, 1, at(0), write_body())], "point_writes")
+    store.append_backlog(spark, feed, location)
+    store.merge_writes(spark, writes, location, f"{tmp_path}/refused")
+    store.append_backlog(spark, feed, location)
+    assert_rows(stored(), [(2, 7), (3, None)])
+    deliver(tmp_path / "feed", [reading(4, 5)], "grid_readings")
+    score_feed(spark, small_folder, feed, location, f"{tmp_path}/out")
+    assert_rows(stored(), [(2, 7), (3, None), (4, None)])
+
+
+def test_compaction_changes_no_point_and_leaves_one_file_for_each_day_and_tag(spark, folder):
+    found = store.point_store_compaction(spark, folder).toArrow()
+    assert_rows(found.drop_columns(["files_before", "files_after"]), load(spark, folder, "grid_points"))
+    points = found.to_pandas()
+    times = points.point_time.dt.tz_convert("UTC")
+    hours = times.dt.hour.groupby([times.dt.date, points.fault_type], dropna=False)
+    assert (points.files_before >= hours.transform("nunique")).all()
+    assert set(points.files_after) == {1}
+
+
+def test_a_stopped_compaction_loses_nothing_and_compact_folders_stay_untouched(spark, filled):
+    def files():
+        return set(PointStore(spark, filled).read().inputFiles())
+
+    compact = files()
+    PointStore(spark, filled).append(
+        frame(spark, [(-5, 1, at(1), "1", *[0.0] * 8)], "grid_points")
+    )
+    before = tuples(PointStore(spark, filled).read())
+    with stop_at_call(Document, "save", 1):
+        upkeep.compact_table(spark, filled)
+    assert_rows(PointStore(spark, filled).read(), before)
+
+    upkeep.compact_table(spark, filled)
+    compacted = files()
+    assert len(compacted - compact) == len(compact - compacted) == 1
+    assert_rows(PointStore(spark, filled).read(), before)
+    assert spark.read.parquet(filled).count() == len(before)
+    upkeep.compact_table(spark, filled)
+    assert files() == compacted

@@ -13,7 +13,8 @@ from phaseband.plans.grid import store_sql
 from phaseband.plans.grid.features_sql import IS_COMPLETE, READINGS
 from phaseband.sources.files import Document
 from phaseband.sources.point_store import PointStore
-from phaseband.sources.tables import read_table, table_in
+from phaseband.sources.snapshots import SnapshotTable
+from phaseband.sources.tables import load, publish, read_table, table_in
 from phaseband.streaming import (
     detection,
     detection_sql,
@@ -53,8 +54,8 @@ def forget_last_commit(output):
         path.unlink()
 
 
-def alert(reading_id, seconds, volts=(10, 230, 230)):
-    return (reading_id, 1, at(seconds), at(seconds), *volts, 1, 1, 1, 50)
+def alert(reading_id, seconds, volts=(10, 230, 230), sensor=1):
+    return (reading_id, sensor, at(seconds), at(seconds), *volts, 1, 1, 1, 50)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -94,6 +95,44 @@ def test_a_late_alert_joins_two_incidents_across_midnight(spark, tmp_path):
     assert_rows(monitors.track_incidents(spark, feed, f"{tmp_path}/out"), expected)
 
 
+def test_a_late_alert_rewrites_only_the_day_whose_incidents_change(spark, tmp_path):
+    alerts = [alert(10 * day + n, 86_400 * day + 500, sensor=n) for day in range(3) for n in (1, 2)]
+    feed = deliver(tmp_path / "feed", alerts, "grid_readings")
+    before = set(monitors.track_incidents(spark, feed, f"{tmp_path}/out").inputFiles())
+    deliver(tmp_path / "feed", [alert(99, 520)], "grid_readings")
+    after = monitors.track_incidents(spark, feed, f"{tmp_path}/out")
+    [rewritten] = before.difference(after.inputFiles())
+    assert "ended_day=2025-03-02" in rewritten
+    assert_rows(after.groupBy("n_alerts").count(), [(1, 5), (2, 1)])
+
+
+def test_a_batch_of_few_sensors_writes_only_their_rows(spark, small_folder, tmp_path, monkeypatch):
+    def after(*alerts):
+        feed = deliver(tmp_path / "feed", alerts, "grid_readings")
+        latest = monitors.track_latest_rewards(spark, feed, small_folder, f"{tmp_path}/out")
+        written = spark.read.parquet(f"{tmp_path}/out/latest").count()
+        return (*latest.selectExpr("count(*)", "max(reading_id)").first(), written)
+
+    monkeypatch.setattr(monitors, "BATCHES_PER_REWRITE", 3)
+    assert after(*(alert(n, 0, sensor=n) for n in range(50))) == (50, 49, 50)
+    assert after(alert(70, 5, sensor=3), alert(71, 5, sensor=4)) == (50, 71, 52)
+    assert after(alert(72, 6, sensor=3)) == (50, 72, 50)
+
+
+def test_a_stream_counts_a_rerun_table_once_or_refuses_it(spark, small_folder, tmp_path):
+    rows, table = load(spark, small_folder, "traffic"), f"{tmp_path}/table"
+    for _ in range(2):
+        publish(rows, table)
+    found = traffic.track_statistics(spark, table, f"{tmp_path}/out")
+    assert_rows(found.selectExpr("n_values + n_missing").distinct(), [(rows.count(),)])
+    publish(rows, table)
+    with pytest.raises(ValueError, match="has been replaced"):
+        traffic.track_statistics(spark, table, f"{tmp_path}/out")
+    SnapshotTable(spark, f"{tmp_path}/merged").append(rows)
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        traffic.track_statistics(spark, f"{tmp_path}/merged", f"{tmp_path}/other")
+
+
 @pytest.mark.parametrize(
     "job", [monitors.track_window_counts, monitors.track_incidents, traffic.clean_measurements]
 )

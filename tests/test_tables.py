@@ -2,13 +2,17 @@
 
 import gzip
 from datetime import date
+from functools import partial
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from phaseband.plans.traffic.exports import ingest_exports, prepare_optional_columns
-from phaseband.sources.csv_files import read_lines
-from phaseband.sources.files import Document
+from phaseband.plans.upkeep import compact_table
+from phaseband.sources import csv_files
+from phaseband.sources.files import Document, Location
 from phaseband.sources.merges import append_new, by_folder, upsert
 from phaseband.sources.snapshots import BatchId, SnapshotTable
 from phaseband.sources.tables import publish, read_table
@@ -30,15 +34,25 @@ def test_a_document_is_its_newest_edition(spark, tmp_path):
         assert Document(spark, str(tmp_path)).load() == {"number": number}
 
 
-def test_a_rerun_replaces_the_table_and_deletes_nothing(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not the table's")
-    first = publish(spark.range(3), str(tmp_path))
+def test_a_rerun_replaces_the_table_for_every_reader_and_deletes_nothing(spark, tmp_path):
+    (tmp_path / "_notes.txt").write_text("not the table's")
+    publish(spark.range(3), str(tmp_path))
     publish(spark.range(5, 7), str(tmp_path))
-    assert_rows(read_table(spark, str(tmp_path)), [(5,), (6,)])
-    assert_rows(first, [(0,), (1,), (2,)])
-    assert (tmp_path / "notes.txt").exists()
-    [unused] = SnapshotTable(spark, str(tmp_path)).unused_folders()
-    assert all(unused in path for path in first.inputFiles())
+    for read in (partial(read_table, spark), spark.read.parquet, pq.read_table):
+        assert_rows(read(str(tmp_path)), [(5,), (6,)])
+    assert (tmp_path / "_notes.txt").exists()
+    [replaced] = (tmp_path / "_replaced").iterdir()
+    assert_rows(spark.read.parquet(str(replaced)), [(0,), (1,), (2,)])
+
+
+def test_a_stop_while_replacing_is_noticed_and_mended_by_a_rerun(spark, tmp_path):
+    publish(dated(spark, (1, "a", 1)), str(tmp_path), ["day"])
+    with stop_at_call(Location, "move", 3):
+        publish(dated(spark, (2, "b", 2)), str(tmp_path), ["day"])
+    with pytest.raises(FileNotFoundError, match="Run it again"):
+        read_table(spark, str(tmp_path))
+    assert publish(dated(spark), str(tmp_path), ["day"]).isEmpty()
+    assert read_table(spark, str(tmp_path)).isEmpty()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -64,13 +78,24 @@ def test_a_replayed_batch_is_written_once(spark, tmp_path):
     assert read_table(spark, str(tmp_path)).count() == 3
 
 
-def test_many_appends_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("phaseband.sources.snapshots.FOLDED_WRITES", (3, 9))
-    table = SnapshotTable(spark, str(tmp_path), ["day"])
-    for number in range(13):
-        table.append(dated(spark, (number, "x", 1 + number % 2)), BatchId("a", number))
-    assert_rows(table.read().select("id"), [(number,) for number in range(13)])
-    assert len(list(tmp_path.glob("write=*"))) - len(table.unused_folders()) == 3
+def test_appends_leave_all_earlier_files_in_use(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path))
+    for number in range(70):
+        table.append(spark.range(number, number + 1, 1, 1), BatchId("a", number))
+    assert len(table.read().inputFiles()) == len(list(tmp_path.glob("write=*"))) == 70
+    assert_rows(compact_table(spark, str(tmp_path)), [(70, 1)])
+    SnapshotTable(spark, str(tmp_path)).append(spark.range(1), BatchId("a", 69))
+    assert_rows(read_table(spark, str(tmp_path)), [(number,) for number in range(70)])
+    assert len(list(tmp_path.rglob("part-*"))) == 1
+
+
+def test_compaction_deletes_nothing_that_another_run_wrote(spark, tmp_path, monkeypatch):
+    for number in range(2):
+        SnapshotTable(spark, str(tmp_path)).append(spark.range(number, number + 1, 1, 1))
+    monkeypatch.setattr("phaseband.sources.snapshots._own_writes", set())
+    compact_table(spark, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert len(list((tmp_path / "_replaced").rglob("part-*"))) == 2
 
 
 def test_a_hot_folder_of_a_large_table_is_written_by_many_tasks(spark, tmp_path, monkeypatch):
@@ -103,7 +128,11 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     session.conf.set("spark.sql.files.openCostInBytes", "1")
     expected = [(1, number, line) for number, line in enumerate(large, start=1)]
-    assert_rows(read_lines(session, str(tmp_path), "csv"), [*expected, (2, 1, "only")])
+    with mock.patch.object(csv_files, "lookup_join", wraps=csv_files.lookup_join) as joined:
+        lines = csv_files.read_lines(session, str(tmp_path), "csv")
+    assert_rows(lines, [*expected, (2, 1, "only")])
+    numbering = joined.call_args.args[1]._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in numbering
 
 
 def test_a_csv_folder_is_ingested_once_however_often_the_job_runs(spark, tmp_path):
@@ -114,9 +143,10 @@ def test_a_csv_folder_is_ingested_once_however_often_the_job_runs(spark, tmp_pat
     for _ in range(2):
         ingest_exports(spark, str(source), f"{tmp_path}/out", "csv")
     typed = (1, 2, "09:05:03", "web, fast", -80.0, None, 0.5, 2.0)
-    assert_rows(read_table(spark, f"{tmp_path}/out/traffic"), [typed])
+    assert_rows(read_table(spark, f"{tmp_path}/out/traffic").drop("status", "line"), [typed])
     refused = [(1, 4, "bad_line", "short,line"), (2, 2, "bad_header", "1:1:1,5")]
-    assert_rows(read_table(spark, f"{tmp_path}/out/quarantine"), refused)
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert_rows(quarantine.select("file_id", "line_no", "status", "line"), refused)
 
 
 def test_each_file_goes_through_the_steps_whose_columns_it_has(spark, tmp_path, caplog):
