@@ -2,11 +2,13 @@
 
 import argparse
 import inspect
+import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,30 +24,26 @@ _OPTION_TYPES = {
     int: {"type": int},
     bool: {"action": "store_true"},
     datetime | None: {"type": datetime.fromisoformat},
+    Sequence[str]: {"nargs": "+"},
+    dict | None: {"type": json.loads, "metavar": "JSON"},
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of ``plans`` and ``streaming`` that take a session and return a table."""
-    modules = (
-        import_module(found.name)
-        for package in (plans, streaming)
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-        if found.name != f"{streaming.__name__}.runner"
-    )
+def commands(modules: Sequence[ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that take a session and return a table; by default those of all job modules."""
     return {
         name.replace("_", "-"): function
-        for module in modules
+        for module in modules or _job_modules()
         for name, function in inspect.getmembers(module, _is_command)
         if function.__module__ == module.__name__
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
     """A parser with one subcommand for each job and query."""
     parser = argparse.ArgumentParser(prog="phaseband", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         description = inspect.getdoc(function).replace("``", "")
         command = subparsers.add_parser(
             name, help=description.splitlines()[0], description=description
@@ -65,9 +63,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = (),
+) -> None:
     """Run one command, in a new session unless one is given."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     function, location = options.pop("function"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("phaseband").setLevel(logging.INFO)
@@ -78,6 +80,13 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         result.show(ROWS_SHOWN, truncate=False)
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for package in (plans, streaming):
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            if not found.name.endswith((".runner", "_sql")):
+                yield import_module(found.name)
+
+
 def _is_command(member: object) -> bool:
     if not inspect.isfunction(member) or member.__name__.startswith("_"):
         return False

@@ -19,33 +19,49 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from phaseband.functions.grid import FEATURES
+from phaseband.functions.literals import text
 from phaseband.models.fitted import CompactRegressor, FaultClassifier
+from phaseband.models.knn import NeighbourRegressor
 from phaseband.models.predictors import Examples, KernelMachine, Network, TreeEnsemble
+from phaseband.models.saving import Model, Regressor
 from phaseband.operators.arrow import matrix, vector
 from phaseband.operators.encoding import Categories, InputEncoder
 from phaseband.operators.scaling import Scaler
 from phaseband.operators.sizing import collect_bounded
 from phaseband.session import concurrently
-from phaseband.sources.files import Location
 from phaseband.sources.schemas import APPLICATION, MEASURES
-from phaseband.sources.tables import load, table_in
+from phaseband.sources.tables import load
 
 FAULT_MODEL = "fault_net"
 
-# Deployed models travel to every task, so their tables are held to these sizes. Models that grow
-# with their training data stay tables instead: see ForestRegressor and NeighbourRegressor.
-MAX_TABLE_BYTES = 128 << 20
-MAX_TABLE_ROWS = 200_000
+TABLE_OF_KIND = {
+    "layers": "model_units",
+    "trees": "model_trees",
+    "kernel": "model_points",
+    "neighbours": "model_points",
+}
+
+# A deployed model travels to every task, so it may hold only so many numbers. Examples beyond those
+# that a task can compare each row with stay a table, and are joined.
+MAX_MODEL_VALUES = 16_000_000
+MAX_CARRIED_EXAMPLES = 4_096
+MAX_MODELS = 10_000
+
+_N_VALUES = {
+    "model_units": "size(weights) + 1",
+    "model_trees": "5 * size(input_nos)",
+    "model_points": "size(coords) + 1",
+}
 
 
 def deployed_regressors(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
-) -> dict[str, CompactRegressor]:
+) -> dict[str, Regressor]:
     """The named bandwidth models, or all of them in the order of their registration."""
     return deployed_models(spark, folder, ["bandwidth"], names)
 
 
-def deployed_regressor(spark: SparkSession, folder: str, name: str) -> CompactRegressor:
+def deployed_regressor(spark: SparkSession, folder: str, name: str) -> Regressor:
     """One bandwidth model."""
     return deployed_regressors(spark, folder, [name])[name]
 
@@ -62,38 +78,40 @@ def deployed_models(
     folder: str,
     tasks: Sequence[str] = ("bandwidth", "fault"),
     names: Sequence[str] | None = None,
-) -> dict[str, CompactRegressor | FaultClassifier]:
+) -> dict[str, Model]:
     """The named models of the given tasks, or all of them in the order of their registration."""
-    registry = _fetch(spark, folder, "saved_models").sort_by("model_order").to_pylist()
-    known = {entry["model_name"]: entry for entry in registry if entry["task"] in tasks}
+    entries = registry(spark, folder)
+    known = {entry["model_name"]: entry for entry in entries if entry["task"] in tasks}
     wanted = list(known if names is None else names)
     if not wanted or not known.keys() >= set(wanted):
         raise LookupError(
             f"Wanted {wanted or 'a model'}, but for {tasks} {folder} has {list(known)}."
         )
-    needed = sorted({_KINDS[known[name]["kind"]][0] for name in wanted})
-    fetched = concurrently(spark, *(partial(_fetch, spark, folder, table) for table in needed))
-    tables = dict(zip(needed, fetched, strict=True))
-    return {name: _model(known[name], tables) for name in wanted}
-
-
-def _fetch(spark: SparkSession, folder: str, table: str) -> pa.Table:
-    if Location(spark, table_in(folder, table)).stored_bytes() > MAX_TABLE_BYTES:
-        raise ValueError(f"{table} is over {MAX_TABLE_BYTES:,} bytes, too large to send to tasks.")
-    return collect_bounded(load(spark, folder, table), MAX_TABLE_ROWS, f"rows in {table}")
-
-
-def _model(entry: dict, tables: dict[str, pa.Table]) -> CompactRegressor | FaultClassifier:
-    table, build = _KINDS[entry["kind"]]
-    predictor = build(entry, tables[table].filter(pc.field("model_name") == entry["model_name"]))
+    loaded = concurrently(spark, *(partial(_model, spark, folder, known[name]) for name in wanted))
+    return dict(zip(wanted, loaded, strict=True))
+
+
+def registry(spark: SparkSession, folder: str) -> list[dict]:
+    """The rows of ``saved_models``, in the order of registration."""
+    entries = collect_bounded(load(spark, folder, "saved_models"), MAX_MODELS, "deployed models")
+    return entries.sort_by("model_order").to_pylist()
+
+
+def _model(spark: SparkSession, folder: str, entry: dict) -> Model:
+    name, kind, table = entry["model_name"], entry["kind"], TABLE_OF_KIND[entry["kind"]]
+    columns = FEATURES if entry["task"] == "fault" else MEASURES
+    scaler = Scaler(list(columns), entry["centers"], entry["spreads"])
+    encoder = InputEncoder(scaler, Categories(APPLICATION, entry["categories"]))
+    rows = load(spark, folder, table).where(f"model_name = {text(name)}")
+    n_rows, n_values = rows.selectExpr("count(*)", f"sum({_N_VALUES[table]})").first()
+    if kind == "neighbours" and n_rows > MAX_CARRIED_EXAMPLES:
+        return NeighbourRegressor.of_points(encoder, rows)
+    if n_values > MAX_MODEL_VALUES:
+        raise ValueError(f"{name} holds {n_values:,} numbers, too large to send to tasks.")
+    predictor = _BUILDERS[kind](entry, rows.toArrow())
     if entry["task"] == "fault":
-        return FaultClassifier(
-            Scaler(list(FEATURES), entry["centers"], entry["spreads"]), predictor
-        )
-    scaler = Scaler(list(MEASURES), entry["centers"], entry["spreads"])
-    return CompactRegressor(
-        InputEncoder(scaler, Categories(APPLICATION, entry["categories"])), predictor
-    )
+        return FaultClassifier(scaler, predictor)
+    return CompactRegressor(encoder, predictor)
 
 
 def _network(entry: dict, units: pa.Table) -> Network:
@@ -142,9 +160,4 @@ def _examples(entry: dict, points: pa.Table) -> Examples:
     return Examples(*_points(points))
 
 
-_KINDS = {
-    "layers": ("model_units", _network),
-    "trees": ("model_trees", _trees),
-    "kernel": ("model_points", _kernel),
-    "neighbours": ("model_points", _examples),
-}
+_BUILDERS = {"layers": _network, "trees": _trees, "kernel": _kernel, "neighbours": _examples}

@@ -11,6 +11,7 @@ from phaseband.models.fitted import TrainingSet
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.encoding import InputEncoder
 from phaseband.operators.neighbours.join import nearest_neighbours
+from phaseband.operators.ordering import RowOrder
 
 DEFAULT_NEIGHBOURS = 5
 
@@ -39,6 +40,24 @@ class NeighbourRegressor:
         neighbours = nearest_neighbours(self.encoder.encode(rows, key), self.examples, self.k)
         return rows.join(mean_labels(neighbours, [self.k]).toDF(key, "predicted"), key, "left")
 
+    def points(self) -> DataFrame:
+        """The examples as full input vectors, numbered from 0 in the order of their keys."""
+        numbered = RowOrder.by(self.examples, "key").indexed("point_no")
+        coords = f"{self.encoder.features()} AS coords"
+        return numbered.selectExpr("point_no", coords, "label AS point_value")
+
+    @classmethod
+    def of_points(cls, encoder: InputEncoder, points: DataFrame) -> Self:
+        """The model whose ``points`` these are."""
+        indicators = f"slice(coords, {encoder.n_measures + 1}, size(coords))"
+        examples = points.selectExpr(
+            "point_no AS key",
+            f"slice(coords, 1, {encoder.n_measures}) AS measures",
+            f"int(array_position({indicators}, 1D)) - 1 AS category",
+            "point_value AS label",
+        )
+        return cls(encoder, examples)
+
     def export(self, location: str) -> dict:
         """Write the examples below ``location`` and describe the model as plain data."""
         folder = f"examples-{uuid.uuid4().hex[:12]}"

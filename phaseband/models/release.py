@@ -1,54 +1,80 @@
-"""Writing models as the four tables from which ``deployed`` loads them."""
+"""Writing models into the four tables from which ``deployed`` loads them."""
 
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from functools import partial
+from itertools import count, pairwise
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from phaseband.functions.literals import constant_array, text
+from phaseband.models.deployed import TABLE_OF_KIND, registry
 from phaseband.models.fitted import CompactRegressor, FaultClassifier
+from phaseband.models.forest.regression import ForestRegressor
+from phaseband.models.knn import DEFAULT_NEIGHBOURS, NeighbourRegressor
 from phaseband.models.predictors import Examples, KernelMachine, Network, TreeEnsemble
-from phaseband.operators.aggregates import summary_table
+from phaseband.models.saving import Model
+from phaseband.operators.aggregates import summarize, summary_table
+from phaseband.session import concurrently
 from phaseband.sources.schemas import SCHEMAS
-from phaseband.sources.tables import table_in
+from phaseband.sources.tables import load, publish, table_in
 
 
-def write_release(
-    spark: SparkSession, models: Mapping[str, CompactRegressor | FaultClassifier], folder: str
-) -> None:
-    """Write the named models, in order, to a folder that has no model tables yet.
+def write_release(spark: SparkSession, models: Mapping[str, Model], base: str, folder: str) -> None:
+    """Publish the model tables of the folder ``base``, with the named models added, in ``folder``.
 
-    A release never changes, so running jobs keep their models and going back is a change of folder.
-    The registry is written last, so half a release cannot be loaded.
+    A model takes the place and the order of its namesake, and the others count on from the last.
+    Models that are tables themselves are never fetched. A rerun replaces the release.
     """
-    tables = {"model_units": [], "model_trees": [], "model_points": [], "saved_models": []}
-    for order, (name, model) in enumerate(models.items(), start=1):
-        match model:
-            case FaultClassifier(scaler, predictor):
-                task, categories = "fault", []
-            case CompactRegressor(encoder, predictor):
-                task, scaler, categories = "bandwidth", encoder.scaler, encoder.categories.values
-            case _:
-                raise TypeError(f"{name} grows with its training data and cannot be sent to tasks.")
-        intercept = tree_weight = gamma = 0.0
-        match predictor:
-            case Network():
-                kind, table, rows = "layers", "model_units", _units(predictor)
-            case TreeEnsemble(intercept=intercept, tree_weight=tree_weight):
-                kind, table, rows = "trees", "model_trees", _trees(predictor)
-            case KernelMachine(points, values, intercept, gamma):
-                kind, table, rows = "kernel", "model_points", _points(points, values)
-            case Examples(points, values):
-                kind, table, rows = "neighbours", "model_points", _points(points, values)
-        tables[table] += [(name, *row) for row in rows]
-        inputs = (scaler.centers, scaler.spreads, categories)
-        tables["saved_models"].append(
-            (name, order, task, kind, *inputs, intercept, tree_weight, gamma)
-        )
-    for table, rows in tables.items():
-        summary_table(spark, rows, SCHEMAS[table]).coalesce(1).write.parquet(
-            table_in(folder, table)
-        )
+    entries = {entry["model_name"]: tuple(entry.values()) for entry in registry(spark, base)}
+    orders = count(max((entry[1] for entry in entries.values()), default=0) + 1)
+    tables = {name: load(spark, base, name) for name in TABLE_OF_KIND.values()}
+    tables = {name: rows.where(~rows.model_name.isin(*models)) for name, rows in tables.items()}
+    for name, model in models.items():
+        kind, constants, rows = _content(model)
+        table = TABLE_OF_KIND[kind]
+        if isinstance(rows, DataFrame):
+            added = rows.selectExpr(text(name), "*")
+        else:
+            added = summary_table(spark, [(name, *row) for row in rows], SCHEMAS[table])
+        tables[table] = tables[table].union(added)
+        order = entries[name][1] if name in entries else next(orders)
+        task, *inputs = _inputs(model)
+        entries[name] = (name, order, task, kind, *inputs, *constants)
+    writes = (partial(publish, rows, table_in(folder, name)) for name, rows in tables.items())
+    concurrently(spark, *writes)
+    # The registry comes last, so that a new model is not listed before it is whole.
+    listed = summary_table(spark, list(entries.values()), SCHEMAS["saved_models"])
+    publish(listed.coalesce(1), table_in(folder, "saved_models"))
+
+
+def _inputs(model: Model) -> tuple[str, list, list, list]:
+    """The model's task, centers, spreads and categories."""
+    if isinstance(model, FaultClassifier):
+        return "fault", model.scaler.centers, model.scaler.spreads, []
+    scaler = model.encoder.scaler
+    return "bandwidth", scaler.centers, scaler.spreads, model.encoder.categories.values
+
+
+def _content(model: Model) -> tuple[str, tuple[float, ...], DataFrame | Iterator[tuple]]:
+    """The model's kind, its intercept, tree weight and gamma, and the rows of its table."""
+    unused = (0.0, 0.0, 0.0)
+    match model:
+        case FaultClassifier(network=network) | CompactRegressor(predictor=Network() as network):
+            return "layers", unused, _units(network)
+        case CompactRegressor(predictor=TreeEnsemble() as trees):
+            return "trees", (trees.intercept, trees.tree_weight, 0.0), _trees(trees)
+        case CompactRegressor(predictor=KernelMachine(points, values, intercept, gamma)):
+            return "kernel", (intercept, 0.0, gamma), _points(points, values)
+        case CompactRegressor(predictor=Examples(points, values)):
+            return "neighbours", unused, _points(points, values)
+        case ForestRegressor() if n_trees := len(model.tree_numbers()):
+            return "trees", (0.0, 1 / n_trees, 0.0), _forest_trees(model)
+        case ForestRegressor(labels=labels):
+            return "trees", (0.0, 1.0, 0.0), [(0, [-1], [0.0], [-1], [-1], [labels.mean_value])]
+        case NeighbourRegressor(k=k) if k == DEFAULT_NEIGHBOURS:
+            return "neighbours", unused, model.points()
+    raise ValueError(f"The model tables hold only models of {DEFAULT_NEIGHBOURS} neighbours.")
 
 
 def _units(network: Network) -> Iterator[tuple]:
@@ -67,5 +93,21 @@ def _trees(trees: TreeEnsemble) -> Iterator[tuple]:
         yield tree_no, *(column.tolist() for column in nodes)
 
 
+def _forest_trees(forest: ForestRegressor) -> DataFrame:
+    """In id order a tree is breadth-first, so its nth split has the children 2n - 1 and 2n."""
+    n_splits = "int(count_if(input_no >= 0) OVER (PARTITION BY tree ORDER BY id))"
+    numbered = forest.nodes().selectExpr(
+        "*",
+        f"if(input_no < 0, -1, 2 * {n_splits} - 1) AS left_no",
+        f"if(input_no < 0, -1, 2 * {n_splits}) AS right_no",
+    )
+    fields = ("input_no", "threshold", "left_no", "right_no", "value")
+    nodes = f"sort_array(collect_list(struct(id, {', '.join(fields)})))"
+    return summarize(numbered, ["tree"], nodes=nodes).selectExpr(
+        f"array_position({constant_array(forest.tree_numbers(), 'bigint')}, tree) - 1",
+        *(f"nodes.{field}" for field in fields),
+    )
+
+
 def _points(points: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
     return zip(range(len(points)), points.tolist(), values.tolist(), strict=True)

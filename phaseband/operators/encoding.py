@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -90,6 +90,17 @@ class InputEncoder:
         )
         return cls(scaler, categories)
 
+    def portable(self) -> Self:
+        """The nearest encoder that needs no special cases, so that any reader can apply it.
+
+        Every measure has a center and a positive spread, and null sets no indicator.
+        """
+        centers = [center or 0.0 for center in self.scaler.centers]
+        spreads = [spread or 1.0 for spread in self.scaler.spreads]
+        values = [value for value in self.categories.values if value is not None]
+        scaler = replace(self.scaler, centers=centers, spreads=spreads)
+        return replace(self, scaler=scaler, categories=replace(self.categories, values=values))
+
     @property
     def n_measures(self) -> int:
         """The number of scaled inputs."""

@@ -14,10 +14,10 @@ from phaseband.functions.grid import (
     rule_class,
     sag_pattern,
 )
-from phaseband.functions.literals import text
+from phaseband.functions.literals import constant_array, text
 from phaseband.models.deployed import deployed_classifier
 from phaseband.models.fitted import FaultClassifier
-from phaseband.operators.aggregates import summarize
+from phaseband.operators.aggregates import mark_best, summarize
 from phaseband.operators.metrics import classifier_metrics, confusion_matrix
 from phaseband.operators.ordering import running_totals
 from phaseband.operators.readings import distinct_readings
@@ -25,6 +25,8 @@ from phaseband.sources.point_store import read_points
 from phaseband.sources.tables import load, table_in
 from phaseband.workspace import checkpointed
 
+THRESHOLD_PERCENTS = range(10, 101, 10)
+
 
 def with_reward(rows: DataFrame, classifier: FaultClassifier) -> DataFrame:
     """Add the ``predicted`` class, the ``rule_class`` and the ``reward`` for their agreement."""
@@ -109,3 +111,33 @@ def rule_blind_spots(spark: SparkSession, folder: str) -> DataFrame:
         n_sensors="count(DISTINCT sensor_id)",
         n_flagged="count_if(predicted != 0)",
     )
+
+
+def fault_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """For each class, the reward of flagging it above each tenth of probability, and the best.
+
+    A flag is right if the voltage rule gives that class. The points are reduced to counts by how
+    many thresholds they pass, and the forty rows are read off those counts.
+    """
+    points = load(spark, folder, "grid_points").where(is_complete())
+    scored = points.withColumn("probabilities", deployed_classifier(spark, folder).probabilities())
+    classes = scored.selectExpr(
+        f"{rule_class()} AS rule_class", "posexplode(probabilities) AS (fault_type, probability)"
+    )
+    passed = " + ".join(f"int(probability > {pct / 100}D)" for pct in THRESHOLD_PERCENTS)
+    counts = summarize(
+        classes,
+        by=["fault_type", "fault_type = rule_class AS is_due", f"{passed} AS n_passed"],
+        n_points="count(*)",
+    )
+    every_class = spark.range(0, N_CLASSES, 1, 1).selectExpr("int(id)", "false", "0", "0L")
+    thresholds = f"posexplode({constant_array(THRESHOLD_PERCENTS, 'int')}) AS (place, threshold_pct)"
+    outcomes = summarize(
+        counts.union(every_class).selectExpr("*", thresholds),
+        by=["fault_type", "threshold_pct"],
+        n_hits="sum(if(n_passed > place AND is_due, n_points, 0))",
+        n_false_alarms="sum(if(n_passed > place AND NOT is_due, n_points, 0))",
+        n_missed="sum(if(n_passed <= place AND is_due, n_points, 0))",
+        total_reward="double(sum(if((n_passed > place) = is_due, n_points, -n_points)))",
+    )
+    return mark_best(outcomes, "total_reward DESC, threshold_pct", by=["fault_type"])

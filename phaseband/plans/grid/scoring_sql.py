@@ -71,3 +71,17 @@ FROM (SELECT *, array_to_string([if(volts < 50, 'L', if(volts > 210, 'H', 'M'))
       FROM {CLASSIFIED_READINGS})
 WHERE predicted IS NOT NULL AND sag_pattern NOT IN ('HHH', 'LHH', 'LLH', 'LLL') GROUP BY sag_pattern
 """
+
+THRESHOLD_REWARDS = f"""
+WITH outcomes AS (
+    SELECT class::INT AS fault_type, pct::INT AS threshold_pct, rule_class = class AS is_due,
+           probabilities[class + 1] > pct / 100 AS is_flagged
+    FROM range(4) AS classes(class), range(10, 101, 10) AS percents(pct), {CLASSIFIED_POINTS})
+SELECT fault_type, threshold_pct, count(*) FILTER (is_flagged AND is_due) AS n_hits,
+       count(*) FILTER (is_flagged AND NOT is_due) AS n_false_alarms,
+       count(*) FILTER (is_due AND NOT is_flagged) AS n_missed,
+       count(is_flagged) - 2e0 * (n_false_alarms + n_missed) AS total_reward,
+       row_number() OVER (PARTITION BY fault_type ORDER BY total_reward DESC, threshold_pct) = 1
+           AS is_best
+FROM outcomes GROUP BY fault_type, threshold_pct
+"""

@@ -10,6 +10,7 @@ from phaseband.functions.grid import is_usable_sample
 from phaseband.models.fitted import FaultClassifier
 from phaseband.models.neural import ClassifierEpoch, FaultNetwork
 from phaseband.models.saving import save_model
+from phaseband.models.settings import configured
 from phaseband.operators.aggregates import summary_table
 from phaseband.plans.grid.features import inject_faults
 from phaseband.sources.schemas import SCHEMAS
@@ -27,18 +28,26 @@ class TrainedClassifier(NamedTuple):
     n_samples: int
 
 
-def fit_classifier(samples: DataFrame, key: str = "sample_id") -> TrainedClassifier:
+def fit_classifier(
+    samples: DataFrame, key: str = "sample_id", settings: dict | None = None
+) -> TrainedClassifier:
     """Train on the usable samples, and report how many others there are."""
     n_rows, n_usable = samples.selectExpr("count(*)", f"count_if({is_usable_sample()})").first()
     log.info("Training on %d samples; %d are unusable.", n_usable, n_rows - n_usable)
-    classifier, history = FaultNetwork().fit(samples.where(is_usable_sample()), key, n_usable)
+    learner = configured(FaultNetwork(), settings)
+    classifier, history = learner.fit(samples.where(is_usable_sample()), key, n_usable)
     return TrainedClassifier(classifier, history, n_usable)
 
 
-def train_classifier(spark: SparkSession, labelled: str, output: str) -> DataFrame:
-    """Train the classifier, save it as ``model`` and return its output for each usable sample."""
+def train_classifier(
+    spark: SparkSession, labelled: str, output: str, settings: dict | None = None
+) -> DataFrame:
+    """Train the classifier, save it as ``model`` and return its output for each usable sample.
+
+    ``settings`` changes its defaults, as in ``{"epochs": 20}``.
+    """
     samples = read_table(spark, labelled, SCHEMAS["grid_labelled"])
-    classifier = fit_classifier(samples).classifier
+    classifier = fit_classifier(samples, settings=settings).classifier
     save_model(spark, classifier, f"{output}/model")
     scored = samples.where(is_usable_sample()).withColumn(
         "probabilities", classifier.probabilities()

@@ -1,28 +1,94 @@
 """Putting newly trained models next to, or in place of, the deployed ones."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from phaseband.models.boosting import GradientBoosting
-from phaseband.models.deployed import deployed_models, deployed_regressors
+from phaseband.models.deployed import deployed_regressors
 from phaseband.models.fitted import TrainingSet
+from phaseband.models.neural import NeuralRegression
 from phaseband.models.release import write_release
-from phaseband.models.saving import load_model
-from phaseband.operators.splits import hold_out
+from phaseband.models.saving import Regressor, load_model
+from phaseband.models.settings import all_configured
+from phaseband.operators.encoding import InputEncoder
+from phaseband.operators.splits import hold_out, hold_out_tail
+from phaseband.operators.traffic import distinct_requests
 from phaseband.plans.traffic.evaluation import measure_models
-from phaseband.sources.tables import load
+from phaseband.plans.traffic.scoring import predictions_by_model
+from phaseband.plans.traffic.selection import TUNED_FOREST
+from phaseband.plans.traffic.training import LEARNERS
+from phaseband.session import concurrently
+from phaseband.sources.schemas import SCHEMAS
+from phaseband.sources.tables import load, read_table, table_in
+from phaseband.workspace import scratch_folder
 
 CHALLENGER = "gbt_retrained"
 
+RETRAINED = {
+    "svm_new": LEARNERS["svm"],
+    "gbt_new": LEARNERS["gbt"],
+    "knn_new": LEARNERS["knn"],
+    "forest_new": TUNED_FOREST,
+    "network_new": NeuralRegression(),
+}
+
 
 def release_model(
     spark: SparkSession, model: str, name: str, models: str, output: str
 ) -> DataFrame:
-    """Write a new folder of deployed models: those of ``models``, with a saved one under ``name``.
+    """Write a folder of deployed models: those of ``models``, with a saved one under ``name``.
 
     Every job that takes a folder of models can then be pointed at ``output``.
     """
-    write_release(spark, {**deployed_models(spark, models), name: load_model(spark, model)}, output)
-    return load(spark, output, "saved_models").select("model_name", "model_order", "task", "kind")
+    write_release(spark, {name: load_model(spark, model)}, models, output)
+    return _listing(spark, output)
+
+
+def retrain_models(
+    spark: SparkSession,
+    traffic: str,
+    models: str,
+    output: str,
+    names: Sequence[str] = tuple(RETRAINED),
+    settings: dict | None = None,
+) -> DataFrame:
+    """Train bandwidth models on all traffic and release them beside those of ``models``.
+
+    ``names`` chooses among ``svm_new``, ``gbt_new``, ``knn_new``, ``forest_new`` and
+    ``network_new``, and ``settings`` changes their defaults by name. The network stops early by the
+    last fifth of the rows. A rerun replaces the same models. Returns the models in ``output``.
+    """
+    learners = all_configured({name: RETRAINED[name] for name in names}, settings)
+    rows = read_table(spark, traffic, SCHEMAS["traffic"])
+    encoder = InputEncoder.fit(rows).portable()
+    training = TrainingSet.of(rows, "row_id", rows.count(), encoder)
+
+    def train(name: str) -> Regressor:
+        if not isinstance(learners[name], NeuralRegression):
+            return learners[name].fit(training)
+        split = hold_out_tail(rows, "row_id")
+        parts = (TrainingSet.from_split(split, part, encoder) for part in ("train", "validation"))
+        return learners[name].fit(*parts)[0]
+
+    trained = concurrently(spark, *(partial(train, name) for name in learners))
+    write_release(spark, dict(zip(learners, trained, strict=True)), models, output)
+    return _listing(spark, output)
+
+
+def model_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request as scored, from the model tables alone, by five newly released models."""
+    output = scratch_folder(spark, "release")
+    listed = retrain_models(spark, table_in(folder, "traffic"), folder, output)
+    requests = distinct_requests(load(spark, folder, "traffic_requests"))
+    released = deployed_regressors(spark, output, list(RETRAINED))
+    scored = predictions_by_model(requests, released, ["request_id"], key="request_id")
+    orders = F.broadcast(listed.where(listed["model_name"].isin(*RETRAINED)))
+    return scored.join(orders, "model_name").select(
+        "request_id", "model_name", "model_order", "predicted"
+    )
 
 
 def bandwidth_challenger_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,3 +100,7 @@ def bandwidth_challenger_comparison(spark: SparkSession, folder: str) -> DataFra
     training = TrainingSet.from_split(split)
     models = {**deployed_regressors(spark, folder), CHALLENGER: GradientBoosting().fit(training)}
     return measure_models(split.part("test"), models)
+
+
+def _listing(spark: SparkSession, models: str) -> DataFrame:
+    return load(spark, models, "saved_models").select("model_name", "model_order", "task", "kind")

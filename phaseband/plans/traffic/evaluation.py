@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from phaseband.functions.literals import number, text
 from phaseband.functions.numbers import nine_decimals
 from phaseband.models.deployed import deployed_regressor, deployed_regressors
-from phaseband.models.fitted import CompactRegressor
 from phaseband.models.predictors import dense_inputs
+from phaseband.models.saving import Regressor
 from phaseband.operators.aggregates import mark_best, summarize, top_rows
 from phaseband.operators.arrow import in_slices, matrix, vector
 from phaseband.operators.metrics import metrics_report, quantiles, rank_models
@@ -26,7 +26,7 @@ ERROR_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 STAGED_BLOCK_ROWS = 128
 
 
-def measure_models(traffic: DataFrame, models: Mapping[str, CompactRegressor]) -> DataFrame:
+def measure_models(traffic: DataFrame, models: Mapping[str, Regressor]) -> DataFrame:
     """Each model's errors on labelled traffic, in one pass, with the best marked."""
     return rank_models(predictions_by_model(traffic, models, [f"{ACTUAL} AS actual"]), list(models))
 
@@ -58,7 +58,7 @@ def best_model_scoring(spark: SparkSession, folder: str) -> DataFrame:
     if best is None:
         raise ValueError("There is no labelled traffic to choose a model by.")
     requests = across_cores(distinct_requests(load(spark, folder, "traffic_requests")))
-    return models[best.model_name].predict(requests).selectExpr(
+    return models[best.model_name].predict(requests, "request_id").selectExpr(
         "request_id",
         f"{text(best.model_name)} AS model_name",
         f"{number(best.mse)} AS model_mse",
@@ -84,7 +84,7 @@ def error_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def worst_predictions(spark: SparkSession, folder: str, model: str = "forest") -> DataFrame:
     """The ten measurements of each application that a deployed model misses by most."""
     scored = deployed_regressor(spark, folder, model).predict(
-        across_cores(load(spark, folder, "traffic"))
+        across_cores(load(spark, folder, "traffic")), "row_id"
     )
     errors = scored.selectExpr(
         f"{REPORTED_APPLICATION} AS {APPLICATION}",

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from phaseband.functions.numbers import finite, shortest_decimal, two_decimals
 from phaseband.functions.times import parse_time_of_day
 from phaseband.models.deployed import deployed_regressor, deployed_regressors
 from phaseband.models.fitted import CompactRegressor
-from phaseband.models.saving import load_model
+from phaseband.models.saving import Regressor, load_model
 from phaseband.operators.aggregates import stacked, summarize
 from phaseband.operators.ordering import RowOrder
 from phaseband.operators.sizing import across_cores
@@ -26,17 +27,27 @@ SERVING_MODELS = (*TIMELINE_MODELS, "network")
 N_SAMPLES_SHOWN = 10
 
 
-def predictions_by_model(
-    rows: DataFrame, models: Mapping[str, CompactRegressor], keep: Sequence[str]
-) -> DataFrame:
-    """The expressions ``keep``, a ``model_name`` and its ``predicted``, for each row and model.
+def with_predictions(rows: DataFrame, key: str, models: Mapping[str, Regressor]) -> DataFrame:
+    """Add a column of predictions under each name, to rows with a unique bigint ``key``.
 
-    All models score a batch in the same visit to the Python worker.
+    Models that tasks can carry all score a batch in the same visit to the Python worker. Those that
+    are tables are joined.
     """
+    carried = {name: one for name, one in models.items() if isinstance(one, CompactRegressor)}
+    scored = across_cores(rows).select("*", *(carried[n].prediction().alias(n) for n in carried))
+    tabled = [name for name in models if name not in carried]
+    answers = concurrently(rows.sparkSession, *(partial(models[n].predict, rows, key) for n in tabled))
+    for name, answered in zip(tabled, answers, strict=True):
+        scored = scored.join(answered.select(key, answered["predicted"].alias(name)), key)
+    return scored
+
+
+def predictions_by_model(
+    rows: DataFrame, models: Mapping[str, Regressor], keep: Sequence[str], key: str = "row_id"
+) -> DataFrame:
+    """The expressions ``keep``, a ``model_name`` and its ``predicted``, for each row and model."""
     columns = {name: f"_predicted_{place}" for place, name in enumerate(models)}
-    scored = across_cores(rows).withColumns(
-        {columns[name]: model.prediction() for name, model in models.items()}
-    )
+    scored = with_predictions(rows, key, {columns[name]: model for name, model in models.items()})
     return stacked(scored, keep, columns, "model_name", "predicted")
 
 
@@ -46,9 +57,9 @@ def predict_requests(spark: SparkSession, requests: str, models: str, output: st
     Publishes one column for each model at ``output``; a rerun replaces the table.
     """
     deployed = deployed_regressors(spark, models, SERVING_MODELS)
-    rows = across_cores(distinct_requests(read_table(spark, requests, SCHEMAS["traffic_requests"])))
-    columns = (model.prediction().alias(name) for name, model in deployed.items())
-    return publish(rows.select("request_id", *columns), output)
+    rows = distinct_requests(read_table(spark, requests, SCHEMAS["traffic_requests"]))
+    scored = with_predictions(rows, "request_id", deployed)
+    return publish(scored.select("request_id", *deployed), output)
 
 
 def bandwidth_batch_predict(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,9 +109,10 @@ def bandwidth_prediction_timeline(spark: SparkSession, folder: str) -> DataFrame
 def bandwidth_by_minute(spark: SparkSession, folder: str, model: str = "gbt") -> DataFrame:
     """The timeline as one point for each minute of the day, small enough to chart at any size."""
     minute = f"left({parse_time_of_day('time_of_day')}, 5) AS minute_of_day"
-    timed = across_cores(load(spark, folder, "traffic")).selectExpr("*", minute)
+    rows = across_cores(load(spark, folder, "traffic")).selectExpr("*", minute)
+    timed = rows.where("minute_of_day IS NOT NULL")
     return summarize(
-        deployed_regressor(spark, folder, model).predict(timed.where("minute_of_day IS NOT NULL")),
+        deployed_regressor(spark, folder, model).predict(timed, "row_id"),
         by=["minute_of_day"],
         n_rows="count(*)",
         mean_required=f"avg({finite('required_bandwidth')})",
@@ -116,7 +128,7 @@ def actual_vs_predicted(spark: SparkSession, folder: str, model: str = "svm") ->
         lambda: deployed_regressor(spark, folder, model),
         lambda: RowOrder.by(load(spark, folder, "traffic"), "row_id"),
     )
-    return regressor.predict(across_cores(order.indexed("sample_index"))).selectExpr(
+    return regressor.predict(across_cores(order.indexed("sample_index")), "row_id").selectExpr(
         "row_id",
         "sample_index",
         f"{ACTUAL} AS actual",
@@ -129,7 +141,7 @@ def sample_predictions(spark: SparkSession, folder: str, model: str = "network")
     """The first ten actual and predicted bandwidths, as lines for a quick look at a model."""
     first = load(spark, folder, "traffic").orderBy("row_id").limit(N_SAMPLES_SHOWN)
     numbered = first.selectExpr("*", "row_number() OVER (ORDER BY row_id) - 1L AS sample_index")
-    compared = deployed_regressor(spark, folder, model).predict(numbered)
+    compared = deployed_regressor(spark, folder, model).predict(numbered, "row_id")
     actual, predicted = shortest_decimal(ACTUAL), two_decimals("predicted")
     report = f"concat('Actual: ', {actual}, ', Predicted: ', {predicted})"
     return compared.selectExpr(

@@ -10,6 +10,7 @@ from phaseband.models.forest.regression import RandomForest
 from phaseband.models.knn import NearestNeighbours
 from phaseband.models.neural import NeuralRegression, RegressorEpoch
 from phaseband.models.saving import Regressor, save_model
+from phaseband.models.settings import configured
 from phaseband.models.svr import SupportVectorRegression
 from phaseband.operators.aggregates import summary_table
 from phaseband.operators.metrics import regression_metrics
@@ -31,32 +32,40 @@ LEARNERS: dict[str, Learner] = {
 }
 
 
-def train_regressor(spark: SparkSession, traffic: str, output: str, kind: str) -> DataFrame:
+def train_regressor(
+    spark: SparkSession, traffic: str, output: str, kind: str, settings: dict | None = None
+) -> DataFrame:
     """Train an ``svm``, ``gbt``, ``knn`` or ``forest`` on four fifths of the traffic and test it.
 
-    Saves the ``model`` and publishes the ``predictions`` of the test rows. Returns every row with
-    its split and label, and the test rows with their prediction.
+    ``settings`` changes the learner's defaults, as in ``{"n_trees": 50}``. Saves the ``model`` and
+    publishes the ``predictions`` of the test rows. Returns every row with its split and label, and
+    the test rows with their prediction.
     """
     if kind not in LEARNERS:
         raise ValueError(f"The kind of model must be one of {list(LEARNERS)}: {kind!r}")
+    learner = configured(LEARNERS[kind], settings)
     split = hold_out(read_table(spark, traffic), "row_id")
-    return _save_and_test(LEARNERS[kind].fit(TrainingSet.from_split(split)), split, output)
+    return _save_and_test(learner.fit(TrainingSet.from_split(split)), split, output)
 
 
-def train_network(spark: SparkSession, traffic: str, output: str) -> DataFrame:
+def train_network(
+    spark: SparkSession, traffic: str, output: str, settings: dict | None = None
+) -> DataFrame:
     """Like ``train_regressor`` for the neural network, which sets aside rows to stop early by."""
     split = hold_out(read_table(spark, traffic), "row_id", validation_share=HELD_OUT_SHARE)
-    model, _ = _fit_network(split)
+    model, _ = _fit_network(split, settings)
     return _save_and_test(model, split, output)
 
 
-def trace_network_training(spark: SparkSession, traffic: str, output: str) -> DataFrame:
+def trace_network_training(
+    spark: SparkSession, traffic: str, output: str, settings: dict | None = None
+) -> DataFrame:
     """Train the network on the first four fifths of the traffic, validating on the rest.
 
     Saves the best epoch's ``model`` and returns the learning curve.
     """
     split = hold_out_tail(read_table(spark, traffic), "row_id")
-    model, history = _fit_network(split)
+    model, history = _fit_network(split, settings)
     save_model(spark, model, f"{output}/model")
     best = min(history, key=lambda epoch: epoch.val_loss)
     return summary_table(
@@ -65,8 +74,8 @@ def trace_network_training(spark: SparkSession, traffic: str, output: str) -> Da
             (number, *split.sizes.values(), *epoch, epoch is best)
             for number, epoch in enumerate(history, 1)
         ],
-        "epoch int, n_train bigint, n_validation bigint, loss double, val_loss double, "
-        "val_mae double, is_best boolean",
+        "epoch int, n_train bigint, n_validation bigint, loss double, mae double, "
+        "val_loss double, val_mae double, is_best boolean",
     )
 
 
@@ -104,17 +113,17 @@ def bandwidth_network_regression(spark: SparkSession, folder: str) -> DataFrame:
 def network_early_stopping(spark: SparkSession, folder: str) -> DataFrame:
     """The network's training and validation errors, epoch by epoch, until they stall."""
     output = scratch_folder(spark, "learning-curve")
-    return trace_network_training(spark, table_in(folder, "traffic"), output)
+    return trace_network_training(spark, table_in(folder, "traffic"), output).drop("mae")
 
 
 def _train_on(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     return train_regressor(spark, table_in(folder, "traffic"), scratch_folder(spark, kind), kind)
 
 
-def _fit_network(split: Split) -> tuple[Regressor, list[RegressorEpoch]]:
+def _fit_network(split: Split, settings: dict | None) -> tuple[Regressor, list[RegressorEpoch]]:
     training = TrainingSet.from_split(split)
     validation = TrainingSet.from_split(split, "validation", training.encoder)
-    return NeuralRegression().fit(training, validation)
+    return configured(NeuralRegression(), settings).fit(training, validation)
 
 
 def _save_and_test(model: Regressor, split: Split, output: str) -> DataFrame:

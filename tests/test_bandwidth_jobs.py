@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pytest
 
-from phaseband.models.forest.tuning import ForestGrid
 from phaseband.models.saving import load_model
 from phaseband.operators.metrics import rank_models, regression_metrics
 from phaseband.plans.traffic import evaluation, selection, training
@@ -127,12 +126,10 @@ def test_the_full_grid_is_searched(spark, medium_folder):
 
 
 def test_tuning_saves_the_winner(spark, small_folder, tmp_path):
-    grid = ForestGrid((1, 8), ("all",), (1,), (2,), (6,))
+    grid = {"max_depth": [1, 8], "max_features": ["all"], "min_leaf": [1], "n_trees": [6]}
     table = selection.tune_forest(spark, table_in(small_folder, "traffic"), str(tmp_path), grid)
     assert table.where("is_best").first().max_depth == 8
-    assert (
-        {bundle.max_depth for bundle in load_model(spark, f"{tmp_path}/model").grove.bundles} == {8}
-    )
+    assert load_model(spark, f"{tmp_path}/model").settings.max_depth == 8
 
 
 def test_model_selection_publishes_what_it_measured(spark, medium_folder, tmp_path, caplog):

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from phaseband import cli, workspace
+from phaseband.models.saving import load_model
 from phaseband.sources.tables import read_table, table_in
 
 
@@ -29,6 +30,14 @@ def test_commands_chain_through_their_locations(spark, awkward_folder, tmp_path,
     assert read_table(spark, f"{tmp_path}/found").count() == expected.count() > 0
 
 
+def test_training_commands_take_their_settings_as_json(spark, small_folder, tmp_path):
+    command = ["train-regressor", "--traffic", table_in(small_folder, "traffic"), "--kind", "gbt"]
+    cli.main([*command, "--output", str(tmp_path), "--settings", '{"n_trees": 2}'], spark)
+    assert len(load_model(spark, f"{tmp_path}/model").predictor.roots) == 2
+    with pytest.raises(ValueError, match="no settings named"):
+        cli.main([*command, "--output", str(tmp_path), "--settings", '{"trees": 2}'], spark)
+
+
 def test_a_missing_location_is_reported(capsys):
     with pytest.raises(SystemExit):
         cli.main(["predict-requests", "--requests", "somewhere"])

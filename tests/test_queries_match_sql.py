@@ -10,6 +10,8 @@ from phaseband.plans.grid import scoring_sql as fault_scoring_sql
 from phaseband.plans.traffic import (
     cleaning,
     cleaning_sql,
+    dashboard,
+    dashboard_sql,
     evaluation,
     evaluation_sql,
     exports,
@@ -53,6 +55,7 @@ STATEMENTS = {
     neighbours.knn_join: neighbours_sql.NEAREST_MEASUREMENTS,
     neighbours.knn_request_prediction: neighbours_sql.NEIGHBOUR_MEANS,
     neighbours.knn_cross_validation: neighbours_sql.ERRORS_BY_NEIGHBOUR_COUNT,
+    dashboard.saved_forest_importance: dashboard_sql.FOREST_GAIN_SHARES,
     scoring.bandwidth_batch_predict: scoring_sql.REQUEST_PREDICTIONS,
     scoring.bandwidth_prediction_timeline: scoring_sql.TIMELINE,
     scoring.bandwidth_by_minute: scoring_sql.MINUTE_MEANS,
@@ -73,6 +76,7 @@ STATEMENTS = {
     fault_scoring.latest_point_reward: fault_scoring_sql.NEWEST_POINT_REWARD,
     fault_scoring.sensor_running_reward: fault_scoring_sql.RUNNING_REWARDS,
     fault_scoring.rule_blind_spots: fault_scoring_sql.UNKNOWN_SAGS,
+    fault_scoring.fault_threshold_tuning: fault_scoring_sql.THRESHOLD_REWARDS,
     monitoring.fault_rule_messages: monitoring_sql.RULE_MESSAGES,
     monitoring.fault_summary: monitoring_sql.FAULT_TOTALS,
     monitoring.fault_episodes: monitoring_sql.EPISODES,

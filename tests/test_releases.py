@@ -3,29 +3,31 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from phaseband.models import deployed
 from phaseband.models.boosting import GradientBoosting
+from phaseband.models.forest.regression import RandomForest
+from phaseband.models.knn import NearestNeighbours
 from phaseband.models.release import write_release
 from phaseband.models.saving import save_model
 from phaseband.plans import releases
-from phaseband.plans.traffic.scoring_sql import ALL_MODELS, scored_traffic
+from phaseband.plans.traffic import dashboard
+from phaseband.plans.traffic.evaluation import look_up_model
+from phaseband.plans.traffic.scoring_sql import ALL_MODELS, predictions, scored_traffic
 from phaseband.plans.traffic.training import bandwidth_boosted_regression
-from phaseband.sources.tables import table_in
-from tests.support import assert_rows, run_sql, tuples
+from phaseband.sources.tables import read_table, table_in
+from tests.support import assert_rows, read_finite, run_sql, tuples
 from tests.trees import Sample
 
 
 def test_models_are_written_back_as_they_were_read(spark, small_folder, tmp_path):
     models = deployed.deployed_models(spark, small_folder)
-    write_release(spark, models, str(tmp_path))
+    for base in (small_folder, str(tmp_path)):
+        write_release(spark, models, base, str(tmp_path))
     for table in ("saved_models", "model_units", "model_trees", "model_points"):
         assert_rows(
             *(pq.read_table(table_in(str(folder), table)) for folder in (tmp_path, small_folder))
         )
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_release(spark, models, str(tmp_path))
 
 
 def test_a_released_model_takes_the_place_of_its_namesake(spark, small_folder, tmp_path):
@@ -43,9 +45,10 @@ def test_a_released_model_takes_the_place_of_its_namesake(spark, small_folder, t
 def test_unknown_and_oversized_models_are_refused(spark, small_folder, monkeypatch):
     with pytest.raises(LookupError, match="fault_net"):
         deployed.deployed_regressor(spark, small_folder, "fault_net")
-    monkeypatch.setattr(deployed, "MAX_TABLE_BYTES", 10_000)
+    monkeypatch.setattr(deployed, "MAX_MODEL_VALUES", 10_000)
+    deployed.deployed_classifier(spark, small_folder)
     with pytest.raises(ValueError, match="too large"):
-        deployed.deployed_regressor(spark, small_folder, "forest")
+        deployed.deployed_regressor(spark, small_folder, "network")
 
 
 def test_the_challenger_and_the_deployed_models_are_measured_on_the_same_rows(
@@ -62,3 +65,59 @@ def test_the_challenger_and_the_deployed_models_are_measured_on_the_same_rows(
     assert_rows(
         found, [(name, mse, mse == min(expected.values())) for name, mse in expected.items()]
     )
+
+
+def test_models_that_are_tables_predict_and_explain_the_same_once_released(
+    spark, small_folder, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(deployed, "MAX_CARRIED_EXAMPLES", 10)
+    training, unseen = Sample(300, n_values=10**9).training_set(spark), Sample(80, 10**9, seed=1)
+    models = {"wood": RandomForest(n_trees=3).fit(training), "near": NearestNeighbours().fit(training)}
+    write_release(spark, models, small_folder, str(tmp_path))
+    for name, released in deployed.deployed_regressors(spark, str(tmp_path), list(models)).items():
+        expected = unseen.predicted_by(spark, models[name])
+        assert unseen.predicted_by(spark, released) == pytest.approx(expected)
+
+    unseen.traffic(spark).write.parquet(f"{tmp_path}/unseen")
+    save_model(spark, models["wood"], f"{tmp_path}/wood")
+    assert_rows(
+        dashboard.explain_forest(spark, f"{tmp_path}/unseen", f"{tmp_path}/wood"),
+        dashboard.explain_forest(spark, f"{tmp_path}/unseen", str(tmp_path), "wood"),
+    )
+
+
+def test_five_new_models_score_requests_as_their_written_tables_say(
+    spark, awkward_folder, tmp_path, monkeypatch, caplog
+):
+    monkeypatch.setattr(releases, "scratch_folder", lambda *_: str(tmp_path))
+    with caplog.at_level("INFO", "phaseband"):
+        found = releases.model_release(spark, awkward_folder).toArrow()
+    assert "Epoch 1: MAE" in caplog.text
+    orders = set(tuples(found.select(["model_order", "model_name"])))
+    assert orders == set(enumerate(releases.RETRAINED, start=7))
+
+    requests = pq.read_table(table_in(awkward_folder, "traffic_requests"))
+    pq.write_table(requests, table_in(str(tmp_path), "traffic_requests"))
+    statement = f"FROM {predictions('traffic_requests', 'request_id', *ALL_MODELS)}"
+    for name in ALL_MODELS:
+        statement = statement.replace(f"'{name}'", f"'{name}_new'")
+    expected = run_sql(str(tmp_path), statement, [table.stem for table in tmp_path.iterdir()])
+    found, expected = tuples(found.drop_columns("model_order")), tuples(expected)
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row[2] for row in found] == pytest.approx([row[2] for row in expected], abs=1e-6)
+
+
+def test_the_dashboard_reports_on_four_saved_models(spark, medium_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(dashboard, "scratch_folder", lambda *_: str(tmp_path))
+    found = dashboard.trained_model_dashboard(spark, medium_folder).toArrow().to_pandas()
+    traffic = read_finite(medium_folder, "traffic")
+    assert sorted(found.model_name.unique()) == ["forest", "gbt", "knn", "svm"]
+    for name, rows in found.groupby("model_name"):
+        errors = rows.actual - rows.predicted
+        assert len(rows) == rows.row_id.nunique() == -(-len(traffic) // 5)
+        assert np.allclose(rows.mse, (errors**2).mean()) and np.allclose(rows.mae, errors.abs().mean())
+        assert rows.is_best.equals(rows.mse == found.mse.min())
+        is_whole = rows.row_id.isin(traffic.dropna().row_id)
+        assert 1 - (errors[is_whole] ** 2).mean() / rows.actual[is_whole].var(ddof=0) >= 0.85
+        assert look_up_model(spark, f"{tmp_path}/metrics", name).first().mse == rows.mse.max()
+    assert read_table(spark, f"{tmp_path}/timeline/model_name=knn").count() == len(found) // 4
