@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from phaseband.operators.arrow import vector
+from phaseband.operators.arrow import run_starts, vector
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -21,27 +21,6 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batche
             yield batch.slice(start, end - start)
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
-    """Batches sorted by the numeric ``key``, cut anew so that no key spans two of them."""
-    held = []
-    for batch in filter(len, batches):
-        keys = vector(batch[key])
-        last_group = int(np.searchsorted(keys, keys[-1]))
-        if last_group:
-            yield pa.concat_batches([*held, batch.slice(0, last_group)])
-            held = []
-        held.append(batch.slice(last_group))
-    if held:
-        yield pa.concat_batches(held)
-
-
-def run_starts(*columns: np.ndarray) -> np.ndarray:
-    """Whether each row differs from the one before it in any column."""
-    starts = np.ones(len(columns[0]), bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return starts
-
-
 def run_ends(*columns: np.ndarray) -> np.ndarray:
     """For each row, the position just after its run of equal rows."""
     starts = run_starts(*columns)

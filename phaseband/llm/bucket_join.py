@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from phaseband.llm.batches import expand, run_ends, run_starts
+from phaseband.llm.batches import expand, run_ends
 from phaseband.llm.frames import attach
 from phaseband.operators.aggregates import summarize
-from phaseband.operators.arrow import vector
+from phaseband.operators.arrow import run_starts, vector
 from phaseband.operators.sizing import shuffle_width
 
 NO_PARTY = -1

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaseband.functions.draws import DEFAULT_SEED
-from phaseband.llm.batches import Batches, whole_groups
+from phaseband.llm.batches import Batches
 from phaseband.llm.binary_codes import (
     CODE_WORDS,
     Crowds,
@@ -30,7 +30,7 @@ from phaseband.llm.bucket_join import NO_PARTY, gathered, in_cells, pairs_of
 from phaseband.llm.components import SpanningForest, with_component_ids
 from phaseband.llm.frames import attach, hash_sample
 from phaseband.operators.aggregates import summarize
-from phaseband.operators.arrow import matrix, vector
+from phaseband.operators.arrow import matrix, vector, whole_groups
 from phaseband.workspace import checkpointed
 
 VALUES_AT_ONCE = 1 << 21

@@ -8,7 +8,6 @@ The plan keeps only that cut for each source, so texts are never sorted.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from phaseband.functions.draws import DEFAULT_SEED, random_bits
 from phaseband.functions.literals import constant_array
 from phaseband.llm.frames import DOCUMENT_KEY, attach, boxed, unboxed, with_prefix_sum
 from phaseband.operators.aggregates import summarize, summary_table
+from phaseband.operators.ordering import sorted_positions
 from phaseband.workspace import checkpointed
 
 _SPACE, _LETTER = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
@@ -122,18 +122,9 @@ def plan_mix(
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: the cycle repeated in code point order, null last."""
     sources = documents.selectExpr("string(source) AS source").distinct()
-    numbered = checkpointed(
-        sources.orderBy(F.asc_nulls_last("source")).selectExpr(
-            "source", "spark_partition_id() AS part", "monotonically_increasing_id() AS number"
-        )
-    )
-    parts = sorted(summarize(numbered, ["part"], size="count(*)", first="min(number)").collect())
-    shifts = [0] * (parts[-1].part + 1 if parts else 1)
-    for part, end in zip(parts, accumulate(part.size for part in parts), strict=True):
-        shifts[part.part] = end - part.size - part.first
-    position = f"(number + {constant_array(shifts, 'bigint')}[part])"
+    numbered = sorted_positions(sources, F.asc_nulls_last("source"), "position")
     weights = constant_array([float(weight) for weight in cycle], "double")
-    return numbered.selectExpr("source", f"{weights}[int({position} % {len(cycle)})] AS weight")
+    return numbered.selectExpr("source", f"{weights}[int(position % {len(cycle)})] AS weight")
 
 
 def _words_per_weight(totals: DataFrame, share: float) -> float:

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from phaseband.llm.batches import Batches, by_size, expand, whole_groups
+from phaseband.llm.batches import Batches, by_size, expand
 from phaseband.llm.frames import TEXT_BYTES
 from phaseband.llm.prefix_free import Parsing
 from phaseband.operators.aggregates import summarize
-from phaseband.operators.arrow import vector
+from phaseband.operators.arrow import vector, whole_groups
 from phaseband.operators.sizing import shuffle_width
 
 BYTES_AT_ONCE = 1 << 20

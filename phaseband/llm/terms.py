@@ -7,8 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from phaseband.llm.batches import run_starts
-from phaseband.operators.arrow import vector
+from phaseband.operators.arrow import run_starts, vector
 
 STEM_LENGTHS = (4, 5, 6, 7)
 
