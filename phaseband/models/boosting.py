@@ -30,9 +30,10 @@ TREES_PER_CHECKPOINT = 16
 class GradientBoosting:
     """Starts from the mean label and adds shrunken trees that are fitted to the residuals.
 
-    With ``overlap``, a pass over the cells adds one level to each of ``max_depth`` successive trees,
-    so a tree costs one pass instead of one for each level. Its last splits and its leaves still fit
-    the exact residuals, but its upper splits are chosen before the trees just ahead have ended.
+    With ``overlap``, a pass over the cells adds one level to each of ``max_depth`` successive
+    trees, so a tree costs one pass instead of one for each level. Its last splits and its leaves
+    still fit the exact residuals, but its upper splits are chosen before the trees just ahead have
+    ended.
     """
 
     n_trees: int = 200

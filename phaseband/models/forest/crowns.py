@@ -31,7 +31,9 @@ def grow_crowns(samples: DataFrame, n_samples: int, rule: SplitRule) -> DataFram
     return gathered.mapInArrow(partial(_crown_rows, rule), _CROWNS)
 
 
-def reached_leaves(probes: DataFrame, crowns: DataFrame, slots: Slots, n_rows: int, n_trees: int) -> DataFrame:
+def reached_leaves(
+    probes: DataFrame, crowns: DataFrame, slots: Slots, n_rows: int, n_trees: int
+) -> DataFrame:
     """Each probe's ``key`` and ``label``, with the ``id`` and ``value`` of its leaf."""
 
     def answer(asked: pa.Table, crown: pa.Table) -> pa.Table:

@@ -1,8 +1,8 @@
 """The training rows as cells, and each tree's bootstrap sample of them.
 
 Rows that share all their bins are dealt into a few random *cells*, so the table of cells is bounded
-by the bins however many rows there are. How often a cell is in a tree's sample is a Poisson variable
-with mean 1 (Oza and Russell, 2001), computed from the two alone.
+by the bins however many rows there are. How often a cell is in a tree's sample is a Poisson
+variable with mean 1 (Oza and Russell, 2001), computed from the two alone.
 """
 
 import math
@@ -90,7 +90,7 @@ class Cells:
         return cls(rows, table, table.count(), slots, labels, unit)
 
     def samples(self, trees: Sequence[Tree], wave: Sequence[int]) -> DataFrame:
-        """The cells of each numbered tree's sample, with their ``weight`` and weighted ``total``."""
+        """The cells of each numbered tree's sample, with ``weight`` and weighted ``total``."""
         residue = f"draw * {setting(trees, 'seed')} % {_PRIME} AS residue"
         times = " + ".join(f"int(residue >= {limit})" for limit in _POISSON_LIMITS)
         return (

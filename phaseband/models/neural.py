@@ -1,9 +1,9 @@
 """Data-parallel training of dense networks by local Adam and model averaging.
 
 MLlib has no neural regressor, and its classifier has no ReLU, dropout or Adam. Here Spark deals the
-rows into random shards of bounded size. In each epoch every task trains a copy of the network on its
-shard, and the copies are averaged by row count (McMahan et al., 2017). Only weights and sums leave
-the tasks, and a lost task is simply run again from the checkpointed shard.
+rows into random shards of bounded size. In each epoch every task trains a copy of the network on
+its shard, and the copies are averaged by row count (McMahan et al., 2017). Only weights and sums
+leave the tasks, and a lost task is simply run again from the checkpointed shard.
 """
 
 import logging
@@ -88,12 +88,14 @@ class NeuralRegression:
         trained = trainer.advance()
         while len(history) < min(best_epoch + self.patience, self.max_epochs):
             network, errors = trained
-            # The next epoch trains while this one is validated, and is dropped if it comes too late.
+            # The next epoch trains while this one is validated, and is dropped if it is not needed.
             [validated], trained = concurrently(
                 held_out.sparkSession, partial(_evaluate, [network], held_out), trainer.advance
             )
             history.append(epoch := RegressorEpoch(*errors, *validated))
-            log.info("Epoch %d: MAE %.4f, validation MAE %.4f", len(history), epoch.mae, epoch.val_mae)
+            log.info(
+                "Epoch %d: MAE %.4f, validation MAE %.4f", len(history), epoch.mae, epoch.val_mae
+            )
             if epoch.val_loss < best_loss:
                 best, best_epoch, best_loss = network, len(history), epoch.val_loss
         if best is None:

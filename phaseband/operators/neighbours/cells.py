@@ -119,7 +119,9 @@ def by_space(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarr
 
 
 def _sample(members: DataFrame, cell_rows: int, purpose: str) -> DataFrame:
-    return members.where(f"{uniform('key', DEFAULT_SEED, purpose)} < {SAMPLES_PER_CELL / cell_rows}")
+    return members.where(
+        f"{uniform('key', DEFAULT_SEED, purpose)} < {SAMPLES_PER_CELL / cell_rows}"
+    )
 
 
 def _measured(members: DataFrame, n_measures: int, k: int) -> Layout:

@@ -98,7 +98,7 @@ class RowOrder:
 
 
 def sorted_positions(rows: DataFrame, order: Column, name: str) -> DataFrame:
-    """Add each row's position from 0 in an order of any type, from a sort kept in shared storage."""
+    """Add each row's position from 0 in an order of any type, from a checkpointed sort."""
     numbered = checkpointed(
         rows.orderBy(order).selectExpr(
             "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _number"

@@ -131,7 +131,8 @@ def fault_threshold_tuning(spark: SparkSession, folder: str) -> DataFrame:
         n_points="count(*)",
     )
     every_class = spark.range(0, N_CLASSES, 1, 1).selectExpr("int(id)", "false", "0", "0L")
-    thresholds = f"posexplode({constant_array(THRESHOLD_PERCENTS, 'int')}) AS (place, threshold_pct)"
+    percents = constant_array(THRESHOLD_PERCENTS, "int")
+    thresholds = f"posexplode({percents}) AS (place, threshold_pct)"
     outcomes = summarize(
         counts.union(every_class).selectExpr("*", thresholds),
         by=["fault_type", "threshold_pct"],

@@ -66,11 +66,15 @@ def report_saved_models(
         f"{ACTUAL} AS actual",
     ]
     saved = {name: load_model(spark, f"{models}/{name}") for name in names}
-    timeline = publish(predictions_by_model(rows, saved, shown), f"{output}/timeline", ["model_name"])
+    timeline = publish(
+        predictions_by_model(rows, saved, shown), f"{output}/timeline", ["model_name"]
+    )
     ranked = rank_models(timeline, names).selectExpr("*", f"{metrics_report()} AS report")
     # The metrics have one row for each name.
     metrics = publish(ranked, f"{output}/metrics").select("model_name", "mse", "mae", "is_best")
-    return timeline.join(F.broadcast(metrics), "model_name").selectExpr("row_id", "* EXCEPT (row_id)")
+    return timeline.join(
+        F.broadcast(metrics), "model_name"
+    ).selectExpr("row_id", "* EXCEPT (row_id)")
 
 
 def trained_model_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,5 +107,5 @@ def explain_forest(
 
 
 def saved_forest_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """How often the deployed forest splits on each input, and how much that gains on the traffic."""
+    """How often the deployed forest splits on each input, and what that gains on the traffic."""
     return explain_forest(spark, table_in(folder, "traffic"), folder, "forest")

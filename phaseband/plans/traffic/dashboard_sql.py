@@ -23,7 +23,8 @@ parts AS (
     FROM nodes WHERE input_no >= 0),
 shares AS (
     SELECT input_no AS feature_no, count(*) // 3 AS n_splits,
-           sum(sign * error) / nullif(sum(sum(sign * error)) OVER (PARTITION BY tree_no), 0) AS share
+           sum(sign * error) / nullif(sum(sum(sign * error)) OVER (PARTITION BY tree_no), 0)
+               AS share
     FROM parts LEFT JOIN errors USING (tree_no, part) GROUP BY tree_no, input_no),
 features AS (
     SELECT (generate_subscripts(names, 1) - 1)::INT AS feature_no, unnest(names) AS feature

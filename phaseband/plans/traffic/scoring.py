@@ -36,7 +36,9 @@ def with_predictions(rows: DataFrame, key: str, models: Mapping[str, Regressor])
     carried = {name: one for name, one in models.items() if isinstance(one, CompactRegressor)}
     scored = across_cores(rows).select("*", *(carried[n].prediction().alias(n) for n in carried))
     tabled = [name for name in models if name not in carried]
-    answers = concurrently(rows.sparkSession, *(partial(models[n].predict, rows, key) for n in tabled))
+    answers = concurrently(
+        rows.sparkSession, *(partial(models[n].predict, rows, key) for n in tabled)
+    )
     for name, answered in zip(tabled, answers, strict=True):
         scored = scored.join(answered.select(key, answered["predicted"].alias(name)), key)
     return scored

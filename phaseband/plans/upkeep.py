@@ -13,7 +13,9 @@ def show_table(spark: SparkSession, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
-def compact_table(spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_table(
+    spark: SparkSession, table: str, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
     """Merge the small files that many appends leave. Run it while nothing else uses the table.
 
     No row changes, and a stop loses nothing. Replaced files are deleted if this process wrote them,

@@ -36,7 +36,9 @@ def by_folder(table: SnapshotTable, rows: DataFrame) -> DataFrame:
 def apart_by(rows: DataFrame, value: str) -> DataFrame:
     """Give each value of the bigint expression a writing task, and so files, of its own."""
     distinct = rows.selectExpr(f"{value} AS value").distinct()
-    values = sorted(collect_bounded(distinct, MAX_TOUCHED_PARTS, "file groups")["value"].to_pylist())
+    values = sorted(
+        collect_bounded(distinct, MAX_TOUCHED_PARTS, "file groups")["value"].to_pylist()
+    )
     return rows.repartitionById(max(len(values), 1), F.expr(count_below(values, "bigint", value)))
 
 
@@ -60,7 +62,9 @@ def upsert(table: SnapshotTable, rows: DataFrame, keys: Sequence[str]) -> None:
 
 def stored_files(table: SnapshotTable) -> DataFrame:
     """For each combination of partition values, its ``n_files``, ``n_bytes`` and ``folders``."""
-    files = table.read().selectExpr(*table.partition_by, "_metadata.file_path", "_metadata.file_size")
+    files = table.read().selectExpr(
+        *table.partition_by, "_metadata.file_path", "_metadata.file_size"
+    )
     return summarize(
         files.distinct(),
         by=table.partition_by,
@@ -92,4 +96,6 @@ def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
         rows = table.read_folders(folders)
         placed = rows.join(F.broadcast(table.spark.createDataFrame(numbers)), keys or None)
         file_no = F.col("_first") + F.pmod(F.hash(*rows.columns), F.col("_n_files"))
-        table.rewrite(placed.repartitionById(n_files, file_no.cast("int")).select(rows.columns), folders)
+        table.rewrite(
+            placed.repartitionById(n_files, file_no.cast("int")).select(rows.columns), folders
+        )

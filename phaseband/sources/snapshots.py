@@ -102,7 +102,7 @@ class SnapshotTable:
         self._commit(rows, self._folders_of(parts), batch)
 
     def rewrite(self, rows: DataFrame, paths: Collection[str]) -> None:
-        """In one step, drop these innermost folders, named from the table's own, and add the rows."""
+        """In one step, drop the innermost folders with these relative paths and add the rows."""
         gone, parents = set(paths), {path.rpartition("/")[0] for path in paths}
         opened = [folder for folder in self._folders if folder.path in parents]
         inner = [

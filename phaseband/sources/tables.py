@@ -67,7 +67,7 @@ def _written_draft(rows: DataFrame, folder: str, partition_by: Sequence[str]) ->
 
 
 def _swapped_in(draft: str, location: str, rows: DataFrame) -> DataFrame:
-    """Put a finished write in the place of a table's files. The success mark is absent meanwhile."""
+    """Put a finished write in place of a table's files. The success mark is absent meanwhile."""
     spark = rows.sparkSession
     if SnapshotTable(spark, location).exists():
         raise FileExistsError(f"{location} holds a table that jobs merge into.")

@@ -20,7 +20,7 @@ from phaseband.sources.tables import table_in
 from phaseband.streaming.runner import for_each_batch, read_stream
 from phaseband.workspace import checkpointed, scratch_folder
 
-# A batch appends only its sensors' rows. One in this many drops those that newer ones have replaced.
+# A batch appends only its sensors' rows. One in this many drops the superseded ones.
 BATCHES_PER_REWRITE = 200
 
 WINDOW_LENGTH = "10 minutes"

@@ -35,7 +35,9 @@ def test_overlapping_trees_take_one_pass_each_and_fit_about_as_well(spark, monke
     model = boosting.GradientBoosting(n_trees=60).fit(sample.training_set(spark))
     assert passes.call_count == 62
     fits = sample.predicted_by(spark, model), boosted(sample, 60, 3)
-    overlapped, one_by_one = (1 - np.mean((fit - sample.labels) ** 2) / sample.labels.var() for fit in fits)
+    overlapped, one_by_one = (
+        1 - np.mean((fit - sample.labels) ** 2) / sample.labels.var() for fit in fits
+    )
     assert overlapped > one_by_one - 0.005
 
 

@@ -21,7 +21,8 @@ HEALTHY, ONE_DOWN, TWO_DOWN = (230, 230, 230), (10, 230, 230), (20, 30, 230)
 
 
 def stump(name, number, input_no, threshold, low, high):
-    return name, number, [input_no, -1, -1], [threshold, 0, 0], [1, -1, -1], [2, -1, -1], [0, low, high]
+    children = [1, -1, -1], [2, -1, -1]
+    return name, number, [input_no, -1, -1], [threshold, 0, 0], *children, [0, low, high]
 
 
 # The classifier gives class 1 the probability 0.95 below about 100 V on phase R, and else class 0.
@@ -79,7 +80,9 @@ def test_column_types(spark, folder_of):
     lines = ["a,b,c", "1,2.5,x", "-3,n/a,4", "too,short", "", '"7",,NaN']
     folder = folder_of(traffic_lines=[(1, number, line) for number, line in enumerate(lines, 1)])
     expected = [("a", "bigint", 0, 3, 0), ("b", "double", 2, 1, 0), ("c", "string", 1, 1, 1)]
-    assert_rows(exports.csv_column_types(spark, folder), [(1, n, *e) for n, e in enumerate(expected)])
+    assert_rows(
+        exports.csv_column_types(spark, folder), [(1, n, *e) for n, e in enumerate(expected)]
+    )
 
 
 def test_episodes_end_at_a_gap_or_another_class(spark, folder_of):
@@ -104,7 +107,9 @@ def test_range_drift_and_the_saved_feed_scaler(spark, folder_of):
             reading(3, 0, HEALTHY, arrives=86_400),
         ],
     )
-    drift = monitoring.feed_range_drift(spark, folder).where("feature = 'voltage_r'").drop("feature")
+    drift = monitoring.feed_range_drift(spark, folder).where(
+        "feature = 'voltage_r'"
+    ).drop("feature")
     days = date(2025, 3, 2), date(2025, 3, 3)
     assert_rows(drift, [(days[0], 100.0, 200.0, 2, 1, 0), (days[1], 100.0, 200.0, 1, 0, 1)])
     tables = (table_in(folder, name) for name in ("grid_labelled", "grid_readings"))
@@ -144,14 +149,18 @@ def test_tag_agreement_and_threshold_rewards(spark, folder_of):
 def test_quarantines_hold_what_their_jobs_refuse(spark, folder_of):
     volts = [HEALTHY, (None, 301, 230), (301, 230, 230)]
     folder = folder_of(
-        grid_readings=[*(reading(n, 0, v) for n, v in enumerate(volts)), *[reading(3, None, HEALTHY)] * 2],
+        grid_readings=[
+            *(reading(n, 0, v) for n, v in enumerate(volts)), *[reading(3, None, HEALTHY)] * 2
+        ],
         grid_labelled=[sample(1, HEALTHY, 0), sample(2, volts[1], 1), sample(3, HEALTHY, 4)],
         point_writes=[(1, 1, at(0), write_body()), *[(2, 1, at(0), "[]")] * 2],
     )
 
     def run(job, table, key):
         result = job(spark, table_in(folder, table), f"{folder}/{table}")
-        return result, tuples(read_table(spark, f"{folder}/{table}/quarantine").select(key, "reason"))
+        return result, tuples(
+            read_table(spark, f"{folder}/{table}/quarantine").select(key, "reason")
+        )
 
     report, refused = run(monitoring.validate_feed, "grid_readings", "reading_id")
     assert_rows(report, [(1, 4, 1, 1, 1, 1, 1)])

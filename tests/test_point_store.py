@@ -108,7 +108,8 @@ def test_appending_a_backlog_again_adds_nothing_and_rewrites_nothing(spark, awkw
     for _ in range(2):
         summary = store.append_backlog(spark, table_in(awkward_folder, "grid_readings"), filled)
         assert_rows(summary, run_sql(awkward_folder, store_sql.POINTS_BY_DAY_AND_TAG))
-    files, before = PointStore(spark, filled).read().inputFiles(), tuples(PointStore(spark, filled).read())
+    fragmented = PointStore(spark, filled).read()
+    files, before = fragmented.inputFiles(), tuples(fragmented)
     assert old_files < set(files)
 
     upkeep.compact_table(spark, filled)
@@ -215,7 +216,9 @@ def test_backlogs_merges_and_the_stream_never_store_a_reading_again(spark, small
         return PointStore(spark, location).read().select("reading_id", "write_id")
 
     location = f"{tmp_path}/store"
-    feed = deliver(tmp_path / "feed", [reading(1, 0), reading(2, 0), reading(3, 9)], "grid_readings")
+    feed = deliver(
+        tmp_path / "feed", [reading(1, 0), reading(2, 0), reading(3, 9)], "grid_readings"
+    )
     writes = deliver(tmp_path / "writes", [(7, 1, at(0), write_body())], "point_writes")
     store.append_backlog(spark, feed, location)
     store.merge_writes(spark, writes, location, f"{tmp_path}/refused")
@@ -228,7 +231,9 @@ def test_backlogs_merges_and_the_stream_never_store_a_reading_again(spark, small
 
 def test_compaction_changes_no_point_and_leaves_one_file_for_each_day_and_tag(spark, folder):
     found = store.point_store_compaction(spark, folder).toArrow()
-    assert_rows(found.drop_columns(["files_before", "files_after"]), load(spark, folder, "grid_points"))
+    assert_rows(
+        found.drop_columns(["files_before", "files_after"]), load(spark, folder, "grid_points")
+    )
     points = found.to_pandas()
     times = points.point_time.dt.tz_convert("UTC")
     hours = times.dt.hour.groupby([times.dt.date, points.fault_type], dropna=False)

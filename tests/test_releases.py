@@ -72,7 +72,9 @@ def test_models_that_are_tables_predict_and_explain_the_same_once_released(
 ):
     monkeypatch.setattr(deployed, "MAX_CARRIED_EXAMPLES", 10)
     training, unseen = Sample(300, n_values=10**9).training_set(spark), Sample(80, 10**9, seed=1)
-    models = {"wood": RandomForest(n_trees=3).fit(training), "near": NearestNeighbours().fit(training)}
+    models = {
+        "wood": RandomForest(n_trees=3).fit(training), "near": NearestNeighbours().fit(training)
+    }
     write_release(spark, models, small_folder, str(tmp_path))
     for name, released in deployed.deployed_regressors(spark, str(tmp_path), list(models)).items():
         expected = unseen.predicted_by(spark, models[name])
@@ -115,7 +117,9 @@ def test_the_dashboard_reports_on_four_saved_models(spark, medium_folder, tmp_pa
     for name, rows in found.groupby("model_name"):
         errors = rows.actual - rows.predicted
         assert len(rows) == rows.row_id.nunique() == -(-len(traffic) // 5)
-        assert np.allclose(rows.mse, (errors**2).mean()) and np.allclose(rows.mae, errors.abs().mean())
+        assert np.allclose(rows.mse, (errors**2).mean()) and np.allclose(
+            rows.mae, errors.abs().mean()
+        )
         assert rows.is_best.equals(rows.mse == found.mse.min())
         is_whole = rows.row_id.isin(traffic.dropna().row_id)
         assert 1 - (errors[is_whole] ** 2).mean() / rows.actual[is_whole].var(ddof=0) >= 0.85

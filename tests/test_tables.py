@@ -16,7 +16,7 @@ from phaseband.sources.files import Document, Location
 from phaseband.sources.merges import append_new, by_folder, upsert
 from phaseband.sources.snapshots import BatchId, SnapshotTable
 from phaseband.sources.tables import publish, read_table
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stop_at_call
 
 HEADER = "Timestamp,Application_Type,Signal_Strength,Latency,Required_Bandwidth,Allocated_Bandwidth"
 
