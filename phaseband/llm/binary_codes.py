@@ -76,7 +76,11 @@ class HammingTables:
 
     @classmethod
     def calibrated(
-        cls, differences: list[np.ndarray], n_tables: int, recall: float, random: np.random.Generator
+        cls,
+        differences: list[np.ndarray],
+        n_tables: int,
+        recall: float,
+        random: np.random.Generator,
     ) -> Self:
         """The longest substrings that retrieve the share ``recall`` of each set of code pairs."""
         radius = max(np.quantile(_weights(pairs), RADIUS_QUANTILE) for pairs in differences)

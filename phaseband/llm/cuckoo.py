@@ -1,4 +1,4 @@
-"""A cuckoo filter (Fan et al., 2014) over digests: a set that may answer yes by mistake, never no."""
+"""A cuckoo filter (Fan et al., 2014): a set that may answer yes by mistake, never no."""
 
 from array import array
 from collections.abc import Collection
@@ -10,7 +10,7 @@ MAX_KICKS = 256
 
 
 class CuckooFilter:
-    """Keeps a 16-bit tag of each digest in one of two nests; about 1 in 8,000 strangers is a hit."""
+    """Keeps a 16-bit tag of each digest in one of two nests; 1 in 8,000 strangers is a hit."""
 
     def __init__(self, content: bytes = bytes(2 * SLOTS_PER_NEST * MIN_NESTS)):
         self._slots = array("H", content)

@@ -26,7 +26,9 @@ KEYS_PER_BUCKET = 100_000
 
 _DIGEST = f"unhex(sha2({TEXT_BYTES}, 256)) AS digest"
 _DIGESTS = pa.list_(pa.binary())
-_BUCKETS = pa.schema({"bucket": pa.int32(), "tags": pa.binary(), "keys": _DIGESTS, "hits": _DIGESTS})
+_BUCKETS = pa.schema(
+    {"bucket": pa.int32(), "tags": pa.binary(), "keys": _DIGESTS, "hits": _DIGESTS}
+)
 _TABLES = {
     "buckets": "bucket int, tags binary, keys array<binary>, hits array<binary>",
     "members": "document_key struct<id: bigint, text_hash: bigint>, digest binary",

@@ -26,7 +26,7 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> Data
 
 
 def boxed(rows: DataFrame, **columns: str) -> DataFrame:
-    """The named expressions, beside a struct ``row`` that keeps the input's columns from clashing."""
+    """The named expressions, beside a struct ``row`` in which no input column can clash."""
     named = (f"{expression} AS {name}" for name, expression in columns.items())
     return rows.selectExpr("struct(*) AS row", *named)
 

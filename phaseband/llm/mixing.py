@@ -80,9 +80,9 @@ def plan_mix(
     the others by weight. Each source gives exactly its target, rounded to whole words.
 
     A word is a run of characters other than ASCII white space; texts without one are never taken.
-    Null is a source like any other, and ids may be null or repeated. Repeated rows all count. If the
-    cut falls on them they share the rest equally, which can leave up to a word each untaken. The
-    result depends on the rows and the seed, not on their layout.
+    Null is a source like any other, and ids may be null or repeated. Repeated rows all count. If
+    the cut falls on them they share the rest equally, which can leave up to a word each untaken.
+    The result depends on the rows and the seed, not on their layout.
     """
     if share < 0 or not 0 < max_epochs < math.inf:
         raise ValueError("The share must not be negative, and the epochs positive and finite.")

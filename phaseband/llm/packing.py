@@ -80,7 +80,9 @@ def pack_documents(
         tokenised = (
             (pool.as_py(), doc_id.as_py(), np.concatenate([encoder.encode(text.as_py()), end]))
             for batch in batches
-            for pool, doc_id, text in zip(batch["pool"], batch["doc_id"], batch["text"], strict=True)
+            for pool, doc_id, text in zip(
+                batch["pool"], batch["doc_id"], batch["text"], strict=True
+            )
         )
         for pool, members in groupby(tokenised, itemgetter(0)):
             sequence_ids = count(pool << 32)
@@ -157,7 +159,7 @@ class _Waiting:
         return length if self._stocked[length] else 0
 
     def filler(self, gap: int) -> Piece | None:
-        """A piece that closes the gap alone or with another, the longest that fits, or a cut one."""
+        """A piece that closes the gap alone or in a pair, the longest that fits, or a cut one."""
         stocked = self._stocked
         if stocked[gap]:
             return self.take(gap)
@@ -195,5 +197,6 @@ def _sequences(
             described.append((doc_ids[document], start, length, len(ids[document]), offset))
             runs.append(ids[document][start : start + length])
             offset += length
-        rows.append((next(sequence_ids), tier, described, np.concatenate(runs, dtype="<u4").tobytes()))
+        content = np.concatenate(runs, dtype="<u4").tobytes()
+        rows.append((next(sequence_ids), tier, described, content))
     return pa.record_batch(list(map(list, zip(*rows, strict=True))), _SEQUENCES)

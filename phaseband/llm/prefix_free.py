@@ -3,8 +3,9 @@
 A *trigger* is a string whose smallest rolling hash lies at its first or last position. That depends
 on its bytes alone, so no phrase suffix longer than a trigger is a prefix of another, and unlike a
 hash modulo it bounds the gaps: every *window*, a string of the length searched for, holds a whole
-trigger. A *phrase* runs from just after one trigger's start to the next trigger's end. Its *context*
-is the phrase and as much of the parse after it as the windows that start in the phrase can reach.
+trigger. A *phrase* runs from just after one trigger's start to the next trigger's end. Its
+*context* is the phrase and as much of the parse after it as the windows that start in the phrase
+can reach.
 """
 
 from collections.abc import Sequence
@@ -73,7 +74,9 @@ class Parsing:
             parse_runs = np.cumsum(common_bytes < self.window - back)
             is_whole = least_back[parse_ranks] <= back
             ranks = parse_ranks[is_whole]
-            repeated[parse_order[ranks], back] = _has_twin(suffix_ranks[is_whole], parse_runs[ranks])
+            repeated[parse_order[ranks], back] = _has_twin(
+                suffix_ranks[is_whole], parse_runs[ranks]
+            )
 
             # Dictionary suffixes one byte longer sort by that byte and then as they did before.
             goes_on = (leads[parse_ranks] > back) & _has_twin(suffix_ranks)
@@ -96,7 +99,7 @@ class Parsing:
 
 
 def _sorted_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of equally long byte strings, and how many bytes each shares with the one before."""
+    """The order of equally long byte strings, and each one's common prefix with the last."""
     order = np.argsort(rows.view(f"V{rows.shape[1]}").ravel())
     differs = np.diff(rows[order], axis=0) != 0
     return order, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), rows.shape[1]))

@@ -105,14 +105,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets in each document, taking a document as a repository and its source as the owner."""
+    """The secrets in each document, with documents as repositories and sources as their owners."""
     scanned = scan_secrets(corpus_table(spark, folder), repository="doc_id", owner="source")
 
     def counted(condition: str) -> str:
         return f"bigint(size(filter(findings, found -> found.{condition})))"
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        span = "concat_ws(':', found.kind, found.start, found.end)"
+        return f"array_join(transform({findings}, found -> {span}), ',')"
 
     base_findings = f"filter(findings, found -> found.kind <> '{OPAQUE_DETECTOR.kind}')"
     return scanned.selectExpr(

@@ -68,8 +68,9 @@ def scan_secrets(
     """One row per input row: ``doc_id`` and its ``findings`` in order of position.
 
     ``repository`` and ``owner`` are SQL expressions; null is one unknown repository or owner. A
-    finding has its ``kind``, ``start`` and exclusive ``end`` in code points, the value's ``digest``,
-    the ``n_repositories`` and ``n_owners`` that hold it in the whole corpus, and a ``verdict``:
+    finding has its ``kind``, ``start`` and exclusive ``end`` in code points, the value's
+    ``digest``, the ``n_repositories`` and ``n_owners`` that hold it in the whole corpus, and a
+    ``verdict``:
 
     * ``example``: at least ``example_owners`` owners have it;
     * ``shared``: fewer, but more than one;

@@ -88,10 +88,10 @@ def with_shard(
     name: str = "shard",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Add each row's shard number as ``name``, replacing a column of that name. Nothing is shuffled.
+    """Add each row's shard number as ``name``, replacing a column of that name.
 
     Only the expression ``key``, the tree and the seed decide. Equal keys, null included, share a
-    shard.
+    shard. Nothing is shuffled.
     """
     placed = boxed(rows, draw=random_bits(key, seed, "shard"), node="0")
     parents = [()]

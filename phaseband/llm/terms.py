@@ -1,4 +1,4 @@
-"""The terms of texts, in Arrow: their lower-case words, and the words' beginnings, as in ``idio*``."""
+"""The terms of texts: their lower-case words, and the words' beginnings, as in ``idio*``."""
 
 from collections.abc import Iterable
 from string import punctuation

@@ -95,7 +95,9 @@ def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
         and splitter.get("use_regex", True)
         and not (splitter["add_prefix_space"] or definition["normalizer"])
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(" " in token["content"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(
+            " " in token["content"] or token["rstrip"] for token in definition["added_tokens"]
+        )
     )
     if not is_plain:
         return None

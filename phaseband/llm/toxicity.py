@@ -90,14 +90,15 @@ def fit_toxicity(
     """Learn from toxic documents and from documents of which the share ``prior`` is toxic.
 
     Terms are counted in all of both tables. Their weights are fitted on random samples of at most
-    ``max_confirmed`` and ``max_unlabelled`` rows, of which only term numbers are fetched. Null texts
-    are empty, repeated rows count each time, and ids only draw the samples. With no examples or a
-    prior of 0 nothing is toxic; with no telling term, every text scores the prior.
+    ``max_confirmed`` and ``max_unlabelled`` rows, of which only term numbers are fetched. Null
+    texts are empty, repeated rows count each time, and ids only draw the samples. With no examples
+    or a prior of 0 nothing is toxic; with no telling term, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
     columns = (f"{DOCUMENT_KEY} AS document_key", f"{TEXT} AS text")
-    confirmed, unlabelled = checkpointed(confirmed.selectExpr(*columns)), unlabelled.selectExpr(*columns)
+    confirmed = checkpointed(confirmed.selectExpr(*columns))
+    unlabelled = unlabelled.selectExpr(*columns)
     n_confirmed, n_unlabelled = confirmed.count(), unlabelled.count()
     prior = min(max(prior if n_confirmed else 0, 1e-9), 1 - 1e-9)
     terms = _telling_terms(confirmed, unlabelled, prior, n_confirmed / max(n_unlabelled, 1))

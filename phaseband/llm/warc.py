@@ -55,7 +55,8 @@ def write_warc(
     ignored, and no pages give no archive. Each task publishes one archive under a fixed name once
     it is complete, so a task that runs again adds no records.
     """
-    if Location(pages.sparkSession, folder).names():
+    target = Location(pages.sparkSession, folder)
+    if target.names():
         raise FileExistsError(f"{folder} is not empty.")
     rows = pages.selectExpr("page_id", "url", "cast(coalesce(html, '') AS binary) AS payload")
     rows = rows.selectExpr("*", "unhex(sha2(payload, 256)) AS digest")
@@ -70,7 +71,7 @@ def write_warc(
         "page_id", "url", "payload", "if(original.page_id <=> page_id, NULL, original) AS original"
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_archive, Location(pages.sparkSession, folder).make(), date, compression_level)
+    write = partial(_write_archive, target.make(), date, compression_level)
     written = records.mapInArrow(write, "n_records bigint")
     return written.selectExpr("coalesce(sum(n_records), 0)").first()[0]
 
@@ -79,10 +80,10 @@ def read_warc(spark: SparkSession, location: str, strict: bool = True) -> DataFr
     """One row for each record of the ``*.warc.gz`` files at a location, with all digests verified.
 
     Besides ``path``, ``offset`` and the maps ``fields`` and ``http_fields``, a row has
-    ``record_type``, ``url``, ``payload``, ``payload_bytes`` and ``payload_digest`` in hex. A revisit
-    has a null payload, but the size and digest of the full one. ``page_id`` and ``refers_to`` are
-    set in archives from ``write_warc``. Damage fails the job, or with ``strict`` off becomes a row
-    with an ``error``, after which reading resumes.
+    ``record_type``, ``url``, ``payload``, ``payload_bytes`` and ``payload_digest`` in hex. A
+    revisit has a null payload, but the size and digest of the full one. ``page_id`` and
+    ``refers_to`` are set in archives from ``write_warc``. Damage fails the job, or with ``strict``
+    off becomes a row with an ``error``, after which reading resumes.
     """
     files = spark.read.load(
         location, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True

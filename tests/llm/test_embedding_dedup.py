@@ -48,7 +48,9 @@ def test_crowds_copies_and_chains_get_the_links_of_brute_force(spark, monkeypatc
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     random = np.random.default_rng(1)
     bases = unit_vectors(random.standard_normal((2_000, 64)))
-    vectors = np.vstack([bases, turned(bases[:1_000], 0.9501, random), turned(bases[1_000:], 0.9499, random)])
+    vectors = np.vstack(
+        [bases, turned(bases[:1_000], 0.9501, random), turned(bases[1_000:], 0.9499, random)]
+    )
     found = embedding_groups(embeddings(spark, range(4_000), vectors), sample_size=1_000)
     above, below, *partners = np.reshape([row[1] for row in tuples(found)], (4, -1))
     assert above.mean() >= 0.95 and above.max() == 1 and not below.any()
@@ -56,9 +58,13 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
 
 
 def test_unusable_vectors_link_with_nothing_and_extreme_ones_by_direction(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]] * 2
+    unusable = [
+        None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [-np.inf, 1.0]
+    ] * 2
     usable = [[3.0, 4.0], [3e300, 4e300], [3e-310, 4e-310], [3.0, 4.0, 0.0], *[[-3.0, -4.0]] * 3]
-    found = embedding_groups(embeddings(spark, [*range(14), 22, 21, 20, 23, 24, 24, None], unusable + usable))
+    found = embedding_groups(
+        embeddings(spark, [*range(14), 22, 21, 20, 23, 24, 24, None], unusable + usable)
+    )
     linked = [(20, 2, 20, True), (21, 2, 20, False), (22, 2, 20, False), (None, 2, 24, False)]
     alone = [(number, 0, number, True) for number in (*range(14), 23)]
     assert_rows(found, [*alone, *linked, *[(24, 2, 24, True)] * 2])

@@ -18,9 +18,8 @@ def test_hot_buckets_are_cut_into_small_cells_that_meet_every_pair_once(spark, m
     monkeypatch.setattr(bucket_join, "BLOCK_ROWS", 10)
     monkeypatch.setattr(bucket_join, "PAIRS_AT_ONCE", 50)
     kinds = [(1, -1)] * 80 + [(1, 0)] * 40 + [(1, 1)] * 25 + [(2, 0)] * 300 + [(2, -1), (3, -1)] * 3
-    entries = frame(
-        spark, [(node, *kind) for node, kind in enumerate(kinds)], "node bigint, bucket bigint, party int"
-    )
+    rows = [(node, *kind) for node, kind in enumerate(kinds)]
+    entries = frame(spark, rows, "node bigint, bucket bigint, party int")
     cells = bucket_join.in_cells(entries).orderBy("cell", "party", "node").toArrow()
     met = Counter(
         tuple(sorted(batch["node"].take(list(pair)).to_pylist()))

@@ -54,7 +54,9 @@ def test_long_windows_are_filled_from_shorter_tiers_and_cut_only_as_a_last_resor
 @given(st.lists(st.integers(1, 80), max_size=40))
 def test_every_token_is_packed_once_and_only_the_last_window_has_room(lengths):
     windows = list(pack_tiers(lengths, [4, 16, 32]))
-    packed = [(p.document, p.start + n) for _, pieces in windows for p in pieces for n in range(p.length)]
+    packed = [
+        (p.document, p.start + n) for _, pieces in windows for p in pieces for n in range(p.length)
+    ]
     assert sorted(packed) == [(at, n) for at, length in enumerate(lengths) for n in range(length)]
     assert all(sum(piece.length for piece in pieces) == tier for tier, pieces in windows[:-1])
 
@@ -72,10 +74,14 @@ def test_odd_documents_can_be_read_back_from_their_sequences_in_any_layout(spark
         (piece["doc_id"], piece["doc_tokens"], piece["start"] + at, int(token))
         for row in packed.to_pylist()
         for piece in row["pieces"]
-        for at, token in enumerate(np.frombuffer(row["ids"], "<u4", piece["length"], 4 * piece["offset"]))
+        for at, token in enumerate(
+            np.frombuffer(row["ids"], "<u4", piece["length"], 4 * piece["offset"])
+        )
     )
     tokenised = [(doc_id, [*plain_ids(text), 1]) for doc_id, text, _ in rows]
-    assert found == Counter((n, len(ids), *token) for n, ids in tokenised for token in enumerate(ids))
+    assert found == Counter(
+        (n, len(ids), *token) for n, ids in tokenised for token in enumerate(ids)
+    )
 
 
 def test_ranks_of_a_step_get_equally_many_sequences_of_similar_cost(spark):

@@ -50,4 +50,6 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
 
 def test_a_run_packs_documents_of_the_folder(spark, small_folder):
     packed = {doc_id for doc_id, *_ in tuples(corpus_pipeline.run(spark, small_folder))}
-    assert len(packed) > 80 and packed < {n for (n,) in supplied(small_folder, "documents", "doc_id")}
+    assert len(packed) > 80 and packed < {
+        n for (n,) in supplied(small_folder, "documents", "doc_id")
+    }

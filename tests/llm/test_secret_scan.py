@@ -16,7 +16,9 @@ HEX = "0123456789abcdef" * 2
 OPAQUE = "madeUp_9fK2xQ7LzR4vB8nW1sT6yH"
 
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
@@ -71,7 +73,9 @@ def test_the_query_finds_what_the_plain_patterns_find(spark, medium_folder, tmp_
     ]
     rows = supplied(medium_folder, "documents", "doc_id", "text") + list(enumerate(tricky, -9)) * 2
     table = arrow_table([*rows, (-1, f"{HEX} {OPAQUE}")], "doc_id bigint, text string")
-    pq.write_table(table.append_column("source", [["a"] * len(table)]), tmp_path / "documents.parquet")
+    pq.write_table(
+        table.append_column("source", [["a"] * len(table)]), tmp_path / "documents.parquet"
+    )
     found = tuples(queries.secret_findings(spark, str(tmp_path)).drop("n_live", "n_examples"))
     widened = (*plain_summary(-1, HEX)[:-1], "hex:0:32,opaque:33:62")
     assert found == sorted([*(plain_summary(*row) for row in rows), widened])

@@ -21,7 +21,9 @@ def placed(spark, topology):
 
 def assert_gapless(places):
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(places) == [
+        (shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])
+    ]
 
 
 def test_shards_of_an_uneven_tree_fill_by_weight_in_whatever_order_they_are_listed(spark):
@@ -71,10 +73,14 @@ def test_unsound_trees_are_refused():
 def test_the_query_places_every_document_without_python(spark, medium_folder):
     placement = queries.shard_placement(spark, medium_folder)
     found = placement.toArrow()
-    texts = [(n, text.encode()) for n, text in supplied(medium_folder, "documents", "doc_id", "text")]
+    texts = [
+        (n, text.encode()) for n, text in supplied(medium_folder, "documents", "doc_id", "text")
+    ]
     expected = [(number, len(text) + 1, zlib.crc32(text), "key") for number, text in texts]
     assert_rows(found.select(["doc_id", "size", "text_crc32", "law"]), expected)
     assert_gapless(tuples(found.select(["shard", "slot"])))
     moves = {(shard, grown) for shard in range(8) for grown in (shard, 8)}
     assert set(tuples(found.select(["shard", "grown_shard"]))) == moves
-    assert not any(step in physical_plan(placement) for step in ("Python", "Arrow", "SinglePartition"))
+    assert not any(
+        step in physical_plan(placement) for step in ("Python", "Arrow", "SinglePartition")
+    )

@@ -18,7 +18,9 @@ from tests.support import assert_rows
 
 def brute_force(rows, window):
     texts = [(row[1] or "").encode() for row in rows]
-    counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    counts = Counter(
+        text[at : at + window] for text in texts for at in range(len(text) - window + 1)
+    )
     for row, text in zip(rows, texts, strict=True):
         covered = bytearray(len(text))
         for at in range(len(text) - window + 1):
@@ -30,7 +32,9 @@ def brute_force(rows, window):
 
 def assert_as_brute_force(spark, rows, window):
     found = suffix_dedup.remove_repeats(documents(spark, rows), window)
-    plain = found.selectExpr("doc_id", "n_bytes", "transform(spans, s -> array(s.start, s.end))", "kept")
+    plain = found.selectExpr(
+        "doc_id", "n_bytes", "transform(spans, s -> array(s.start, s.end))", "kept"
+    )
     assert_rows(plain, list(brute_force(rows, window)))
 
 

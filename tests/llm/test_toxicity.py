@@ -51,7 +51,9 @@ def test_hidden_insults_are_caught_anywhere_in_a_text_and_odd_rows_stay(spark, t
     fit_toxicity(confirmed, unlabelled, 0.19, max_unlabelled=600).save(spark, str(tmp_path))
     model = ToxicityModel.load(spark, str(tmp_path))
 
-    toxic = [(60, f"{prose(0, 400_000)} wumbo", "a"), (61, "“ZONKHEAD”", None), (None, insulting(5), "b")]
+    toxic = [
+        (60, f"{prose(0, 400_000)} wumbo", "a"), (61, "“ZONKHEAD”", None), (None, insulting(5), "b")
+    ]
     kept = model.clean_documents(documents(spark, toxic + odd_documents()))
     assert_rows(kept, documents(spark, odd_documents()))
     scores = dict(tuples(model.with_score(unlabelled).select("doc_id", "score")))
@@ -72,7 +74,9 @@ def test_the_query_is_accurate_on_held_out_rows_whose_labels_it_never_reads(spar
     for doc_id, held_out, score, predicted in found:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= score <= 1 and predicted == (score >= 0.5)
-    tested = np.array([(truth[n], flag) for n, held_out, _, flag in found if held_out and n in truth])
+    tested = np.array(
+        [(truth[n], flag) for n, held_out, _, flag in found if held_out and n in truth]
+    )
     assert np.mean(tested[:, 0] == tested[:, 1]) > max(0.93, 1 - tested[:, 0].mean())
 
     corpus = queries.corpus_table(spark, medium_folder)

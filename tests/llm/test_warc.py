@@ -66,7 +66,9 @@ def test_no_pages_give_no_records(spark, tmp_path):
         (tampered(resource(b"payload"), b"payload", b"pAyload"), "block does not match"),
         (tampered(resource(b"payload"), b"Length: 7", b"Length: 6"), "Content-Length"),
         (tampered(resource(b"payload"), b"Length: 7", b"Length: -4"), "Content-Length"),
-        (resource(b"a", **{"WARC-Payload-Digest": labelled_digest(b"b")}), "payload does not match"),
+        (resource(
+            b"a", **{"WARC-Payload-Digest": labelled_digest(b"b")}
+        ), "payload does not match"),
         (gzip.compress(gzip.decompress(resource(b"two in one member")) * 2), "Content-Length"),
         (gzip.compress(b"no record"), "WARC header"),
         (resource(b"payload")[:-6] + bytes(6), "incorrect"),
@@ -84,7 +86,9 @@ def test_damage_is_reported_once_and_reading_goes_on(damaged, complaint):
 
 def test_digests_may_be_hexadecimal_and_of_another_algorithm():
     digest = hashlib.sha256(b"text").hexdigest()
-    [record] = read_records(io.BytesIO(resource(b"text", **{"WARC-Payload-Digest": f"sha256:{digest}"})))
+    [record] = read_records(
+        io.BytesIO(resource(b"text", **{"WARC-Payload-Digest": f"sha256:{digest}"}))
+    )
     assert (record.payload_digest, record.error) == (digest, None)
 
 
