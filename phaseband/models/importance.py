@@ -15,10 +15,10 @@ BLOCK_ROWS = 512
 
 # The decrease in squared error from the row counts and label totals of a split's two sides. Means
 # that differ only by rounding count as equal.
-_LEFT, _RIGHT = "left_total / left_n_rows", "right_total / right_n_rows"
-SPLIT_GAIN = f"""CASE
-    WHEN least(left_n_rows, right_n_rows) > 0 AND abs({_LEFT} - {_RIGHT}) > 1e-10 * abs({_LEFT})
-    THEN pow({_LEFT} - {_RIGHT}, 2) / (1D / left_n_rows + 1D / right_n_rows) ELSE 0D END"""
+_LEFT, _RIGHT = (f"try_divide({side}_total, {side}_n_rows)" for side in ("left", "right"))
+SPLIT_GAIN = f"""if(abs({_LEFT} - {_RIGHT}) > 1e-10 * abs({_LEFT}),
+    pow({_LEFT} - {_RIGHT}, 2) * left_n_rows * try_divide(right_n_rows, left_n_rows + right_n_rows),
+    0D)"""
 
 
 def gain_shares(splits: DataFrame, names: Sequence[str]) -> DataFrame:
