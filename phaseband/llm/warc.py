@@ -2,6 +2,7 @@
 
 Spark lists the archives and deals them out. Tasks stream them through PyArrow's file systems (local
 and network mounts, S3, GCS, Azure, HDFS), so an archive of any size needs the memory of one record.
+On any other file system Spark fetches each archive whole, and archives cannot be written.
 """
 
 import io
@@ -25,6 +26,7 @@ from phaseband.sources.files import Location
 
 BYTES_AT_ONCE = 4 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+STREAMED_SCHEMES = ("file:", "s3:", "s3a:", "gs:", "abfs:", "abfss:", "hdfs:")
 
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
@@ -88,7 +90,9 @@ def read_warc(spark: SparkSession, location: str, strict: bool = True) -> DataFr
     files = spark.read.load(
         location, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True
     )
-    records = files.select("_metadata.file_path").mapInArrow(
+    is_streamed = all(path.startswith(STREAMED_SCHEMES) for path in files.inputFiles()[:1])
+    content = "binary(NULL) AS content" if is_streamed else "content"
+    records = files.selectExpr("_metadata.file_path", content).mapInArrow(
         partial(_read_archives, strict), from_arrow_schema(_RECORDS)
     )
     stated_size = "try_cast(http_fields['content-length'] AS bigint)"
@@ -158,9 +162,9 @@ def _record_id(page: dict, date: str, digest: str) -> str:
 
 def _read_archives(strict: bool, batches: Batches) -> Batches:
     rows, n_bytes = [], 0
-    for address in (address for batch in batches for address in batch["file_path"].to_pylist()):
-        system, path = _file_system(address)
-        with io.BufferedReader(system.open_input_file(path), BYTES_AT_ONCE) as archive:
+    for path, content in (file for batch in batches for file in zip(*batch.columns, strict=True)):
+        address = path.as_py()
+        with io.BufferedReader(_opened(address, content), BYTES_AT_ONCE) as archive:
             for record in read_records(archive):
                 if strict and record.error:
                     raise ValueError(f"{address} at byte {record.offset}: {record.error}")
@@ -173,5 +177,12 @@ def _read_archives(strict: bool, batches: Batches) -> Batches:
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def _opened(address: str, content: pa.BinaryScalar) -> pa.NativeFile:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    system, path = _file_system(address)
+    return system.open_input_file(path)
+
+
 def _file_system(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))

@@ -6,7 +6,7 @@ import io
 
 import pytest
 
-from phaseband.llm import queries, queries_sql
+from phaseband.llm import queries, queries_sql, warc
 from phaseband.llm.warc import read_warc, write_warc
 from phaseband.llm.warc_records import compressed_record, labelled_digest, read_records
 from tests.llm.support import prose, spread
@@ -100,6 +100,12 @@ def test_a_cut_off_archive_fails_the_job_unless_errors_are_asked_for(spark, tmp_
         read_warc(spark, str(tmp_path)).count()
 
 
+def test_archives_in_a_store_that_only_spark_reads_are_fetched(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "STREAMED_SCHEMES", ())
+    (tmp_path / "two.warc.gz").write_bytes(resource(b"one") + resource(b"two"))
+    assert_rows(read_warc(spark, str(tmp_path)).select("payload"), [(b"one",), (b"two",)])
+
+
 def test_the_query_matches_its_sql(spark, medium_folder):
     expected = run_sql(medium_folder, queries_sql.ARCHIVED_PAGES, ["pages"])
     assert_rows(queries.warc_round_trip(spark, medium_folder), expected)
