@@ -66,13 +66,15 @@ def lookup_join(
     keys: Sequence[str],
     spread_by: str,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+    is_stored: bool = False,
 ) -> DataFrame:
     """Left-join a table with one row per key onto rows among which one key may dominate.
 
     The lookup is measured and broadcast if it is small. Otherwise the rows of hot keys are split
-    by the column ``spread_by``, and only their lookup rows are repeated.
+    by the column ``spread_by``, and only their lookup rows are repeated. It is read several times,
+    and so is checkpointed unless it ``is_stored`` already.
     """
-    lookup = checkpointed(lookup)
+    lookup = lookup if is_stored else checkpointed(lookup)
     (size,) = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), "left")
