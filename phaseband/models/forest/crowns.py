@@ -53,6 +53,8 @@ def held_out_values(
 ) -> DataFrame:
     """The probes with a ``value_<n>`` for each limit, from crowns that never leave their task."""
     rows = samples.unionByName(probes, allowMissingColumns=True)
+    # Spark's Arrow writer takes quadratic time over a run of null arrays.
+    rows = rows.withColumn("settled", F.coalesce("settled", F.array()))
     # Neighbouring trees share a task, so that their values for a cell are summed before a shuffle.
     place = F.expr(f"id & {~(15 << 32)}")
     gathered = rows.repartition(_n_tasks(rows, n_rows), place).sortWithinPartitions("id")

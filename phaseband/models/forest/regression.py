@@ -71,7 +71,7 @@ class RandomForest:
         cells, trees = Cells.of(training, self.seed), self.trees(training.encoder.n_inputs)
         rule, trunks, crowns = SplitRule(trees, cells.slots, cells.unit), [], []
         for wave in waves(cells.table, cells.count, self.n_trees):
-            samples = cells.samples(trees, wave)
+            samples = cells.samples(cells.for_trees(wave), trees)
             trunk = Trunk.grow(samples, rule, cells.count, self.task_rows)
             rest = trunk.descend(samples).where("NOT is_leaf").select(samples.columns)
             trunks.append(trunk.nodes)

@@ -13,6 +13,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from phaseband.functions.draws import random_bits
 from phaseband.functions.literals import constant_array, number
@@ -31,6 +32,9 @@ NO_FOLD = -1
 # Trees are taken in waves, so that their copies of the rows never outgrow the cluster's disks.
 WAVE_ROWS_PER_CORE = 25_000_000
 
+# A task sums histograms over a slice of this many cells, so that they are far smaller than it.
+SLICE_CELLS = 250_000
+
 # Draws are residues modulo this prime. Each limit that a draw reaches counts the cell once more.
 _PRIME = 2**31 - 1
 _POISSON_LIMITS = [
@@ -86,16 +90,30 @@ class Cells:
             n_rows="count(*)",
             total=f"sum(bigint(rint(label / {number(unit)})))",
         )
-        table = checkpointed(cells.repartition(shuffle_width(cells), "cell"))
+        table = checkpointed(cells)
         return cls(rows, table, table.count(), slots, labels, unit)
 
-    def samples(self, trees: Sequence[Tree], wave: Sequence[int]) -> DataFrame:
-        """The cells of each numbered tree's sample, with ``weight`` and weighted ``total``."""
+    def for_trees(self, wave: Sequence[int]) -> DataFrame:
+        """Each cell once for each tree of the wave, with the ``id`` of that tree's root.
+
+        Tasks beyond those that the slices need share out the trees. Thinner slices would all touch
+        every bin of every tree, and their histograms would not shrink before the shuffle.
+        """
+        n_slices = self.count // SLICE_CELLS + 2
+        n_teams = math.ceil(min(2 * shuffle_width(self.table) / n_slices, len(wave) / 25))
+        teams = [[tree << 32 | 1 for tree in wave[team::n_teams]] for team in range(n_teams)]
+        tile = F.expr(f"int(team * {n_slices} + pmod(cell, {n_slices}))")
+        copies = self.table.selectExpr("*", f"explode(sequence(0, {n_teams - 1})) AS team")
+        tiles = checkpointed(copies.repartitionById(n_teams * n_slices, tile))
+        roots = constant_array(teams, "array<bigint>")
+        return tiles.selectExpr("*", f"explode({roots}[team]) AS id")
+
+    def samples(self, rooted: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+        """Those of ``for_trees`` that are drawn, with their ``weight`` and weighted ``total``."""
         residue = f"draw * {setting(trees, 'seed')} % {_PRIME} AS residue"
         times = " + ".join(f"int(residue >= {limit})" for limit in _POISSON_LIMITS)
         return (
-            at_roots(self.table, wave)
-            .selectExpr("*", residue)
+            rooted.selectExpr("*", residue)
             .where(f"residue >= {_POISSON_LIMITS[0]} AND fold != {setting(trees, 'held_out')}")
             .selectExpr(
                 "id",
@@ -106,9 +124,9 @@ class Cells:
             )
         )
 
-    def held_out(self, trees: Sequence[Tree], wave: Sequence[int]) -> DataFrame:
-        """The cells of the fold that each numbered tree leaves out."""
-        probes = at_roots(self.table, wave).where(f"fold = {setting(trees, 'held_out')}")
+    def held_out(self, rooted: DataFrame, trees: Sequence[Tree]) -> DataFrame:
+        """Those of ``for_trees`` that are in the fold which their tree leaves out."""
+        probes = rooted.where(f"fold = {setting(trees, 'held_out')}")
         return probes.select("id", *self.slots.columns, "cell")
 
 

@@ -21,7 +21,7 @@ def bootstrap_counts(training, forest):
     """How often each row is in each tree's sample."""
     cells, trees = samples.Cells.of(training, forest.seed), forest.trees(ENCODER.n_inputs)
     singles = replace(cells, table=cells.rows.selectExpr("*", "1 AS n_rows", "key AS total"))
-    drawn = singles.samples(trees, range(forest.n_trees)).toArrow().to_pandas()
+    drawn = singles.samples(singles.for_trees(range(forest.n_trees)), trees).toArrow().to_pandas()
     counts = np.zeros((forest.n_trees, training.n_rows), int)
     counts[drawn.id.to_numpy() >> 32, drawn.total // drawn.weight] = drawn.weight
     return counts

@@ -33,7 +33,7 @@ class Sample:
             spark,
             [(key, None, "abc"[c], *x[:3], y) for key, (c, x, y) in enumerate(rows)],
             "traffic",
-        )
+        ).coalesce(2)
 
     def training_set(self, spark, keep=()) -> TrainingSet:
         return TrainingSet.of(self.traffic(spark), "row_id", len(self.labels), ENCODER, keep)
