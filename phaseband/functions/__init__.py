@@ -1,6 +1,6 @@
 """Row-level logic as Spark SQL expressions.
 
 Every function takes SQL expressions (usually column names) and returns one, for use in
-``selectExpr``, ``where`` or ``F.expr``. They use built-in functions only, so they run in generated
-code, on streams as well as tables, and whatever the session's time zone or ANSI mode.
+``selectExpr``, ``where`` or ``F.expr``. They use built-in functions only, so they run in the JVM,
+on streams as well as tables, and whatever the session's time zone or ANSI mode.
 """

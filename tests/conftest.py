@@ -36,14 +36,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def supplied_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}.")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return supplied_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_folder():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return supplied_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
