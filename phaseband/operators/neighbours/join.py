@@ -92,7 +92,8 @@ def _first_probes(queries: DataFrame, spaces: Mapping[int, Region]) -> DataFrame
 def _further_probes(answers: DataFrame, layout: Layout, exact: bool) -> DataFrame:
     """Each answered probe again, for every cell with other rows that could improve its answer.
 
-    It gets a squared ``radius``, and its ``part`` is the one that it has searched there, or -1.
+    It gets a squared ``radius``. Where cells have parts, its ``part`` is the one that it has
+    searched in that cell, or -1.
     """
     spaces, has_parts = layout.spaces, layout.parts is not None
 
@@ -103,7 +104,7 @@ def _further_probes(answers: DataFrame, layout: Layout, exact: bool) -> DataFram
             row, cell = _cells_in_reach(probes, radii, spaces)
             moved = {name: probes[name].take(row) for name in _PROBE}
             is_new = cell != vector(moved["cell"])
-            part = np.where(is_new, -1, vector(moved["part"]))
+            part = np.where(is_new & has_parts, -1, vector(moved["part"]))
             addressed = pa.record_batch({**moved, "cell": cell, "part": part, "radius": radii[row]})
             yield addressed.filter(is_new | has_parts)
 
