@@ -26,7 +26,7 @@ def staged(spark, folder, rows, labels):
 def test_each_stage_acts_on_all_that_the_one_before_kept(spark, tmp_path):
     clean = odd_documents() + [(n, prose(n, 50), "a") for n in range(1_000, 1_200)]
     toxic = [(n, insulting(n), "b") for n in range(2_000, 2_060)]
-    labels = [(n, int(n >= 2_000)) for n, *_ in (clean + toxic)[::2]] + [(3, None), (None, 1)]
+    labels = [(row[0], int(row in toxic)) for row in (clean + toxic)[::2]] + [(3, None), (None, 1)]
     results = staged(spark, tmp_path, clean + toxic, labels)
     filtered, distinct, unlike, mixed = (
         tuples(rows.select("doc_id", "text", "source")) for rows in list(results.values())[:-1]
