@@ -35,7 +35,7 @@ def with_component_ids(members: DataFrame, links: DataFrame, id_column: str) ->
     Each member stands at a bigint ``node``, which others may share. ``links`` joins a ``node`` and
     an ``other`` node. Null ids count only where a component has no other.
     """
-    labelled = attach(members, component_labels(links), "node", spread_by=id_column)
+    labelled = attach(members, component_labels(links), "node", id_column, is_stored=True)
     labelled = checkpointed(labelled.selectExpr(*members.columns, "coalesce(label, node) AS label"))
     smallest = summarize(labelled, by=["label"], smallest=f"min({id_column})", size="count(*)")
     shared = smallest.where("size > 1").drop("size")
@@ -65,16 +65,15 @@ def component_labels(links: DataFrame) -> DataFrame:
     labels = steps.pop()
     for names in reversed(steps):
         later = labels.selectExpr("node AS label", "label AS later_label")
-        labels = attach(names, later, "label", spread_by="node").selectExpr(
-            "node", "coalesce(later_label, label) AS label"
-        )
+        renamed = attach(names, later, "label", spread_by="node", is_stored=True)
+        labels = checkpointed(renamed.selectExpr("node", "coalesce(later_label, label) AS label"))
     return labels
 
 
 def _renamed(links: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct links between different names."""
     for _ in range(2):
-        named = attach(links, names, "node", spread_by="other")
+        named = attach(links, names, "node", spread_by="other", is_stored=True)
         links = named.selectExpr("other AS node", "label AS other")
     ordered = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     return ordered.where("node <> other").distinct()

@@ -106,9 +106,9 @@ class DigestIndex:
         and a null id stays only if its group has no other. ``document_key`` follows.
         """
         hits = self.buckets.selectExpr("explode(hits) AS digest", "true AS is_hit")
-        suspects = attach(self.content, hits, "digest", spread_by="doc_id").where("is_hit")
+        suspects = attach(self.content, hits, "digest", spread_by="doc_id", is_stored=True)
         verified = summarize(
-            suspects,
+            suspects.where("is_hit"),
             by=["digest"],
             keep_id="max(doc_id)",
             group_size="""if(min(text) = max(text), count(*),

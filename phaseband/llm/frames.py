@@ -20,9 +20,11 @@ TEXT_BYTES = "cast(coalesce(text, '') AS binary)"
 DOCUMENT_KEY = f"named_struct('id', bigint(doc_id), 'text_hash', xxhash64({TEXT_BYTES}))"
 
 
-def attach(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, is_stored: bool = False
+) -> DataFrame:
     """Left-join one row per key: broadcast if measured to be small, else with hot keys split."""
-    return lookup_join(rows, lookup, [key], spread_by, MAX_BROADCAST_BYTES)
+    return lookup_join(rows, lookup, [key], spread_by, MAX_BROADCAST_BYTES, is_stored)
 
 
 def boxed(rows: DataFrame, **columns: str) -> DataFrame:
@@ -73,7 +75,7 @@ def keep_documents(documents: DataFrame, decisions: DataFrame) -> DataFrame:
     verdicts = summarize(decisions, by=["document_key"], kept="bool_or(kept)", n_rows="count(*)")
     exceptions = checkpointed(verdicts.where("NOT kept OR n_rows > 1").drop("n_rows"))
     keyed = boxed(documents, document_key=DOCUMENT_KEY)
-    judged = attach(keyed, exceptions, "document_key", spread_by="document_key")
+    judged = attach(keyed, exceptions, "document_key", spread_by="document_key", is_stored=True)
     kept = judged.where("kept IS NULL")
     if not exceptions.where("kept").isEmpty():
         kept = kept.unionByName(judged.where("kept").dropDuplicates(["document_key"]))

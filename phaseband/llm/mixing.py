@@ -146,7 +146,7 @@ def _cuts(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
     draws = summarize(sizes, by=["source_key", "draw"], words="sum(size)", n_rows="count(*)")
     summed = with_prefix_sum(draws, ["source_key"], "draw", "words", "earlier")
     return (
-        attach(summed, budgets.select("source_key", "rest"), "source_key", spread_by="draw")
+        attach(summed, budgets.select("source_key", "rest"), "source_key", "draw", is_stored=True)
         .where("earlier < rest AND rest <= earlier + words")
         .selectExpr("source_key", "draw AS cut", "(rest - earlier) div n_rows AS cut_words")
     )
