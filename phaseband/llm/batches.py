@@ -6,11 +6,25 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from phaseband.operators.arrow import run_starts, vector
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows, after lowering the size of Arrow batches unless the session has chosen one.
+
+    Texts fill Spark's default of 64 MB, and each task holds several copies of a batch off the heap.
+    """
+    if texts.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    return texts
+
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Batches:
     """Slices whose ``column`` holds at most ``size`` bytes, apart from their last row."""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from phaseband.functions.draws import DEFAULT_SEED, random_bits
-from phaseband.llm.batches import Batches
+from phaseband.llm.batches import Batches, in_small_batches
 from phaseband.llm.frames import DOCUMENT_KEY, TEXT, boxed, unboxed, with_prefix_sum
 from phaseband.llm.tokens import TokenEncoder
 from phaseband.operators.sizing import shuffle_width
@@ -90,7 +90,8 @@ def pack_documents(
                 yield _sequences(doc_ids, ids, tiers, sequence_ids)
 
     return (
-        texts.selectExpr("*", f"pmod(draw, {n_pools}) AS pool")
+        in_small_batches(texts)
+        .selectExpr("*", f"pmod(draw, {n_pools}) AS pool")
         .repartition(max(shuffle_width(texts), n_pools // POOLS_PER_TASK), "pool")
         .sortWithinPartitions("pool", "draw")
         .mapInArrow(pack, from_arrow_schema(_SEQUENCES))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from phaseband.llm.batches import in_small_batches
 from phaseband.llm.frames import TEXT, attach
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.arrow import vector
@@ -81,7 +82,7 @@ def scan_secrets(
     returned as they are, and repeats add no owners.
     """
     scanned = checkpointed(
-        documents.select(
+        in_small_batches(documents).select(
             F.monotonically_increasing_id().alias("row_no"),
             "doc_id",
             F.expr(repository).alias("repository"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh64_intdigest
 
-from phaseband.llm.batches import Batches
+from phaseband.llm.batches import Batches, in_small_batches
 from phaseband.llm.bucket_join import NO_PARTY, gathered, in_cells, pairs_of
 from phaseband.llm.components import SpanningForest, with_component_ids
 from phaseband.llm.frames import DOCUMENT_KEY, TEXT_BYTES, keep_documents
@@ -42,7 +42,7 @@ def simhash_groups(
     if shingle_words < 1 or not 0 <= max_distance < 64:
         raise ValueError("A shingle needs a word, and the distance must lie between 0 and 63.")
     texts = documents.selectExpr(f"{DOCUMENT_KEY} AS document_key", f"{TEXT_BYTES} AS text")
-    fingerprinted = texts.mapInArrow(
+    fingerprinted = in_small_batches(texts).mapInArrow(
         partial(_fingerprints, shingle_words),
         "document_key struct<id: bigint, text_hash: bigint>, node bigint",
     )

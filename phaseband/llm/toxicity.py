@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaseband.functions.draws import DEFAULT_SEED, uniform
-from phaseband.llm.batches import Batches, by_size
+from phaseband.llm.batches import Batches, by_size, in_small_batches
 from phaseband.llm.frames import DOCUMENT_KEY, TEXT, boxed, unboxed
 from phaseband.llm.terms import document_frequencies, occurrences
 from phaseband.operators.aggregates import summarize
@@ -71,7 +71,7 @@ class ToxicityModel:
                 odds.append(bias + np.bincount(rows, weights[numbers], len(part)))
             return pa.array(_sigmoid(np.concatenate(odds)))
 
-        return documents.withColumn(name, score(F.expr(TEXT)))
+        return in_small_batches(documents).withColumn(name, score(F.expr(TEXT)))
 
     def clean_documents(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The whole rows that score below the threshold."""
@@ -98,7 +98,7 @@ def fit_toxicity(
         raise ValueError("The prior is a share between 0 and 1.")
     columns = (f"{DOCUMENT_KEY} AS document_key", f"{TEXT} AS text")
     confirmed = checkpointed(confirmed.selectExpr(*columns))
-    unlabelled = unlabelled.selectExpr(*columns)
+    unlabelled = in_small_batches(unlabelled.selectExpr(*columns))
     n_confirmed, n_unlabelled = confirmed.count(), unlabelled.count()
     prior = min(max(prior if n_confirmed else 0, 1e-9), 1 - 1e-9)
     terms = _telling_terms(confirmed, unlabelled, prior, n_confirmed / max(n_unlabelled, 1))

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from phaseband.llm.batches import Batches, by_size
+from phaseband.llm.batches import Batches, by_size, in_small_batches
 from phaseband.llm.frames import attach
 from phaseband.llm.warc_records import compressed_record, header, labelled_digest, read_records
 from phaseband.operators.aggregates import summarize
@@ -74,7 +74,7 @@ def write_warc(
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, target.make(), date, compression_level)
-    written = records.mapInArrow(write, "n_records bigint")
+    written = in_small_batches(records).mapInArrow(write, "n_records bigint")
     return written.selectExpr("coalesce(sum(n_records), 0)").first()[0]
 
 
