@@ -4,6 +4,7 @@ A key must always fall into the same part. A merge then reads and writes only th
 rows touch, however much history the table holds.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -81,8 +82,9 @@ def compact(table: SnapshotTable, file_bytes: int = TARGET_FILE_BYTES) -> None:
     files are needed; merging goes on until a further run would change nothing.
     """
     keys, wanted = list(table.partition_by), f"ceil(n_bytes / {file_bytes})"
-    while table.parts():
-        fragmented = stored_files(table).where(f"n_files >= 2 * {wanted}")
+    earlier = math.inf
+    while 0 < (n_stored := len(table.read().inputFiles())) < earlier:
+        earlier, fragmented = n_stored, stored_files(table).where(f"n_files >= 2 * {wanted}")
         plan = collect_bounded(
             fragmented.selectExpr(*keys, "folders", f"{wanted} AS _n_files"),
             MAX_TOUCHED_PARTS,

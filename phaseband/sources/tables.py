@@ -1,7 +1,8 @@
 """Reading input tables and publishing results."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,8 @@ def publish(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) ->
     An earlier run's files stay in use until the new ones are complete, and are then kept in the
     folder ``_replaced``, where no reader of the table sees them.
     """
-    draft = _written_draft(rows, location, partition_by)
-    return _swapped_in(draft, location, rows)
+    with _draft_of(rows, location, partition_by) as draft:
+        return _swapped_in(draft, location, rows)
 
 
 def publish_apart(rows: DataFrame, output: str, names: Sequence[str], name: str) -> list[DataFrame]:
@@ -50,8 +51,8 @@ def publish_apart(rows: DataFrame, output: str, names: Sequence[str], name: str)
 
     The rows are computed and written once, so all tables have the same columns.
     """
-    draft = _written_draft(rows.selectExpr("*", f"{name} AS table_name"), output, ["table_name"])
-    return [_swapped_in(f"{draft}/table_name={one}", f"{output}/{one}", rows) for one in names]
+    with _draft_of(rows.selectExpr("*", f"{name} AS table_name"), output, ["table_name"]) as draft:
+        return [_swapped_in(f"{draft}/table_name={one}", f"{output}/{one}", rows) for one in names]
 
 
 def publish_all(spark: SparkSession, output: str, **tables: DataFrame) -> list[DataFrame]:
@@ -60,10 +61,13 @@ def publish_all(spark: SparkSession, output: str, **tables: DataFrame) -> list[D
     return concurrently(spark, *writes)
 
 
-def _written_draft(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> str:
-    draft = f"{folder}/_drafts/{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(draft, partitionBy=list(partition_by))
-    return draft
+@contextmanager
+def _draft_of(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> Iterator[str]:
+    """Write the rows to a new hidden folder, which is removed once they have been moved out."""
+    name = f"_draft-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(f"{folder}/{name}", partitionBy=list(partition_by))
+    yield f"{folder}/{name}"
+    Location(rows.sparkSession, folder).remove(name)
 
 
 def _swapped_in(draft: str, location: str, rows: DataFrame) -> DataFrame:
