@@ -72,7 +72,7 @@ def pack_for_training(
     end_id: int = END_OF_DOCUMENT_ID,
     n_ranks: int = 8,
 ) -> DataFrame:
-    """Publish the packed ``sequences`` with their token ids, and the ``schedule`` of their steps."""
+    """Publish the packed ``sequences`` with their token ids, and their ``schedule`` of steps."""
     packed = pack_documents(read_table(spark, documents), TokenEncoder.from_file(tokenizer), end_id)
     sequences = publish(packed, f"{output}/sequences")
     schedule = balance_steps(sequences.drop("ids"), n_ranks).drop("pieces")
