@@ -93,17 +93,8 @@ def with_shard(
     Only the expression ``key``, the tree and the seed decide. Equal keys, null included, share a
     shard. Nothing is shuffled.
     """
-    placed = boxed(rows, draw=random_bits(key, seed, "shard"), node="0")
-    parents = [()]
-    for depth in range(1, len(LEVELS) + 1):
-        weights = Counter()
-        for shard in sorted(topology.shards, key=lambda shard: shard.path):
-            weights[shard.path[:depth]] += shard.weight
-        children = +weights
-        placed = placed.withColumn("node", F.expr(_winning_child(parents, children)))
-        parents = list(children)
-    numbers = constant_array([path[-1] for path in parents], "int")
-    return unboxed(placed, **{name: f"{numbers}[node]"})
+    keyed = boxed(rows, draw=random_bits(key, seed, "shard"))
+    return unboxed(_descended(keyed, topology), **{name: "shard"})
 
 
 def assign_shards(
@@ -119,27 +110,35 @@ def assign_shards(
     null keys all stay and get slots of their own. Columns named ``shard`` or ``slot`` are replaced,
     all others are carried along unread, and an empty table gives no rows.
     """
-    sharded = with_shard(rows, topology, key, seed=seed)
-    ordered = boxed(sharded, shard="shard", draw=random_bits(order_key, seed, "slot"))
-    return unboxed(with_prefix_sum(ordered, ["shard"], "draw", "1L", "slot"), slot="slot")
+    draws = {"draw": random_bits(key, seed, "shard"), "turn": random_bits(order_key, seed, "slot")}
+    placed = _descended(boxed(rows, **draws), topology)
+    slotted = with_prefix_sum(placed, ["shard"], "turn", "1L", "slot")
+    return unboxed(slotted, shard="shard", slot="slot")
 
 
-def _winning_child(parents: Sequence[tuple], weights: dict[tuple, float]) -> str:
-    """An expression for the position in ``weights`` of the child that the parent ``node`` picks.
+def _descended(rows: DataFrame, topology: Topology) -> DataFrame:
+    """The rows with the ``shard`` that their ``draw`` leads to in its place."""
+    rows, parents = rows.withColumn("node", F.lit(0)), [()]
+    for depth in range(1, len(LEVELS) + 1):
+        weights = Counter()
+        for shard in sorted(topology.shards, key=lambda shard: shard.path):
+            weights[shard.path[:depth]] += shard.weight
+        children = +weights
+        rows = rows.withColumn("node", F.expr(_winning_child(parents, children)))
+        parents = list(children)
+    numbers = constant_array([path[-1] for path in parents], "int")
+    # If the shard could be null, a join on it would make Spark descend once more to check.
+    return rows.selectExpr("* EXCEPT (draw, node)", f"coalesce({numbers}[node], -1) AS shard")
 
-    It holds one draw for each child of the widest parent; narrower ones repeat their last child.
-    """
+
+def _winning_child(parents: Sequence[tuple], weights: dict[tuple, float]) -> str:
+    """An expression for the position in ``weights`` of the child that parent ``node`` picks."""
     families = {parent: [] for parent in parents}
     for position, (path, weight) in enumerate(weights.items()):
-        name = blake2b(json.dumps(path).encode(), digest_size=7).digest()
-        families[path[:-1]].append((position, int.from_bytes(name), float(weight)))
-    draws = []
-    for birth in range(max(map(len, families.values()))):
-        children = (family[min(birth, len(family) - 1)] for family in families.values())
-        position, name, weight = (
-            f"{constant_array(list(values), kind)}[node]"
-            for values, kind in zip(zip(*children), ("int", "bigint", "double"), strict=True)
-        )
-        chance = f"(shiftrightunsigned(xxhash64(draw, {name}), 11) + 1) / {1 << 53}D"
-        draws.append(f"named_struct('draw', ln({chance}) / {weight}, 'child', {position})")
-    return f"array_max(array({', '.join(draws)})).child"
+        name = int.from_bytes(blake2b(json.dumps(path).encode(), digest_size=7).digest())
+        families[path[:-1]].append({"position": position, "name": name, "weight": float(weight)})
+    kind = "array<struct<position: int, name: bigint, weight: double>>"
+    children = f"{constant_array(list(families.values()), kind)}[node]"
+    chance = f"(shiftrightunsigned(xxhash64(draw, child.name), 11) + 1) / {1 << 53}D"
+    bid = f"struct(ln({chance}) / child.weight AS bid, child.position AS position)"
+    return f"array_max(transform({children}, child -> {bid})).position"

@@ -34,6 +34,11 @@ def test_shards_of_an_uneven_tree_fill_by_weight_in_whatever_order_they_are_list
     assert np.array_equal(found, placed(spark, Topology(shards[::-1])))
 
 
+def test_a_tree_of_thousands_of_shards_fills_evenly(spark):
+    sizes = np.bincount(placed(spark, Topology.regular(5, 20, 20)))
+    assert len(sizes) == 2_000 and sizes.var() == pytest.approx(sizes.mean(), rel=0.15)
+
+
 def test_added_shards_take_rows_only_into_themselves(spark):
     grown = TREE.extended(Shard(12, "region-0", "rack-1"))
     trees = (TREE, grown, grown.extended(Shard(13, "region-0", "rack-1")))
@@ -79,6 +84,7 @@ def test_the_query_places_every_document_without_python(spark, medium_folder):
     expected = [(number, len(text) + 1, zlib.crc32(text), "key") for number, text in texts]
     assert_rows(found.select(["doc_id", "size", "text_crc32", "law"]), expected)
     assert_gapless(tuples(found.select(["shard", "slot"])))
+    assert "ReadSchema: struct<doc_id:bigint>" in physical_plan(placement)
     moves = {(shard, grown) for shard in range(8) for grown in (shard, 8)}
     assert set(tuples(found.select(["shard", "grown_shard"]))) == moves
     assert not any(
