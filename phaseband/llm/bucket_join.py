@@ -20,6 +20,7 @@ from phaseband.operators.sizing import shuffle_width
 
 NO_PARTY = -1
 BLOCK_ROWS = 1024
+SAMPLES_PER_BLOCK = 32
 PAIRS_AT_ONCE = 1 << 15
 
 
@@ -28,8 +29,13 @@ def in_cells(entries: DataFrame) -> DataFrame:
 
     A bucket's largest party gets blocks of its own, which never meet each other. A bucket that one
     party dominates therefore costs time in proportion to its size.
+
+    Most buckets hold a single entry, so counting them all would shuffle the index a second time.
+    Their sizes are estimated from some of the nodes, which affects only the balance.
     """
-    parts = summarize(entries, by=["bucket", "party"], size="count(*)")
+    one_in = max(BLOCK_ROWS // SAMPLES_PER_BLOCK, 1)
+    sample = entries.where(f"pmod(xxhash64(node), {one_in}) = 0")
+    parts = summarize(sample, by=["bucket", "party"], size=f"{one_in} * count(*)")
     party_size = f"if(party = {NO_PARTY}, NULL, size)"
     layouts = summarize(
         parts.where(f"size > {BLOCK_ROWS}"),

@@ -36,6 +36,20 @@ def test_hot_buckets_are_cut_into_small_cells_that_meet_every_pair_once(spark, m
     assert sum(kinds[node] == (2, 0) for node in cells["node"].to_pylist()) == 300
 
 
+def test_estimated_sizes_split_a_hot_bucket_and_lose_no_pair(spark):
+    entries = spark.range(12_000).selectExpr(
+        "id AS node", "if(id < 4000, -1, id div 2) AS bucket", f"{bucket_join.NO_PARTY} AS party"
+    )
+    cells = bucket_join.in_cells(entries).orderBy("cell", "party", "node").toArrow()
+    n_partners = sum(
+        np.bincount(batch["node"].take(np.concatenate(pairs)), minlength=12_000)
+        for batch in whole_groups(cells.to_batches(), "cell")
+        for pairs in bucket_join.pairs_of(batch)
+    )
+    assert n_partners.tolist() == [3_999] * 4_000 + [1] * 8_000
+    assert max(Counter(cells["cell"].to_pylist()).values()) < 3 * bucket_join.BLOCK_ROWS
+
+
 def test_chains_and_hubs_are_joined_without_any_broadcast(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 1_000)
     monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 40)
