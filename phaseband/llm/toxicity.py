@@ -36,7 +36,7 @@ MIN_EVIDENCE = 6.0
 
 N_STEPS = 400
 LEARNING_RATE = 0.1
-SPARSITY = 0.1
+SHRINKAGE = 0.02
 
 
 @dataclass(frozen=True)
@@ -133,15 +133,20 @@ class Sample(NamedTuple):
 def minimise_risk(
     confirmed: Sample, unlabelled: Sample, n_terms: int, prior: float
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias that Adam finds for the non-negative risk with an L1 penalty."""
+    """The weights and bias that Adam finds for the non-negative risk with a ridge penalty.
+
+    Examples tend to hold several insults. A penalty that favoured few terms would keep just enough
+    of them to explain the examples, and miss the texts that hold only the others.
+    """
     parameters = np.append(np.zeros(n_terms), math.log(prior / (1 - prior)))
-    penalty = np.append(np.full(n_terms, SPARSITY * prior / confirmed.counts.sum()), 0)
+    penalty = np.append(np.full(n_terms, SHRINKAGE * prior / confirmed.counts.sum()), 0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, N_STEPS + 1):
         caught, caught_slope = confirmed.flagged_share(parameters)
         flagged, flagged_slope = unlabelled.flagged_share(parameters)
         clean_risk, clean_slope = flagged - prior * caught, flagged_slope - prior * caught_slope
-        gradient = penalty - prior * caught_slope + (clean_slope if clean_risk > 0 else 0)
+        risk_slope = (clean_slope if clean_risk > 0 else 0) - prior * caught_slope
+        gradient = risk_slope + penalty * parameters
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         scale = np.sqrt(square / (1 - 0.99**step)) + 1e-12

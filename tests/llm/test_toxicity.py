@@ -44,6 +44,14 @@ def test_the_prior_decides_whether_a_term_that_unlabelled_text_shares_is_toxic()
         assert bias < 0 and (weight + bias > 0) == is_toxic
 
 
+def test_a_term_keeps_some_weight_although_another_explains_all_its_examples():
+    rows, terms = np.array([0, 1, 1]), np.array([0, 0, 1])
+    confirmed = Sample(rows, terms, np.array([5, 45]))
+    unlabelled = Sample(rows, terms, np.array([10, 90, 900]))
+    (everywhere, alongside), _ = minimise_risk(confirmed, unlabelled, 2, 0.1)
+    assert everywhere > alongside > 1.5
+
+
 def test_hidden_insults_are_caught_anywhere_in_a_text_and_odd_rows_stay(spark, tmp_path):
     confirmed = documents(spark, [(n, insulting(n), "a") for n in range(1_000, 1_060)])
     mixed = [(n, prose(n, 60) if n % 5 else insulting(n), None) for n in range(2_000, 3_000)]
