@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from phaseband.functions.draws import DEFAULT_SEED
 from phaseband.operators.aggregates import summarize
 from phaseband.workspace import checkpointed
 
@@ -21,6 +22,7 @@ SMALL_INPUT_BYTES = 256 << 20
 # repeated in two steps, so that no single task writes all the copies.
 MAX_PROBES_PER_TASK = 250_000
 MAX_COPIES_IN_ONE_STEP = 256
+SAMPLES_PER_SLICE = 1_000
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
@@ -88,9 +90,12 @@ def split_hot_groups(
     """Add a ``salt`` that cuts large groups of ``rows`` into slices of a task's size.
 
     The ``partners`` of such a group are repeated for each slice, so every row still meets all of
-    them. Other groups get salt 0 and are not repeated.
+    them. Other groups get salt 0 and are not repeated. Group sizes are estimated from a sample,
+    which spares a shuffle of all keys and affects only the balance.
     """
-    sizes = summarize(rows, by=keys, n_slices=f"int(ceil(count(*) / {MAX_PROBES_PER_TASK}))")
+    per_slice = min(SAMPLES_PER_SLICE, MAX_PROBES_PER_TASK)
+    sample = rows.select(*keys).sample(per_slice / MAX_PROBES_PER_TASK, seed=DEFAULT_SEED)
+    sizes = summarize(sample, by=keys, n_slices=f"int(ceil(count(*) / {per_slice}))")
     hot = checkpointed(sizes.where("n_slices > 1"))
     n_hot, most_slices = hot.selectExpr("count(*)", "coalesce(max(n_slices), 1)").first()
     hot = broadcast_if_small(hot, n_hot)

@@ -34,6 +34,15 @@ def test_only_hot_groups_are_split(rows, lookup, monkeypatch):
     assert partners.count() == 44 + 11
 
 
+def test_sizes_estimated_from_a_sample_split_hot_groups_and_lose_no_row(rows, lookup, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_PROBES_PER_TASK", 200)
+    monkeypatch.setattr(sizing, "SAMPLES_PER_SLICE", 20)
+    salted, partners = sizing.split_hot_groups(rows, lookup, ["g"], "id")
+    assert salted.groupBy("g", "salt").count().where("count > 300").isEmpty()
+    joined = salted.join(partners, ["g", "salt"], "left").drop("salt")
+    assert_rows(joined, rows.join(lookup, "g", "left"))
+
+
 def test_a_bounded_collect_fails_instead_of_truncating(rows):
     assert sizing.collect_bounded(rows, 3_000, "rows").num_rows == 3_000
     with pytest.raises(ValueError, match="more than 2,999 rows"):
