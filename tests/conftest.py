@@ -22,9 +22,11 @@ JVM_OPTIONS = (
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is run again.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower(),
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # An odd offset from UTC exposes any result that depends on the session's zone.
