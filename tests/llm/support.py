@@ -27,9 +27,7 @@ def odd_documents(long_words: int = 3_000) -> list[tuple]:
     """Rows of id, text and source with nulls, blanks, copies, repeated rows and a long text."""
     copied, passage = prose(1, 300), prose(2, 70)
     return [
-        *((
-            number, prose(100 + number, 20 + 9 * number), "abc"[number % 3]
-        ) for number in range(30)),
+        *((n, prose(100 + n, 20 + 9 * n), "abc"[n % 3]) for n in range(30)),
         *((number, copied, "a") for number in (40, 41, 42)),
         (43, copied.upper(), None),
         (44, copied + " end", None),
