@@ -25,6 +25,7 @@ class Slots:
         sizes = [*(len(of_axis) + 1 for of_axis in edges), n_categories + 1]
         self.count = sum(sizes)
         self.leaf = self.count - 1
+        self.dtype = np.min_scalar_type(self.count)
         self.columns = [f"slot_{axis}" for axis in range(len(sizes))]
         self._starts = np.cumsum(sizes) - sizes
         numbers = np.arange(self.count)
@@ -56,6 +57,11 @@ class Slots:
         tested = cell_slots.ravel()[(self.axes * cell_slots.shape[1])[splits] + cells]
         return (tested >= self.right_from[splits]) & (tested < self.right_to[splits])
 
+    def right_of(self, split: int, cell_slots: np.ndarray) -> np.ndarray:
+        """Whether one split sends each column of ``cell_slots`` to the right."""
+        tested = cell_slots[self.axes[split]]
+        return (tested >= int(self.right_from[split])) & (tested < int(self.right_to[split]))
+
 
 def fit_slots(training: TrainingSet, n_bins: int) -> Slots:
     """Place most edges at quantiles and the rest evenly, to resolve thin tails too.

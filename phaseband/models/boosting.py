@@ -9,7 +9,9 @@ reach the application.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,14 @@ from phaseband.models.bins import Slots, fit_slots
 from phaseband.models.fitted import CompactRegressor, TrainingSet
 from phaseband.models.predictors import TreeEnsemble
 from phaseband.operators.aggregates import summarize
-from phaseband.operators.arrow import sum_over_partitions, vector
+from phaseband.operators.arrow import Batches, sum_over_partitions, vector
 from phaseband.workspace import checkpointed
 
 # Subtracting a tree again in each pass costs less than writing all residuals after every tree.
-TREES_PER_CHECKPOINT = 16
+TREES_PER_CHECKPOINT = 32
+BATCHES_PER_BLOCK = 8
+
+_BLOCKS = "cell_slots binary, counts binary, residuals binary"
 
 
 @dataclass(frozen=True)
@@ -76,12 +81,17 @@ class _Stage:
         self.values = np.zeros(len(self.splits))
 
     def nodes(self, cell_slots: np.ndarray) -> np.ndarray:
-        """The node of the deepest level so far that each cell reaches."""
-        cells = np.arange(cell_slots.shape[1])
-        nodes = np.zeros_like(cells)
-        for _ in range(self.depth):
-            nodes = 2 * nodes + 1 + self.slots.go_right(self.splits[nodes], cell_slots, cells)
-        return nodes
+        """The node of the deepest level so far that each cell reaches.
+
+        In a shallow tree, testing every split on whole columns beats looking up each cell's own.
+        """
+        nodes = np.zeros(cell_slots.shape[1], np.min_scalar_type(len(self.splits)))
+        for depth in range(self.depth):
+            children = 2 * nodes + 1
+            for node in range(2**depth - 1, 2 ** (depth + 1) - 1):
+                children += (nodes == node) & self.slots.right_of(self.splits[node], cell_slots)
+            nodes = children
+        return nodes.astype(np.intp)
 
     def histogram(self, cell_slots: np.ndarray, *amounts: np.ndarray) -> np.ndarray:
         """The sum of each amount for each node of the deepest level and each slot."""
@@ -111,55 +121,74 @@ class _Stage:
 
 
 class _Cells:
-    """The cached table of cells, with the finished trees that its residuals still include."""
+    """The cached cells, with the finished trees that their residuals still include.
+
+    A row holds a block of cells as packed arrays. Hundreds of passes then copy bytes to Python,
+    where they would convert every cell of an ordinary table again.
+    """
 
     def __init__(self, rows: DataFrame, slots: Slots):
         cells = checkpointed(summarize(rows, slots.of_row(), n_rows="count(*)", total="sum(label)"))
         (self.mean_label,) = cells.selectExpr("sum(total) / sum(n_rows)").first()
-        residuals = cells["total"] - cells["n_rows"] * self.mean_label
-        self._table = cells.withColumn("residuals", residuals).drop("total").persist()
+        self._blocks = cells.mapInArrow(partial(_packed, slots, self.mean_label), _BLOCKS).persist()
         self._slots = slots
         self._pending: tuple[_Stage, ...] = ()
 
     def histograms(self, stages: Sequence[_Stage]) -> list[np.ndarray]:
         """The histogram of each stage's deepest level, all from one pass."""
-        columns, pending = self._slots.columns, self._pending
-
-        def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for cells in (_unpacked(batch, columns, pending) for batch in batches):
-                yield np.hstack([stage.histogram(*cells) for stage in stages])
-
-        summed = sum_over_partitions(self._table, of_batches).reshape(2, -1)
+        of_blocks = partial(_histograms, self._slots, self._pending, stages)
+        summed = sum_over_partitions(self._blocks, of_blocks).reshape(2, -1)
         ends = accumulate(self._slots.count << stage.depth for stage in stages[:-1])
         return np.split(summed, list(ends), axis=1)
 
     def subtract(self, stage: _Stage) -> None:
-        columns, pending = self._slots.columns, (*self._pending, stage)
-
-        def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                *_, residuals = _unpacked(batch, columns, pending)
-                yield batch.drop_columns("residuals").append_column("residuals", residuals)
-
-        self._pending = pending
-        if len(pending) == TREES_PER_CHECKPOINT:
-            settled = checkpointed(self._table.mapInArrow(settle, self._table.schema))
+        self._pending = (*self._pending, stage)
+        if len(self._pending) == TREES_PER_CHECKPOINT:
+            settle = partial(_settled, self._slots, self._pending)
+            settled = checkpointed(self._blocks.mapInArrow(settle, _BLOCKS))
             self.release()
-            self._table, self._pending = settled.persist(), ()
+            self._blocks, self._pending = settled.persist(), ()
 
     def release(self) -> None:
-        self._table.unpersist()
-
-
-def _unpacked(
-    batch: pa.RecordBatch, columns: Sequence[str], pending: Sequence[_Stage]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The cells' slots by axis, their row counts, and their residuals after the pending trees."""
-    cell_slots = np.array([vector(batch[name]) for name in columns], np.intp)
-    counts, residuals = vector(batch["n_rows"]).astype(np.float64), vector(batch["residuals"])
-    for stage in pending:
-        residuals = residuals - counts * (stage.rate * stage.values)[stage.nodes(cell_slots)]
-    return cell_slots, counts, residuals
+        self._blocks.unpersist()
+
+
+class _Block(NamedTuple):
+    """Some cells: their slots by axis, their row counts and their sums of residuals."""
+
+    cell_slots: np.ndarray
+    counts: np.ndarray
+    residuals: np.ndarray
+
+    def as_row(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [array.tobytes()] for name, array in self._asdict().items()})
+
+
+def _packed(slots: Slots, mean_label: float, cells: Batches) -> Batches:
+    for batch in map(pa.concat_batches, batched(cells, BATCHES_PER_BLOCK)):
+        cell_slots = np.array([vector(batch[name]) for name in slots.columns], slots.dtype)
+        counts = vector(batch["n_rows"]).astype(np.float64)
+        yield _Block(cell_slots, counts, vector(batch["total"]) - counts * mean_label).as_row()
+
+
+def _unpacked(slots: Slots, pending: Sequence[_Stage], blocks: Batches) -> Iterator[_Block]:
+    """The blocks with their residuals after the pending trees."""
+    for row in (row for batch in blocks for row in batch.to_pylist()):
+        cell_slots = np.frombuffer(row["cell_slots"], slots.dtype).reshape(len(slots.columns), -1)
+        counts, residuals = np.frombuffer(row["counts"]), np.frombuffer(row["residuals"])
+        fitted = sum((stage.rate * stage.values).take(stage.nodes(cell_slots)) for stage in pending)
+        yield _Block(cell_slots, counts, residuals - counts * fitted)
+
+
+def _histograms(
+    slots: Slots, pending: Sequence[_Stage], growing: Sequence[_Stage], blocks: Batches
+) -> Iterator[np.ndarray]:
+    for block in _unpacked(slots, pending, blocks):
+        yield np.hstack([stage.histogram(*block) for stage in growing])
+
+
+def _settled(slots: Slots, pending: Sequence[_Stage], blocks: Batches) -> Batches:
+    return (block.as_row() for block in _unpacked(slots, pending, blocks))
 
 
 def _mean(counts_and_sums: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame
 # How many partial sums one task, or the application itself, adds up.
 FAN_IN = 32
 
-Contributions = Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]]
+Batches = Iterator[pa.RecordBatch]
+Contributions = Callable[[Batches], Iterable[np.ndarray]]
 
 
 def vector(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -70,22 +72,20 @@ def sum_over_partitions(rows: DataFrame, contributions: Contributions) -> np.nda
     many partitions there are.
     """
     n_partials = rows.rdd.getNumPartitions()
-    partials = rows.mapInArrow(_summing(contributions), "total binary")
+    partials = rows.mapInArrow(partial(_added_up, contributions), "total binary")
     while n_partials > FAN_IN:
         n_partials = math.ceil(n_partials / FAN_IN)
-        partials = partials.repartition(n_partials).mapInArrow(_summing(_partials), "total binary")
+        gathered = partials.repartition(n_partials)
+        partials = gathered.mapInArrow(partial(_added_up, _partials), "total binary")
     return sum(np.frombuffer(row.total) for row in partials.collect())
 
 
-def _summing(contributions: Contributions):
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.asarray(part, np.float64) for part in contributions(batches))
-        if isinstance(total, np.ndarray):
-            yield pa.record_batch({"total": [total.tobytes()]})
+def _added_up(contributions: Contributions, batches: Batches) -> Batches:
+    total = sum(np.asarray(part, np.float64) for part in contributions(batches))
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"total": [total.tobytes()]})
 
-    return add_up
 
-
-def _partials(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _partials(batches: Batches) -> Iterator[np.ndarray]:
     for batch in batches:
         yield from map(np.frombuffer, batch["total"].to_pylist())

@@ -28,6 +28,15 @@ def test_cells_give_the_trees_of_the_rows(spark, tmp_path):
     )
 
 
+def test_residuals_survive_checkpoints_in_many_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    sample = Sample(2_000, n_values=6, n_equal=700)
+    model = boosting.GradientBoosting(n_trees=8, overlap=False).fit(sample.training_set(session))
+    assert sample.predicted_by(spark, model) == pytest.approx(boosted(sample, 8, 3))
+
+
 def test_overlapping_trees_take_one_pass_each_and_fit_about_as_well(spark, monkeypatch):
     passes = mock.Mock(wraps=boosting.sum_over_partitions)
     monkeypatch.setattr(boosting, "sum_over_partitions", passes)
