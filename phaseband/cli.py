@@ -22,6 +22,7 @@ _OPTION_TYPES = {
     str: {},
     str | None: {},
     int: {"type": int},
+    float: {"type": float},
     bool: {"action": "store_true"},
     datetime | None: {"type": datetime.fromisoformat},
     Sequence[str]: {"nargs": "+"},
