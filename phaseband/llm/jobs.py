@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phaseband.llm.exact_dedup import drop_exact_duplicates
+from phaseband.llm.embedding_dedup import embedding_groups
+from phaseband.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from phaseband.llm.mixing import plan_mix
 from phaseband.llm.packing import balance_steps, pack_documents
 from phaseband.llm.queries import END_OF_DOCUMENT_ID, toxicity_model, weighted_mix
+from phaseband.llm.secret_scan import scan_secrets
 from phaseband.llm.sharding import Topology, assign_shards
 from phaseband.llm.simhash import drop_near_duplicates
 from phaseband.llm.suffix_dedup import remove_repeats
@@ -33,11 +35,48 @@ def drop_toxic(spark: SparkSession, documents: str, labels: str, output: str) ->
     return publish(model.clean_documents(rows), f"{output}/documents")
 
 
+def find_secrets(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    repository: str = "doc_id",
+    owner: str = "source",
+) -> DataFrame:
+    """Publish one row for each secret, with its span and verdict but only a digest of its value."""
+    scanned = scan_secrets(read_table(spark, documents), repository, owner)
+    return publish(scanned.selectExpr("doc_id", "inline(findings)"), output)
+
+
 def drop_copies(spark: SparkSession, documents: str, output: str) -> DataFrame:
     """Publish one document for each distinct text."""
     return publish(drop_exact_duplicates(read_table(spark, documents)), output)
 
 
+def update_index(
+    spark: SparkSession,
+    documents: str,
+    output: str,
+    index: str | None = None,
+    withdrawn: str | None = None,
+) -> DataFrame:
+    """Add documents to a saved digest index, or start one, and list the groups of equal texts.
+
+    The ids in the table ``withdrawn`` first leave the saved index, so that a text can be replaced.
+    The result is saved in a new folder; the earlier index stays as it is.
+    """
+    added = read_table(spark, documents)
+    if index:
+        earlier = DigestIndex.load(spark, index)
+        if withdrawn:
+            earlier = earlier.delete(read_table(spark, withdrawn))
+        earlier.insert(added).save(output)
+    elif withdrawn:
+        raise ValueError("Documents can be withdrawn only from a saved index.")
+    else:
+        DigestIndex.of(added).save(output)
+    return DigestIndex.load(spark, output).groups().drop("digest", "document_key")
+
+
 def drop_near_copies(
     spark: SparkSession, documents: str, output: str, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
@@ -46,6 +85,13 @@ def drop_near_copies(
     return publish(drop_near_duplicates(rows, shingle_words, max_distance), output)
 
 
+def group_embeddings(
+    spark: SparkSession, embeddings: str, output: str, threshold: float = 0.95
+) -> DataFrame:
+    """Publish each vector's group of near duplicates, and whether it is the one to keep."""
+    return publish(embedding_groups(read_table(spark, embeddings), threshold), output)
+
+
 def cut_repeats(
     spark: SparkSession, documents: str, output: str, min_bytes: int = 200
 ) -> DataFrame:

@@ -1,21 +1,31 @@
 """Corpus jobs chained through their locations on the command line."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from phaseband import cli
 from phaseband.llm import jobs
 from tests.llm.support import prose
 from tests.llm.test_packing import plain_ids
+from tests.llm.test_secret_scan import ACCESS
 from tests.support import deliver, tuples
 
+TEXTS = "doc_id bigint, text string"
 
-def test_texts_are_cut_packed_and_sharded(spark, tmp_path):
-    def run(command, option, source, output, *more):
+
+@pytest.fixture
+def run(spark, tmp_path):
+    def run_command(command, option, source, output, *more):
         locations = [option, f"{tmp_path}/{source}", "--output", f"{tmp_path}/{output}"]
         cli.main([command, *locations, *more], spark, modules=[jobs])
 
+    return run_command
+
+
+def test_texts_are_cut_packed_and_sharded(run, tmp_path):
     rows = [(1, f"First{prose(0, 80)}."), (2, f"Second{prose(0, 80)}!")]
-    deliver(tmp_path / "raw", rows, "doc_id bigint, text string")
+    deliver(tmp_path / "raw", rows, TEXTS)
     run("cut-repeats", "--documents", "raw", "cut")
     run("pack-for-training", "--documents", "cut", "packed", "--end-id", "7")
     run("write-shards", "--table", "packed/sequences", "shards", "--key", "sequence_id")
@@ -23,3 +33,36 @@ def test_texts_are_cut_packed_and_sharded(spark, tmp_path):
     [(ids,)] = tuples(pq.read_table(tmp_path / "shards", columns=["ids"]))
     first, second = ([*plain_ids(text), 7] for text in ("First.", "Second!"))
     assert memoryview(ids).cast("I").tolist() in (first + second, second + first)
+
+
+def test_secrets_are_published_without_their_values(run, tmp_path):
+    rows = [(1, f"key {ACCESS}", "ann"), (2, None, None)]
+    deliver(tmp_path / "raw", rows, f"{TEXTS}, team string")
+    run("find-secrets", "--documents", "raw", "found", "--owner", "team")
+
+    found = pq.read_table(tmp_path / "found")
+    assert tuples(found.select(["doc_id", "start", "end", "verdict"])) == [(1, 4, 24, "live")]
+    assert ACCESS not in str(found.to_pylist())
+
+
+def test_embeddings_are_grouped_at_the_given_cosine(run, tmp_path):
+    vectors = {"vec_id": [1, 2, 3], "embedding": [[1.0, 0.0], [12.0, 5.0], [0.0, -1.0]]}
+    pq.write_table(pa.table(vectors), tmp_path / "vectors")
+    run("group-embeddings", "--embeddings", "vectors", "groups", "--threshold", "0.8")
+
+    groups = pq.read_table(tmp_path / "groups", columns=["vec_id", "component_id"])
+    assert sorted(tuples(groups)) == [(1, 1), (2, 1), (3, 3)]
+
+
+def test_a_saved_index_takes_new_and_replaced_texts(spark, tmp_path):
+    deliver(tmp_path / "monday", [(1, "same"), (2, "same"), (3, "other")], TEXTS)
+    deliver(tmp_path / "tuesday", [(2, "corrected"), (4, "other")], TEXTS)
+    deliver(tmp_path / "withdrawn", [(2,)], "doc_id bigint")
+    monday, tuesday, withdrawn, first, second = (
+        str(tmp_path / name) for name in ("monday", "tuesday", "withdrawn", "first", "second")
+    )
+    before = jobs.update_index(spark, monday, first)
+    after = jobs.update_index(spark, tuesday, second, index=first, withdrawn=withdrawn)
+
+    assert dict(after.select("doc_id", "keep_id").collect()) == {1: 1, 2: 2, 3: 4, 4: 4}
+    assert dict(before.select("doc_id", "keep_id").collect()) == {1: 2, 2: 2, 3: 3}
