@@ -5,7 +5,8 @@ share of the examples' loss as if clean, estimates the loss on clean text. The e
 going negative, where a model would only be memorising (Kiryo et al., 2017).
 
 The model is linear in the presence of terms, with no negative weights, so no amount of harmless
-text around an insult hides it. Terms are chosen from their counts in the whole corpus.
+text around an insult hides it. Terms are chosen from their counts in the whole corpus, where equal
+texts count once: a copy is no new evidence. Every term with enough evidence is kept.
 """
 
 import math
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from phaseband.functions.draws import DEFAULT_SEED, uniform
 from phaseband.llm.batches import Batches, by_size, in_small_batches
-from phaseband.llm.frames import DOCUMENT_KEY, TEXT, boxed, unboxed
+from phaseband.llm.frames import DOCUMENT_KEY, TEXT, attach, boxed, unboxed
 from phaseband.llm.terms import document_frequencies, occurrences
 from phaseband.operators.aggregates import summarize
 from phaseband.operators.arrow import vector
@@ -31,13 +32,14 @@ BYTES_AT_ONCE = 2 << 20
 
 MIN_EXAMPLES_PER_TERM = 2
 MAX_CANDIDATE_TERMS = 1 << 17
-MAX_TERMS = 1 << 13
 MIN_EVIDENCE = 6.0
 
 N_STEPS = 400
 LEARNING_RATE = 0.1
 SHRINKAGE = 0.02
 
+_TEXT_HASH = "xxhash64(text) AS text_hash"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -91,8 +93,9 @@ def fit_toxicity(
 
     Terms are counted in all of both tables. Their weights are fitted on random samples of at most
     ``max_confirmed`` and ``max_unlabelled`` rows, of which only term numbers are fetched. Null
-    texts are empty, repeated rows count each time, and ids only draw the samples. With no examples
-    or a prior of 0 nothing is toxic; with no telling term, every text scores the prior.
+    texts are empty, and ids only draw the samples. Equal texts count once in the choice of terms
+    and each time in the fit. With no examples or a prior of 0 nothing is toxic; with no telling
+    term, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
@@ -100,9 +103,11 @@ def fit_toxicity(
     confirmed = checkpointed(confirmed.selectExpr(*columns))
     unlabelled = in_small_batches(unlabelled.selectExpr(*columns))
     n_confirmed, n_unlabelled = confirmed.count(), unlabelled.count()
-    prior = min(max(prior if n_confirmed else 0, 1e-9), 1 - 1e-9)
-    terms = _telling_terms(confirmed, unlabelled, prior, n_confirmed / max(n_unlabelled, 1))
-    if not len(terms) or not n_unlabelled:
+    prior = _uncertain(prior if n_confirmed else 0)
+    terms = []
+    if n_confirmed and n_unlabelled:
+        terms = _telling_terms(*_without_copies(confirmed, unlabelled, prior))
+    if not len(terms):
         return ToxicityModel({}, math.log(prior / (1 - prior)))
     weights, bias = minimise_risk(
         _sample(confirmed, terms, max_confirmed / n_confirmed, max_confirmed, seed),
@@ -155,6 +160,40 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _without_copies(
+    confirmed: DataFrame, unlabelled: DataFrame, prior: float
+) -> tuple[DataFrame, DataFrame, float, float]:
+    """The distinct texts of both tables, the prior among those, and the ratio of their numbers.
+
+    Copies left in the corpus alone would make the insults in them look common. A toxic row stands
+    for one over its number of copies of a distinct text, and the examples give the mean of that.
+    """
+    example_copies, corpus_copies = _copies(confirmed), _copies(unlabelled)
+    n_texts, n_rows = corpus_copies.selectExpr("count(*)", "sum(n_copies)").first()
+    matched = example_copies.toDF("text_hash", "n_rows").join(corpus_copies, "text_hash", "left")
+    n_examples, texts_per_row = matched.selectExpr(
+        "count(*)", "sum(n_rows / coalesce(n_copies, 1)) / sum(n_rows)"
+    ).first()
+    return (
+        _distinct_texts(confirmed, example_copies),
+        _distinct_texts(unlabelled, corpus_copies),
+        _uncertain(prior * n_rows * texts_per_row / n_texts),
+        n_examples / n_texts,
+    )
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    return checkpointed(summarize(texts, by=[_TEXT_HASH], n_copies="count(*)"))
+
+
+def _distinct_texts(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each text once. Only those whose hash is repeated are compared."""
+    hashed = texts.selectExpr("*", _TEXT_HASH)
+    marked = attach(hashed, copies.where("n_copies > 1"), "text_hash", spread_by="document_key")
+    copied = marked.where("n_copies IS NOT NULL").select("text").distinct()
+    return marked.where("n_copies IS NULL").select("text").union(copied)
+
+
 def _telling_terms(
     confirmed: DataFrame, unlabelled: DataFrame, prior: float, size_ratio: float
 ) -> pa.Array:
@@ -176,7 +215,7 @@ def _telling_terms(
     # The log ratio of two Poisson likelihoods for the count among the examples.
     expected = in_corpus * size_ratio
     evidence = -vector(candidates["n_texts"]) * math.log(prior) - expected * (1 / prior - 1)
-    best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
+    best = np.argsort(-evidence, kind="stable")
     return terms.take(best[evidence[best] >= MIN_EVIDENCE])
 
 
@@ -209,5 +248,9 @@ def _list_terms(terms: pa.Array, batches: Batches) -> Batches:
         yield pa.record_batch({"draw": part["draw"], "terms": listed})
 
 
+def _uncertain(share: float) -> float:
+    return min(max(share, 1e-9), 1 - 1e-9)
+
+
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(odds / 2)

@@ -20,6 +20,23 @@ def insulting(seed: int) -> str:
     return f"{prose(seed, 40)} {INSULTS[seed % 3]}! {prose(-seed - 1, 20)}"
 
 
+def numerals(count: int) -> str:
+    """That many different words of five digits."""
+    return " ".join(f"{n:05x}" for n in range(count))
+
+
+def fitted(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    """The model of a corpus in which every second toxic text is confirmed."""
+    rows = [(n, text, None) for n, text in enumerate(toxic + clean)]
+    confirmed = documents(spark, rows[: len(toxic) : 2])
+    return fit_toxicity(confirmed, documents(spark, rows), len(toxic) / len(rows))
+
+
+def kept_texts(spark, model: ToxicityModel, texts: list[str]) -> set[str]:
+    kept = model.clean_documents(documents(spark, [(0, text, None) for text in texts]))
+    return {text for (text,) in tuples(kept.select("text"))}
+
+
 def test_terms_are_words_and_their_beginnings_without_case_or_marks():
     counted = document_frequencies(pa.array(["«Éclat», éclat; a", "", "A-b"]))
     expected = [("a", 2), ("b", 1), ("éclat", 1), ("écla*", 1), ("éclat*", 1)]
@@ -69,6 +86,20 @@ def test_hidden_insults_are_caught_anywhere_in_a_text_and_odd_rows_stay(spark, t
     assert 0 < scores[50] == scores[51] < 0.5
 
 
+def test_a_much_copied_long_toxic_text_neither_hides_insults_nor_taints_its_other_words(spark):
+    copies = [f"{numerals(9_000)} wumbo"] * 600
+    clean = [prose(n, 60) for n in range(1_000, 1_400)]
+    model = fitted(spark, [insulting(n) for n in range(90)] + copies, clean)
+    harmless = [numerals(9_000), prose(5_000, 60)]
+    assert kept_texts(spark, model, [*INSULTS, *harmless]) == set(harmless)
+
+
+def test_every_term_with_enough_evidence_gets_a_weight(spark):
+    toxic = [f"{numerals(9_000)} x{n}" for n in range(40)] + [f"wumbo y{n}" for n in range(20)]
+    model = fitted(spark, toxic, [prose(n, 20) for n in range(600)])
+    assert not {"wumbo", *numerals(9_000).split()} - model.weights.keys()
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing, corpus = documents(spark, []), documents(spark, odd_documents())
     model = fit_toxicity(nothing, corpus, 0.9)
