@@ -31,7 +31,6 @@ from phaseband.workspace import checkpointed
 BYTES_AT_ONCE = 2 << 20
 
 MIN_EXAMPLES_PER_TERM = 2
-MAX_CANDIDATE_TERMS = 1 << 17
 MIN_EVIDENCE = 6.0
 
 N_STEPS = 400
@@ -198,25 +197,20 @@ def _telling_terms(
     confirmed: DataFrame, unlabelled: DataFrame, prior: float, size_ratio: float
 ) -> pa.Array:
     """The terms whose counts fit "only in toxic text" far better than "anywhere alike"."""
-    counted = confirmed.select("text").mapInArrow(_count_terms, "term string, n_texts bigint")
-    candidates = (
-        summarize(counted, by=["term"], n_texts="sum(n_texts)")
-        .where(f"n_texts >= {MIN_EXAMPLES_PER_TERM} AND length(term) <= 64")
-        .orderBy(F.desc("n_texts"), "term")
-        .limit(MAX_CANDIDATE_TERMS)
-        .toArrow()
+    candidates = _term_counts(confirmed, "in_examples").where(
+        f"in_examples >= {MIN_EXAMPLES_PER_TERM}"
     )
-    terms = candidates["term"].combine_chunks()
-    partial_counts = unlabelled.select("text").mapInArrow(
-        partial(_count_known_terms, terms), "number bigint, n_texts bigint"
-    )
-    totals = summarize(partial_counts, by=["number"], n_texts="sum(n_texts)").toArrow()
-    in_corpus = np.bincount(vector(totals["number"]), vector(totals["n_texts"]), len(terms))
+    counted = candidates.join(_term_counts(unlabelled, "in_corpus").hint("merge"), "term", "left")
     # The log ratio of two Poisson likelihoods for the count among the examples.
-    expected = in_corpus * size_ratio
-    evidence = -vector(candidates["n_texts"]) * math.log(prior) - expected * (1 / prior - 1)
-    best = np.argsort(-evidence, kind="stable")
-    return terms.take(best[evidence[best] >= MIN_EVIDENCE])
+    expected = F.expr("coalesce(in_corpus, 0)") * size_ratio
+    evidence = -F.col("in_examples") * math.log(prior) - expected * (1 / prior - 1)
+    telling = counted.where(evidence >= MIN_EVIDENCE).select("term").toArrow()
+    return telling["term"].combine_chunks().sort()
+
+
+def _term_counts(texts: DataFrame, name: str) -> DataFrame:
+    counted = texts.select("text").mapInArrow(_count_terms, "term string, n_texts bigint")
+    return summarize(counted, by=["term"], **{name: "sum(n_texts)"})
 
 
 def _sample(texts: DataFrame, terms: pa.Array, share: float, size: int, seed: int) -> Sample:
@@ -233,13 +227,6 @@ def _count_terms(batches: Batches) -> Batches:
     return (document_frequencies(part["text"]) for part in by_size(batches, "text", BYTES_AT_ONCE))
 
 
-def _count_known_terms(terms: pa.Array, batches: Batches) -> Batches:
-    counts = np.zeros(len(terms), np.int64)
-    for part in by_size(batches, "text", BYTES_AT_ONCE):
-        counts += np.bincount(occurrences(part["text"], terms)[1], minlength=len(terms))
-    yield pa.record_batch({"number": np.arange(len(terms)), "n_texts": counts}).filter(counts > 0)
-
-
 def _list_terms(terms: pa.Array, batches: Batches) -> Batches:
     for part in by_size(batches, "text", BYTES_AT_ONCE):
         rows, numbers = occurrences(part["text"], terms)

@@ -100,6 +100,14 @@ def test_every_term_with_enough_evidence_gets_a_weight(spark):
     assert not {"wumbo", *numerals(9_000).split()} - model.weights.keys()
 
 
+def test_a_rare_insult_is_learned_behind_any_number_of_more_frequent_words(spark):
+    ordinary = numerals(140_000)
+    toxic = [f"{ordinary} wumbo x{n}" for n in range(14)] + [f"zonkhead y{n}" for n in range(12)]
+    clean = [f"{ordinary} z{n}" for n in range(30)] + [prose(n, 20) for n in range(600)]
+    model = fitted(spark, toxic, clean)
+    assert kept_texts(spark, model, ["zonkhead", "wumbo", ordinary]) == {ordinary}
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing, corpus = documents(spark, []), documents(spark, odd_documents())
     model = fit_toxicity(nothing, corpus, 0.9)
