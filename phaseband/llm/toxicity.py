@@ -10,6 +10,7 @@ texts count once: a copy is no new evidence. Every term with enough evidence is
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -24,11 +25,12 @@ from phaseband.llm.batches import Batches, by_size, in_small_batches
 from phaseband.llm.frames import DOCUMENT_KEY, TEXT, attach, boxed, unboxed
 from phaseband.llm.terms import document_frequencies, occurrences
 from phaseband.operators.aggregates import summarize
-from phaseband.operators.arrow import vector
+from phaseband.operators.arrow import sum_over_partitions, vector
 from phaseband.sources.files import Document
 from phaseband.workspace import checkpointed
 
 BYTES_AT_ONCE = 2 << 20
+BLOCK_BYTES_PER_TASK = 16 << 20
 
 MIN_EXAMPLES_PER_TERM = 2
 MIN_EVIDENCE = 6.0
@@ -38,6 +40,7 @@ LEARNING_RATE = 0.1
 SHRINKAGE = 0.02
 
 _TEXT_HASH = "xxhash64(text) AS text_hash"
+_BLOCKS = "rows binary, terms binary, counts binary"
 
 
 @dataclass(frozen=True)
@@ -85,16 +88,15 @@ def fit_toxicity(
     unlabelled: DataFrame,
     prior: float,
     max_confirmed: int = 50_000,
-    max_unlabelled: int = 100_000,
     seed: int = DEFAULT_SEED,
 ) -> ToxicityModel:
     """Learn from toxic documents and from documents of which the share ``prior`` is toxic.
 
-    Terms are counted in all of both tables. Their weights are fitted on random samples of at most
-    ``max_confirmed`` and ``max_unlabelled`` rows, of which only term numbers are fetched. Null
-    texts are empty, and ids only draw the samples. Equal texts count once in the choice of terms
-    and each time in the fit. With no examples or a prior of 0 nothing is toxic; with no telling
-    term, every text scores the prior.
+    Terms are counted in all of both tables. Their weights are fitted on all unlabelled rows and on
+    a random sample of at most ``max_confirmed`` examples, of which only term numbers are fetched.
+    Null texts are empty, and ids only draw the sample. Equal texts count once in the choice of
+    terms and each time in the fit. With no examples or a prior of 0 nothing is toxic; with no
+    telling term, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
@@ -108,12 +110,8 @@ def fit_toxicity(
         terms = _telling_terms(*_without_copies(confirmed, unlabelled, prior))
     if not len(terms):
         return ToxicityModel({}, math.log(prior / (1 - prior)))
-    weights, bias = minimise_risk(
-        _sample(confirmed, terms, max_confirmed / n_confirmed, max_confirmed, seed),
-        _sample(unlabelled, terms, max_unlabelled / n_unlabelled, max_unlabelled, seed),
-        len(terms),
-        prior,
-    )
+    examples = _sample(confirmed, terms, max_confirmed / n_confirmed, max_confirmed, seed)
+    weights, bias = minimise_risk(examples, TermSets(unlabelled, terms), len(terms), prior)
     named = zip(terms.to_pylist(), weights.tolist(), strict=True)
     return ToxicityModel({term: weight for term, weight in named if weight > 0}, bias)
 
@@ -134,8 +132,26 @@ class Sample(NamedTuple):
         return shares @ scores, np.append(by_term, slopes.sum())
 
 
+class TermSets:
+    """The distinct sets of terms of all texts, with their counts. They stay on the executors.
+
+    A row holds a block of sets as packed arrays, so that a pass only copies bytes to Python.
+    """
+
+    def __init__(self, texts: DataFrame, terms: pa.Array):
+        listed = texts.select("text").mapInArrow(partial(_list_terms, terms), "terms array<int>")
+        blocks = checkpointed(listed.groupBy("terms").count().mapInArrow(_packed, _BLOCKS))
+        (size,) = blocks.selectExpr("sum(length(rows) + length(terms) + length(counts))").first()
+        self._blocks = checkpointed(blocks.repartition(math.ceil(size / BLOCK_BYTES_PER_TASK)))
+
+    def flagged_share(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        """The mean score of all texts and its gradient, from one pass."""
+        totals = sum_over_partitions(self._blocks, partial(_flagged_totals, parameters))
+        return totals[1] / totals[0], totals[2:] / totals[0]
+
+
 def minimise_risk(
-    confirmed: Sample, unlabelled: Sample, n_terms: int, prior: float
+    confirmed: Sample, unlabelled: Sample | TermSets, n_terms: int, prior: float
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that Adam finds for the non-negative risk with a ridge penalty.
 
@@ -219,8 +235,24 @@ def _sample(texts: DataFrame, terms: pa.Array, share: float, size: int, seed: in
         partial(_list_terms, terms), "draw double, terms array<int>"
     )
     sets = listed.orderBy("draw").limit(size).groupBy("terms").count().orderBy("terms").toArrow()
-    members = sets["terms"].combine_chunks()
-    return Sample(*map(vector, (members.value_parent_indices(), members.flatten(), sets["count"])))
+    return _as_sample(sets["terms"].combine_chunks(), sets["count"].combine_chunks())
+
+
+def _as_sample(sets: pa.Array, counts: pa.Array) -> Sample:
+    return Sample(*map(vector, (sets.value_parent_indices(), sets.flatten(), counts)))
+
+
+def _packed(sets: Batches) -> Batches:
+    for batch in sets:
+        arrays = _as_sample(batch["terms"], batch["count"])._asdict().items()
+        yield pa.record_batch({name: [array.astype(np.int64).tobytes()] for name, array in arrays})
+
+
+def _flagged_totals(parameters: np.ndarray, blocks: Batches) -> Iterator[np.ndarray]:
+    """For each block: its number of texts, the sum of their scores, and that sum's gradient."""
+    for row in (row for batch in blocks for row in batch.to_pylist()):
+        block = Sample(**{name: np.frombuffer(packed, np.int64) for name, packed in row.items()})
+        yield block.counts.sum() * np.hstack([1, *block.flagged_share(parameters)])
 
 
 def _count_terms(batches: Batches) -> Batches:
@@ -232,7 +264,7 @@ def _list_terms(terms: pa.Array, batches: Batches) -> Batches:
         rows, numbers = occurrences(part["text"], terms)
         offsets = np.searchsorted(rows, np.arange(len(part) + 1))
         listed = pa.ListArray.from_arrays(offsets.astype(np.int32), numbers.astype(np.int32))
-        yield pa.record_batch({"draw": part["draw"], "terms": listed})
+        yield part.drop_columns("text").append_column("terms", listed)
 
 
 def _uncertain(share: float) -> float:

@@ -1,12 +1,13 @@
 """Positive-unlabelled learning, judged on documents that it has not seen as examples."""
 
 import zlib
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from phaseband.llm import queries
+from phaseband.llm import queries, toxicity
 from phaseband.llm.terms import document_frequencies
 from phaseband.llm.toxicity import Sample, ToxicityModel, fit_toxicity, minimise_risk
 from tests.llm.support import documents, odd_documents, prose, supplied
@@ -73,7 +74,7 @@ def test_hidden_insults_are_caught_anywhere_in_a_text_and_odd_rows_stay(spark, t
     confirmed = documents(spark, [(n, insulting(n), "a") for n in range(1_000, 1_060)])
     mixed = [(n, prose(n, 60) if n % 5 else insulting(n), None) for n in range(2_000, 3_000)]
     unlabelled = documents(spark, mixed + odd_documents())
-    fit_toxicity(confirmed, unlabelled, 0.19, max_unlabelled=600).save(spark, str(tmp_path))
+    fit_toxicity(confirmed, unlabelled, 0.19).save(spark, str(tmp_path))
     model = ToxicityModel.load(spark, str(tmp_path))
 
     toxic = [
@@ -108,6 +109,21 @@ def test_a_rare_insult_is_learned_behind_any_number_of_more_frequent_words(spark
     assert kept_texts(spark, model, ["zonkhead", "wumbo", ordinary]) == {ordinary}
 
 
+def test_every_unlabelled_text_enters_the_loss_and_its_gradient(spark, monkeypatch):
+    minimise = mock.Mock(return_value=(np.ones(2), 0.0))
+    monkeypatch.setattr(toxicity, "minimise_risk", minimise)
+    monkeypatch.setattr(toxicity, "BLOCK_BYTES_PER_TASK", 32, raising=False)
+    confirmed = documents(spark, [(n, f"wum zok {n}", None) for n in range(20)])
+    text = "concat(if(id < 3001, 'wum ', ''), if(id < 7, 'zok ', ''), id) AS text"
+    fit_toxicity(confirmed, spark.range(150_000).selectExpr("id AS doc_id", text), 0.02)
+
+    _, unlabelled, _, _ = minimise.call_args.args
+    whole = Sample(np.array([0, 0, 1]), np.array([0, 1, 0]), np.array([7, 2_994, 146_999]))
+    parameters = np.array([0.4, 1.3, -0.7])
+    found, expected = (np.hstack(sets.flagged_share(parameters)) for sets in (unlabelled, whole))
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_without_examples_nothing_is_toxic(spark):
     nothing, corpus = documents(spark, []), documents(spark, odd_documents())
     model = fit_toxicity(nothing, corpus, 0.9)
