@@ -45,7 +45,7 @@ class GradientBoosting:
     max_depth: int = 3
     learning_rate: float = 0.1
     n_bins: int = 64
-    overlap: bool = True
+    overlap: bool = False
 
     def __post_init__(self):
         if min(self.n_trees, self.max_depth, self.n_bins - 1) < 1:

@@ -1,5 +1,6 @@
 """Boosting on aggregated cells against boosting on the rows themselves."""
 
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -7,6 +8,7 @@ import pytest
 
 from phaseband.models import boosting
 from phaseband.models.saving import load_model, save_model
+from phaseband.plans.traffic.training import LEARNERS
 from tests.trees import Sample, fit_tree
 
 
@@ -21,19 +23,25 @@ def boosted(sample, n_trees, max_depth):
 
 def test_cells_give_the_trees_of_the_rows(spark, tmp_path):
     sample = Sample(2_000, n_values=6, n_equal=700)
-    learner = boosting.GradientBoosting(n_trees=30, overlap=False)
+    learner = boosting.GradientBoosting(n_trees=30)
     save_model(spark, learner.fit(sample.training_set(spark)), str(tmp_path))
     assert sample.predicted_by(spark, load_model(spark, str(tmp_path))) == pytest.approx(
         boosted(sample, 30, 3)
     )
 
 
+def test_the_bandwidth_learner_grows_the_trees_of_plain_boosting(spark):
+    sample = Sample(2_000, n_values=6, n_equal=700)
+    model = replace(LEARNERS["gbt"], n_trees=20).fit(sample.training_set(spark))
+    assert sample.predicted_by(spark, model) == pytest.approx(boosted(sample, 20, 3))
+
+
 def test_residuals_survive_checkpoints_in_many_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
     sample = Sample(2_000, n_values=6, n_equal=700)
-    model = boosting.GradientBoosting(n_trees=8, overlap=False).fit(sample.training_set(session))
+    model = boosting.GradientBoosting(n_trees=8).fit(sample.training_set(session))
     assert sample.predicted_by(spark, model) == pytest.approx(boosted(sample, 8, 3))
 
 
@@ -41,7 +49,7 @@ def test_overlapping_trees_take_one_pass_each_and_fit_about_as_well(spark, monke
     passes = mock.Mock(wraps=boosting.sum_over_partitions)
     monkeypatch.setattr(boosting, "sum_over_partitions", passes)
     sample = Sample(1_000)
-    model = boosting.GradientBoosting(n_trees=60).fit(sample.training_set(spark))
+    model = boosting.GradientBoosting(n_trees=60, overlap=True).fit(sample.training_set(spark))
     assert passes.call_count == 62
     fits = sample.predicted_by(spark, model), boosted(sample, 60, 3)
     overlapped, one_by_one = (
