@@ -26,7 +26,7 @@ PATTERNS = {
 
 def plain_summary(doc_id, text):
     found = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -57,6 +57,15 @@ def test_values_are_judged_by_their_distinct_repositories_and_owners(spark):
     )
 
 
+def test_whole_matches_start_at_the_keyword_and_are_judged_by_their_value(spark):
+    rows = [(1, 'é token = "madeUp12"', "ann"), (2, "PASSWD:madeUp12 secret = short", "bo")]
+    scanned = scan_secrets(documents(spark, rows), "doc_id", "source", whole_matches=True)
+    assert_rows(
+        scanned.selectExpr("doc_id", "inline(findings)").drop("digest"),
+        [(1, "assign", 2, 19, 2, 2, "shared"), (2, "assign", 0, 15, 2, 2, "shared")],
+    )
+
+
 def test_clean_odd_rows_and_empty_tables_have_no_findings(spark):
     scanned = scan_secrets(documents(spark, odd_documents()), "doc_id", "source")
     assert_rows(scanned, [(doc_id, []) for doc_id, *_ in odd_documents()])
