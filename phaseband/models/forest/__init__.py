@@ -5,8 +5,9 @@ minimum split size. Here the rows are first aggregated to cells of bins, and eve
 bootstrap sample from those (``samples``). One rule splits every node from its histogram
 (``splitting``), in one of two places:
 
-* In the ``trunk``, Spark aggregates the histograms, level by level.
-* Once a node's sample fits a task, Spark brings it there and the task finishes its ``crowns``.
+* In the ``trunk``, Spark brings the histograms of all slices of cells together, level by level.
+* Once a node's sample fits a task, Spark brings it there in ``parcels`` and the task finishes its
+  ``crowns``.
 
 Where a node is split changes nothing about the tree.
 """

@@ -1,6 +1,7 @@
 """The distributed forest against a plain recursive tree, and the grid against separate fits."""
 
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from phaseband.models.forest.splitting import NODE_MASK, SplitRule
 from phaseband.models.forest.tuning import ForestGrid
 from phaseband.models.saving import load_model, save_model
 from phaseband.operators import sizing
+from phaseband.operators.aggregates import summarize
 from tests.support import tuples
 from tests.trees import ENCODER, Sample, fit_tree
 
@@ -173,6 +175,31 @@ def test_candidates_read_off_shared_trees_equal_separate_fits(spark, task_rows):
         assert errors[candidate][fold] == pytest.approx(misses[fold::3].mean())
 
 
+def test_samples_reach_their_crowns_in_parcels_without_a_join_for_each_level(spark, monkeypatch):
+    growing = mock.Mock(wraps=regression.grow_crowns)
+    monkeypatch.setattr(regression, "grow_crowns", growing)
+    model = RandomForest(n_trees=2, task_rows=200).fit(Sample(2_000).training_set(spark))
+    shuffled = growing.call_args.args[0]
+    assert model.trunk.depth > 2 and shuffled.count() < 100
+    assert "Join" not in shuffled._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_forest_saved_with_ordinary_arrays_still_loads(spark, tmp_path):
+    model = RandomForest(n_trees=2).fit(Sample(200).training_set(spark))
+    data = model.export(str(tmp_path))
+    place = f"(id & {NODE_MASK})"
+    summarize(
+        regression.crown_nodes(model.crowns, model.trunk.slots),
+        by=[f"id - {place} + shiftright({place}, length(bin({place})) - 3) AS root"],
+        nodes="sort_array(collect_list(struct(id, slot, value, gain)))",
+    ).select("root", "nodes.id", "nodes.slot", "nodes.value", "nodes.gain").write.parquet(
+        f"{tmp_path}/arrays/crowns"
+    )
+    model.trunk.nodes.write.parquet(f"{tmp_path}/arrays/trunk")
+    loaded = model.restore(spark, str(tmp_path), {**data, "tables": "arrays"})
+    assert tuples(loaded.nodes()) == tuples(model.nodes())
+
+
 def test_an_impossible_candidate_aborts_the_search():
     with pytest.raises(ValueError, match="Invalid forest settings"):
         ForestGrid(min_leaf=(1, 0)).candidates()
