@@ -200,6 +200,14 @@ def test_a_forest_saved_with_ordinary_arrays_still_loads(spark, tmp_path):
     assert tuples(loaded.nodes()) == tuples(model.nodes())
 
 
+def test_cells_with_equal_bins_are_shuffled_once_for_each_tree(spark, monkeypatch):
+    growing = mock.Mock(wraps=regression.grow_crowns)
+    monkeypatch.setattr(regression, "grow_crowns", growing)
+    RandomForest(n_trees=2, max_depth=20).fit(Sample(1_000, n_values=2).training_set(spark))
+    (n_samples,) = growing.call_args.args[0].selectExpr("sum(size)").first()
+    assert n_samples == 2 * 2**3 * 3
+
+
 def test_an_impossible_candidate_aborts_the_search():
     with pytest.raises(ValueError, match="Invalid forest settings"):
         ForestGrid(min_leaf=(1, 0)).candidates()
