@@ -208,6 +208,18 @@ def test_cells_with_equal_bins_are_shuffled_once_for_each_tree(spark, monkeypatc
     assert n_samples == 2 * 2**3 * 3
 
 
+def test_rows_reach_a_large_saved_forest_in_parcels(spark, tmp_path, monkeypatch):
+    sample, asking = Sample(2_000), mock.Mock(wraps=regression.with_probes)
+    model = RandomForest(n_trees=2).fit(sample.training_set(spark))
+    save_model(spark, model, str(tmp_path))
+    carried = sample.predicted_by(spark, model)
+    monkeypatch.setattr(regression, "MAX_CARRIED_NODES", 2)
+    monkeypatch.setattr(regression, "with_probes", asking)
+    assert sample.predicted_by(spark, load_model(spark, str(tmp_path))) == pytest.approx(carried)
+    probes = asking.call_args.args[1]
+    assert probes.count() <= 2 * 4 * sizing.cores(probes)
+
+
 def test_an_impossible_candidate_aborts_the_search():
     with pytest.raises(ValueError, match="Invalid forest settings"):
         ForestGrid(min_leaf=(1, 0)).candidates()
