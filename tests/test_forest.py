@@ -11,6 +11,7 @@ from phaseband.models.fitted import TrainingSet
 from phaseband.models.forest import regression, samples
 from phaseband.models.forest.regression import RandomForest
 from phaseband.models.forest.splitting import NODE_MASK, SplitRule
+from phaseband.models.forest.trunk import grow_trunk
 from phaseband.models.forest.tuning import ForestGrid
 from phaseband.models.saving import load_model, save_model
 from phaseband.operators import sizing
@@ -220,6 +221,14 @@ def test_rows_reach_a_large_saved_forest_in_parcels(spark, tmp_path, monkeypatch
     assert probes.count() <= 2 * 4 * sizing.cores(probes)
 
 
+def test_a_lopsided_trunk_takes_one_scan_for_each_level(spark):
+    cells = samples.Cells.of(Sample(2_000).training_set(spark), 0)
+    trees = RandomForest(max_depth=10, max_features="sqrt", n_trees=3).trees(ENCODER.n_inputs)
+    tiles = mock.Mock(wraps=cells.for_trees(range(3)), sparkSession=spark)
+    forks = grow_trunk(tiles, trees, range(3), SplitRule(trees, cells.slots, cells.unit), 100)
+    assert tiles.mapInArrow.call_count == max(n & NODE_MASK for n in forks.nodes).bit_length() > 3
+
+
 def test_an_impossible_candidate_aborts_the_search():
     with pytest.raises(ValueError, match="Invalid forest settings"):
         ForestGrid(min_leaf=(1, 0)).candidates()
