@@ -8,7 +8,7 @@ import pytest
 
 from phaseband.models.bins import Slots, fit_slots
 from phaseband.models.fitted import TrainingSet
-from phaseband.models.forest import regression, samples
+from phaseband.models.forest import regression, samples, tuning
 from phaseband.models.forest.regression import RandomForest
 from phaseband.models.forest.splitting import NODE_MASK, SplitRule
 from phaseband.models.forest.trunk import grow_trunk
@@ -229,6 +229,15 @@ def test_a_lopsided_trunk_takes_one_scan_for_each_level(spark):
     assert tiles.mapInArrow.call_count == max(n & NODE_MASK for n in forks.nodes).bit_length() > 3
 
 
+def test_held_out_votes_are_summed_before_they_leave_their_task(spark, monkeypatch):
+    sums = mock.Mock(wraps=tuning.summarize)
+    monkeypatch.setattr(tuning, "summarize", sums)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    training = Sample(300).training_set(spark, keep=["int(row_id % 2) AS fold"])
+    ForestGrid((4,), ("all",), (1,), (2,), (40,)).fold_errors(training, 2)
+    assert sums.call_args_list[0].args[0].count() < 300 * 40 / 4
+
+
 def test_an_impossible_candidate_aborts_the_search():
     with pytest.raises(ValueError, match="Invalid forest settings"):
         ForestGrid(min_leaf=(1, 0)).candidates()
