@@ -8,7 +8,8 @@ import pytest
 
 from phaseband.models.bins import Slots, fit_slots
 from phaseband.models.fitted import TrainingSet
-from phaseband.models.forest import regression, samples, tuning
+from phaseband.models.forest import crowns, regression, samples, tuning
+from phaseband.models.forest.parcels import Parcel
 from phaseband.models.forest.regression import RandomForest
 from phaseband.models.forest.splitting import NODE_MASK, SplitRule
 from phaseband.models.forest.trunk import grow_trunk
@@ -238,6 +239,23 @@ def test_held_out_votes_are_summed_before_they_leave_their_task(spark, monkeypat
     assert sums.call_args_list[0].args[0].count() < 300 * 40 / 4
 
 
+@pytest.mark.parametrize("min_leaf", [1, 3])
+@pytest.mark.parametrize("max_features", ["sqrt", "all"])
+def test_histograms_and_sorted_samples_split_a_wide_table_alike(
+    monkeypatch, max_features, min_leaf
+):
+    random, slots = np.random.default_rng(0), Slots([list(range(9))] * 7, n_categories=9)
+    cell_slots = random.integers(0, 10, (8, 1_000)) + 10 * np.arange(8)[:, None]
+    weights = random.integers(1, 4, 1_000)
+    loads = np.array([weights**0, weights, weights * random.integers(-5, 5, 1_000)])
+    forest = RandomForest(max_features=max_features, min_leaf=min_leaf, n_trees=1)
+    rule, grown = SplitRule(forest.trees(16), slots, 1.0), []
+    for slots_per_sample in (0, 8, slots.count):
+        monkeypatch.setattr(crowns, "SLOTS_PER_SAMPLE", slots_per_sample)
+        grown.append(crowns._grow(rule, [Parcel(1, False, cell_slots, loads)]))
+    assert np.array_equal(grown[0], grown[1]) and np.array_equal(grown[0], grown[2])
+
+
 def test_an_impossible_candidate_aborts_the_search():
     with pytest.raises(ValueError, match="Invalid forest settings"):
         ForestGrid(min_leaf=(1, 0)).candidates()
