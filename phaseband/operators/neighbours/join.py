@@ -22,7 +22,7 @@ from phaseband.operators.neighbours.cells import (
     lay_out,
     with_cell,
 )
-from phaseband.operators.neighbours.kd import PROBES_AT_ONCE, nearest_in_cell, reach
+from phaseband.operators.neighbours.kd import PROBES_AT_ONCE, Leaves, nearest_in_cell, reach
 from phaseband.operators.sizing import MAX_PROBES_PER_TASK, probe_groups
 from phaseband.session import concurrently
 from phaseband.workspace import checkpointed
@@ -158,19 +158,35 @@ def _search(
 
 
 def _answer(k: int, probes: pa.Table, members: pa.Table) -> pa.Table:
+    """Probes are answered in slices, so that only finished answers pile up in the task."""
     if not members.num_rows:
         return _ANSWER.empty_table()
-    keys, labels = vector(members["key"]), vector(members["label"])
-    penalties = vector(probes["penalty"])
-    probe, member, distance = nearest_in_cell(
-        matrix(members["measures"]), keys, matrix(probes["measures"]), penalties, k
+    points = matrix(members["measures"])
+    keys, labels, categories = (vector(members[name]) for name in ("key", "label", "category"))
+    search = partial(nearest_in_cell, points, keys, k=k, prepared=Leaves.of(points, k))
+    answers = (
+        _answer_slice(k, asked, search, keys, labels, categories)
+        for asked in in_slices(probes.to_batches(), PROBES_AT_ONCE)
     )
+    return pa.Table.from_batches(answers, _ANSWER)
+
+
+def _answer_slice(
+    k: int,
+    probes: pa.RecordBatch,
+    search: Callable,
+    keys: np.ndarray,
+    labels: np.ndarray,
+    categories: np.ndarray,
+) -> pa.RecordBatch:
+    penalties = vector(probes["penalty"])
+    probe, member, distance = search(matrix(probes["measures"]), penalties)
     counts = np.bincount(probe, minlength=len(probes))
     bounds = np.where(counts == k, distance[np.cumsum(counts) - 1], np.inf)
     # A row of the query's own category is left to the probe of that category, which has no penalty.
-    is_foreign = vector(members["category"])[member] != vector(probes["category"])[probe]
+    is_foreign = categories[member] != vector(probes["category"])[probe]
     kept = is_foreign | (penalties[probe] == 0)
     columns = [keys[member[kept]], labels[member[kept]], distance[kept]]
     offsets = np.searchsorted(probe[kept], np.arange(len(probes) + 1)).astype(np.int32)
     found = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, type=_FOUND))
-    return pa.table([*(probes[name] for name in _PROBE), bounds, found], schema=_ANSWER)
+    return pa.record_batch([*(probes[name] for name in _PROBE), bounds, found], schema=_ANSWER)

@@ -6,7 +6,7 @@ task. Both are complete binary trees in arrays: the root is 1 and node i has chi
 
 import math
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -99,27 +99,48 @@ class Boxes:
         return np.einsum("ij,ij->i", outside, outside)
 
 
+class Leaves(NamedTuple):
+    """A cell's points in leaves of one size: their row ``numbers``, coordinates and ``boxes``."""
+
+    numbers: np.ndarray
+    padded: np.ndarray
+    boxes: Boxes
+
+    @classmethod
+    def of(cls, points: np.ndarray, k: int) -> Self:
+        """Leaves in which to search for ``k`` neighbours."""
+        _, numbers = Splits.fit(points, max(LEAF_ROWS, 4 * k))
+        padded = points[numbers % len(points)]
+        boxes = Boxes.around(np.arange(len(numbers)), padded.min(1), padded.max(1))
+        # Padding gets NaN distances, which sort last and lie within no radius.
+        padded[numbers >= len(points)] = np.nan
+        return cls(numbers, padded, boxes)
+
+
 def reach(distances: np.ndarray, penalties: np.ndarray) -> np.ndarray:
     """The squared radius that holds every point whose distance may round to the same or less."""
     return (distances * (1 + 1e-12) + 2e-9) ** 2 - penalties
 
 
 def nearest_in_cell(
-    points: np.ndarray, keys: np.ndarray, probes: np.ndarray, penalties: np.ndarray, k: int
+    points: np.ndarray,
+    keys: np.ndarray,
+    probes: np.ndarray,
+    penalties: np.ndarray,
+    k: int,
+    prepared: Leaves | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``k`` nearest points of each probe, as probe numbers, point numbers and distances.
 
     A probe's penalty is added to its squared distances. The result is ordered by probe, then by
-    distance to nine decimals, then by key.
+    distance to nine decimals, then by key. Searches of the same points can share ``prepared``
+    leaves.
     """
-    _, leaves = Splits.fit(points, max(LEAF_ROWS, 4 * k))
-    padded = points[leaves % len(points)]
-    boxes = Boxes.around(np.arange(len(leaves)), padded.min(1), padded.max(1))
-    # Padding gets NaN distances, which sort last and lie within no radius.
-    padded[leaves >= len(points)] = np.nan
+    leaves, padded, boxes = prepared or Leaves.of(points, k)
 
     def squares(probe: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        offsets = padded[leaf] - probes[probe, None]
+        offsets = padded[leaf]
+        offsets -= probes[probe, None]
         return np.einsum("ijk,ijk->ij", offsets, offsets)
 
     def first_k(probe: np.ndarray, point: np.ndarray, distance: np.ndarray):

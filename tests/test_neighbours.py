@@ -1,14 +1,17 @@
 """The neighbour join against comparing every pair."""
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from phaseband.models.predictors import dense_inputs
 from phaseband.operators import sizing
+from phaseband.operators.arrow import array_column
 from phaseband.operators.neighbours import cells, join
 from phaseband.operators.neighbours.join import nearest_neighbours
 from phaseband.operators.neighbours.kd import nearest_in_cell
@@ -64,6 +67,25 @@ def test_the_search_within_a_cell_is_exact(n_points, k, penalty, seed):
     ]
 
 
+def test_a_task_holds_little_more_than_its_answers():
+    random, n_probes = np.random.default_rng(0), 30_000
+    zeros = np.zeros(n_probes, np.int32)
+    probes = pa.table(
+        {
+            "key": np.arange(n_probes),
+            "measures": array_column(random.random((n_probes, 3))),
+            **dict.fromkeys(["category", "space", "cell", "part"], zeros),
+            **dict.fromkeys(["penalty", "label"], 0.0 * zeros),
+        }
+    )
+    tracemalloc.start()
+    answers = join._answer(9, probes, probes.slice(0, 100))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert answers["key"].equals(probes["key"])
+    assert peak < 2 * answers["found"].nbytes
+
+
 def test_many_cells_parts_and_hot_queries_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(cells, "MAX_CELL_ROWS", 40)
     monkeypatch.setattr(cells, "MAX_CELLS", 64)
