@@ -18,6 +18,8 @@ EPSILON = 1e-7
 # which arithmetic is many times slower.
 GRADIENT_FLOOR = 1e-15
 
+CACHE_LINE_BYTES = 64
+
 
 class Errors(NamedTuple):
     """A batch's mean loss, and the mean distance of its outputs from their targets."""
@@ -33,9 +35,11 @@ class Adam:
     """
 
     def __init__(self, shape: Network, state: np.ndarray, steps_done: int, learning_rate: float):
-        self.state = state.astype(np.float32)
+        rows = _aligned_rows(len(state) + 1, state.shape[1])
+        self.state = rows[:-1]
+        self.state[:] = state
         self.network = replace(shape, parameters=self.state[0])
-        self._gradient = replace(shape, parameters=np.empty_like(self.state[0]))
+        self._gradient = replace(shape, parameters=rows[-1])
         self._steps = steps_done
         self._learning_rate = learning_rate
 
@@ -72,9 +76,12 @@ def backpropagate(
     for (weights, biases), activation in zip(
         network.layers[:-1], network.activations, strict=False
     ):
-        signal, slope = _activate(activation, signals[-1] @ weights + biases)
+        z = signals[-1] @ weights
+        z += biases
+        signal, slope = _activate(activation, z)
         if not slopes:
-            signal, slope = signal * kept, slope * kept
+            signal *= kept
+            slope *= kept
         signals.append(signal)
         slopes.append(slope)
     weights, biases = network.layers[-1]
@@ -94,15 +101,28 @@ def backpropagate(
         np.matmul(signals[layer].T, error, out=weight_gradient)
         error.sum(axis=0, out=bias_gradient)
         if layer:
-            error = (error @ network.layers[layer][0].T) * slopes[layer - 1]
+            # Transposing the batch costs less than transposing the weights.
+            slopes[layer - 1] *= np.dot(network.layers[layer][0], error.T).T
+            error = slopes[layer - 1]
     return Errors(float(losses.sum()) / len(inputs), float(misses.sum()) / len(inputs))
 
 
+def _aligned_rows(n_rows: int, width: int) -> np.ndarray:
+    """Single-precision rows that each start on a cache line, where vector arithmetic is fastest."""
+    stride = -(-4 * width // CACHE_LINE_BYTES) * CACHE_LINE_BYTES
+    room = np.zeros(n_rows * stride + CACHE_LINE_BYTES, np.uint8)
+    offset = -room.ctypes.data % CACHE_LINE_BYTES
+    return np.ndarray((n_rows, width), np.float32, room, offset, (stride, 4))
+
+
 def _activate(activation: str, z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hidden layer's outputs and their derivatives."""
     if activation == "relu":
-        return np.maximum(z, 0), z > 0
+        return np.maximum(z, 0), (z > 0).astype(z.dtype)
     if activation == "gelu":
-        cdf = normal_cdf(z)
-        return z * cdf, cdf + z * normal_pdf(z)
+        cdf, slope = normal_cdf(z), normal_pdf(z)
+        slope *= z
+        slope += cdf
+        cdf *= z
+        return cdf, slope
     raise ValueError(f"Hidden layers must be relu or gelu: {activation!r}")

@@ -38,6 +38,9 @@ MAX_SHARD_ROWS = 1_000_000
 
 EVALUATION_BLOCK_ROWS = 128
 
+# Inputs and dropout masks are made for as many batches at once as have about this many entries.
+PREPARED_ENTRIES = 1 << 19
+
 
 class RegressorEpoch(NamedTuple):
     """The mean squared and absolute errors in training during an epoch and in validation after."""
@@ -85,12 +88,13 @@ class NeuralRegression:
         held_out = _sharded(validation.rows, validation.n_rows, self.settings.seed)
         history: list[RegressorEpoch] = []
         best, best_epoch, best_loss = None, 0, math.inf
-        trained = trainer.advance()
-        while len(history) < min(best_epoch + self.patience, self.max_epochs):
-            network, errors = trained
-            # The next epoch trains while this one is validated, and is dropped if it is not needed.
-            [validated], trained = concurrently(
-                held_out.sparkSession, partial(_evaluate, [network], held_out), trainer.advance
+        ahead = []
+        while len(history) < (last_epoch := min(best_epoch + self.patience, self.max_epochs)):
+            network, errors = ahead[0] if ahead else trainer.advance()
+            # The next epoch trains while this one is validated, unless this one may be the last.
+            following = [trainer.advance] if len(history) + 1 < last_epoch else []
+            [validated], *ahead = concurrently(
+                held_out.sparkSession, partial(_evaluate, [network], held_out), *following
             )
             history.append(epoch := RegressorEpoch(*errors, *validated))
             log.info(
@@ -197,11 +201,16 @@ def _train_shard(
     n_inputs, n_units = adam.network.widths[:2]
     boost = np.float32(1 / (1 - settings.dropout))
     order, errors = random.permutation(len(shard)), np.zeros(2)
-    for start in range(0, len(shard), settings.batch_size):
-        batch = order[start : start + settings.batch_size]
-        kept = boost * (random.random((len(batch), n_units), np.float32) >= settings.dropout)
-        inputs = dense_inputs(measures[batch], categories[batch], n_inputs)
-        errors += len(batch) * np.array(adam.step(inputs, labels[batch], kept))
+    size = settings.batch_size
+    run_rows = size * math.ceil(PREPARED_ENTRIES / (size * (n_inputs + n_units)))
+    for run in np.split(order, range(run_rows, len(order), run_rows)):
+        is_kept = random.random((len(run), n_units), np.float32) >= settings.dropout
+        inputs, targets = dense_inputs(measures[run], categories[run], n_inputs), labels[run]
+        for start in range(0, len(run), size):
+            batch = slice(start, start + size)
+            kept = is_kept[batch].astype(np.float32)
+            kept *= boost
+            errors += [len(kept) * mean for mean in adam.step(inputs[batch], targets[batch], kept)]
     return errors
 
 

@@ -24,7 +24,12 @@ def _taylor_coefficients() -> np.ndarray:
 
 def normal_pdf(z: np.ndarray) -> np.ndarray:
     """The standard normal density, kept out of the slow range of denormal numbers."""
-    return np.exp(-0.5 * np.minimum(z * z, _GRID_END**2)) / math.sqrt(2 * math.pi)
+    density = np.square(z)
+    density.clip(0.0, float(_GRID_END**2), out=density)
+    density *= -0.5
+    np.exp(density, out=density)
+    density /= math.sqrt(2 * math.pi)
+    return density
 
 
 _TAYLOR_DOUBLE = _taylor_coefficients()

@@ -97,6 +97,13 @@ def test_training_stops_at_the_epoch_limit_and_is_repeatable(spark):
     assert np.allclose(history, learner.fit(replace(rows, rows=rows.rows.repartition(3)), rows)[1])
 
 
+def test_no_epoch_is_trained_beyond_the_last(spark):
+    rows, trainer = Sample(100).training_set(spark), neural._Trainer
+    with mock.patch.object(trainer, "advance", autospec=True, side_effect=trainer.advance) as runs:
+        _, history = neural.NeuralRegression(SMALL, max_epochs=3, patience=1).fit(rows, rows)
+    assert runs.call_count == len(history)
+
+
 def test_each_epoch_goes_on_from_the_average_of_the_last_on_any_number_of_cores(spark, monkeypatch):
     rows = Sample(3_000).training_set(spark)
     passes = mock.Mock(wraps=neural.sum_over_partitions)
