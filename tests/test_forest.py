@@ -259,3 +259,18 @@ def test_histograms_and_sorted_samples_split_a_wide_table_alike(
 def test_an_impossible_candidate_aborts_the_search():
     with pytest.raises(ValueError, match="Invalid forest settings"):
         ForestGrid(min_leaf=(1, 0)).candidates()
+
+
+@pytest.mark.parametrize("task_rows", [150, 5_000], ids=["deep trunk", "short trunk"])
+def test_leaf_sizes_share_their_parcels_and_keep_their_own_errors(spark, monkeypatch, task_rows):
+    voting = mock.Mock(wraps=tuning.held_out_votes)
+    monkeypatch.setattr(tuning, "held_out_votes", voting)
+    training = Sample(1_200).training_set(spark, keep=["int(row_id % 2) AS fold"])
+    grid = ForestGrid((5, 0), ("sqrt", "all"), (1, 2, 40), (2, 5), (2, 3), task_rows=task_rows)
+    shared = grid.fold_errors(training, 2)
+    alone = {}
+    for min_leaf in grid.min_leaf:
+        alone |= replace(grid, min_leaf=(min_leaf,)).fold_errors(training, 2)
+    assert shared == {forest: pytest.approx(errors, rel=1e-12) for forest, errors in alone.items()}
+    together, *apart = (c.args[0].selectExpr("sum(size)").first()[0] for c in voting.call_args_list)
+    assert together < 0.7 * sum(apart)
