@@ -67,21 +67,31 @@ class Slice:
         self.cell_slots = columns[len(_FIGURES) :].astype(slots.dtype)
         self._bin = np.cumsum(run_starts(*self.cell_slots))
 
-    def drawn(self, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
-        """The cells that the tree draws, with their rows, weight and weighted total."""
-        product = self.draw * tree.seed
-        residue = (product - product // _PRIME * _PRIME).astype(np.int32)
-        cells = np.flatnonzero((residue >= _POISSON_LIMITS[0]) & (self.fold != tree.held_out))
-        residue, n_rows = residue[cells], self.n_rows[cells]
+    def drawn(self, tree: Tree, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The cells that the tree draws, with their rows, weight and weighted total.
+
+        ``among`` restricts them to the cells with these ascending numbers.
+        """
+        offered = slice(None) if among is None else among
+        product = self.draw[offered] * tree.seed
+        product -= product // _PRIME * _PRIME
+        residue, is_usable = product.astype(np.int32), self.fold[offered] != tree.held_out
+        at = np.flatnonzero((residue >= _POISSON_LIMITS[0]) & is_usable)
+        residue, cells = residue[at], at if among is None else among[at]
         times = sum((residue >= limit).view(np.int8) for limit in _POISSON_LIMITS)
-        return cells, np.array([n_rows, n_rows * times, self.total[cells] * times])
+        loads = np.empty((3, len(cells)), np.int64)
+        self.n_rows.take(cells, out=loads[0], mode="wrap")
+        np.multiply(loads[0], times, out=loads[1])
+        np.multiply(self.total[cells], times, out=loads[2])
+        return cells, loads
 
-    def sample(self, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
+    def sample(self, tree: Tree, among: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The slots and loads of the tree's sample. Cells that no split can part are merged."""
-        cells, loads = self.drawn(tree)
+        cells, loads = self.drawn(tree, among)
         lasts = np.flatnonzero(np.roll(run_starts(self._bin[cells]), -1))
         running = columns_at(np.cumsum(loads, axis=1, out=loads), lasts)
-        return columns_at(self.cell_slots, cells[lasts]), np.diff(running, prepend=0)
+        running[:, 1:] -= running[:, :-1]
+        return columns_at(self.cell_slots, cells[lasts]), running
 
     def held_out(self, tree: Tree) -> tuple[np.ndarray, np.ndarray]:
         """The slots and names of the cells in the fold that the tree leaves out."""

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import batched, count, groupby, takewhile
 from operator import itemgetter
 from typing import NamedTuple, Self
 
@@ -32,10 +32,15 @@ MIN_DEPTH = 2
 
 HISTOGRAMS_PER_BATCH = 64
 
+# Testing whole columns beats picking out a node's cells, until they are less than this share.
+MIN_MASKED_SHARE = 1 / 16
+
 # From a node's id to that of the same place in the next tree.
 NEXT_TREE = 1 << 32
 
 _NODES = "id bigint, slot int, value double, gain double, n_rows bigint"
+_NEXT_LEVEL = "large array<bigint>, smaller bigint, parent_sums binary"
+_HISTOGRAMS = "id bigint, sums binary"
 
 
 class Limit(NamedTuple):
@@ -57,9 +62,7 @@ class Forks(NamedTuple):
 
     def repeats(self, node: int) -> bool:
         """Whether the very same cells reach this node and its namesake in the tree before."""
-        place = node & NODE_MASK
-        path = (node - place + (place >> up) for up in range(1, place.bit_length()))
-        pairs = ((self.nodes.get(fork), self.nodes.get(fork - NEXT_TREE)) for fork in path)
+        pairs = ((self.nodes.get(fork), self.nodes.get(fork - NEXT_TREE)) for fork in _above(node))
         alike = (own and other and own["slot"] == other["slot"] for own, other in pairs)
         return node >> 32 in self.heirs and all(alike)
 
@@ -84,18 +87,27 @@ class Forks(NamedTuple):
             if not self.inherits(node):
                 yield Parcel(node, is_probe, columns_at(cell_slots, at), columns_at(figures, at))
 
-    def descend(self, tree: int, cell_slots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each node at which cells leave the tree's trunk, with the numbers of those cells."""
-        slots, waiting = self.slots, [(root_of(tree), np.arange(cell_slots.shape[1]))]
+    def descend(
+        self, tree: int, cell_slots: np.ndarray, route: set[int] | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each node at which cells leave the tree's trunk, with the numbers of those cells.
+
+        With a ``route``, only its nodes are visited.
+        """
+        slots, n_cells = self.slots, cell_slots.shape[1]
+        waiting = [(root_of(tree), np.arange(n_cells), cell_slots, np.ones(n_cells, bool))]
         while waiting:
-            node, cells = waiting.pop()
-            if not len(cells):
+            node, cells, held, is_here = waiting.pop()
+            if (route is not None and node not in route) or not is_here.any():
                 continue
             if node not in self.nodes or (split := self.nodes[node]["slot"]) == slots.leaf:
-                yield node, cells
+                yield node, cells.compress(is_here)
                 continue
-            right, left = slots.go_right(split, cell_slots, cells), left_child(node)
-            waiting += [(left, cells.compress(~right)), (left + 1, cells.compress(right))]
+            if np.count_nonzero(is_here) < MIN_MASKED_SHARE * len(cells):
+                at = np.flatnonzero(is_here)
+                cells, held, is_here = cells[at], columns_at(held, at), is_here[at]
+            right, left = slots.right_of(split, held) & is_here, left_child(node)
+            waiting += [(left, cells, held, is_here ^ right), (left + 1, cells, held, right)]
 
     def settled(self, node: int, limit: Limit) -> float | None:
         """The value at which the limit or a leaf stops a cell in the trunk on its way to a node."""
@@ -143,21 +155,27 @@ def grow_trunk(
     """Split the nodes of a wave until none holds more than ``task_rows`` samples.
 
     A level takes one scan of the cells for all trees at once, and shuffles only histograms. Those
-    also tell the sizes of the children. As a wave's samples are bounded, so are these nodes.
+    also tell the sizes of the children. Only the smaller of two children is drawn and counted; the
+    other is the rest of their parent's histogram. As a wave's samples are bounded, so are these
+    nodes.
     """
     forks, large = Forks({}, rule.slots, heirs), set(map(root_of, wave))
+    smaller, parents = large, None
     while large:
-        repeated = {node for node in large if node - NEXT_TREE in large and forks.repeats(node)}
-        count = partial(_histograms, forks, trees, large - repeated)
-        parts = tiles.mapInArrow(count, "id long, sums binary")
+        repeated = {node for node in smaller if node - NEXT_TREE in smaller and forks.repeats(node)}
+        counted = smaller - repeated
+        parts = tiles.mapInArrow(partial(_histograms, forks, trees, counted), _HISTOGRAMS)
+        if parents is not None:
+            parts = parts.unionByName(parents, allowMissingColumns=True)
         gathered = parts.repartition(cores(tiles), "id").sortWithinPartitions("id")
-        split = partial(_split_nodes, rule, repeated)
-        level = gathered.mapInArrow(split, f"{_NODES}, sizes array<bigint>")
-        large = set()
-        for node in level.toArrow().to_pylist():
-            for child, size in enumerate(node.pop("sizes"), left_child(node["id"])):
-                if size > task_rows or child & NODE_MASK < 1 << MIN_DEPTH:
-                    large.add(child)
+        split = partial(_split_nodes, rule, counted, repeated, large, task_rows)
+        level = checkpointed(gathered.mapInArrow(split, f"{_NODES}, {_NEXT_LEVEL}"))
+        parents = level.where("smaller IS NOT NULL").selectExpr("smaller AS id", "parent_sums")
+        large, smaller = set(), set()
+        for node in level.drop("parent_sums").toArrow().to_pylist():
+            large.update(node.pop("large"))
+            if child := node.pop("smaller"):
+                smaller.add(child)
             forks.nodes[node["id"]] = node
     return forks
 
@@ -197,47 +215,80 @@ def probe_parcels(rows: DataFrame, figure: str, wave: Sequence[int], forks: Fork
     return rows.mapInArrow(lambda batches: packed(parcels(batches)), PARCELS)
 
 
-def _histograms(forks: Forks, trees: Sequence[Tree], large: set[int], tiles: Batches) -> Batches:
-    """For each large node, the slots that a slice's samples fill, with their count and loads."""
-    slots, growing = forks.slots, {node >> 32 for node in large}
+def _above(node: int) -> Iterator[int]:
+    place = node & NODE_MASK
+    return (node - place + (place >> up) for up in range(1, place.bit_length()))
 
-    def histogram(cell_slots: np.ndarray, loads: np.ndarray) -> bytes:
-        places = cell_slots.astype(np.intp)
-        counts = np.bincount(places.ravel(), minlength=slots.count)
-        filled = np.flatnonzero(counts)
-        sums = summed_loads(places, loads, slots.count)
-        return np.vstack([filled, counts[filled], sums[:, filled]]).tobytes()
+
+def _histograms(forks: Forks, trees: Sequence[Tree], counted: set[int], tiles: Batches) -> Batches:
+    """For each counted node, the slots that a slice's samples fill, with their count and loads."""
+    slots, route = forks.slots, counted.union(*map(_above, counted))
 
     def histograms() -> Iterator[dict]:
         for tree, cells in slices_by_tree(tiles, slots):
-            if tree not in growing:
+            if root_of(tree) not in route:
                 continue
-            cell_slots, loads = cells.sample(trees[tree])
-            for node, at in forks.descend(tree, cell_slots):
-                if node in large:
-                    sums = histogram(columns_at(cell_slots, at), columns_at(loads, at))
-                    yield {"id": node, "sums": sums}
+            for node, among in forks.descend(tree, cells.cell_slots, route):
+                cell_slots, loads = cells.sample(trees[tree], among)
+                places = cell_slots.astype(np.intp)
+                counts = np.bincount(places.ravel(), minlength=slots.count)
+                sums = np.vstack([counts, summed_loads(places, loads, slots.count)])
+                yield {"id": node, "sums": _filled(sums)}
 
     for rows in batched(histograms(), HISTOGRAMS_PER_BATCH):
         yield pa.RecordBatch.from_pylist(list(rows))
 
 
-def _split_nodes(rule: SplitRule, repeated: set[int], histograms: Batches) -> Batches:
-    for node, parts in groupby(rows_of(histograms), itemgetter("id")):
-        sums = np.zeros((1 + len(LOADS), rule.slots.count), np.int64)
-        for part in parts:
-            entries = np.frombuffer(part["sums"], np.int64).reshape(1 + len(sums), -1)
+def _filled(sums: np.ndarray) -> bytes:
+    filled = np.flatnonzero(sums[0])
+    return np.vstack([filled, sums[:, filled]]).tobytes()
+
+
+def _whole_histograms(
+    slots: Slots, counted: set[int], repeated: set[int], parts: Batches
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The histograms of the counted nodes, of their siblings, and of the nodes that repeat them."""
+    for node, of_node in groupby(rows_of(parts), itemgetter("id")):
+        if node not in counted:
+            continue
+        own, parent = np.zeros((2, 1 + len(LOADS), slots.count), np.int64)
+        for part in of_node:
+            sums, name = (parent, "parent_sums") if part["sums"] is None else (own, "sums")
+            entries = np.frombuffer(part[name], np.int64).reshape(1 + len(sums), -1)
             sums[:, entries[0]] += entries[1:]
-        yield _split_node(rule, node, sums)
-        while (node := node + NEXT_TREE) in repeated:
-            yield _split_node(rule, node, sums)
-
-
-def _split_node(rule: SplitRule, node: int, sums: np.ndarray) -> pa.RecordBatch:
-    slots, filled = rule.slots, np.flatnonzero(sums[0])
-    found = rule.split(np.full(len(filled), node), filled, sums[1:, filled])
-    [split] = found.slot
-    n_right = sums[0, slots.right_from[split] : slots.right_to[split]].sum()
-    sizes = [] if split == slots.leaf else [sums[0, slots.axes == 0].sum() - n_right, n_right]
-    columns = [*found, pa.array([sizes], pa.list_(pa.int64()))]
-    return pa.record_batch(columns, [*Nodes._fields, "sizes"])
+        for one in (node, *takewhile(repeated.__contains__, count(node + NEXT_TREE, NEXT_TREE))):
+            if own.any():
+                yield one, own
+            if parent.any():
+                yield one ^ 1, parent - own
+
+
+def _split_nodes(
+    rule: SplitRule,
+    counted: set[int],
+    repeated: set[int],
+    large: set[int],
+    task_rows: int,
+    parts: Batches,
+) -> Batches:
+    """Each large node's split and, if it has large children, what the next level needs of it."""
+    slots = rule.slots
+
+    def next_level(node: int, split: int, sums: np.ndarray) -> tuple:
+        left, is_top = left_child(node), node & NODE_MASK < 1 << (MIN_DEPTH - 1)
+        n_right = sums[0, slots.right_from[split] : slots.right_to[split]].sum()
+        sizes = {left: sums[0, slots.axes == 0].sum() - n_right, left + 1: n_right}
+        children = [child for child, size in sizes.items() if size > task_rows or is_top]
+        if split == slots.leaf or not children:
+            return [], None, None
+        return children, min(sizes, key=sizes.get), _filled(sums)
+
+    whole = _whole_histograms(slots, counted, repeated, parts)
+    for lot in batched((pair for pair in whole if pair[0] in large), HISTOGRAMS_PER_BATCH):
+        ids, sums = map(np.array, zip(*lot, strict=True))
+        owner, filled = np.nonzero(sums[:, 0])
+        found = rule.split(ids[owner], filled, sums[owner, 1:, filled].T)
+        below = zip(*map(next_level, ids.tolist(), found.slot, sums), strict=True)
+        types = pa.list_(pa.int64()), pa.int64(), pa.binary()
+        columns = [*found, *map(pa.array, below, types)]
+        yield pa.record_batch(columns, [*Nodes._fields, "large", "smaller", "parent_sums"])

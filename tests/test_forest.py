@@ -274,3 +274,19 @@ def test_leaf_sizes_share_their_parcels_and_keep_their_own_errors(spark, monkeyp
     assert shared == {forest: pytest.approx(errors, rel=1e-12) for forest, errors in alone.items()}
     together, *apart = (c.args[0].selectExpr("sum(size)").first()[0] for c in voting.call_args_list)
     assert together < 0.7 * sum(apart)
+
+
+def test_below_the_root_only_the_smaller_of_two_children_is_counted(spark):
+    cells = samples.Cells.of(Sample(2_000).training_set(spark), 0)
+    trees = RandomForest(max_depth=10, max_features="sqrt", n_trees=3).trees(ENCODER.n_inputs)
+    plain, scans = cells.for_trees(range(3)), []
+
+    def scan(*arguments):
+        scans.append(plain.mapInArrow(*arguments))
+        return scans[-1]
+
+    tiles = mock.Mock(mapInArrow=scan, sparkSession=spark)
+    forks = grow_trunk(tiles, trees, range(3), SplitRule(trees, cells.slots, cells.unit), 5_000)
+    _, second_scan = scans
+    counted = second_scan.select("id").distinct().count()
+    assert (len(forks.nodes), counted) == (9, 3)
