@@ -217,8 +217,12 @@ def _grow_below(
     moving, sizes, levels, small = np.arange(len(node)), np.bincount(node), [], []
     slots, parents = rule.slots, None
     while True:
-        is_large = sizes * SLOTS_PER_SAMPLE > slots.count
-        is_small = ~is_large & (sizes > 0)
+        if (is_lowest := rule.is_lowest(ids) & (sizes > 0)).any():
+            at = np.flatnonzero(is_lowest.take(node))
+            sums = summed_loads(node[None, at], columns_at(loads, moving[at]), len(ids))
+            levels.append(rule.leaves(ids[is_lowest], sums[:, is_lowest]))
+        is_large = ~is_lowest & (sizes * SLOTS_PER_SAMPLE > slots.count)
+        is_small = ~is_lowest & ~is_large & (sizes > 0)
         done = np.flatnonzero(is_small.take(node))
         by_node = np.sort(node[done] << 32 | moving[done]) & NODE_MASK
         small.append((ids[is_small], sizes[is_small], by_node))

@@ -175,7 +175,7 @@ class Cells:
     def _slices(self) -> DataFrame:
         bins = self.slots.columns
         dealt = self.table.select(*_FIGURES, *bins).repartition(self._n_slices, *bins)
-        packed = dealt.mapInArrow(partial(_packed, bins), "cells binary")
+        packed = dealt.mapInArrow(partial(_packed, self.slots), "cells binary")
         return checkpointed(packed.selectExpr("cells", "spark_partition_id() AS slice"))
 
 
@@ -206,8 +206,11 @@ def root_of(tree: int) -> int:
     return tree << 32 | 1
 
 
-def _packed(bins: Sequence[str], batches: Batches) -> Batches:
+def _packed(slots: Slots, batches: Batches) -> Batches:
     if received := list(batches):
-        cells = pa.concat_batches(received).sort_by([(name, "ascending") for name in bins])
-        columns = np.array([vector(column) for column in cells.columns], np.int64)
+        cells = pa.concat_batches(received)
+        # Narrow keys are sorted by their digits, many times faster than by comparing rows.
+        keys = [vector(cells[name]).astype(slots.dtype) for name in reversed(slots.columns)]
+        order = np.lexsort(keys)
+        columns = np.array([vector(column)[order] for column in cells.columns], np.int64)
         yield pa.record_batch({"cells": [columns.tobytes()]})

@@ -36,10 +36,17 @@ def left_child(ids: np.ndarray) -> np.ndarray:
 
 def summed_loads(places: np.ndarray, loads: np.ndarray, n_places: int) -> np.ndarray:
     """The exact sum of each load at each place, where a sample has a place on every axis."""
+    n_rows, weight, total = loads
     sums = np.zeros((len(loads), n_places), np.int64)
+    # While they cannot overflow, both counts are added at once, as the halves of one number.
+    is_paired = weight.sum() < 2**31
+    addends = {1: n_rows << 32 | weight, 2: total} if is_paired else dict(enumerate(loads))
     for of_axis in places:
-        for total, load in zip(sums, loads, strict=True):
-            np.add.at(total, of_axis, load)
+        for row, load in addends.items():
+            np.add.at(sums[row], of_axis, load)
+    if is_paired:
+        np.right_shift(sums[1], 32, out=sums[0])
+        sums[1] &= 2**32 - 1
     return sums
 
 
@@ -114,6 +121,10 @@ class SplitRule:
         """How many rows a split of each node must leave on both sides."""
         return self._trees.min_leaf[ids >> 32]
 
+    def is_lowest(self, ids: np.ndarray) -> np.ndarray:
+        """Whether each node is at its tree's depth limit."""
+        return (ids & NODE_MASK) >> self._trees.max_depth[ids >> 32] > 0
+
     def leaves(self, ids: np.ndarray, whole: np.ndarray) -> Nodes:
         """Nodes with these summed loads that are not split."""
         unsplit = np.full(len(ids), self.slots.leaf, np.int32)
@@ -149,7 +160,7 @@ class SplitRule:
             turns = turn(owner, at) + np.int32(n_inputs) * ~counts
             counts &= turns <= np.maximum(_least(turns, owner, len(ids)), n_tried - 1)[owner]
         loss = -gain * counts
-        is_open = (place >> trees.max_depth[tree] == 0) & (whole[0] >= trees.min_split[tree])
+        is_open = ~self.is_lowest(ids) & (whole[0] >= trees.min_split[tree])
         least = _least(loss, owner, len(ids)) * is_open
         best = np.flatnonzero(counts & (loss == least[owner]))
         owner, at = owner[best], at[best]

@@ -11,7 +11,7 @@ from phaseband.models.fitted import TrainingSet
 from phaseband.models.forest import crowns, regression, samples, tuning
 from phaseband.models.forest.parcels import Parcel
 from phaseband.models.forest.regression import RandomForest
-from phaseband.models.forest.splitting import NODE_MASK, SplitRule
+from phaseband.models.forest.splitting import NODE_MASK, SplitRule, summed_loads
 from phaseband.models.forest.trunk import grow_trunk
 from phaseband.models.forest.tuning import ForestGrid
 from phaseband.models.saving import load_model, save_model
@@ -290,3 +290,21 @@ def test_below_the_root_only_the_smaller_of_two_children_is_counted(spark):
     _, second_scan = scans
     counted = second_scan.select("id").distinct().count()
     assert (len(forks.nodes), counted) == (9, 3)
+
+
+def test_nodes_at_the_depth_limit_get_no_histogram():
+    random, slots = np.random.default_rng(0), Slots([list(range(9))] * 7, n_categories=9)
+    cell_slots = random.integers(0, 10, (8, 5_000)) + 10 * np.arange(8)[:, None]
+    loads = np.array([*np.ones((2, 5_000), int), cell_slots[:3].sum(axis=0)])
+    rule = SplitRule(RandomForest(max_depth=3, n_trees=1).trees(16), slots, 1.0)
+    with mock.patch.object(rule, "split", wraps=rule.split) as split:
+        nodes = crowns._grow(rule, [Parcel(1, False, cell_slots, loads)])
+    assert split.call_count == 3 and list(nodes.id) == list(range(1, 16))
+    assert nodes.value[7:] @ nodes.n_rows[7:] == pytest.approx(loads[2].sum())
+
+
+@pytest.mark.parametrize("n_rows", [3, 2**29 - 1, 2**40])
+def test_loads_are_summed_exactly_however_many_rows_a_cell_has(n_rows):
+    loads = np.array([[n_rows, n_rows, 1], [n_rows, 3 * n_rows, 2], [-5, 2**60, -7]])
+    expected = [[2 * n_rows, 1], [4 * n_rows, 2], [2**60 - 5, -7]]
+    assert summed_loads(np.array([[0, 0, 1]]), loads, 2).tolist() == expected
