@@ -1,5 +1,7 @@
 """The bins that tree learners count rows in, and the splits between them."""
 
+from collections.abc import Callable
+
 import numpy as np
 
 from phaseband.functions.arrays import count_below
@@ -52,10 +54,23 @@ class Slots:
             for start, code, name in zip(self._starts, codes, self.columns, strict=True)
         ]
 
-    def go_right(self, splits: np.ndarray, cell_slots: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """Whether each split sends its cell, a column of ``cell_slots``, to the right."""
-        tested = cell_slots.take((self.axes * cell_slots.shape[1])[splits] + cells)
-        return (tested >= self.right_from[splits]) & (tested < self.right_to[splits])
+    def router(
+        self, splits: np.ndarray, cell_slots: np.ndarray
+    ) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Tells whether the splits at some positions send columns of ``cell_slots`` right."""
+        flat, offsets = cell_slots.ravel(), (self.axes * cell_slots.shape[1]).take(splits)
+        lows = self.right_from.astype(self.dtype).take(splits)
+        widths = (self.right_to - self.right_from).astype(self.dtype).take(splits)
+
+        def go_right(at: np.ndarray, cells: np.ndarray) -> np.ndarray:
+            places = offsets.take(at, mode="wrap")
+            places += cells
+            tested = flat.take(places, mode="wrap").astype(self.dtype, copy=False)
+            # The numbers have no sign, so a slot below the range wraps around to above it.
+            tested -= lows.take(at, mode="wrap")
+            return tested < widths.take(at, mode="wrap")
+
+        return go_right
 
     def right_of(self, split: int, cell_slots: np.ndarray) -> np.ndarray:
         """Whether one split sends each column of ``cell_slots`` to the right."""

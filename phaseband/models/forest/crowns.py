@@ -26,6 +26,7 @@ from phaseband.workspace import checkpointed
 
 ROWS_AT_ONCE = 1 << 14
 ROWS_PER_TASK = 2_000_000
+STEPS_AT_ONCE = 4
 
 # A node is split from a histogram while that has fewer slots than this for each of its samples.
 SLOTS_PER_SAMPLE = 8
@@ -307,7 +308,7 @@ def _children(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids and sizes of all left and then all right children, and the child of each cell."""
     lefts, splits = left_child(nodes.id), nodes.slot.astype(np.intp)
-    child = node + len(lefts) * slots.go_right(splits.take(node), cell_slots, cells)
+    child = node + len(lefts) * slots.router(splits, cell_slots)(node, cells)
     sizes = np.bincount(child, minlength=2 * len(lefts)).reshape(2, -1) * (splits != slots.leaf)
     return np.concatenate([lefts, lefts + 1]), sizes.ravel(), child
 
@@ -374,10 +375,14 @@ def _walk(
     splits: np.ndarray, lefts: np.ndarray, starts: np.ndarray, cell_slots: np.ndarray, slots: Slots
 ) -> np.ndarray:
     """The position of the leaf that each cell reaches from its start."""
+    is_inner, go_right = splits != slots.leaf, slots.router(splits, cell_slots)
+    # A leaf leads to itself, so cells that have arrived need not be set aside at every step.
+    lefts = np.where(is_inner, lefts, np.arange(len(splits)))
     leaves, at, cells = starts.copy(), starts, np.arange(len(starts))
-    while len(going_on := np.flatnonzero((split := splits.take(at)) != slots.leaf)):
-        at, cells, split = at[going_on], cells[going_on], split[going_on]
-        at = lefts[at] + slots.go_right(split.astype(np.intp), cell_slots, cells)
+    while len(going_on := np.flatnonzero(is_inner.take(at))):
+        at, cells = at[going_on], cells[going_on]
+        for _ in range(STEPS_AT_ONCE):
+            at = lefts.take(at, mode="wrap") + go_right(at, cells)
         leaves[cells] = at
     return leaves
 

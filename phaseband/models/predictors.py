@@ -179,7 +179,9 @@ def squared_distances(inputs: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 def gaussian_kernel(inputs: np.ndarray, points: np.ndarray, gamma: float) -> np.ndarray:
     """The similarity of each row to each point."""
-    return np.exp(-gamma * squared_distances(inputs, points))
+    exponents = squared_distances(inputs, points)
+    exponents *= -gamma
+    return np.exp(exponents, out=exponents)
 
 
 @dataclass(frozen=True)

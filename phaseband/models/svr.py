@@ -97,24 +97,33 @@ class _Surrogate:
     def equations(
         self, solution: np.ndarray | None, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[np.ndarray]:
-        """Each block's share of the Gram matrix, the right-hand side and the loss, as one vector.
+        """The rows' share of the Gram matrix, the right-hand side and the loss, as one vector.
 
         Without a solution to start from, the problem is plain least squares.
         """
+        size = self.whitening.shape[1] + 1
+        gram, moments, loss = np.zeros((size, size)), np.zeros(size), 0.0
+        room = np.empty((BLOCK_ROWS, size))
         for block in in_slices(batches, BLOCK_ROWS):
             measures, labels = matrix(block["measures"]), vector(block["label"])
             inputs = dense_inputs(measures, vector(block["category"]), self.landmarks.shape[1])
-            features = gaussian_kernel(inputs, self.landmarks, self.gamma) @ self.whitening
-            features = np.column_stack([features, np.ones(len(block))])
-            weights, targets, loss = np.full(len(block), self.cost), labels, 0.0
+            features = room[: len(block)]
+            self._write_features(inputs, features)
+            weights, targets = np.full(len(block), self.cost), labels
             if solution is not None:
                 residuals = labels - features @ solution
                 above = 1 / np.maximum(np.abs(residuals - self.epsilon), MIN_EDGE_DISTANCE)
                 below = 1 / np.maximum(np.abs(residuals + self.epsilon), MIN_EDGE_DISTANCE)
                 weights = self.cost * (above + below) / 2
                 targets = labels - self.epsilon * (above - below) / (above + below)
-                loss = self.cost * np.maximum(np.abs(residuals) - self.epsilon, 0).sum()
-            scaled = features * np.sqrt(weights)[:, None]
-            yield np.concatenate(
-                [(scaled.T @ scaled).ravel(), (weights * targets) @ features, [loss]]
-            )
+                loss += self.cost * np.maximum(np.abs(residuals) - self.epsilon, 0).sum()
+            moments += (weights * targets) @ features
+            features *= np.sqrt(weights)[:, None]
+            gram += features.T @ features
+        yield np.concatenate([gram.ravel(), moments, [loss]])
+
+    def _write_features(self, inputs: np.ndarray, into: np.ndarray) -> None:
+        """The whitened kernel values of each row, and a 1 for the intercept."""
+        kernel = gaussian_kernel(inputs, self.landmarks, self.gamma)
+        np.matmul(kernel, self.whitening, out=into[:, :-1])
+        into[:, -1] = 1

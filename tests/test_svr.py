@@ -1,8 +1,14 @@
 """The distributed support-vector fit against an exact solver of the dual problem."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
+from phaseband.models import svr
+from phaseband.models.predictors import gaussian_kernel
 from phaseband.models.svr import SupportVectorRegression
+from phaseband.operators.arrow import array_column
 from tests.trees import Sample
 
 
@@ -33,3 +39,19 @@ def test_wild_labels_barely_move_the_fit(spark):
         spark, SupportVectorRegression().fit(sample.training_set(spark))
     )
     assert np.mean((predicted - held_out.labels) ** 2) < 0.15
+
+
+def test_a_task_adds_up_its_blocks_without_copying_their_kernel_values():
+    sample = Sample(2_500)
+    landmarks, whitening = sample.inputs[:300], np.eye(300, 20)
+    columns = [array_column(sample.inputs[:, :3]), sample.categories, sample.labels]
+    batch = pa.record_batch(columns, ["measures", "category", "label"])
+    tracemalloc.start()
+    totals = sum(svr._Surrogate(landmarks, whitening, 2.0, 0.1, 0.1).equations(None, [batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    kernel = gaussian_kernel(sample.inputs, landmarks[:20], 0.1)
+    features = np.column_stack([kernel, np.ones(2_500)])
+    expected = [*(2 * features.T @ features).ravel(), *(2 * sample.labels @ features), 0]
+    assert np.allclose(totals, expected)
+    assert peak < 1.5 * svr.BLOCK_ROWS * 300 * 8
