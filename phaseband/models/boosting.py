@@ -10,7 +10,7 @@ reach the application.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, batched
+from itertools import accumulate, batched, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,9 @@ from phaseband.workspace import checkpointed
 TREES_PER_CHECKPOINT = 32
 BATCHES_PER_BLOCK = 8
 
+# With more pairs of slots than this, a histogram of them costs more than the passes that it saves.
+MAX_PAIRS = 50_000
+
 _BLOCKS = "cell_slots binary, counts binary, residuals binary"
 
 
@@ -35,6 +38,9 @@ _BLOCKS = "cell_slots binary, counts binary, residuals binary"
 class GradientBoosting:
     """Starts from the mean label and adds shrunken trees that are fitted to the residuals.
 
+    A histogram over pairs of slots settles two levels in one pass. It is kept apart by the sides of
+    a guess at the root's split, and settles a third level if it proves that guess right.
+
     With ``overlap``, a pass over the cells adds one level to each of ``max_depth`` successive
     trees, so a tree costs one pass instead of one for each level. Its last splits and its leaves
     still fit the exact residuals, but its upper splits are chosen before the trees just ahead have
@@ -54,20 +60,45 @@ class GradientBoosting:
     def fit(self, training: TrainingSet) -> CompactRegressor:
         """Reduce all training rows to cells and boost on those."""
         slots = fit_slots(training, self.n_bins)
-        cells, stages, growing = _Cells(training.rows, slots), [], []
+        cells = _Cells(training.rows, slots)
+        by_pairs = not self.overlap and 0 < _n_pairs(slots) <= MAX_PAIRS
         try:
-            while len(stages) < self.n_trees:
-                if len(stages) + len(growing) < self.n_trees and (self.overlap or not growing):
-                    growing.append(_Stage(slots, self.max_depth, self.learning_rate))
-                for stage, histogram in zip(growing, cells.histograms(growing), strict=True):
-                    stage.deepen(histogram)
-                if growing[0].depth == self.max_depth:
-                    stages.append(growing.pop(0))
-                    cells.subtract(stages[-1])
+            stages = (self._grow_by_pairs if by_pairs else self._grow_by_levels)(cells, slots)
         finally:
             cells.release()
         return CompactRegressor(training.encoder, _as_ensemble(stages, slots, cells.mean_label))
 
+    def _grow_by_levels(self, cells: "_Cells", slots: Slots) -> list["_Stage"]:
+        stages, growing = [], []
+        while len(stages) < self.n_trees:
+            if len(stages) + len(growing) < self.n_trees and (self.overlap or not growing):
+                growing.append(_Stage(slots, self.max_depth, self.learning_rate))
+            for stage, histogram in zip(growing, cells.histograms(growing), strict=True):
+                stage.deepen(histogram)
+            if growing[0].depth == self.max_depth:
+                stages.append(growing.pop(0))
+                cells.subtract(stages[-1])
+        return stages
+
+    def _grow_by_pairs(self, cells: "_Cells", slots: Slots) -> list["_Stage"]:
+        stages, guess = [], slots.leaf
+        for _ in range(self.n_trees):
+            stage = _Stage(slots, self.max_depth, self.learning_rate)
+            by_side = cells.pair_histograms(guess)
+            pairs = by_side.sum(axis=1, keepdims=True)
+            stage.deepen(histogram := pairs.diagonal(axis1=2, axis2=3))
+            if stage.depth < self.max_depth and stage.splits[0] == guess:
+                pairs = by_side
+                stage.deepen(histogram := pairs.diagonal(axis1=2, axis2=3))
+            if stage.depth < self.max_depth:
+                stage.deepen(histogram := stage.of_children(pairs))
+            while stage.depth < self.max_depth:
+                stage.deepen(histogram := cells.histograms([stage])[0])
+            stages.append(stage)
+            cells.subtract(stage)
+            guess = stage.likely_next_root(histogram)
+        return stages
+
 
 class _Stage:
     """A complete binary tree over slots, in which node i has the children 2i + 1 and 2i + 2.
@@ -119,6 +150,32 @@ class _Stage:
             self.values[node] = self.values[2 * node + 1]
         self.depth += 1
 
+    def of_children(self, pairs: np.ndarray) -> np.ndarray:
+        """The histogram of the deepest level, from the pair histograms of the level above."""
+        return np.einsum("ncs,anst->anct", self._sides(), pairs)
+
+    def likely_next_root(self, histogram: np.ndarray) -> int:
+        """A guess at the next tree's first split, given the histogram of this tree's last splits.
+
+        What this tree takes from each slot is known only along the axis of such a split. On the
+        other axes its node's mean stands in.
+        """
+        slots, sides = self.slots, self._sides()
+        counts, residuals = histogram = histogram.reshape(2, len(sides), slots.count)
+        leaves = self.values[-2 * len(sides) :].reshape(-1, 2, 1)
+        means = _mean(histogram.sum(axis=2, keepdims=True))
+        fitted = np.where(sides.any(axis=1), (sides * leaves).sum(axis=1), means)
+        stump = _Stage(slots, 1, self.rate)
+        stump.deepen(np.sum([counts, residuals - self.rate * counts * fitted], axis=1))
+        return stump.splits[0]
+
+    def _sides(self) -> np.ndarray:
+        """For each of the latest splits and each side, a 1 for the slots that it sends there."""
+        slots, numbers = self.slots, np.arange(self.slots.count)
+        splits = self.splits[2 ** (self.depth - 1) - 1 : 2**self.depth - 1, None]
+        right = (numbers >= slots.right_from[splits]) & (numbers < slots.right_to[splits])
+        return np.stack([(slots.axes == slots.axes[splits]) & ~right, right], axis=1, dtype=float)
+
 
 class _Cells:
     """The cached cells, with the finished trees that their residuals still include.
@@ -141,6 +198,22 @@ class _Cells:
         ends = accumulate(self._slots.count << stage.depth for stage in stages[:-1])
         return np.split(summed, list(ends), axis=1)
 
+    def pair_histograms(self, split: int) -> np.ndarray:
+        """Row counts and residuals by the side of a split and by any two slots, from one pass.
+
+        The diagonal is the ordinary histogram.
+        """
+        slots, numbers = self._slots, np.arange(self._slots.count)
+        of_blocks = partial(_pair_histograms, slots, self._pending, split)
+        summed = sum_over_partitions(self._blocks, of_blocks).reshape(2, 2, -1)
+        pairs, start = np.zeros((2, 2, slots.count, slots.count)), 0
+        for one, other in combinations(_spans(slots), 2):
+            part = pairs[..., one, other]
+            part[:] = summed[..., start : (start := start + part[0, 0].size)].reshape(part.shape)
+            pairs[..., other, one] = part.swapaxes(2, 3)
+        pairs[..., numbers, numbers] = pairs.sum(axis=3) / (len(slots.columns) - 1)
+        return pairs
+
     def subtract(self, stage: _Stage) -> None:
         self._pending = (*self._pending, stage)
         if len(self._pending) == TREES_PER_CHECKPOINT:
@@ -187,6 +260,29 @@ def _histograms(
         yield np.hstack([stage.histogram(*block) for stage in growing])
 
 
+def _pair_histograms(
+    slots: Slots, pending: Sequence[_Stage], split: int, blocks: Batches
+) -> Iterator[np.ndarray]:
+    sizes, starts = np.bincount(slots.axes), [[span.start] for span in _spans(slots)]
+    for cell_slots, *amounts in _unpacked(slots, pending, blocks):
+        side, bins, parts = slots.right_of(split, cell_slots), cell_slots - starts, []
+        for one, other in combinations(range(len(sizes)), 2):
+            at = (side * sizes[one] + bins[one]) * sizes[other] + bins[other]
+            sums = [np.bincount(at, amount, 2 * sizes[one] * sizes[other]) for amount in amounts]
+            parts.append(np.reshape(sums, (2, 2, -1)))
+        yield np.concatenate(parts, axis=2)
+
+
+def _spans(slots: Slots) -> list[slice]:
+    """The slots of each axis."""
+    sizes = np.bincount(slots.axes)
+    return [slice(end - size, end) for size, end in zip(sizes, np.cumsum(sizes), strict=True)]
+
+
+def _n_pairs(slots: Slots) -> int:
+    return sum(one * other for one, other in combinations(np.bincount(slots.axes), 2))
+
+
 def _settled(slots: Slots, pending: Sequence[_Stage], blocks: Batches) -> Batches:
     return (block.as_row() for block in _unpacked(slots, pending, blocks))
 

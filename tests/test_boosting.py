@@ -62,3 +62,22 @@ def test_equal_inputs_give_their_mean(spark):
     sample = Sample(20, n_equal=20)
     model = boosting.GradientBoosting(n_trees=3).fit(sample.training_set(spark))
     assert sample.predicted_by(spark, model) == pytest.approx(np.full(20, sample.labels.mean()))
+
+
+@pytest.mark.parametrize(("max_depth", "most_passes"), [(1, 8), (2, 8), (3, 15), (4, 23)])
+def test_pair_histograms_give_the_plain_trees_in_fewer_passes(
+    spark, monkeypatch, max_depth, most_passes
+):
+    passes = mock.Mock(wraps=boosting.sum_over_partitions)
+    monkeypatch.setattr(boosting, "sum_over_partitions", passes)
+    sample = Sample(1_000, n_values=6)
+    model = boosting.GradientBoosting(8, max_depth).fit(sample.training_set(spark))
+    assert passes.call_count <= most_passes
+    assert sample.predicted_by(spark, model) == pytest.approx(boosted(sample, 8, max_depth))
+
+
+def test_too_many_pairs_of_slots_give_the_same_trees_level_by_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_PAIRS", 10)
+    sample = Sample(1_000, n_values=6)
+    model = boosting.GradientBoosting(n_trees=4).fit(sample.training_set(spark))
+    assert sample.predicted_by(spark, model) == pytest.approx(boosted(sample, 4, 3))
