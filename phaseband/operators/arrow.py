@@ -82,7 +82,8 @@ def sum_over_partitions(rows: DataFrame, contributions: Contributions) -> np.nda
         n_partials = math.ceil(n_partials / FAN_IN)
         gathered = partials.repartition(n_partials)
         partials = gathered.mapInArrow(partial(_added_up, _partials), "total binary")
-    return sum(np.frombuffer(row.total) for row in partials.collect())
+    # Fetched as rows, large binary values would be pickled one after the other.
+    return sum(_partials(partials.toArrow().to_batches()))
 
 
 def _added_up(contributions: Contributions, batches: Batches) -> Batches:

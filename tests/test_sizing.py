@@ -59,3 +59,15 @@ def test_partial_sums_are_added_in_a_tree(spark, monkeypatch):
         ),
     )
     assert total.tolist() == [70, sum(range(30, 100))]
+
+
+def test_large_partial_sums_arrive_in_order_without_being_pickled(spark, monkeypatch):
+    def weights(seed):
+        return np.random.default_rng(seed).normal(size=100_000)
+
+    rows = spark.range(0, 5, 1, 5)
+    monkeypatch.setattr(type(rows), "collect", None)
+    total = arrow.sum_over_partitions(
+        rows, lambda batches: (weights(batch["id"][0].as_py()) for batch in batches)
+    )
+    assert np.array_equal(total, sum(map(weights, range(5))))
